@@ -1,0 +1,75 @@
+"""Names and values as Spark SQL text, safe against whatever characters they hold."""
+
+import json
+import re
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+
+_NEEDS_NO_ESCAPE = re.compile(r"[\w .,:&/@=<>~-]*", re.ASCII)
+
+
+def identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | bool | int | float | date | None) -> str:
+    """``value`` as a constant. Awkward text goes in as bytes, which no parser setting can reinterpret."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        if _NEEDS_NO_ESCAPE.fullmatch(value):
+            return f"'{value}'"
+        return f"CAST(X'{value.encode().hex()}' AS STRING)"
+    if isinstance(value, float):
+        return f"CAST('{float(value)!r}' AS DOUBLE)"
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_{'LTZ' if value.tzinfo else 'NTZ'} '{value.isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    raise TypeError(f"no SQL constant for a value of type {type(value).__name__}")
+
+
+def array_literal(values: Iterable, element_type: str) -> str:
+    """A constant array of any length or nesting. Spark parses it once, while planning."""
+    return f"from_json({literal(json.dumps(list(values)))}, 'array<{element_type}>')"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "TRUE") + ")"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "FALSE") + ")"
+
+
+def one_of(value: str, candidates: Iterable) -> str:
+    """``value IN (...)``, also for no candidates."""
+    constants = ", ".join(map(literal, candidates))
+    return f"({value} IN ({constants}))" if constants else "FALSE"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole text has the form of ``pattern``. Unlike ``$``, this lets no final line break pass."""
+    anchored = rf"\A(?:{pattern})\z"
+    return f"({text} RLIKE {literal(anchored)})"
+
+
+def first_label(cases: Iterable[tuple[str, str]]) -> str:
+    """The label of the first ``(condition, label)`` that holds, null if none does."""
+    return "CASE " + " ".join(f"WHEN {condition} THEN {literal(label)}" for condition, label in cases) + " END"
+
+
+def as_rows(rows: Iterable[Mapping[str, str]]) -> str:
+    """Turn each input row into one row per mapping of column name to expression.
+
+    Unlike ``unpivot``, this keeps the input's partitioning, so a window that follows needs no new shuffle.
+    """
+    structs = (", ".join(f"'{name}', {value}" for name, value in row.items()) for row in rows)
+    return "inline(array(" + ", ".join(f"named_struct({fields})" for fields in structs) + "))"
+
+
+def computed_once(expression: str) -> str:
+    """Keep a costly expression from being copied into every later filter that uses a part of its result."""
+    return f"explode(array({expression}))"
