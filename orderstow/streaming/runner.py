@@ -1,0 +1,33 @@
+"""How every stream of this library is started."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_stream(
+    stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], output_dir: str, interval: str | None
+) -> StreamingQuery:
+    """Pass each micro-batch and its number to ``handle_batch``.
+
+    With an ``interval`` such as "1 minute" the stream runs until it is stopped; without, it works off what has
+    arrived and ends. After a stop Spark repeats the unfinished batch under the same number with the same rows,
+    so a handler that writes by batch number neither loses nor doubles any. The checkpoint lies in the output
+    folder, because neither is of use without the other.
+    """
+    writer = stream.writeStream.foreachBatch(handle_batch).outputMode("update")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
+    settings = stream.sparkSession.conf
+    if settings.get(_STATE_STORE, None):
+        return writer.start()
+    # By default state lives on the executors' heap. A stream copies the settings when it starts.
+    settings.set(_STATE_STORE, _STATE_ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        settings.unset(_STATE_STORE)
