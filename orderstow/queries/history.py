@@ -13,7 +13,7 @@ from orderstow.sources.tables import read_benchmark_history, read_table
 _MEASUREMENTS_SQL = f"""
 measurements AS (
     SELECT run_id, format_name, unnest({list(METRICS)}) AS metric,
-        nullif(unnest([{", ".join(METRICS)}]), 'NaN') AS metric_value,
+        unnest([if(isnan(v), NULL, v) FOR v IN [{", ".join(METRICS)}]]) AS metric_value,
         coalesce(list_position(['Parquet', 'Avro', 'CSV', 'JSON'], format_name), 5) AS format_no
     FROM (SELECT DISTINCT * FROM bench_results)
 ), placed AS (

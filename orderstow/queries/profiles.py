@@ -106,7 +106,8 @@ WITH entries AS (
     FROM (SELECT DISTINCT * FROM ({FEED_WITHOUT_NAN_SQL}))
 ), broken AS (
     SELECT {" OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS)} AS required,
-        order_id !~ 'ORD-[0-9]{{10}}' OR customer_id !~ 'CUST-[0-9]{{8}}' OR product_id !~ 'PROD-[0-9]{{6}}' AS ids,
+        NOT (regexp_full_match(order_id, 'ORD-[0-9]{{10}}') AND regexp_full_match(customer_id, 'CUST-[0-9]{{8}}')
+            AND regexp_full_match(product_id, 'PROD-[0-9]{{6}}')) AS ids,
         len([d FOR d IN [order_date, shipping_date, delivery_date]
             IF d != coalesce(strftime(TRY_CAST(d AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S'), '-')
                 OR d NOT BETWEEN '2020-01-01T00:00:00' AND '2025-01-01T00:00:00']) > 0 AS dates,

@@ -105,7 +105,7 @@ def saved_filter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _ORDER_CELLS_SQL = " UNION ALL ".join(
     f"SELECT order_id, total_price, '{name}' AS field_name, "
-    + (f"{name} AS text, NULL AS number" if kind == "string" else f"NULL, nullif(CAST({name} AS DOUBLE), 'NaN')")
+    + (f"{name} AS text, NULL AS number" if kind == "string" else f"NULL, if(isnan({name}), NULL, {name})")
     + " FROM shop_orders"
     for name, kind in ORDER_TYPES.items()
 )

@@ -11,6 +11,7 @@ from orderstow.sources.batches import BatchTable
 from orderstow.streaming.order_log import OrderLog
 from orderstow.streaming.runner import start_stream
 
+_COUNTED = ("order_id", *VERSION_ORDER, "product_category", "quantity", "total_price")
 _VERSION = "changed_at timestamp_ntz, message_id bigint, product_category string, quantity int, total_price double"
 _TOTALS_SCHEMA = (
     "product_category string, order_count bigint, quantity bigint, total_price double, "
@@ -32,14 +33,11 @@ class LiveCategoryTotals:
         self.totals = BatchTable(spark, f"{output_dir}/totals", _TOTALS_SCHEMA)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        versions = feed.where("order_id IS NOT NULL").select(
-            "order_id", *VERSION_ORDER, "product_category", "quantity", "total_price"
-        )
-        return start_stream(versions, self.apply, self._output_dir, interval)
+        return start_stream(feed.select(*_COUNTED), self.apply, self._output_dir, interval)
 
-    def apply(self, versions: DataFrame, batch_no: int) -> None:
+    def apply(self, messages: DataFrame, batch_no: int) -> None:
         earlier = self.counted.versions(before=batch_no).drop("replaced")
-        arrived = versions.withColumn("batch_no", F.lit(batch_no))
+        arrived = messages.where("order_id IS NOT NULL").select(*_COUNTED).withColumn("batch_no", F.lit(batch_no))
         self.counted.add(batch_no, replacements(earlier, arrived, "batch_no").drop("batch_no"))
         opening = self.totals.read_last(before=batch_no).selectExpr("product_category", "inline(parts)")
         self.totals.write(batch_no, _totals(opening.unionByName(_movements(self.counted.changes.read([batch_no])))))
