@@ -1 +1 @@
-"""Expression builders. They return Spark SQL text, so a 23-column expression costs one call to the JVM."""
+"""Column expressions that the operators and jobs share. None of them is a UDF."""

@@ -1,4 +1,4 @@
-"""Random values that depend on nothing but a seed, the row's number and the name of the draw.
+"""Random values that depend on nothing but a seed, the row's key and the name of the draw.
 
 ``rand()`` changes with the partitioning. A hash does not, so any cluster, and any task that is run again,
 makes the same rows. Draws with different names are independent.
@@ -7,46 +7,52 @@ makes the same rows. Draws with different names are independent.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from orderstow.functions.sql import array_literal, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from orderstow.functions.columns import constant_array
 
 # Ten base-36 digits use under 52 bits of a 64-bit hash, which leaves the remainder's bias below 0.1%.
 _CHARACTERS_PER_HASH = 10
 
+# A double tells this many fractions between 0 and 1 apart.
+_FRACTIONS = 2**53
+
 
 @dataclass(frozen=True)
 class Draws:
     seed: int | str
-    row_number: str = "id"
+    row_key: str = "id"
 
-    def below(self, name: str, limit: int | str) -> str:
+    def below(self, name: str, limit: int | Column) -> Column:
         """A whole number from 0 up to, but without, ``limit``."""
-        return f"pmod(xxhash64({literal(f'{self.seed}/{name}')}, {self.row_number}), {limit})"
+        salt = F.xxhash64(F.lit(f"{self.seed}/{name}"))
+        return F.pmod(F.xxhash64(salt, self.row_key), F.lit(limit))
 
-    def integer(self, name: str, least: int, greatest: int) -> str:
-        return f"CAST({least} + {self.below(name, greatest - least + 1)} AS INT)"
+    def integer(self, name: str, least: int, greatest: int) -> Column:
+        return (self.below(name, greatest - least + 1) + least).cast("int")
 
-    def amount(self, name: str, least: int, greatest: int) -> str:
+    def amount(self, name: str, least: int, greatest: int) -> Column:
         """A number with two decimals."""
-        return f"({self.integer(name, least * 100, greatest * 100)} / 100D)"
+        return self.integer(name, least * 100, greatest * 100) / 100
 
-    def fraction(self, name: str) -> str:
+    def fraction(self, name: str) -> Column:
         """A number from 0 up to, but without, 1."""
-        return f"({self.below(name, 2**53)} / {2**53}D)"
+        return self.below(name, _FRACTIONS) / _FRACTIONS
 
-    def element(self, name: str, array: str) -> str:
-        return f"{array}[CAST({self.below(name, f'size({array})')} AS INT)]"
+    def element(self, name: str, array: Column) -> Column:
+        return F.get(array, self.below(name, F.size(array)).cast("int"))
 
-    def choice(self, name: str, values: Sequence[str]) -> str:
-        return self.element(name, array_literal(values, "string"))
+    def choice(self, name: str, values: Sequence, element_type: str = "string") -> Column:
+        return self.element(name, constant_array(values, element_type))
 
-    def text(self, name: str, length: int) -> str:
+    def text(self, name: str, length: int) -> Column:
         """``length`` characters from A-Z and 0-9."""
         pieces = []
         for start in range(0, length, _CHARACTERS_PER_HASH):
             width = min(_CHARACTERS_PER_HASH, length - start)
-            number = self.below(f"{name}/{start}", 36**width)
-            pieces.append(f"lpad(conv({number}, 10, 36), {width}, '0')")
-        return f"concat({', '.join(pieces)})"
+            pieces.append(F.lpad(F.conv(self.below(f"{name}/{start}", 36**width), 10, 36), width, "0"))
+        return F.concat(*pieces) if len(pieces) > 1 else pieces[0]
 
-    def sometimes_null(self, name: str, null_share: float, value: str) -> str:
-        return f"if({self.fraction(f'{name}/null')} < {null_share}D, NULL, {value})"
+    def sometimes_null(self, name: str, null_share: float, value: Column) -> Column:
+        return F.when(self.below(f"{name}/null", _FRACTIONS) >= round(null_share * _FRACTIONS), value)

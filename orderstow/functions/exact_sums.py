@@ -5,26 +5,30 @@ value destroys the total for good. Whole numbers added up per scale cancel witho
 about 2,100 scales.
 """
 
-from orderstow.functions.values import finite
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from orderstow.functions.values import is_finite, known
 
 # Two bits more than a double's 52 fraction bits, because log2 may round up just below a power of two.
 _UNIT_BITS = 54
 _LEAST_EXPONENT = -1074
 
 
-def scale_of(value: str) -> str:
+def scale_of(value: Column) -> Column:
     """A power of two that divides the value. An infinity is its own scale; 0 and missing values have scale 1."""
-    exponent = f"greatest(floor(log2(abs({value}))) - {_UNIT_BITS}, {_LEAST_EXPONENT})"
-    return (
-        f"CASE WHEN coalesce(nanvl({value}, 0D), 0D) = 0 THEN 1D "
-        f"WHEN {finite(value)} IS NULL THEN {value} ELSE pow(2D, {exponent}) END"
-    )
+    exponent = F.greatest(F.floor(F.log2(F.abs(value))) - _UNIT_BITS, F.lit(_LEAST_EXPONENT))
+    return F.when(_or_zero(value) == 0, 1.0).when(is_finite(value), F.pow(2.0, exponent)).otherwise(value)
 
 
-def units_of(value: str, scale: str) -> str:
+def units_of(value: Column, scale: Column) -> Column:
     """How many times ``scale`` goes into the value; 0 for a missing value."""
-    return f"CAST(if({value} = {scale}, 1D, coalesce(nanvl({value}, 0D), 0D) / {scale}) AS BIGINT)"
+    return F.when(value == scale, 1.0).otherwise(_or_zero(value) / scale).cast("bigint")
+
+
+def value_of(units: Column, scale: Column) -> Column:
+    return units.cast("double") * scale
 
 
-def value_of(units: str, scale: str) -> str:
-    return f"(CAST({units} AS DOUBLE) * {scale})"
+def _or_zero(value: Column) -> Column:
+    return F.coalesce(known(value), F.lit(0.0))

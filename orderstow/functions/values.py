@@ -1,15 +1,23 @@
 """The rules for single values that hold throughout: what is missing, what a total is, how large a value is."""
 
+import math
 from collections.abc import Iterable
 
-from orderstow.functions.sql import identifier, literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from orderstow.functions.columns import ColumnOrName, as_column, matches, quoted
 
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
+FLOATING_TYPES = ("double", "float")
+
 _ISO_TIME_FORM = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-# Bytes that one value takes, for the types of fixed width.
-_FIXED_WIDTHS = {
+# Bytes that one value of each type takes; None where that is the value's own length.
+_WIDTHS = {
+    "string": None,
+    "binary": None,
     "boolean": 1,
     "tinyint": 1,
     "smallint": 2,
@@ -23,40 +31,59 @@ _FIXED_WIDTHS = {
 }
 
 
-def known(value: str, kind: str = "double") -> str:
-    """The value, with NaN as null: both mean that it is missing."""
-    return f"nanvl({value}, NULL)" if kind in ("double", "float") else value
+def known(value: ColumnOrName) -> Column:
+    """A floating-point value with NaN as null: both mean that it is missing."""
+    return F.nanvl(value, F.lit(None))
+
+
+def known_column(name: str, kind: str) -> ColumnOrName:
+    """``known`` for a column of any type."""
+    return known(quoted(name)) if kind in FLOATING_TYPES else quoted(name)
 
 
-def finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
+    return F.abs(value) < math.inf
+
+
+def finite(value: ColumnOrName) -> Column:
     """The value, null if it is NaN or infinite."""
-    return f"if(abs({value}) < {literal(float('inf'))}, {value}, NULL)"
+    return F.when(is_finite(value), as_column(value))
 
 
-def total(value: str, kind: str = "double") -> str:
-    """A sum that skips missing values and is 0 when nothing is left."""
-    return f"coalesce(sum({known(value, kind)}), 0)"
+def total(value: ColumnOrName) -> Column:
+    """A sum that is 0, not null, when there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
-def value_bytes(value: str, kind: str) -> str:
-    """The size of a value before any encoding: UTF-8 length for text, the type's width otherwise, 0 if null."""
-    if kind in ("string", "binary"):
-        return f"coalesce(octet_length({value}), 0)"
-    if kind not in _FIXED_WIDTHS:
+def width_of(kind: str) -> int | None:
+    """The bytes of one value of a type, None for text and binary values."""
+    if kind not in _WIDTHS:
         raise ValueError(f"values of type {kind} have no plain size")
-    return f"if({value} IS NULL, 0, {_FIXED_WIDTHS[kind]})"
+    return _WIDTHS[kind]
 
 
-def row_bytes(columns: Iterable[tuple[str, str]]) -> str:
-    """The size of a row with the given ``(name, type)`` columns."""
-    return " + ".join(["0L", *(value_bytes(identifier(name), kind) for name, kind in columns)])
+def row_bytes(columns: Iterable[tuple[str, str]]) -> Column:
+    """The size of a row with the given ``(name, type)`` columns, before any encoding.
 
+    Text takes its UTF-8 length, any other value its type's width, and a null nothing.
+    """
+    size = F.lit(0).cast("bigint")
+    for name, kind in columns:
+        if width := width_of(kind):
+            size += F.nvl2(quoted(name), F.lit(width), F.lit(0))
+        else:
+            size += F.coalesce(F.octet_length(quoted(name)), F.lit(0))
+    return size
 
-def parse_time(text: str) -> str:
+
+def parse_time(text: ColumnOrName) -> Column:
     """The time that an order date names, null unless it is a real time written ``yyyy-MM-ddTHH:mm:ss``."""
-    return f"if({matches(text, _ISO_TIME_FORM)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+    return F.when(matches(text, _ISO_TIME_FORM), as_column(text).try_cast("timestamp_ntz"))
+
 
+def time_text(start: Column, seconds: Column) -> Column:
+    """The time ``seconds`` after ``start``, written as an order date.
 
-def time_text(start: str, seconds: str) -> str:
-    """The time ``seconds`` after ``start``, written as an order date. No time zone takes part."""
-    return f"replace(CAST({start} + ({seconds}) * INTERVAL 1 SECOND AS STRING), ' ', 'T')"
+    ``date_format`` would go through the session's time zone and so skip an hour every spring.
+    """
+    return F.replace(F.timestamp_add("SECOND", seconds, start).cast("string"), F.lit(" "), F.lit("T"))

@@ -1,20 +1,12 @@
-"""Reading one Avro container file from memory.
-
-Avro files on disk go through Spark's Avro source. That source cannot read a file held in a table cell, and it
-accepts a file that ends inside a block, so landed files are read with this helper inside Spark's tasks.
-"""
+"""The frame of an Avro container file that is held in memory: its header and its blocks."""
 
 import json
-import struct
 import zlib
-from collections.abc import Callable, Iterator
-from typing import Any, NamedTuple
-
-# A reader takes the data and a position, and returns the value there and the position after it.
-Reader = Callable[[bytes, int], tuple[Any, int]]
+from collections.abc import Iterator
+from typing import NamedTuple
 
 # What reading damaged bytes or a malformed schema can raise.
-DECODING_ERRORS = (ValueError, LookupError, TypeError, OverflowError, RecursionError, struct.error, zlib.error)
+DECODING_ERRORS = (ValueError, LookupError, TypeError, RecursionError)
 
 _MAGIC = b"Obj\x01"
 _SYNC_BYTES = 16
@@ -35,8 +27,7 @@ def read_header(body: bytes) -> Header:
     if not body.startswith(_MAGIC):
         raise AvroError("not an Avro container file")
     try:
-        entries, position = _collection(_sequence([_string, _bytes]))(body, len(_MAGIC))
-        metadata = dict(entries)
+        metadata, position = _metadata(body, len(_MAGIC))
         sync, size = _take(body, position, _SYNC_BYTES)
         return Header(metadata["avro.schema"], metadata.get("avro.codec", b"null").decode(), sync, size)
     except DECODING_ERRORS as error:
@@ -44,14 +35,15 @@ def read_header(body: bytes) -> Header:
 
 
 def record_schema(schema: bytes) -> dict:
+    """The schema of a header, provided that it is a record with named fields."""
     try:
         record = json.loads(schema)
-        names = [field["name"] for field in record["fields"]]
-        if record["type"] == "record" and all(isinstance(name, str) for name in names):
-            return record
+        is_record = record["type"] == "record" and all(isinstance(field["name"], str) for field in record["fields"])
     except DECODING_ERRORS:
-        pass
-    raise AvroError("header holds no record schema")
+        is_record = False
+    if not is_record:
+        raise AvroError("header holds no record schema")
+    return record
 
 
 def blocks(body: bytes, header: Header) -> Iterator[tuple[int, bytes]]:
@@ -64,60 +56,36 @@ def blocks(body: bytes, header: Header) -> Iterator[tuple[int, bytes]]:
             count, position = _long(body, position)
             data, position = _bytes(body, position)
             sync, position = _take(body, position, _SYNC_BYTES)
+            if header.codec == "deflate":
+                data = zlib.decompress(data, -zlib.MAX_WBITS)
         except IndexError as error:
             raise AvroError("file ends inside a block") from error
+        except (ValueError, zlib.error) as error:
+            raise AvroError("undecodable block") from error
         if sync != header.sync or count < 0:
             raise AvroError("damaged block marker")
-        yield count, zlib.decompress(data, -zlib.MAX_WBITS) if header.codec == "deflate" else data
-
-
-def field_readers(record: dict) -> list[Reader]:
-    """A reader for each field, of any Avro type: unknown fields have to be stepped over."""
-    named, readers = {}, []
-    named[_short_name(record.get("name"))] = _sequence(readers)
-    readers.extend(_reader(field["type"], named) for field in record["fields"])
-    return readers
-
-
-def _reader(schema: Any, named: dict[str, Reader]) -> Reader:
-    if isinstance(schema, str):
-        return _PRIMITIVES.get(schema) or named[_short_name(schema)]
-    if isinstance(schema, list):
-        return _union([_reader(branch, named) for branch in schema])
-    kind, name = schema["type"], _short_name(schema.get("name"))
-    if kind == "array":
-        return _collection(_reader(schema["items"], named))
-    if kind == "map":
-        return _collection(_sequence([_string, _reader(schema["values"], named)]))
-    if kind == "enum":
-        named[name] = _union([_null] * len(schema["symbols"]))
-    elif kind == "fixed":
-        named[name] = _fixed(schema["size"])
-    elif kind == "record":
-        parts = []
-        named[name] = _sequence(parts)
-        parts.extend(_reader(field["type"], named) for field in schema["fields"])
-        return _sequence(parts)
-    else:
-        return _reader(kind, named)
-    return named[name]
-
-
-def _short_name(name: Any) -> str:
-    return str(name).rpartition(".")[2]
-
-
-def _take(data: bytes, position: int, size: int) -> tuple[bytes, int]:
-    end = position + size
-    if size < 0 or end > len(data):
-        raise IndexError("value runs past the end of the data")
-    return data[position:end], end
+        if count > len(data):
+            raise AvroError("undecodable block")
+        yield count, data
 
 
-def _long(data: bytes, position: int) -> tuple[int, int]:
+def _metadata(body: bytes, position: int) -> tuple[dict[str, bytes], int]:
+    entries = {}
+    count, position = _long(body, position)
+    while count:
+        if count < 0:
+            _, position = _long(body, position)
+        for _ in range(abs(count)):
+            key, position = _bytes(body, position)
+            entries[key.decode()], position = _bytes(body, position)
+        count, position = _long(body, position)
+    return entries, position
+
+
+def _long(body: bytes, position: int) -> tuple[int, int]:
     zigzag = 0
     for shift in range(0, 70, 7):
-        byte = data[position]
+        byte = body[position]
         position += 1
         zigzag |= (byte & 0x7F) << shift
         if byte < 0x80:
@@ -125,83 +93,13 @@ def _long(data: bytes, position: int) -> tuple[int, int]:
     raise ValueError("number longer than 64 bits")
 
 
-def _int(data: bytes, position: int) -> tuple[int, int]:
-    value, position = _long(data, position)
-    if not -(2**31) <= value < 2**31:
-        raise ValueError("int beyond 32 bits")
-    return value, position
-
-
-def _bytes(data: bytes, position: int) -> tuple[bytes, int]:
-    size, position = _long(data, position)
-    return _take(data, position, size)
-
-
-def _string(data: bytes, position: int) -> tuple[str, int]:
-    first = data[position]
-    if first & 0x81:
-        raw, end = _bytes(data, position)
-        return raw.decode(), end
-    # Most text is under 64 bytes and so has its length in one byte. An overrun shows at the end of the block.
-    end = position + 1 + (first >> 1)
-    return data[position + 1 : end].decode(), end
-
-
-def _null(data: bytes, position: int) -> tuple[None, int]:
-    return None, position
-
+def _bytes(body: bytes, position: int) -> tuple[bytes, int]:
+    size, position = _long(body, position)
+    return _take(body, position, size)
 
-def _fixed(size: int) -> Reader:
-    return lambda data, position: _take(data, position, size)
 
-
-def _union(branches: list[Reader]) -> Reader:
-    by_index = dict(enumerate(branches))
-
-    def read(data: bytes, position: int) -> tuple[Any, int]:
-        index, position = _long(data, position)
-        return by_index[index](data, position)
-
-    return read
-
-
-def _sequence(parts: list[Reader]) -> Reader:
-    def read(data: bytes, position: int) -> tuple[list, int]:
-        values = []
-        for part in parts:
-            value, position = part(data, position)
-            values.append(value)
-        return values, position
-
-    return read
-
-
-def _collection(item: Reader) -> Reader:
-    def read(data: bytes, position: int) -> tuple[list, int]:
-        values = []
-        count, position = _long(data, position)
-        while count:
-            if count < 0:
-                _, position = _long(data, position)
-            for _ in range(abs(count)):
-                value, end = item(data, position)
-                if end == position:
-                    break  # Items without bytes need no stepping over, whatever their count claims.
-                values.append(value)
-                position = end
-            count, position = _long(data, position)
-        return values, position
-
-    return read
-
-
-_PRIMITIVES: dict[str, Reader] = {
-    "null": _null,
-    "boolean": _fixed(1),
-    "int": _int,
-    "long": _long,
-    "float": _fixed(4),
-    "double": lambda data, position: (struct.unpack_from("<d", data, position)[0], position + 8),
-    "bytes": _bytes,
-    "string": _string,
-}
+def _take(body: bytes, position: int, size: int) -> tuple[bytes, int]:
+    end = position + size
+    if size < 0 or end > len(body):
+        raise IndexError("value runs past the end of the file")
+    return body[position:end], end

@@ -12,62 +12,67 @@ the order columns, and
 The order columns mean something only where the outcome is sound.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from orderstow.functions.sql import first_label
+from orderstow.functions.columns import computed_once, constant_array, first_label, matches
+from orderstow.functions.values import JSON_NUMBER
 from orderstow.schema import ORDER_TYPES, REQUIRED_COLUMNS
 
-IS_SOUND = "outcome = 'sound'"
-IS_FAULTY = "outcome IN ('bad', 'rejected')"
+SOUND, BAD, REJECTED, BLANK = "sound", "bad", "rejected", "blank"
 
 
-class TextField(NamedTuple):
-    """Expressions for one field of a text record: its text, whether it is absent, whether its type is right."""
-
-    text: str
-    is_absent: str
-    is_well_typed: str = "TRUE"
+def has_outcome(*outcomes: str) -> Column:
+    return F.col("outcome").isin(*outcomes)
 
 
 def sound(records: DataFrame) -> DataFrame:
-    return records.where(IS_SOUND)
+    return records.where(has_outcome(SOUND))
+
+
+def faulty(records: DataFrame) -> DataFrame:
+    return records.where(has_outcome(BAD, REJECTED))
 
 
 def carried_columns(landed: DataFrame) -> list[str]:
     return [name for name in landed.columns if name != "body"]
 
 
-def typed_records(
-    split: DataFrame, carried: Sequence[str], fields: Mapping[str, TextField], faults: Sequence[tuple[str, str]]
-) -> DataFrame:
-    """Check and type text records. The first fault found is the reason: ``faults``, then column by column.
+def first_reason(flags: Column, reasons: Sequence[str]) -> Column:
+    """The reason at the place of the first true flag of an array; null if there is no such flag or reason."""
+    return F.get(constant_array(reasons, "string"), (F.array_position(flags, True) - 1).cast("int"))
 
-    ``split`` has the ``carried`` columns, ``record_no``, ``raw_text``, ``is_blank`` and whatever ``fields`` and
-    the ``(condition, reason)`` pairs of ``faults`` refer to.
+
+def typed_records(split: DataFrame, carried: Sequence[str], fault: Column) -> DataFrame:
+    """Check and type text records.
+
+    ``split`` has the ``carried`` columns, ``record_no``, ``raw_text``, ``is_blank`` and ``fields``: the text of
+    each order column, null where it is absent. A record's reason is the format's own ``fault``, else its first
+    missing field, else its first unfit number.
     """
-    checks, values = list(faults), []
-    for name, kind in ORDER_TYPES.items():
-        text, is_absent, is_well_typed = fields[name]
-        number = f"try_cast({text} AS DOUBLE)"
-        value = {"string": text, "double": number, "int": f"try_cast({number} AS INT)"}[kind]
-        values.append(f"if({is_absent}, NULL, {value}) AS {name}")
-        if name in REQUIRED_COLUMNS:
-            checks.append((is_absent, f"{name} is missing"))
-        expected = "text" if kind == "string" else "a number"
-        checks.append((f"NOT ({is_absent}) AND NOT ({is_well_typed})", f"{name} is not {expected}"))
+    values, unfit_numbers = {}, {}
+    for position, (name, kind) in enumerate(ORDER_TYPES.items()):
+        values[name] = text = F.get("fields", position)
+        if kind != "string":
+            values[name] = number = text.try_cast("double")
+            unfit_numbers[f"{name} is not a number"] = ~matches(text, JSON_NUMBER)
         if kind == "int":
-            checks.append((f"NOT ({is_absent}) AND NOT ({value} <=> {number})", f"{name} is not a 32-bit integer"))
-    checked = split.selectExpr(
-        *carried, "record_no", *values, "is_blank", "raw_text", f"if(is_blank, NULL, {first_label(checks)}) AS reason"
-    )
-    return checked.selectExpr(
-        *carried,
-        "record_no",
-        *ORDER_TYPES,
-        "CASE WHEN is_blank THEN 'blank' WHEN reason IS NULL THEN 'sound' ELSE 'bad' END AS outcome",
-        "reason",
-        "if(reason IS NULL, NULL, raw_text) AS raw_text",
+            values[name] = number.try_cast("int")
+            unfit_numbers[f"{name} is not a 32-bit integer"] = ~F.equal_null(values[name], number)
+    missing = first_reason(F.transform("fields", F.isnull), [f"{name} is missing" for name in REQUIRED_COLUMNS])
+    reason = F.when(~F.col("is_blank"), F.coalesce(fault, missing, first_label(unfit_numbers)))
+    is_bad = F.isnotnull("reason")
+    return (
+        split.withColumn("reason", computed_once(reason))
+        .withColumns(values)
+        .select(
+            *carried,
+            "record_no",
+            *ORDER_TYPES,
+            F.when(F.col("is_blank"), BLANK).when(is_bad, BAD).otherwise(SOUND).alias("outcome"),
+            "reason",
+            F.when(is_bad, F.col("raw_text")).alias("raw_text"),
+        )
     )

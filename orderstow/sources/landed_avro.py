@@ -1,30 +1,56 @@
-"""Landed Avro files as typed records. Each file is decoded by its own schema, in the task that scans it."""
+"""Landed Avro files as typed records. Each file is decoded by its own schema, in the task that scans it.
+
+Avro files on disk go through Spark's Avro source. That source cannot read a file held in a table cell, and it
+accepts a file that ends inside a block, so landed files are decoded in Arrow batches here.
+
+Only the record before it tells where a record starts, but blocks are independent. So the blocks of all files with
+the same schema advance together, one record per step, and no Python code runs per record.
+"""
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
-from typing import Any
+from itertools import pairwise
+from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderstow.schema import OPTIONAL_COLUMNS, ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
 from orderstow.session import spread
-from orderstow.sources import avro_container
-from orderstow.sources.avro_container import DECODING_ERRORS, AvroError, Reader
-from orderstow.sources.landed import carried_columns
+from orderstow.sources import avro_container, avro_values
+from orderstow.sources.avro_container import DECODING_ERRORS, AvroError, Header
+from orderstow.sources.landed import BLANK, REJECTED, SOUND, carried_columns
 
 # Tasks get this code with the job, so the library need not be installed on the executors.
-cloudpickle.register_pickle_by_value(avro_container)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+for _module in (avro_container, avro_values, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(_module)
 
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
+_HEADER_SCHEMA = pa.schema({"size_bytes": pa.int64(), "fields": pa.list_(pa.string()), "codec": pa.string()})
+
+# Blocks are uncompressed and decoded about this many bytes at a time.
+_CHUNK_BYTES = 8 * 1024 * 1024
+
+
+class _Layout(NamedTuple):
+    """A file schema that fits the order schema: the type branches of each field, and the steps over the fields."""
+
+    branches: dict[str, list[str]]
+    steps: list[avro_values.Step]
 
-# Records are held as Python objects only until there are this many; as Arrow they take a fraction of the space.
-_RECORDS_PER_BATCH = 10_000
+
+class _Block(NamedTuple):
+    file_no: int
+    first_record_no: int
+    record_count: int
+    data: bytes
 
 
 def decode_avro(landed_files: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
@@ -34,30 +60,21 @@ def decode_avro(landed_files: DataFrame, columns: Sequence[str] = ORDER_COLUMNS)
     required field, types an order field otherwise or does not decode to its last byte is rejected whole.
     """
     carried = carried_columns(landed_files)
-    decoded = pa.schema(
-        [("record_no", pa.int64()), *((name, _ARROW_TYPES[ORDER_TYPES[name]]) for name in columns)]
-    ).append(pa.field("reason", pa.string()))
+    values = {name: _ARROW_TYPES[ORDER_TYPES[name]] for name in columns}
+    decoded = pa.schema({"record_no": pa.int64(), **values, "reason": pa.string()})
     schema = StructType([*(landed_files.schema[name] for name in carried), *from_arrow_schema(decoded)])
     records = spread(landed_files).mapInArrow(partial(_decode_files, decoded=decoded), schema)
-    return records.selectExpr(
-        *carried,
-        "record_no",
-        *columns,
-        "CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN record_no IS NULL THEN 'blank' ELSE 'sound' END AS outcome",
-        "reason",
-        "CAST(NULL AS STRING) AS raw_text",
-    )
+    outcome = F.when(F.isnotnull("reason"), REJECTED).when(F.isnull("record_no"), BLANK).otherwise(SOUND)
+    no_text = F.lit(None).cast("string")
+    return records.select(*carried, "record_no", *columns, outcome.alias("outcome"), "reason", no_text.alias("raw_text"))
 
 
 def container_headers(landed_files: DataFrame) -> DataFrame:
     """Each file's ``size_bytes``, and the ``fields`` and ``codec`` of its header; both null if it is unreadable."""
-    return landed_files.select("body").mapInArrow(
-        _describe_files, "size_bytes bigint, fields array<string>, codec string"
-    )
+    return landed_files.select("body").mapInArrow(_describe_files, from_arrow_schema(_HEADER_SCHEMA))
 
 
 def _describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("size_bytes", pa.int64()), ("fields", pa.list_(pa.string())), ("codec", pa.string())])
     record_schema = lru_cache(avro_container.record_schema)
 
     def describe(body: bytes) -> dict:
@@ -69,107 +86,130 @@ def _describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return {"size_bytes": len(body), "fields": names, "codec": header.codec}
 
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([describe(body.as_py()) for body in batch["body"]], schema)
+        yield pa.RecordBatch.from_pylist([describe(body.as_py()) for body in batch["body"]], _HEADER_SCHEMA)
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch], decoded: pa.Schema) -> Iterator[pa.RecordBatch]:
-    order_readers = lru_cache(_order_readers)
+    """A batch's records leave only after all of its files have been read to the end and the damaged ones are known."""
     for batch in batches:
-        output = _Output(batch.drop_columns("body"), decoded)
-        for file_no, cell in enumerate(batch["body"]):
+        reasons, by_schema = {}, defaultdict(list)
+        for file_no, body in enumerate(batch["body"].to_pylist()):
             try:
-                body = cell.as_py()
                 header = avro_container.read_header(body)
-                readers = order_readers(header.schema)
-                for count, data in avro_container.blocks(body, header):
-                    output.add_records(file_no, count, _decode_block(data, count, readers))
-                output.accept(file_no)
-            except DECODING_ERRORS as error:
-                output.reject(file_no, str(error) if isinstance(error, AvroError) else "undecodable block")
-            yield from output.take_batches()
-        yield from output.take_batches(everything=True)
-
-
-def _order_readers(schema: bytes) -> dict[str, Reader]:
-    """The readers of a file's fields by name, provided that its schema fits the order schema."""
+                by_schema[header.schema].append((file_no, body, header))
+            except AvroError as error:
+                reasons[file_no] = str(error)
+        chunks = []
+        for schema, files in by_schema.items():
+            try:
+                layout = _order_layout(schema)
+            except AvroError as error:
+                reasons.update((file_no, str(error)) for file_no, _, _ in files)
+            else:
+                chunks += [_decode_blocks(own, layout, decoded.names, reasons) for own in _in_chunks(files, reasons)]
+
+        carried, has_records = batch.drop_columns("body"), np.zeros(len(batch), bool)
+        for file_numbers, values in chunks:
+            is_sound = ~np.isin(file_numbers, list(reasons))
+            has_records[file_numbers[is_sound]] = True
+            records = _with_values(carried.take(file_numbers), values, decoded)
+            yield records if is_sound.all() else records.filter(is_sound)
+        (others,) = (~has_records).nonzero()
+        own_reasons = pa.array([reasons.get(file_no) for file_no in others], pa.string())
+        yield _with_values(carried.take(others), {"reason": own_reasons}, decoded)
+
+
+def _with_values(carried: pa.RecordBatch, values: dict[str, pa.Array], decoded: pa.Schema) -> pa.RecordBatch:
+    row_count = len(next(iter(values.values())))
+    added = [values[field.name] if field.name in values else pa.nulls(row_count, field.type) for field in decoded]
+    return pa.record_batch([*carried.columns, *added], names=[*carried.schema.names, *decoded.names])
+
+
+def _order_layout(schema: bytes) -> _Layout:
     record = avro_container.record_schema(schema)
     try:
-        readers = avro_container.field_readers(record)
+        steps = avro_values.field_steps(record)
     except DECODING_ERRORS as error:
         raise AvroError("invalid schema") from error
-    types = {field["name"]: _type_name(field["type"]) for field in record["fields"]}
-    if len(types) < len(readers):
+    branches = {field["name"]: _branches(field["type"]) for field in record["fields"]}
+    if len(branches) < len(steps):
         raise AvroError("schema repeats a field")
     for name, kind in ORDER_TYPES.items():
-        if name in REQUIRED_COLUMNS and name not in types:
+        if name in REQUIRED_COLUMNS and name not in branches:
             raise AvroError(f"schema lacks {name}")
-        if name in types and types[name] != (sorted(["null", kind]) if name in OPTIONAL_COLUMNS else kind):
+        expected = ["null", kind] if name in OPTIONAL_COLUMNS else [kind]
+        if name in branches and sorted(branches[name]) != sorted(expected):
             raise AvroError(f"schema gives {name} another type")
-    return dict(zip(types, readers))
+    return _Layout(branches, steps)
 
 
-def _type_name(schema: Any) -> str | list[str]:
-    """A type without its annotations; for a union, the sorted names of its branches."""
+def _branches(schema: Any) -> list[str]:
+    """The names of a union's types, or that of a plain type, without their annotations."""
+    if isinstance(schema, dict):
+        return _branches(schema["type"])
     if isinstance(schema, list):
-        return sorted(str(_type_name(branch)) for branch in schema)
-    return _type_name(schema["type"]) if isinstance(schema, dict) else schema
-
-
-def _decode_block(data: bytes, count: int, readers: dict[str, Reader]) -> dict[str, list]:
-    values, position, fields = [], 0, tuple(readers.values())
-    for _ in range(count):
-        for read in fields:
-            value, position = read(data, position)
-            values.append(value)
-    if position != len(data):
-        raise AvroError("block size differs from that of its records")
-    return {name: values[number :: len(fields)] for number, name in enumerate(readers)}
-
-
-class _Output:
-    """Gathers the records of many files in Arrow batches, and can take back those of the current file."""
-
-    def __init__(self, files: pa.RecordBatch, decoded: pa.Schema):
-        self._files, self._decoded = files, decoded
-        self._columns = {name: [] for name in ["file_no", *decoded.names]}
-        self._batches = []
-        self._open_records = 0
-
-    def add_records(self, file_no: int, count: int, values: dict[str, list]) -> None:
-        first = self._open_records + 1
-        self._open_records += count
-        self._add(file_no, count, {**values, "record_no": range(first, first + count), "reason": None})
-
-    def accept(self, file_no: int) -> None:
-        if not self._open_records:
-            self._add(file_no, 1, {})
-        self._open_records = 0
-
-    def reject(self, file_no: int, reason: str) -> None:
-        if self._open_records:
-            self._seal()
-            held = pa.Table.from_batches(self._batches)
-            self._batches = held.slice(0, held.num_rows - self._open_records).to_batches()
-        self._open_records = 0
-        self._add(file_no, 1, {"reason": [reason]})
-
-    def take_batches(self, everything: bool = False) -> list[pa.RecordBatch]:
-        if everything:
-            self._seal()
-        taken, self._batches = self._batches, []
-        return taken
-
-    def _add(self, file_no: int, count: int, values: dict) -> None:
-        values = {**values, "file_no": [file_no] * count}
-        for name, column in self._columns.items():
-            column.extend(values.get(name) or [None] * count)
-        if len(self._columns["file_no"]) >= _RECORDS_PER_BATCH:
-            self._seal()
-
-    def _seal(self) -> None:
-        file_numbers = pa.array(self._columns["file_no"], pa.int32())
-        arrays = [column.take(file_numbers) for column in self._files.columns]
-        arrays += [pa.array(self._columns[field.name], field.type) for field in self._decoded]
-        self._batches.append(pa.record_batch(arrays, names=self._files.schema.names + self._decoded.names))
-        for column in self._columns.values():
-            column.clear()
+        # A union of one type is not encoded like that type alone.
+        return ["|".join(_branches(branch)) for branch in schema] if len(schema) > 1 else ["union"]
+    return [schema]
+
+
+def _in_chunks(files: Sequence[tuple[int, bytes, Header]], reasons: dict[int, str]) -> Iterator[list[_Block]]:
+    """The blocks of the files. A file with a damaged frame gets an entry in ``reasons``."""
+    chunk, chunk_bytes = [], 0
+    for file_no, body, header in files:
+        record_no = 1
+        try:
+            for record_count, data in avro_container.blocks(body, header):
+                chunk.append(_Block(file_no, record_no, record_count, data))
+                record_no, chunk_bytes = record_no + record_count, chunk_bytes + len(data)
+                if chunk_bytes >= _CHUNK_BYTES:
+                    yield chunk
+                    chunk, chunk_bytes = [], 0
+        except AvroError as error:
+            reasons[file_no] = str(error)
+    if chunk:
+        yield chunk
+
+
+def _decode_blocks(
+    blocks: Sequence[_Block], layout: _Layout, wanted: Sequence[str], reasons: dict[int, str]
+) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """Each record's file, and the ``wanted`` columns. A file with a damaged block gets an entry in ``reasons``."""
+    file_numbers, first_record_numbers, counts = np.array([block[:3] for block in blocks]).T
+    data = np.frombuffer(b"".join([*(block.data for block in blocks), avro_values.PADDING]), np.uint8)
+    ends = np.cumsum([len(block.data) for block in blocks])
+
+    starts, block_of, stops = _find_records(data, ends, counts, avro_values.in_turn(layout.steps))
+    reasons.update(dict.fromkeys(file_numbers[stops < ends], "block size differs from that of its records"))
+    reasons.update(dict.fromkeys(file_numbers[stops > ends], "undecodable block"))
+    borders, texts = [starts], []
+    for step in layout.steps:
+        borders.append(step(data, borders[-1], texts))
+    for text_starts, text_ends in texts:
+        broken_blocks = np.searchsorted(ends, avro_values.broken_texts(data, text_starts, text_ends), "right")
+        reasons.update(dict.fromkeys(file_numbers[broken_blocks], "undecodable block"))
+
+    place_in_block = np.arange(len(starts)) - np.searchsorted(block_of, block_of)
+    kept = ~np.isin(file_numbers, list(reasons))[block_of]
+    values = {"record_no": pa.array((first_record_numbers[block_of] + place_in_block)[kept])}
+    for (name, branches), (at, after) in zip(layout.branches.items(), pairwise(borders)):
+        if name in wanted and name in ORDER_TYPES:
+            values[name] = avro_values.read_column(data, at[kept], after[kept], branches)
+    return file_numbers[block_of[kept]], values
+
+
+def _find_records(
+    data: np.ndarray, ends: np.ndarray, counts: np.ndarray, over_record: avro_values.Step
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start and the block of each record of the intact blocks, in order, and where each block's records stop."""
+    at, slots = np.append(0, ends[:-1]), np.cumsum(counts) - counts
+    starts, unfinished = np.zeros(counts.sum(), np.int64), np.arange(len(counts))
+    for place in range(counts.max()):
+        unfinished = unfinished[(counts[unfinished] > place) & (at[unfinished] <= ends[unfinished])]
+        if not unfinished.size:
+            break
+        starts[slots[unfinished] + place] = at[unfinished]
+        at[unfinished] = over_record(data, at[unfinished], [])
+    block_of = np.repeat(np.arange(len(counts)), counts)
+    is_intact = (at == ends)[block_of]
+    return starts[is_intact], block_of[is_intact], at

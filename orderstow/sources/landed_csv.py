@@ -4,15 +4,15 @@ Spark's CSV reader repairs broken quoting in silence and so can invent orders. H
 LF or CRLF, and fields optionally in double quotes, inside which doubled quotes, commas and line breaks are data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from orderstow.functions.sql import computed_once, literal, matches
-from orderstow.functions.values import JSON_NUMBER
-from orderstow.schema import ORDER_TYPES
+from orderstow.functions.columns import computed_once, first_label, matches
+from orderstow.schema import ORDER_COLUMNS
 from orderstow.session import spread
-from orderstow.sources.landed import TextField, carried_columns, typed_records
+from orderstow.sources.landed import carried_columns, typed_records
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Every repetition is possessive, so matching takes linear time and no stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -27,48 +27,47 @@ _RECORD = rf'(?!{_LINE_END})(?:(?:[^"\r\n]++|{_INTACT_RECORD})(?={_LINE_END})|(?
 _FIELD_CONTENT = rf'"?((?<="){_INSIDE_QUOTES}|[^,]*+)"?,'
 
 
-def split_csv(landed_files: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no``, ``raw_text`` and ``fields``. The header ``is_blank``.
+def decode_csv(landed_files: DataFrame, mentioning: str = "") -> DataFrame:
+    """The records of every file, as ``sources.landed`` describes them.
 
-    A misplaced or unclosed quote makes the rest of the file one record with null ``fields``, because nobody can
-    tell where the next record starts. Quotes inside a field are still doubled.
+    Fields are the order columns by position. An empty one is null, and all other text stands as written. A read
+    that is going to filter on a text can name it as ``mentioning``; records without it are then not decoded.
     """
-    carried = carried_columns(landed_files)
-    text = f"if(startswith(body, {literal(_BYTE_ORDER_MARK)}), substr(body, 2), body)"
-    records = spread(landed_files).selectExpr(
-        *carried, f"posexplode_outer(regexp_extract_all({text}, {literal(_RECORD)}, 0)) AS (position, raw_text)"
-    )
-    fields = f"""CASE
-        WHEN NOT contains(raw_text, '"') THEN split(raw_text, ',')
-        WHEN {matches("raw_text", _INTACT_RECORD)}
-            THEN regexp_extract_all(concat(raw_text, ','), {literal(_FIELD_CONTENT)}, 1)
-    END"""
-    return records.selectExpr("*", f"{computed_once(fields)} AS fields").selectExpr(
-        "* EXCEPT (position)",
-        "CAST(position AS BIGINT) AS record_no",
-        "position IS NULL OR (position = 0 AND fields IS NOT NULL) AS is_blank",
+    field_count = F.size("fields")
+    fault = first_label(
+        {
+            "misplaced or unclosed quote": F.isnull("fields"),
+            "too few fields": field_count < len(ORDER_COLUMNS),
+            "too many fields": field_count > len(ORDER_COLUMNS),
+        }
     )
+    return typed_records(split_csv(landed_files, mentioning), carried_columns(landed_files), fault)
 
 
-def decode_csv(landed_files: DataFrame) -> DataFrame:
-    """The records of every file, as ``sources.landed`` describes them.
+def split_csv(landed_files: DataFrame, mentioning: str = "") -> DataFrame:
+    """One row per record, with its ``record_no``, ``raw_text`` and ``fields``. The header ``is_blank``.
 
-    Fields are the order columns by position. An empty one is null, and all other text stands as written.
+    A misplaced or unclosed quote makes the rest of the file one record with null ``fields``, because nobody can
+    tell where the next record starts.
     """
-    return typed_records(
-        split_csv(landed_files),
-        carried_columns(landed_files),
-        {name: _field(position, kind) for position, (name, kind) in enumerate(ORDER_TYPES.items())},
-        [
-            ("fields IS NULL", "misplaced or unclosed quote"),
-            (f"size(fields) < {len(ORDER_TYPES)}", "too few fields"),
-            (f"size(fields) > {len(ORDER_TYPES)}", "too many fields"),
-        ],
+    body, position, raw_text = F.col("body"), F.col("position"), F.col("raw_text")
+    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    records = spread(landed_files).select(
+        *carried_columns(landed_files),
+        F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("position", "raw_text"),
+    )
+    if mentioning:
+        records = records.where(raw_text.contains(mentioning.replace('"', '""')))
+    is_header = (position == 0) & F.isnotnull("fields")
+    return (
+        records.withColumn("fields", computed_once(_fields(raw_text)))
+        .withColumns({"record_no": position.cast("bigint"), "is_blank": F.isnull(position) | is_header})
+        .drop("position")
     )
 
 
-def _field(position: int, kind: str) -> TextField:
-    content = f"get(fields, {position})"
-    if kind == "string":
-        return TextField(f"""replace({content}, '""', '"')""", f"{content} = ''")
-    return TextField(content, f"{content} = ''", matches(content, JSON_NUMBER))
+def _fields(record: Column) -> Column:
+    contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    unescaped = F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
+    fields = F.when(~record.contains('"'), F.split(record, ",")).when(matches(record, _INTACT_RECORD), unescaped)
+    return F.transform(fields, lambda field: F.when(field != "", field))

@@ -1,99 +1,110 @@
 """Landed JSON Lines as typed records, decoded by ``from_json``.
 
 On its own ``from_json`` is too forgiving: it reads the number 4512 as the text "4512" and overlooks whatever
-follows the object. So each line is prepared in two ways. Every JSON string gets a tag as its first character,
-which lets the parsed text show whether a value was a string. And the line is followed by a closing element with
-an untagged key, which the parser reaches only if the line is exactly one value.
+follows the object. So each line is prepared in two ways:
+
+* A space is put after every quote that opens or closes a string. Behind a string it is mere white space. At the
+  start of one it is a tag, by which the parsed text still shows that the value was a string.
+* The line is followed by a closing element with an untagged key, which the parser reaches only if the line is
+  exactly one value.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from orderstow.functions.sql import computed_once, first_label, identifier, literal, matches
+from orderstow.functions.columns import computed_once, constant_array, first_label, matches, quoted
 from orderstow.schema import ORDER_TYPES
 from orderstow.session import spread
-from orderstow.sources.landed import TextField, carried_columns, typed_records
+from orderstow.sources.landed import carried_columns, first_reason, typed_records
 
-_TAG = "~"
+_TAG = " "
 _CLOSING_KEY = "closing"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unparsed"}
 
-# A string from its opening quote on. The closing quote is optional, so a cut line is scanned only once.
-_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unparsed')"
-)
 
-
-def decode_json(landed_lines: DataFrame) -> DataFrame:
+def decode_json(landed_lines: DataFrame, mentioning: str = "") -> DataFrame:
     """The record of every line, as ``sources.landed`` describes them.
 
     A sound line is one strict JSON object. Keys match exactly and at the top level only; unknown keys are
-    ignored, and of a repeated key the last counts.
+    ignored, and of a repeated key the last counts. A read that is going to filter on a text can name it as
+    ``mentioning``; lines that cannot hold it, not even behind an escape, are then not decoded.
     """
-    carried = carried_columns(landed_lines)
-    keys = ", ".join(f"{identifier(key)}: string" for key in [*(_TAG + name for name in ORDER_TYPES), _CLOSING_KEY])
-    is_blank = matches("body", r"[ \t\r\n]*+")
-    split = spread(landed_lines).selectExpr(
-        *carried,
-        "line_id AS record_no",
-        "body AS raw_text",
-        f"NOT startswith(body, '{{') AND {is_blank} AS is_blank",
-        f"{computed_once(_parse(f'struct<{keys}>'))} AS parsed",
-    )
-    return typed_records(
-        split,
-        carried,
-        {name: _field(name, kind) for name, kind in ORDER_TYPES.items()},
-        [(f"NOT {_is_one_object()}", "not one JSON object")],
+    body, lines = F.col("body"), spread(landed_lines)
+    if mentioning:
+        lines = lines.where(body.contains(mentioning) | body.contains("\\"))
+    keys = [*(_TAG + name for name in ORDER_TYPES), _CLOSING_KEY]
+    split = (
+        _with_object(lines, f"struct<{', '.join(f'{quoted(key)}: string' for key in keys)}>")
+        .select("*", F.array("object.*").alias("tokens"), F.isnotnull("object").alias("is_object"))
+        .withColumns(
+            {
+                "record_no": F.col("line_id"),
+                "raw_text": body,
+                "is_blank": ~F.col("is_object") & matches(body, r"[ \t\r\n]*+"),
+                "fields": F.transform("tokens", _text_of),
+            }
+        )
     )
+    fault = F.when(F.col("is_object"), _wrong_type("tokens")).otherwise("not one JSON object")
+    return typed_records(split, carried_columns(landed_lines), fault)
 
 
 def top_level_fields(landed_lines: DataFrame) -> DataFrame:
     """``field_name`` and ``json_type`` for each key of each line that is one JSON object, valid order or not."""
-    carried = carried_columns(landed_lines)
-    objects = spread(landed_lines).selectExpr(*carried, f"{computed_once(_parse('map<string, string>'))} AS parsed")
-    entries, keys = "map_entries(parsed.items[0])", "map_keys(parsed.items[0])"
-    last_of_each_key = f"""if(
-        size(array_distinct({keys})) = size({keys}),
-        {entries},
-        filter({entries}, (entry, i) -> NOT array_contains(slice({keys}, i + 2, size({keys})), entry.key))
-    )"""
+    keys, entries, value = F.map_keys("object"), F.map_entries("object"), F.col("value")
+
+    def is_last_with_its_key(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    repeats_a_key = F.size(F.array_distinct(keys)) < F.size(keys)
+    counted = F.when(repeats_a_key, F.filter(entries, is_last_with_its_key)).otherwise(entries)
     json_type = first_label(
-        [
-            ("value IS NULL", "null"),
-            (f"startswith(value, '{_TAG}')", "string"),
-            ("startswith(value, '{')", "object"),
-            ("startswith(value, '[')", "array"),
-            ("value IN ('true', 'false')", "boolean"),
-            (matches("value", "-?[0-9]++"), "integer"),
-            ("TRUE", "double"),
-        ]
-    )
+        {
+            "null": F.isnull(value),
+            "string": value.startswith(_TAG),
+            "object": value.startswith("{"),
+            "array": value.startswith("["),
+            "boolean": value.isin("true", "false"),
+            "integer": matches(value, "-?[0-9]++"),
+        }
+    ).otherwise("double")
+    carried = carried_columns(landed_lines)
     return (
-        objects.where(_is_one_object())
-        .selectExpr(*carried, f"inline({last_of_each_key})")
-        .selectExpr(*carried, "substr(key, 2) AS field_name", f"{json_type} AS json_type")
+        _with_object(spread(landed_lines), "map<string, string>")
+        .select(*carried, F.inline(counted))
+        .select(*carried, F.substr("key", F.lit(2)).alias("field_name"), json_type.alias("json_type"))
     )
 
 
-def _parse(object_type: str) -> str:
-    tagged = f"""regexp_replace(body, {literal(_STRING)}, {literal('"' + _TAG + "$1")})"""
-    document = f"""concat('{{"items":[', {tagged}, ',{{"{_CLOSING_KEY}":0}}]}}')"""
-    return f"from_json({document}, {literal(f'items array<{object_type}>, unparsed string')}, {_STRICT})"
+def _with_object(lines: DataFrame, object_type: str) -> DataFrame:
+    """Adds ``object``: the line parsed with its strings tagged, null unless it is exactly one JSON object."""
+    tagged = F.col("body")
+    # With escaped backslashes and quotes spelled by number, every quote that is left opens or closes a string.
+    for character in '\\"':
+        tagged = F.replace(tagged, F.lit("\\" + character), F.lit(f"\\u{ord(character):04x}"))
+    tagged = F.replace(tagged, F.lit('"'), F.lit('"' + _TAG))
+    document = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_CLOSING_KEY}":0}}]}}'))
+    parsed = F.from_json(document, f"items array<{object_type}>, unparsed string", _STRICT)
+    is_closed = (F.size("parsed.items") == 2) & F.isnotnull(F.get("parsed.items", 1)[_CLOSING_KEY])
+    only_object = F.when(F.isnull("parsed.unparsed") & is_closed, F.get("parsed.items", 0))
+    return lines.withColumn("parsed", computed_once(parsed)).withColumn("object", only_object).drop("parsed")
 
 
-def _is_one_object() -> str:
-    return f"""coalesce(
-        parsed.unparsed IS NULL AND size(parsed.items) = 2
-        AND get(parsed.items, 0) IS NOT NULL AND get(parsed.items, 1).{_CLOSING_KEY} IS NOT NULL,
-        FALSE
-    )"""
+def _text_of(token: Column) -> Column:
+    # The parser hands a number beyond the range of a double back as "Infinity", in quotes.
+    return (
+        F.when(token.startswith(_TAG), F.substr(token, F.lit(2)))
+        .when(token == '"Infinity"', "1e999")
+        .when(token == '"-Infinity"', "-1e999")
+        .otherwise(token)
+    )
 
 
-def _field(name: str, kind: str) -> TextField:
-    token = f"get(parsed.items, 0).{identifier(_TAG + name)}"
-    if kind == "string":
-        return TextField(f"substr({token}, 2)", f"{token} IS NULL", f"startswith({token}, '{_TAG}')")
-    # A number beyond the range of a double comes back as "Infinity", in quotes.
-    number = f"""replace({token}, '"', '')"""
-    return TextField(number, f"{token} IS NULL", f"""contains('0123456789-"', left({token}, 1))""")
+def _wrong_type(tokens: str) -> Column:
+    """Names the first field that is a string where a number belongs, or the other way round."""
+    takes_text = {name: kind == "string" for name, kind in ORDER_TYPES.items()}
+    expected = constant_array(takes_text.values(), "boolean")
+    return first_reason(
+        F.zip_with(tokens, expected, lambda token, is_text: token.startswith(_TAG) != is_text),
+        [f"{name} is not {'text' if is_text else 'a number'}" for name, is_text in takes_text.items()],
+    )

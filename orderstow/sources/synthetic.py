@@ -3,10 +3,10 @@
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderstow.functions.draws import Draws
-from orderstow.functions.sql import array_literal, literal
 from orderstow.functions.values import time_text
 from orderstow.schema import DATE_COLUMNS, DATE_RANGE, ID_FORMS, ORDER_COLUMNS, ORDER_TYPES, VALUE_RANGES
 from orderstow.sources.vocabulary import PARENT_COLUMNS, STANDARD_VOCABULARY, Vocabulary
@@ -35,12 +35,11 @@ def generate_orders(
     A product name belongs to its category, a city to its country, and the total is quantity times unit price.
     Everything else is independent, the three dates too. More rows only add to the orders of fewer.
     """
-    draws = Draws(seed)
+    numbers, draws = row_numbers(spark, row_count, partitions), Draws(seed)
     values = {**identity_values(draws), **_listed_values(draws, vocabulary), **_measured_values(draws)}
     for name, null_share in NULL_SHARES.items():
         values[name] = draws.sometimes_null(name, null_share, values[name])
-    numbers = row_numbers(spark, row_count, partitions)
-    return numbers.selectExpr(*(f"{values[name]} AS {name}" for name in ORDER_COLUMNS))
+    return as_orders(numbers.withColumns(values))
 
 
 def row_numbers(spark: SparkSession, row_count: int, partitions: int | None = None) -> DataFrame:
@@ -48,39 +47,50 @@ def row_numbers(spark: SparkSession, row_count: int, partitions: int | None = No
     if isinstance(row_count, bool) or not isinstance(row_count, int) or row_count < 0:
         raise ValueError(f"the number of orders must be a whole number from 0, not {row_count!r}")
     if partitions is None:
-        busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _FEWEST_ROWS_PER_TASK)
-        partitions = max(1, busy_cores, math.ceil(row_count / _MOST_ROWS_PER_TASK))
+        cores = spark.sparkContext.defaultParallelism
+        # Whole waves of tasks, so that a last few do not run while the other cores idle.
+        waves = math.ceil(row_count / (cores * _MOST_ROWS_PER_TASK))
+        partitions = max(1, min(waves * cores, row_count // _FEWEST_ROWS_PER_TASK))
     return spark.range(0, row_count, numPartitions=partitions)
 
 
-def identity_values(draws: Draws) -> dict[str, str]:
-    """Expressions for the ids and the personal text of an order, none of which resemble a real person's."""
+def identity_values(draws: Draws) -> dict[str, Column]:
+    """The ids and the personal text of an order, none of which resemble a real person's."""
     return {
-        "order_id": _numbered("order_id", draws.row_number),
-        "customer_id": _numbered("customer_id", draws.integer("customer_id", 1, CUSTOMERS)),
-        "product_id": _numbered("product_id", draws.integer("product_id", 1, PRODUCTS)),
-        "customer_name": f"concat({draws.text('first_name', 8)}, ' ', {draws.text('last_name', 10)})",
-        "customer_email": f"concat(lower({draws.text('mailbox', 10)}), '@email.example')",
+        "order_id": _numbered("order_id", F.col(draws.row_key)),
+        "customer_id": _numbered("customer_id", draws.integer("customer_id", 1, CUSTOMERS), CUSTOMERS),
+        "product_id": _numbered("product_id", draws.integer("product_id", 1, PRODUCTS), PRODUCTS),
+        "customer_name": F.concat_ws(" ", draws.text("first_name", 8), draws.text("last_name", 10)),
+        "customer_email": F.concat(F.lower(draws.text("mailbox", 10)), F.lit("@email.example")),
         "postal_code": draws.text("postal_code", 6),
         "customer_review": draws.text("customer_review", 50),
     }
 
 
-def _numbered(column: str, number: str) -> str:
+def as_orders(drawn: DataFrame) -> DataFrame:
+    """Rows with every order column but the total, as whole orders."""
+    total_price = F.rint(F.col("quantity") * F.col("unit_price") * 100) / 100
+    return drawn.withColumn("total_price", total_price).select(*ORDER_COLUMNS)
+
+
+def _numbered(name: str, number: Column, greatest: float = math.inf) -> Column:
     """A prefix and a zero-padded number. ``lpad`` alone would cut longer numbers and so repeat ids."""
-    prefix, digits = ID_FORMS[column]
-    padded = f"if({number} < {10**digits}, lpad({number}, {digits}, '0'), CAST({number} AS STRING))"
-    return f"concat({literal(prefix)}, {padded})"
+    prefix, digits = ID_FORMS[name]
+    text = number.cast("string")
+    padded = F.lpad(text, digits, "0")
+    if greatest >= 10**digits:
+        padded = F.when(number < 10**digits, padded).otherwise(text)
+    return F.concat(F.lit(prefix), padded)
 
 
-def _listed_values(draws: Draws, vocabulary: Vocabulary) -> dict[str, str]:
+def _listed_values(draws: Draws, vocabulary: Vocabulary) -> dict[str, Column]:
     choices = dict(vocabulary.values)
     values = {}
     for child, parent in PARENT_COLUMNS.items():
         families = vocabulary.children[child]
         choices[parent] = [value for value in choices[parent] if families.get(value)]
         # Drawn under the parent's name, the list of children is that of the parent drawn below.
-        siblings = draws.element(parent, array_literal(map(families.get, choices[parent]), "array<string>"))
+        siblings = draws.choice(parent, [families[value] for value in choices[parent]], "array<string>")
         values[child] = draws.element(child, siblings)
     for name, listed in choices.items():
         if not listed:
@@ -89,14 +99,13 @@ def _listed_values(draws: Draws, vocabulary: Vocabulary) -> dict[str, str]:
     return values
 
 
-def _measured_values(draws: Draws) -> dict[str, str]:
+def _measured_values(draws: Draws) -> dict[str, Column]:
     values = {
         name: draws.integer(name, *limits) if ORDER_TYPES[name] == "int" else draws.amount(name, *limits)
         for name, limits in VALUE_RANGES.items()
     }
-    values["total_price"] = f"rint({values['quantity']} * {values['unit_price']} * 100) / 100"
-    first, last = map(datetime.fromisoformat, DATE_RANGE)
-    seconds = int((last - first).total_seconds())
+    first, last = DATE_RANGE
+    seconds = int((datetime.fromisoformat(last) - datetime.fromisoformat(first)).total_seconds())
     for name in DATE_COLUMNS:
-        values[name] = time_text(literal(first), draws.below(name, seconds + 1))
+        values[name] = time_text(F.lit(first).cast("timestamp_ntz"), draws.below(name, seconds + 1))
     return values
