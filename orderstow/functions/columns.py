@@ -36,7 +36,7 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def first_label(conditions: Mapping[str, Column]) -> Column:
+def first_label(conditions: Mapping[Any, Column]) -> Column:
     """The label of the first condition that holds, null if none does."""
     (label, condition), *others = conditions.items()
     chosen = F.when(condition, label)

@@ -3,19 +3,20 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import first_label, literal
+from orderstow.functions.columns import constant_array, first_label
 from orderstow.operators.versions import latest_per_key
 from orderstow.schema import OPTIONAL_COLUMNS, ORDER_COLUMNS, ORDER_TYPES
-from orderstow.sources.landed import IS_FAULTY, IS_SOUND, sound
+from orderstow.sources.formats import AVRO, CSV, JSON
+from orderstow.sources.landed import BAD, BLANK, REJECTED, SOUND, faulty, has_outcome, sound
 from orderstow.sources.landed_avro import decode_avro
 from orderstow.sources.landed_csv import decode_csv
 from orderstow.sources.landed_json import decode_json
 
-# The copy that landed last wins; then Avro before CSV before JSON; then the later file and the later record.
-_PRECEDENCE = ("landed_at", "array_position(array('JSON', 'CSV', 'Avro'), source_format)", "file_id", "record_no")
+# Of copies that landed at the same time, the one whose format stands later here wins.
+_RISING_PRECEDENCE = (JSON.name, CSV.name, AVRO.name)
 
 _COMPARED_COLUMNS = tuple(name for name in ORDER_COLUMNS if name != "order_id")
 
@@ -26,9 +27,9 @@ def landed_records(
     """The records of all three landing tables, each with its ``source_format`` and the given order ``columns``."""
     unwanted = [name for name in ORDER_COLUMNS if name not in columns]
     decoded = {
-        "CSV": decode_csv(csv_files).drop(*unwanted),
-        "JSON": decode_json(json_lines).drop("line_id", *unwanted),
-        "Avro": decode_avro(avro_files, columns),
+        CSV.name: decode_csv(csv_files).drop(*unwanted),
+        JSON.name: decode_json(json_lines).drop("line_id", *unwanted),
+        AVRO.name: decode_avro(avro_files, columns),
     }
     labelled = (records.withColumn("source_format", F.lit(name)) for name, records in decoded.items())
     return reduce(DataFrame.unionByName, labelled)
@@ -37,14 +38,14 @@ def landed_records(
 def fault_summary(records: DataFrame) -> DataFrame:
     """Per format and reason: how many records or whole files were refused, in how many files, and when."""
     return (
-        records.where(IS_FAULTY)
+        faulty(records)
         .groupBy("source_format", "reason")
         .agg(
-            F.expr("count(*) AS fault_count"),
-            F.expr("count(DISTINCT file_id) AS file_count"),
-            F.expr("min(landed_at) AS first_landed_at"),
-            F.expr("max(landed_at) AS last_landed_at"),
-            F.expr("max_by(file_path, struct(landed_at, file_path)) AS latest_file_path"),
+            F.count("*").alias("fault_count"),
+            F.count_distinct("file_id").alias("file_count"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+            F.max_by("file_path", F.struct("landed_at", "file_path")).alias("latest_file_path"),
         )
     )
 
@@ -52,38 +53,35 @@ def fault_summary(records: DataFrame) -> DataFrame:
 def audit_files(records: DataFrame) -> DataFrame:
     """Sound, bad and repeated records of every file, and a verdict on whether to ask for it again."""
     counts = records.groupBy("source_format", "file_id").agg(
-        F.expr(f"count_if({IS_SOUND}) AS sound_records"),
-        F.expr("count_if(outcome = 'bad') AS bad_records"),
-        F.expr("bool_or(outcome = 'rejected') AS is_unreadable"),
-        F.expr(f"count(DISTINCT if({IS_SOUND}, order_id, NULL)) AS orders"),
+        F.count_if(has_outcome(SOUND)).alias("sound_records"),
+        F.count_if(has_outcome(BAD)).alias("bad_records"),
+        F.bool_or(has_outcome(REJECTED)).alias("is_unreadable"),
+        F.count_distinct(F.when(has_outcome(SOUND), F.col("order_id"))).alias("orders"),
     )
-    verdict = first_label(
-        [
-            ("sound_records > 0 AND bad_records > 0", "damaged"),
-            ("sound_records > 0", "ok"),
-            ("bad_records > 0 OR is_unreadable", "rejected"),
-            ("TRUE", "empty"),
-        ]
-    )
-    return counts.selectExpr(
+    has_sound, has_bad, is_unreadable = F.col("sound_records") > 0, F.col("bad_records") > 0, F.col("is_unreadable")
+    verdict = first_label({"damaged": has_sound & has_bad, "ok": has_sound, "rejected": has_bad | is_unreadable})
+    return counts.select(
         "source_format",
         "file_id",
         "sound_records",
-        "if(is_unreadable, NULL, bad_records) AS bad_records",
-        "sound_records - orders AS repeated_orders",
-        f"{verdict} AS verdict",
+        F.when(~is_unreadable, F.col("bad_records")).alias("bad_records"),
+        (F.col("sound_records") - F.col("orders")).alias("repeated_orders"),
+        verdict.otherwise("empty").alias("verdict"),
     )
 
 
 def winning_copies(records: DataFrame) -> DataFrame:
     """One sound record per order, with the number of its ``copies``, and every faulty record.
 
+    The copy that landed last wins; then Avro before CSV before JSON; then the later file and the later record.
     Each faulty record is a group of its own, so it passes through and the files are decoded only once.
     """
-    own_group = f"if({IS_SOUND}, order_id, concat_ws('/', source_format, file_id, record_no))"
-    keyed = records.where("outcome != 'blank'").withColumn("own_group", F.expr(own_group))
-    winners = latest_per_key(keyed, ["own_group", "outcome"], _PRECEDENCE, F.expr("count(*) AS copies"))
-    return winners.drop("own_group")
+    own_place = F.concat_ws("/", "source_format", "file_id", "record_no")
+    group = F.when(has_outcome(SOUND), F.col("order_id")).otherwise(own_place)
+    format_rank = F.array_position(constant_array(_RISING_PRECEDENCE, "string"), F.col("source_format"))
+    precedence = ["landed_at", format_rank, "file_id", "record_no"]
+    keyed = records.where(~has_outcome(BLANK)).withColumn("own_group", group)
+    return latest_per_key(keyed, ["own_group", "outcome"], precedence, F.count("*").alias("copies")).drop("own_group")
 
 
 def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -92,25 +90,33 @@ def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
     All copies equal a value exactly if their least and their greatest do. So the copies are reduced to those
     two before the join, and an order with very many copies still meets its stored row only once.
     """
-    extremes, differences = [F.expr("count(*) AS copies")], []
-    for name in _COMPARED_COLUMNS:
-        least = f"min({name})"
-        if name in OPTIONAL_COLUMNS:
-            least = f"if(count({name}) < count(*), NULL, {least})"
-        extremes.append(F.expr(f"named_struct('low', {least}, 'high', max({name})) AS landed_{name}"))
-        # CSV has no way to write empty text, so there it has to come back as null.
-        is_text = ORDER_TYPES[name] == "string"
-        expected = f"if(source_format = 'CSV', nullif({name}, ''), {name})" if is_text else name
-        is_same = f"landed_{name}.low <=> {expected} AND landed_{name}.high <=> {expected}"
-        differences.append(f"if({is_same}, NULL, {literal(name)})")
-    compared = (
+    extremes = (
         sound(records)
         .groupBy("order_id", "source_format")
-        .agg(*extremes)
-        .join(stored.withColumn("is_stored", F.lit(True)), "order_id", "left")
-        .withColumn("differing_columns", F.expr(f"if(is_stored, concat_ws(',', {', '.join(differences)}), NULL)"))
+        .agg(
+            F.count("*").alias("copies"),
+            *(_least_or_null(name).alias(f"least_{name}") for name in _COMPARED_COLUMNS),
+            *(F.max(name).alias(f"greatest_{name}") for name in _COMPARED_COLUMNS),
+        )
     )
-    outcome = first_label(
-        [("differing_columns IS NULL", "unknown"), ("differing_columns = ''", "same"), ("TRUE", "changed")]
+    differing = F.concat_ws(",", *(F.when(~_all_copies_equal_stored(name), name) for name in _COMPARED_COLUMNS))
+    outcome = first_label({"unknown": F.isnull("differing_columns"), "same": F.col("differing_columns") == ""})
+    return (
+        extremes.join(stored.withColumn("is_stored", F.lit(True)), "order_id", "left")
+        .withColumn("differing_columns", F.when(F.col("is_stored"), differing))
+        .withColumn("outcome", outcome.otherwise("changed"))
+        .select("source_format", "order_id", "copies", "outcome", "differing_columns")
     )
-    return compared.selectExpr("source_format", "order_id", "copies", f"{outcome} AS outcome", "differing_columns")
+
+
+def _least_or_null(name: str) -> Column:
+    """Null is the least value here, so that a copy which lacks an optional value is not overlooked."""
+    return F.when(F.count(name) == F.count("*"), F.min(name)) if name in OPTIONAL_COLUMNS else F.min(name)
+
+
+def _all_copies_equal_stored(name: str) -> Column:
+    expected = F.col(name)
+    if ORDER_TYPES[name] == "string":
+        # CSV has no way to write empty text, so there it has to come back as null.
+        expected = F.when((F.col("source_format") != CSV.name) | (expected != ""), expected)
+    return F.equal_null(f"least_{name}", expected) & F.equal_null(f"greatest_{name}", expected)

@@ -6,11 +6,11 @@ One machine or test type may hold much of the history, so nothing here sorts suc
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import as_rows, literal
-from orderstow.functions.values import finite
+from orderstow.functions.columns import as_rows, constant_array
+from orderstow.functions.values import finite, is_finite
 from orderstow.operators.ordered import exact_summary, slice_in_order, with_preceding
 from orderstow.operators.scorecard import by_metric, without_copies
 from orderstow.schema import METRICS, PRESET_ROWS
@@ -21,37 +21,35 @@ _MILLION = 1_000_000
 
 def finite_measurements(runs: DataFrame, results: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """One row per run, format and metric with a finite ``metric_value``, with the columns of its run."""
-    measured = by_metric(without_copies(results).join(runs, "run_id"), metrics)
-    return measured.where(f"{finite('metric_value')} IS NOT NULL")
+    return by_metric(without_copies(results).join(runs, "run_id"), metrics).where(is_finite("metric_value"))
 
 
-def side_by_side(runs: DataFrame, results: DataFrame, metrics: Sequence[str], usable: Callable[[str], str]) -> DataFrame:
+def side_by_side(
+    runs: DataFrame, results: DataFrame, metrics: Sequence[str], usable: Callable[[str], Column]
+) -> DataFrame:
     """One row per run and ``metric``, with two arrays that have a place for each registered format.
 
     ``measured`` holds the format's value if it is ``usable``, and ``reported`` whether it has a result row at
     all. Both are null for a run without results.
     """
+    formats = [F.col("format_name") == name for name in FORMAT_NAMES]
 
-    def per_format(aggregate: Callable[[str], str]) -> str:
-        return f"array({', '.join(aggregate(f'format_name = {literal(name)}') for name in FORMAT_NAMES)})"
-
-    def measured(metric: str) -> str:
-        return per_format(lambda is_own: f"max(if({is_own}, {usable(metric)}, NULL))")
+    def measured(value: Column) -> Column:
+        return F.array([F.max(F.when(is_own, value)) for is_own in formats])
 
     per_run = results.groupBy("run_id").agg(
-        F.expr(f"{per_format(lambda is_own: f'bool_or({is_own})')} AS reported"),
-        *(F.expr(f"{measured(metric)} AS {metric}") for metric in metrics),
+        F.array(*map(F.bool_or, formats)).alias("reported"),
+        *(measured(usable(metric)).alias(metric) for metric in metrics),
     )
-    return runs.join(per_run, "run_id", "left").selectExpr(
-        *runs.columns, "reported", as_rows({"metric": literal(metric), "measured": metric} for metric in metrics)
+    return runs.join(per_run, "run_id", "left").select(
+        *runs.columns, "reported", as_rows({"metric": metric, "measured": F.col(metric)} for metric in metrics)
     )
 
 
 def unit_costs(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Megabytes and seconds per million orders by test type and format: least, mean, median and 95th percentile."""
-    costs = finite_measurements(runs.where("record_count > 0"), results).withColumn(
-        "cost", F.expr(f"metric_value * {_MILLION} / record_count")
-    )
+    measured = finite_measurements(runs.where(F.col("record_count") > 0), results)
+    costs = measured.withColumn("cost", F.col("metric_value") * _MILLION / F.col("record_count"))
     keys = ["test_type", "format_name", "metric"]
     summary = exact_summary(costs, keys, "cost", "run_id", {"median_cost": 0.5, "p95_cost": 0.95})
     return summary.withColumnsRenamed({"value_count": "run_count", "least": "least_cost", "mean": "mean_cost"})
@@ -62,40 +60,36 @@ def scaling_lines(runs: DataFrame, results: DataFrame) -> DataFrame:
 
     There is a line per machine, format and metric that was measured at two sizes or more.
     """
-    millions, has_two_sizes = f"record_count / {_MILLION}", "min(record_count) < max(record_count)"
-    lines = (
+    millions, has_two_sizes = F.col("record_count") / _MILLION, F.min("record_count") < F.max("record_count")
+    return (
         finite_measurements(runs, results)
         .groupBy("machine", "format_name", "metric")
         .agg(
-            F.expr("count(*) AS run_count"),
-            F.expr(f"if({has_two_sizes}, regr_intercept(metric_value, {millions}), NULL) AS base_cost"),
-            F.expr(f"if({has_two_sizes}, regr_slope(metric_value, {millions}), NULL) AS cost_per_million"),
+            F.count("*").alias("run_count"),
+            F.when(has_two_sizes, F.regr_intercept("metric_value", millions)).alias("base_cost"),
+            F.when(has_two_sizes, F.regr_slope("metric_value", millions)).alias("cost_per_million"),
         )
+        .withColumn("full_preset_cost", F.col("base_cost") + F.col("cost_per_million") * PRESET_ROWS["full"] / _MILLION)
     )
-    full_preset = literal(PRESET_ROWS["full"] / _MILLION)
-    return lines.withColumn("full_preset_cost", F.expr(f"base_cost + cost_per_million * {full_preset}"))
 
 
 def leaderboard(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Per test type, format and metric: runs, failures, wins and the geometric mean of the ratio to the best."""
-    contests = side_by_side(runs, results, METRICS, finite).withColumn("best", F.array_min("measured"))
-    entrants = as_rows(
-        {
-            "format_name": literal(name),
-            "has_failed": f"reported[{place}] IS NOT TRUE",
-            "has_won": f"array_position(measured, best) = {place + 1}",
-            "log_ratio": f"if(best > 0, ln(measured[{place}]) - ln(best), NULL)",
-        }
-        for place, name in enumerate(FORMAT_NAMES)
+    contests = (
+        side_by_side(runs, results, METRICS, finite)
+        .withColumn("best", F.array_min("measured"))
+        .withColumns({"winner_no": F.array_position("measured", F.col("best")) - 1, "log_best": F.ln("best")})
     )
+    # The logarithm of a value that is not positive is null, which leaves that run out of the mean.
+    log_ratio = F.ln(F.get("measured", "format_no")) - F.col("log_best")
     return (
-        contests.selectExpr("test_type", "metric", entrants)
+        contests.select("*", F.posexplode(constant_array(FORMAT_NAMES, "string")).alias("format_no", "format_name"))
         .groupBy("test_type", "format_name", "metric")
         .agg(
-            F.expr("count(*) AS run_count"),
-            F.expr("count_if(has_failed) AS failed_runs"),
-            F.expr("count_if(has_won) AS wins"),
-            F.expr("exp(avg(log_ratio)) AS typical_ratio"),
+            F.count("*").alias("run_count"),
+            (F.count("*") - F.count_if(F.get("reported", "format_no"))).alias("failed_runs"),
+            F.count_if(F.col("winner_no") == F.col("format_no")).alias("wins"),
+            F.exp(F.avg(log_ratio)).alias("typical_ratio"),
         )
     )
 
@@ -106,22 +100,14 @@ def regressions(runs: DataFrame, results: DataFrame, lookback: int = 5, threshol
     Comparable are the positive values of the same machine, number of orders, format and metric. Only the narrow
     table of runs is sorted across the cluster; the measurements take their slices from it.
     """
-    setting, time_order = ["machine", "record_count"], ["finished_at", "run_id"]
-    sliced_runs = slice_in_order(runs.select(*setting, *time_order), [*setting, *time_order])
-    values = finite_measurements(sliced_runs, results).where("metric_value > 0")
-    series = with_preceding(values, [*setting, "format_name", "metric"], time_order, "metric_value", lookback)
-    low, high = (f"get(sort_array(preceding), {middle})" for middle in ((lookback - 1) // 2, lookback // 2))
+    order = ["machine", "record_count", "finished_at", "run_id"]
+    values = finite_measurements(slice_in_order(runs.select(*order), order), results).where(F.col("metric_value") > 0)
+    series = with_preceding(values, ["machine", "record_count", "format_name", "metric"], "metric_value", lookback)
+    low, high = (F.get(F.sort_array("preceding"), middle) for middle in ((lookback - 1) // 2, lookback // 2))
     return (
-        series.where(f"size(preceding) = {lookback}")
-        .withColumn("baseline_value", F.expr(f"{low} + ({high} - {low}) / 2"))
-        .where(f"metric_value > {literal(threshold)} * baseline_value")
-        .selectExpr(
-            "run_id",
-            "format_name",
-            "metric",
-            "machine",
-            "metric_value",
-            "baseline_value",
-            "metric_value / baseline_value AS factor",
-        )
+        series.where(F.size("preceding") == lookback)
+        .withColumn("baseline_value", low if lookback % 2 else low + (high - low) / 2)
+        .where(F.col("metric_value") > threshold * F.col("baseline_value"))
+        .withColumn("factor", F.col("metric_value") / F.col("baseline_value"))
+        .select("run_id", "format_name", "metric", "machine", "metric_value", "baseline_value", "factor")
     )

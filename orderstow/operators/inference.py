@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import array_literal, as_rows, literal, matches, one_of
+from orderstow.functions.columns import constant_array, matches
 from orderstow.schema import ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
 from orderstow.sources.landed_avro import container_headers
 from orderstow.sources.landed_csv import split_csv
@@ -21,31 +21,29 @@ def csv_column_types(csv_files: DataFrame) -> DataFrame:
     It shows the harm of inference: the postal codes of one file turn into numbers and lose their zeros, while
     those of the next stay text. Every record with intact quoting and 23 fields takes part.
     """
-    per_file = []
-    for position, name in enumerate(ORDER_COLUMNS):
-        field = f"fields[{position}]"
-        width = (
-            f"CASE WHEN {field} = '' THEN 0 WHEN NOT {matches(field, _DOUBLE)} THEN 3 "
-            f"WHEN {matches(field, _INTEGER)} THEN 1 ELSE 2 END"
-        )
-        per_file.append(F.expr(f"named_struct('width', max({width}), 'filled', count_if({field} != '')) AS {name}"))
-    columns = as_rows(
-        {
-            "column_name": literal(name),
-            "inferred_type": f"{array_literal(_WIDENING_TYPES, 'string')}[{name}.width]",
-            "declared_type": literal(kind),
-            "filled": f"{name}.filled",
-        }
-        for name, kind in ORDER_TYPES.items()
+    type_no = (
+        F.when(F.isnull("field"), _WIDENING_TYPES.index("empty"))
+        .when(~matches("field", _DOUBLE), _WIDENING_TYPES.index("string"))
+        .when(matches("field", _INTEGER), _WIDENING_TYPES.index("integer"))
+        .otherwise(_WIDENING_TYPES.index("double"))
     )
-    return (
+    per_file = (
         split_csv(csv_files)
-        .where(f"NOT is_blank AND size(fields) = {len(ORDER_COLUMNS)}")
-        .groupBy("file_id")
-        .agg(*per_file)
-        .selectExpr(columns)
-        .groupBy("column_name", "inferred_type", "declared_type")
-        .agg(F.expr("count(*) AS file_count"), F.expr("sum(filled) AS value_count"))
+        .where(~F.col("is_blank") & (F.size("fields") == len(ORDER_COLUMNS)))
+        .select("file_id", F.posexplode("fields").alias("column_no", "field"))
+        .groupBy("file_id", "column_no")
+        .agg(F.max(type_no).alias("type_no"), F.count("field").alias("value_count"))
+    )
+    return (
+        per_file.groupBy("column_no", "type_no")
+        .agg(F.count("*").alias("file_count"), F.sum("value_count").alias("value_count"))
+        .select(
+            F.get(constant_array(ORDER_COLUMNS, "string"), "column_no").alias("column_name"),
+            F.get(constant_array(_WIDENING_TYPES, "string"), "type_no").alias("inferred_type"),
+            F.get(constant_array(ORDER_TYPES.values(), "string"), "column_no").alias("declared_type"),
+            "file_count",
+            "value_count",
+        )
     )
 
 
@@ -54,8 +52,8 @@ def json_field_types(json_lines: DataFrame) -> DataFrame:
     return (
         top_level_fields(json_lines)
         .groupBy("field_name", "json_type")
-        .agg(F.expr("count(*) AS line_count"), F.expr("count(DISTINCT file_id) AS file_count"))
-        .withColumn("in_schema", F.expr(one_of("field_name", ORDER_COLUMNS)))
+        .agg(F.count("*").alias("line_count"), F.count_distinct("file_id").alias("file_count"))
+        .withColumn("in_schema", F.array_contains(constant_array(ORDER_COLUMNS, "string"), F.col("field_name")))
     )
 
 
@@ -64,15 +62,19 @@ def avro_schema_versions(avro_files: DataFrame) -> DataFrame:
 
     Files without a readable header form one row with the codec ``unreadable``.
     """
-    order_columns = array_literal(ORDER_COLUMNS, "string")
-    versions = (
+    order_columns, required = constant_array(ORDER_COLUMNS, "string"), constant_array(REQUIRED_COLUMNS, "string")
+    unknown = F.filter("fields", lambda name: ~F.array_contains(order_columns, name))
+    return (
         container_headers(avro_files)
-        .groupBy(F.expr("concat_ws(',', fields) AS field_names"), F.expr("coalesce(codec, 'unreadable') AS codec"))
-        .agg(F.expr("count(*) AS file_count"), F.expr("sum(size_bytes) AS total_bytes"), F.expr("max(fields) AS fields"))
-    )
-    return versions.selectExpr(
-        "* EXCEPT (fields)",
-        f"array_join(array_except({order_columns}, fields), ',') AS missing_fields",
-        f"array_join(filter(fields, name -> NOT array_contains({order_columns}, name)), ',') AS extra_fields",
-        f"size(array_except({array_literal(REQUIRED_COLUMNS, 'string')}, fields)) <=> 0 AS has_required",
+        .fillna("unreadable", "codec")
+        .groupBy(F.concat_ws(",", "fields").alias("field_names"), "codec")
+        .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes"), F.max("fields").alias("fields"))
+        .withColumns(
+            {
+                "missing_fields": F.array_join(F.array_except(order_columns, "fields"), ","),
+                "extra_fields": F.array_join(unknown, ","),
+                "has_required": F.size(F.array_except(required, "fields")).eqNullSafe(0),
+            }
+        )
+        .drop("fields")
     )

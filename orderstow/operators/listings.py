@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import as_rows, literal
+from orderstow.functions.values import total
 from orderstow.schema import BYTES_PER_MB
 from orderstow.sources.formats import FORMATS
 
@@ -14,20 +14,19 @@ def export_sizes(sightings: DataFrame) -> DataFrame:
     A file that was listed several times counts with its latest size. Markers and hidden files are no data.
     """
     latest = sightings.groupBy("export_id", "folder", "file_name").agg(
-        F.expr("max(struct(listed_at, size_bytes)).size_bytes AS size_bytes")
+        F.max(F.struct("listed_at", "size_bytes"))["size_bytes"].alias("size_bytes")
     )
-    totals = []
-    for storage in FORMATS:
-        is_data = f"folder = {literal(storage.folder)} AND left(file_name, 1) NOT IN ('_', '.')"
-        totals.append(F.expr(f"count_if({is_data}) AS {storage.folder}_files"))
-        totals.append(F.expr(f"coalesce(sum(if({is_data}, size_bytes, 0)), 0) AS {storage.folder}_bytes"))
-    per_format = as_rows(
-        {
-            "format_name": literal(storage.name),
-            "file_count": f"{storage.folder}_files",
-            "size_bytes": f"{storage.folder}_bytes",
-            "storage_mb": f"{storage.folder}_bytes / {BYTES_PER_MB}",
-        }
+    data_folder = F.when(~F.substring("file_name", 1, 1).isin("_", "."), F.col("folder"))
+    per_format = [
+        F.struct(
+            F.lit(storage.name).alias("format_name"),
+            F.count_if(data_folder == storage.folder).alias("file_count"),
+            total(F.when(data_folder == storage.folder, F.col("size_bytes"))).alias("size_bytes"),
+        )
         for storage in FORMATS
+    ]
+    return (
+        latest.groupBy("export_id")
+        .agg(F.inline(F.array(per_format)))
+        .withColumn("storage_mb", F.col("size_bytes") / BYTES_PER_MB)
     )
-    return latest.groupBy("export_id").agg(*totals).selectExpr("export_id", per_format)

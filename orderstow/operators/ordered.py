@@ -2,48 +2,41 @@
 
 A window puts a whole group in one task. Here the rows are first cut into *slices*, consecutive ranges of the sort
 order of about equal size. Windows then run within a slice, and only a few rows per slice cross its borders.
+Group keys must not be null.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import literal
+from orderstow.functions.columns import as_rows
 from orderstow.sources.files import work_folder
 from orderstow.sources.formats import write_and_read
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows with a ``slice_no`` that never falls along ``order``, which should tell all rows apart.
+    """The rows with a ``slice_no`` that never falls along ``order``, and a ``row_no`` that rises by 1 in a slice.
 
-    Spark picks the borders from a sample, so two evaluations could disagree. The result is therefore written to
-    the shared folder, where it also outlives any executor.
+    ``order`` should tell all rows apart, or else equal rows end up in one slice. Spark picks the borders from a
+    sample, so two evaluations could disagree. The result is therefore written to the shared folder, where it also
+    outlives any executor.
     """
-    sliced = rows.repartitionByRange(*order).withColumn("slice_no", F.spark_partition_id())
-    return write_and_read(sliced, work_folder(rows.sparkSession, "slices"))
-
+    numbered = (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"slice_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()})
+    )
+    return write_and_read(numbered, work_folder(rows.sparkSession, "slices"))
 
-def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1") -> DataFrame:
-    """Adds ``position``, the weight of the group's rows before this one, and ``group_size``, that of them all.
 
-    ``keys`` must not be null.
-    """
+def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
+    """Adds ``position``, the ``weight`` of the group's rows before this one, and ``group_size``, that of them all."""
     sliced = slice_in_order(rows, [*keys, *order])
-    group = Window.partitionBy(*keys)
-    slices = (
-        sliced.groupBy(*keys, "slice_no")
-        .agg(F.expr(f"sum({weight}) AS slice_size"))
-        .select(
-            *keys,
-            "slice_no",
-            (F.sum("slice_size").over(group.orderBy("slice_no")) - F.col("slice_size")).alias("slice_start"),
-            F.sum("slice_size").over(group).alias("group_size"),
-        )
-    )
-    so_far = Window.partitionBy(*keys, "slice_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    position = F.expr(f"slice_start - {weight}") + F.sum(F.expr(weight)).over(so_far)
-    return sliced.join(slices, [*keys, "slice_no"]).withColumn("position", position).drop("slice_no", "slice_start")
+    slices = _with_offsets(sliced.groupBy(*keys, "slice_no").agg(F.sum(weight).alias("slice_size")), keys)
+    so_far = Window.partitionBy(*keys, "slice_no").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    position = F.col("slice_start") + F.sum(weight).over(so_far) - F.col(weight)
+    return sliced.join(slices, [*keys, "slice_no"]).select(*rows.columns, position.alias("position"), "group_size")
 
 
 def exact_summary(
@@ -51,38 +44,64 @@ def exact_summary(
 ) -> DataFrame:
     """Per group ``value_count``, ``least``, ``mean`` and the named quantiles of ``value``, interpolated linearly.
 
-    Spark's own exact percentile gathers every value of a group in one task. ``row_id`` tells equal values apart,
-    so that even a run of equal values is split between slices.
+    Spark's own exact percentile gathers every value of a group in one task. Here the sizes of the slices tell
+    which two rows lie around a quantile, and only those are looked up. ``row_id`` tells equal values apart.
     """
-    ranked = with_positions(rows.select(*keys, value, row_id), keys, [value, row_id])
-    figures = ["count(*) AS value_count", f"min({value}) AS least", f"avg({value}) AS mean"]
-    for name, share in quantiles.items():
-        target = f"{literal(share)} * (group_size - 1)"
-        low, high = (f"max(if(position = {side}({target}), {value}, NULL))" for side in ("floor", "ceil"))
-        between = f"{low} + max({target} - floor({target})) * ({high} - {low})"
-        figures.append(f"if({low} = {high}, {low}, {between}) AS {name}")
-    return ranked.groupBy(*keys).agg(*map(F.expr, figures))
+    sliced = slice_in_order(rows.select(*keys, value, row_id), [*keys, value, row_id])
+    slices = sliced.groupBy(*keys, "slice_no").agg(F.count("*").alias("slice_size"), F.min("row_no").alias("first_row"))
+    targets = {name: share * (F.col("group_size") - 1) for name, share in quantiles.items()}
+    in_slice = F.col("position") - F.col("slice_start")
+    neighbours = (
+        _with_offsets(slices, keys)
+        .select("*", as_rows({"position": side(target)} for target in targets.values() for side in (F.floor, F.ceil)))
+        .where((in_slice >= 0) & (in_slice < F.col("slice_size")))
+        .select((F.col("first_row") + in_slice).alias("row_no"), "position", "group_size")
+        .distinct()
+    )
+
+    def quantile(target: Column) -> Column:
+        low, high = (F.max(F.when(F.col("position") == side(target), F.col(value))) for side in (F.floor, F.ceil))
+        return F.when(low == high, low).otherwise(low + F.max(target - F.floor(target)) * (high - low))
+
+    return (
+        sliced.join(neighbours, "row_no", "left")
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min(value).alias("least"),
+            F.avg(value).alias("mean"),
+            *(quantile(target).alias(name) for name, target in targets.items()),
+        )
+    )
 
 
-def with_preceding(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, count: int) -> DataFrame:
+def with_preceding(sliced: DataFrame, keys: Sequence[str], value: str, count: int) -> DataFrame:
     """Adds ``preceding``: the up to ``count`` values just before each row of its group, latest first.
 
-    ``slice_no`` must never fall along ``order`` within a group, and ``value`` must not be null. Only the first
+    The rows have the ``slice_no`` and ``row_no`` of ``slice_in_order``, and ``value`` is never null. Only the first
     rows of a slice look into earlier slices, and only at their last rows, so the second window holds at most
     twice ``count`` rows per slice.
     """
-    in_slice = f"OVER (PARTITION BY {', '.join(keys)}, slice_no ORDER BY {', '.join(order)})"
-    in_group = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-
-    def lags(window: str) -> str:
-        return f"array({', '.join(f'lag({value}, {back}) {window}' for back in range(1, count + 1))})"
-
-    local = sliced.selectExpr(
-        "*",
-        f"{lags(in_slice)} AS preceding",
-        f"lag({value}, {count}) {in_slice} IS NULL AS is_head",
-        f"lead({value}, {count}) {in_slice} IS NULL AS is_tail",
+    in_slice = Window.partitionBy(*keys, "slice_no").orderBy("row_no")
+    in_group = Window.partitionBy(*keys).orderBy("row_no")
+
+    def preceding(window: WindowSpec) -> Column:
+        return F.array([F.lag(value, back).over(window) for back in range(1, count + 1)])
+
+    local = sliced.withColumns(
+        {
+            "preceding": preceding(in_slice),
+            "is_head": F.isnull(F.lag(value, count).over(in_slice)),
+            "is_tail": F.isnull(F.lead(value, count).over(in_slice)),
+        }
     )
-    borders = local.where("is_head OR is_tail").withColumn("preceding", F.expr(lags(in_group)))
+    borders = local.where(F.col("is_head") | F.col("is_tail")).withColumn("preceding", preceding(in_group))
     heads = borders.where("is_head").withColumn("preceding", F.array_compact("preceding"))
-    return local.where("NOT is_head").unionByName(heads).drop("is_head", "is_tail")
+    return local.where(~F.col("is_head")).unionByName(heads).drop("is_head", "is_tail")
+
+
+def _with_offsets(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds ``slice_start`` and ``group_size`` to rows with a ``slice_size``. The window holds one row per slice."""
+    group = Window.partitionBy(*keys)
+    start = F.sum("slice_size").over(group.orderBy("slice_no")) - F.col("slice_size")
+    return slices.withColumns({"slice_start": start, "group_size": F.sum("slice_size").over(group)})

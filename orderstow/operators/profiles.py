@@ -5,40 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import as_rows, identifier, literal
-from orderstow.functions.values import known, row_bytes, value_bytes
+from orderstow.functions.columns import as_rows, constant_array, quoted
+from orderstow.functions.values import FLOATING_TYPES, known_column, row_bytes, total, width_of
 from orderstow.schema import BYTES_PER_MB
 
+# The types whose every value a double holds exactly.
+_FITS_A_DOUBLE = (*FLOATING_TYPES, "tinyint", "smallint", "int")
+
 
 def table_size(rows: DataFrame) -> DataFrame:
     """One row with the number of rows and columns and the bytes of all values, whatever format holds them."""
-    totals = rows.selectExpr("count(*) AS row_count", f"coalesce(sum({row_bytes(rows.dtypes)}), 0) AS data_bytes")
-    return totals.selectExpr(
+    totals = rows.agg(F.count("*").alias("row_count"), total(row_bytes(rows.dtypes)).alias("data_bytes"))
+    return totals.select(
         "row_count",
-        f"{len(rows.columns)} AS column_count",
+        F.lit(len(rows.columns)).alias("column_count"),
         "data_bytes",
-        f"data_bytes / {BYTES_PER_MB} AS data_mb",
-        "try_divide(data_bytes, row_count) AS bytes_per_row",
+        (F.col("data_bytes") / BYTES_PER_MB).alias("data_mb"),
+        F.try_divide("data_bytes", "row_count").alias("bytes_per_row"),
     )
 
 
 def completeness(rows: DataFrame) -> DataFrame:
     """Type, filled and missing (null or NaN) values of every column, from one scan."""
-    columns = list(enumerate(rows.dtypes))
-    counts = rows.selectExpr(
-        "count(*) AS row_count",
-        *(f"count({known(identifier(name), kind)}) AS filled_{number}" for number, (name, kind) in columns),
-    )
-    return counts.selectExpr(
-        as_rows(
-            {
-                "column_name": literal(name),
-                "column_no": literal(number),
-                "data_type": literal(kind),
-                "non_null_count": f"filled_{number}",
-                "null_count": f"row_count - filled_{number}",
-            }
-            for number, (name, kind) in columns
+    filled = F.array([F.count(known_column(name, kind)) for name, kind in rows.dtypes])
+    name_and_type = F.get(constant_array(rows.dtypes, "array<string>"), "column_no")
+    return (
+        rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        .select("row_count", F.posexplode("filled").alias("column_no", "non_null_count"))
+        .select(
+            name_and_type[0].alias("column_name"),
+            "column_no",
+            name_and_type[1].alias("data_type"),
+            "non_null_count",
+            (F.col("row_count") - F.col("non_null_count")).alias("null_count"),
         )
     )
 
@@ -49,62 +48,56 @@ def column_storage(rows: DataFrame) -> DataFrame:
     The gap between the two is what a dictionary-encoding format can save. One scan serves all columns, and
     repeated values are merged before the shuffle.
     """
-    columns = list(enumerate(rows.dtypes))
-    cells = rows.selectExpr(
-        as_rows(
-            {
-                "column_no": literal(number),
-                "value": _comparable_text(identifier(name), kind),
-                "size": value_bytes(identifier(name), kind),
-            }
-            for number, (name, kind) in columns
-        )
-    )
-    per_column = (
-        cells.groupBy("column_no", "value", "size")
-        .agg(F.expr("count(*) AS repeats"))
-        .groupBy("column_no")
-        .agg(F.expr("array(count(value), sum(size * repeats), sum(size), max(size)) AS figures"))
-    )
-    # Gathered in one row, the figures give the shares, and columns of an empty table still get their zeros.
-    gathered = per_column.selectExpr(
-        "map_from_entries(collect_list(struct(column_no, figures))) AS figures", "sum(figures[1]) AS all_bytes"
+    widths = constant_array((width_of(kind) for _, kind in rows.dtypes), "bigint")
+    size = F.coalesce(F.get(widths, "column_no"), F.octet_length("text"))
+    figures = {
+        "distinct_values": F.count("*"),
+        "plain_bytes": F.sum(size * F.col("repeats")),
+        "distinct_bytes": F.sum(size),
+        "max_value_bytes": F.max(size),
+    }
+    own_figures = F.struct([figure.alias(name) for name, figure in figures.items()])
+    per_column = _distinct_values(rows).groupBy("column_no").agg(own_figures.alias("figures"))
+    # Gathered in one row, the figures give the shares, and a column without values still gets its zeros.
+    gathered = per_column.agg(
+        F.map_from_entries(F.collect_list(F.struct("column_no", "figures"))).alias("figures"),
+        F.sum("figures.plain_bytes").alias("all_bytes"),
     )
-    listed = gathered.selectExpr(
-        "all_bytes",
-        as_rows(
-            {"column_name": literal(name), "own": f"coalesce(figures[{number}], array(0L, 0L, 0L, 0L))"}
-            for number, (name, _) in columns
-        ),
-    )
-    return listed.selectExpr(
-        "column_name",
-        "own[0] AS distinct_values",
-        "own[1] AS plain_bytes",
-        "own[2] AS distinct_bytes",
-        "own[3] AS max_value_bytes",
-        "try_divide(own[1], all_bytes) AS byte_share",
+    own = F.try_element_at("figures", "column_no")
+    return (
+        gathered.select("*", F.posexplode(constant_array(rows.columns, "string")).alias("column_no", "column_name"))
+        .withColumns({name: F.coalesce(own[name], F.lit(0)) for name in figures})
+        .select("column_name", *figures, F.try_divide("plain_bytes", "all_bytes").alias("byte_share"))
     )
 
 
-def _comparable_text(column: str, kind: str) -> str:
-    """Text that is equal exactly when the values are. Adding zero turns -0.0 into 0.0."""
-    return f"CAST({column} + 0D AS STRING)" if kind in ("double", "float") else f"CAST({column} AS STRING)"
+def _distinct_values(rows: DataFrame) -> DataFrame:
+    """Each value of each ``column_no``, as ``number`` or as ``text``, with the count of its ``repeats``."""
+    cells = [
+        {"column_no": column_no, "number": F.col(quoted(name)).cast("double"), "text": None}
+        if kind in _FITS_A_DOUBLE
+        else {"column_no": column_no, "number": None, "text": F.col(quoted(name)).cast("string")}
+        for column_no, (name, kind) in enumerate(rows.dtypes)
+    ]
+    return (
+        rows.select(as_rows(cells))
+        .where(F.isnotnull("number") | F.isnotnull("text"))
+        .groupBy("column_no", "number", "text")
+        .agg(F.count("*").alias("repeats"))
+    )
 
 
 def value_shares(orders: DataFrame, value_lists: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many orders hold each value of ``columns``, for values in use and for listed values that are not."""
-    used = orders.selectExpr(
-        as_rows({"column_name": literal(name), "column_value": identifier(name)} for name in columns),
-        "FALSE AS is_listed",
-    )
-    listed = value_lists.where(F.col("list_name").isin(*columns)).selectExpr(
-        "list_name AS column_name", "list_value AS column_value", "TRUE AS is_listed"
+    used = orders.unpivot([], list(columns), "column_name", "column_value").withColumn("is_listed", F.lit(False))
+    listed = value_lists.where(F.col("list_name").isin(*columns)).select(
+        F.col("list_name").alias("column_name"),
+        F.col("list_value").alias("column_value"),
+        F.lit(True).alias("is_listed"),
     )
-    row_count = orders.selectExpr("count(*)").scalar()
     return (
         used.unionByName(listed)
         .groupBy("column_name", "column_value")
-        .agg(F.expr("bool_or(is_listed) AS is_listed"), F.expr("count_if(NOT is_listed) AS order_count"))
-        .withColumn("order_share", F.try_divide("order_count", row_count))
+        .agg(F.bool_or("is_listed").alias("is_listed"), F.count_if(~F.col("is_listed")).alias("order_count"))
+        .withColumn("order_share", F.try_divide("order_count", orders.agg(F.count("*")).scalar()))
     )

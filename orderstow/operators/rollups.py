@@ -7,41 +7,43 @@ that holds a third of the table costs no more than any other.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstow.functions.values import total
+from orderstow.functions.columns import ColumnOrName
+from orderstow.functions.values import known, total
 
 
 def order_count() -> Column:
-    return F.expr("count(*) AS order_count")
+    return F.count("*").alias("order_count")
 
 
 def quantity_sum() -> Column:
-    return F.expr(f"{total('quantity', 'int')} AS quantity")
+    return total("quantity").alias("quantity")
 
 
 def price_sum() -> Column:
-    return F.expr(f"{total('total_price')} AS total_price")
+    return total(known("total_price")).alias("total_price")
 
 
-def sales_by(orders: DataFrame, *keys: str | Column) -> DataFrame:
+def sales_by(orders: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Number of orders, units and revenue per key."""
     return orders.groupBy(*keys).agg(order_count(), quantity_sum(), price_sum())
 
 
-def category_totals(orders: DataFrame) -> DataFrame:
+def category_totals(orders: DataFrame, ids_are_filled: bool = False) -> DataFrame:
     """Revenue, units and, under the name ``order_id``, the number of order ids per product category.
 
-    Rows without a category are left out. Missing amounts are skipped, and a sum of nothing is 0.
+    Rows without a category are left out. Missing amounts are skipped, and a sum of nothing is 0. Where
+    ``ids_are_filled``, rows are counted instead, and the ids, the largest of the four columns, stay unread.
     """
     return (
-        orders.where("product_category IS NOT NULL")
+        orders.where(F.isnotnull("product_category"))
         .groupBy("product_category")
-        .agg(price_sum(), quantity_sum(), F.expr("count(order_id) AS order_id"))
+        .agg(price_sum(), quantity_sum(), F.count("*" if ids_are_filled else "order_id").alias("order_id"))
     )
 
 
 def monthly_city_sales(orders: DataFrame) -> DataFrame:
     """Sales per country, city and month, the month being the first seven characters of the order date."""
-    return sales_by(orders, "country", "city", F.expr("substr(order_date, 1, 7) AS order_month"))
+    return sales_by(orders, "country", "city", F.substring("order_date", 1, 7).alias("order_month"))
 
 
 def customer_totals(orders: DataFrame) -> DataFrame:
@@ -50,19 +52,19 @@ def customer_totals(orders: DataFrame) -> DataFrame:
         order_count(),
         quantity_sum(),
         price_sum(),
-        F.expr("min(order_date) AS first_order_date"),
-        F.expr("max(order_date) AS last_order_date"),
-        F.expr("sum(customer_rating) AS rating_sum"),
-        F.expr("count(customer_rating) AS rating_count"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.sum("customer_rating").alias("rating_sum"),
+        F.count("customer_rating").alias("rating_count"),
     )
     return per_category.groupBy("customer_id").agg(
-        F.expr("sum(order_count) AS order_count"),
-        F.expr("sum(quantity) AS quantity"),
-        F.expr("sum(total_price) AS total_price"),
-        F.expr("min(first_order_date) AS first_order_date"),
-        F.expr("max(last_order_date) AS last_order_date"),
-        F.expr("try_divide(sum(rating_sum), sum(rating_count)) AS mean_rating"),
-        F.expr("min_by(product_category, struct(-order_count, product_category)) AS top_category"),
+        F.sum("order_count").alias("order_count"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("total_price").alias("total_price"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rating_count")).alias("mean_rating"),
+        F.min_by("product_category", F.struct(F.negative("order_count"), "product_category")).alias("top_category"),
     )
 
 
@@ -78,13 +80,13 @@ def best_selling_products(orders: DataFrame, places: int = 10) -> DataFrame:
         .withColumn("place", F.row_number().over(by_units))
         .where(F.col("place") <= places)
     )
-    category_units = orders.groupBy("product_category").agg(F.expr("sum(quantity) AS category_units"))
-    return leaders.join(category_units, "product_category").selectExpr(
+    category_units = orders.groupBy("product_category").agg(F.sum("quantity").alias("category_units"))
+    return leaders.join(category_units, "product_category").select(
         "product_category",
         "place",
         "product_id",
         "order_count",
         "quantity",
         "total_price",
-        "try_divide(quantity, category_units) AS quantity_share",
+        F.try_divide("quantity", "category_units").alias("quantity_share"),
     )

@@ -1,9 +1,11 @@
 """Checks of orders against the dataset's own rules: required fields, forms, ranges, totals and value lists."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import all_of, any_of, as_rows, literal, matches, one_of
+from orderstow.functions.columns import all_of, constant_array, matches
 from orderstow.functions.values import parse_time
 from orderstow.operators.scans import nan_as_null
 from orderstow.schema import DATE_COLUMNS, DATE_RANGE, ID_FORMS, REQUIRED_COLUMNS, VALUE_RANGES
@@ -13,45 +15,47 @@ from orderstow.sources.vocabulary import PARENT_COLUMNS, Vocabulary
 _TOTAL_TOLERANCE = 0.005
 
 
-def order_rules(vocabulary: Vocabulary) -> dict[str, str]:
+def order_rules(vocabulary: Vocabulary) -> dict[str, Column]:
     """Each rule's condition, by name. Only false breaks a rule: a test that meets a null is skipped."""
-    earliest, latest = map(literal, DATE_RANGE)
     rules = {
-        "required": all_of(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS),
+        "required": all_of(map(F.isnotnull, REQUIRED_COLUMNS)),
         "ids": all_of(matches(name, f"{prefix}[0-9]{{{digits}}}") for name, (prefix, digits) in ID_FORMS.items()),
-        "dates": all_of(
-            f"{name} IS NULL OR ({name} BETWEEN {earliest} AND {latest} AND {parse_time(name)} IS NOT NULL)"
-            for name in DATE_COLUMNS
-        ),
-        **{name: f"{name} BETWEEN {least} AND {greatest}" for name, (least, greatest) in VALUE_RANGES.items()},
-        "total_price": f"abs(total_price - quantity * unit_price) <= {literal(_TOTAL_TOLERANCE)}",
+        "dates": all_of(map(_is_time_in_range, DATE_COLUMNS)),
+        **{name: F.col(name).between(*limits) for name, limits in VALUE_RANGES.items()},
+        "total_price": F.abs(F.col("total_price") - F.col("quantity") * F.col("unit_price")) <= _TOTAL_TOLERANCE,
     }
-    rules["customer_rating"] += " AND customer_rating = rint(customer_rating)"
+    rules["customer_rating"] &= F.col("customer_rating") == F.rint("customer_rating")
     for name, values in vocabulary.values.items():
-        rules[name] = f"{name} IS NULL OR {one_of(name, values)}"
+        rules[name] = _is_listed(F.col(name), values)
     for name, parent in PARENT_COLUMNS.items():
         # The parent's length tells where it ends, so one set lookup tests the pair.
         pairs = (f"{len(key)}:{key}{value}" for key, values in vocabulary.children[name].items() for value in values)
-        pair = f"concat(length({parent}), ':', {parent}, {name})"
-        rules[name] = f"{parent} IS NULL OR {name} IS NULL OR {one_of(pair, pairs)}"
+        rules[name] = _is_listed(F.concat(F.length(parent), F.lit(":"), parent, name), pairs)
     return rules
 
 
 def rule_failures(orders: DataFrame, vocabulary: Vocabulary, copies_share: str | None = None) -> DataFrame:
-    """For every rule, how many orders were checked and how many broke it. NaN counts as null.
+    """For every rule, how many orders were ``checked`` and how many ``failed`` it. NaN counts as null.
 
     Rows that are equal in the column ``copies_share`` count once. They are merged after the checks, so that
     only that column and one bit per rule are shuffled.
     """
     rules = order_rules(vocabulary)
-    bits = {name: 1 << number for number, name in enumerate(rules)}
-    broken = " + ".join(f"if(NOT ({condition}), {bits[name]}, 0)" for name, condition in rules.items())
-    checked = nan_as_null(orders).withColumn("broken", F.expr(broken))
+    broken = sum(F.when(~condition, 1 << bit).otherwise(0) for bit, condition in enumerate(rules.values()))
+    checked = nan_as_null(orders).withColumn("broken", broken)
     if copies_share:
         checked = checked.select(copies_share, "broken").distinct()
-    counts = checked.selectExpr(
-        "count(*) AS checked", *(f"count_if(broken & {bit} > 0) AS failed_{name}" for name, bit in bits.items())
-    )
-    return counts.selectExpr(
-        as_rows({"rule_name": literal(name), "checked": "checked", "failed": f"failed_{name}"} for name in rules)
+    failures = F.array([F.sum(F.getbit("broken", F.lit(bit))) for bit in range(len(rules))])
+    return (
+        checked.agg(F.count("*").alias("checked"), failures.alias("failures"))
+        .select("*", F.posexplode(constant_array(rules, "string")).alias("bit", "rule_name"))
+        .select("rule_name", "checked", F.coalesce(F.get("failures", "bit"), F.lit(0)).alias("failed"))
     )
+
+
+def _is_time_in_range(name: str) -> Column:
+    return F.isnull(name) | (F.col(name).between(*DATE_RANGE) & F.isnotnull(parse_time(name)))
+
+
+def _is_listed(value: Column, listed: Iterable[str]) -> Column:
+    return F.isnull(value) | value.isin(list(listed))

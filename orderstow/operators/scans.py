@@ -5,9 +5,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from orderstow.functions.predicates import Filter, filter_expression
-from orderstow.functions.sql import identifier
-from orderstow.functions.values import known
+from orderstow.functions.columns import quoted
+from orderstow.functions.predicates import Filter, scan_condition
+from orderstow.functions.values import FLOATING_TYPES, known
 
 
 def project(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -15,12 +15,12 @@ def project(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     unknown = sorted(set(columns) - set(rows.columns))
     if unknown:
         raise ValueError(f"unknown columns: {', '.join(unknown)}")
-    return rows.selectExpr(*map(identifier, columns))
+    return rows.select(*map(quoted, columns))
 
 
 def matching(rows: DataFrame, branches: Filter) -> DataFrame:
-    """The rows for which all conditions of any one branch hold; see ``filter_expression``."""
-    return rows.where(filter_expression(branches, dict(rows.dtypes)))
+    """The rows for which all conditions of any one branch hold; see ``predicates.filter_condition``."""
+    return rows.where(scan_condition(branches, dict(rows.dtypes)))
 
 
 def equal_to(rows: DataFrame, column: str, value: Any) -> DataFrame:
@@ -30,7 +30,7 @@ def equal_to(rows: DataFrame, column: str, value: Any) -> DataFrame:
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """The rows with null as the only way to say that a value is missing."""
-    return rows.selectExpr(*(f"{known(identifier(name), kind)} AS {identifier(name)}" for name, kind in rows.dtypes))
+    return rows.withColumns({name: known(quoted(name)) for name, kind in rows.dtypes if kind in FLOATING_TYPES})
 
 
 def preview(orders: DataFrame, count: int = 5) -> DataFrame:

@@ -7,10 +7,10 @@ go to the registered formats in their order, then to other names by code point.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import as_rows, literal
+from orderstow.functions.columns import as_rows, first_label
 from orderstow.functions.values import known
 from orderstow.schema import METRICS
 from orderstow.sources.formats import FORMAT_NAMES, PARQUET
@@ -21,12 +21,7 @@ RATIO_COLUMNS = dict(zip(METRICS, ("storage_ratio", "write_ratio", "read_ratio",
 WINNER_COLUMNS = dict(
     zip(METRICS, ("best_storage", "fastest_write", "fastest_read", "fastest_filter", "fastest_aggregation"))
 )
-
-_TIE_BREAK = (
-    "CASE format_name "
-    + " ".join(f"WHEN {literal(name)} THEN {rank}" for rank, name in enumerate(FORMAT_NAMES))
-    + f" ELSE {len(FORMAT_NAMES)} END, format_name"
-)
+LEAD_COLUMNS = {"storage_mb": "storage_factor", "read_full_time_sec": "read_factor"}
 
 
 def without_copies(results: DataFrame) -> DataFrame:
@@ -36,99 +31,104 @@ def without_copies(results: DataFrame) -> DataFrame:
 def by_metric(results: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """One row per row and metric: ``metric`` and ``metric_value`` take the place of the metric columns."""
     others = [name for name in results.columns if name not in METRICS]
-    return results.selectExpr(*others, as_rows({"metric": literal(name), "metric_value": known(name)} for name in metrics))
+    return results.select(*others, as_rows({"metric": name, "metric_value": known(name)} for name in metrics))
 
 
 def ranking(results: DataFrame) -> DataFrame:
     """Every format's ``place`` per run and metric, from 1 without gaps; those without a value come last."""
-    place = f"row_number() OVER (PARTITION BY run_id, metric ORDER BY metric_value NULLS LAST, {_TIE_BREAK})"
+    best_first = Window.partitionBy("run_id", "metric").orderBy(F.asc_nulls_last("metric_value"), *_tie_break())
     # Shuffling before the rows are multiplied by five moves a fifth as many.
-    return by_metric(without_copies(results).repartition("run_id")).selectExpr(
-        "run_id", "metric", "format_name", f"{place} AS place", "metric_value", "round(metric_value, 2) AS shown_value"
+    return by_metric(without_copies(results).repartition("run_id")).select(
+        "run_id",
+        "metric",
+        "format_name",
+        F.row_number().over(best_first).alias("place"),
+        "metric_value",
+        F.round("metric_value", 2).alias("shown_value"),
     )
 
 
 def winners(results: DataFrame) -> DataFrame:
     """The best format and the runner-up of each run and metric that has a value."""
-    podium = ranking(results).where("place <= 2 AND metric_value IS NOT NULL")
-    next_place = "OVER (PARTITION BY run_id, metric ORDER BY place)"
-    paired = podium.selectExpr(
+    podium = ranking(results).where((F.col("place") <= 2) & F.isnotnull("metric_value"))
+    by_place = Window.partitionBy("run_id", "metric").orderBy("place")
+    paired = podium.select(
         "run_id",
         "metric",
         "format_name",
-        "metric_value AS best_value",
-        f"lead(format_name) {next_place} AS runner_up",
-        f"lead(metric_value) {next_place} AS runner_up_value",
+        F.col("metric_value").alias("best_value"),
+        F.lead("format_name").over(by_place).alias("runner_up"),
+        F.lead("metric_value").over(by_place).alias("runner_up_value"),
         "place",
     )
-    return paired.where("place = 1").drop("place")
+    return paired.where(F.col("place") == 1).drop("place")
 
 
 def ratios_to_best(results: DataFrame) -> DataFrame:
     """Each format's five metrics as multiples of the least in its run; null where that is 0."""
+    run = Window.partitionBy("run_id")
     ratios = (
-        f"{_multiple(known(metric), f'min({known(metric)}) OVER (PARTITION BY run_id)')} AS {ratio}"
-        for metric, ratio in RATIO_COLUMNS.items()
+        _multiple(known(metric), F.min(known(metric)).over(run)).alias(ratio) for metric, ratio in RATIO_COLUMNS.items()
     )
-    return without_copies(results).selectExpr("run_id", "format_name", *ratios)
+    return without_copies(results).select("run_id", "format_name", *ratios)
 
 
 def baseline_lead(results: DataFrame, baseline: str = BASELINE) -> DataFrame:
     """Per metric of each run that has the ``baseline`` format: the worst format and how many times worse it is."""
-    extremes = (
-        F.expr(
-            f"named_struct('baseline', {_baseline_value(metric, baseline)}, 'worst', max({known(metric)}), "
-            f"'worst_format', {_format_with_least(f'-{metric}')}) AS {metric}"
+    extremes = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            _value_of(baseline, known(metric)).alias("baseline_value"),
+            _format_with_least(-known(metric)).alias("worst_format"),
+            F.max(known(metric)).alias("worst_value"),
         )
         for metric in METRICS
-    )
-    runs = results.groupBy("run_id").agg(F.expr(f"bool_or(format_name = {literal(baseline)}) AS has_it"), *extremes)
-    return runs.where("has_it").selectExpr(
-        "run_id",
-        as_rows(
-            {
-                "metric": literal(metric),
-                "baseline_value": f"{metric}.baseline",
-                "worst_format": f"{metric}.worst_format",
-                "worst_value": f"{metric}.worst",
-                "factor": f"try_divide({metric}.worst, {metric}.baseline)",
-            }
-            for metric in METRICS
-        ),
+    ]
+    return (
+        results.groupBy("run_id")
+        .agg(F.bool_or(F.col("format_name") == baseline).alias("has_baseline"), F.array(extremes).alias("extremes"))
+        .where("has_baseline")
+        .select("run_id", F.inline("extremes"))
+        .withColumn("factor", F.try_divide("worst_value", "baseline_value"))
     )
 
 
 def verdicts(runs: DataFrame, results: DataFrame) -> DataFrame:
     """One row per run: the winner of each metric, and the baseline's lead in size and in the full scan."""
-    leads = {"storage_factor": "storage_mb", "read_factor": "read_full_time_sec"}
-    judged = without_copies(results).groupBy("run_id").agg(
-        F.expr("count(*) AS format_count"),
-        *(F.expr(f"{_format_with_least(metric)} AS {winner}") for metric, winner in WINNER_COLUMNS.items()),
-        *(
-            F.expr(f"try_divide(max({known(metric)}), {_baseline_value(metric, BASELINE)}) AS {lead}")
-            for lead, metric in leads.items()
-        ),
+    best = (_format_with_least(known(metric)).alias(winner) for metric, winner in WINNER_COLUMNS.items())
+    leads = (
+        F.try_divide(F.max(known(metric)), _value_of(BASELINE, known(metric))).alias(lead)
+        for metric, lead in LEAD_COLUMNS.items()
     )
+    judged = without_copies(results).groupBy("run_id").agg(F.count("*").alias("format_count"), *best, *leads)
     return runs.select("run_id", "test_type", "record_count").join(judged, "run_id", "left").fillna(0, "format_count")
 
 
 def scorecard(results: DataFrame) -> DataFrame:
     """The ranking, with each value as a multiple of the best (``ratio``) and the worst as a multiple of it."""
-    contest = "OVER (PARTITION BY run_id, metric)"
-    return ranking(results).selectExpr(
-        "*",
-        f"{_multiple('metric_value', f'min(metric_value) {contest}')} AS ratio",
-        f"try_divide(max(metric_value) {contest}, metric_value) AS lead_over_worst",
+    contest, value = Window.partitionBy("run_id", "metric"), F.col("metric_value")
+    return ranking(results).withColumns(
+        {
+            "ratio": _multiple(value, F.min(value).over(contest)),
+            "lead_over_worst": F.try_divide(F.max(value).over(contest), value),
+        }
     )
 
 
-def _multiple(value: str, least: str) -> str:
-    return f"CASE WHEN {least} = 0 THEN NULL WHEN {value} = {least} THEN 1D ELSE try_divide({value}, {least}) END"
+def _tie_break() -> list[Column]:
+    name = F.col("format_name")
+    rank = first_label({rank: name == registered for rank, registered in enumerate(FORMAT_NAMES)})
+    return [rank.otherwise(len(FORMAT_NAMES)), name]
+
+
+def _multiple(value: Column, least: Column) -> Column:
+    """Exactly 1 for the least value itself, also if that is infinite."""
+    return F.when(least == 0, None).when(value == least, 1.0).otherwise(F.try_divide(value, least))
 
 
-def _format_with_least(value: str) -> str:
-    return f"min_by(format_name, struct({value}, {_TIE_BREAK})) FILTER (WHERE {known(value)} IS NOT NULL)"
+def _format_with_least(value: Column) -> Column:
+    return F.min(F.when(F.isnotnull(value), F.struct(value, *_tie_break())))["format_name"]
 
 
-def _baseline_value(metric: str, baseline: str) -> str:
-    return f"max(if(format_name = {literal(baseline)}, {known(metric)}, NULL))"
+def _value_of(format_name: str, value: Column) -> Column:
+    return F.max(F.when(F.col("format_name") == format_name, value))

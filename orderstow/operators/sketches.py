@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import as_rows, identifier, literal
+from orderstow.functions.columns import constant_array, quoted
+from orderstow.functions.values import known
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -20,41 +21,26 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """The exact number of values and the approximate number of distinct ones in every column."""
-    figures = []
-    for number, column in enumerate(map(identifier, rows.columns)):
-        # The sketch takes no doubles and ignores empty text, so it is fed hashes.
-        hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
-        figures.append(f"count({column}) AS filled_{number}")
-        figures.append(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_REGISTER_BITS})) AS distinct_{number}")
-    return rows.selectExpr(*figures).selectExpr(
-        as_rows(
-            {
-                "column_name": literal(name),
-                "non_null_count": f"filled_{number}",
-                "approx_distinct": f"least(distinct_{number}, filled_{number})",
-            }
-            for number, name in enumerate(rows.columns)
-        )
+    columns = [quoted(name) for name in rows.columns]
+    sketched = rows.agg(
+        constant_array(rows.columns, "string").alias("column_name"),
+        F.array(*map(F.count, columns)).alias("non_null_count"),
+        F.array(*map(_distinct_estimate, columns)).alias("approx_distinct"),
     )
+    per_column = sketched.select(F.inline(F.arrays_zip(*sketched.columns)))
+    return per_column.withColumn("approx_distinct", F.least("approx_distinct", "non_null_count"))
 
 
 def price_quantiles(orders: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 90, 99)) -> DataFrame:
     """Order values at the given percents of each category. Every one is the total price of a real order."""
-    shares = ", ".join(literal(percent / 100) for percent in percents)
-    sketched = (
-        orders.where("total_price IS NOT NULL AND NOT isnan(total_price)")
+    prices = F.percentile_approx("total_price", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    return (
+        orders.where(F.isnotnull(known("total_price")))
         .groupBy("product_category")
-        .agg(
-            F.expr("count(*) AS value_count"),
-            F.expr(f"percentile_approx(total_price, array({shares}), {_QUANTILE_ACCURACY}) AS prices"),
-        )
-    )
-    return sketched.selectExpr(
-        "product_category",
-        as_rows(
-            {"pct": literal(percent), "value_count": "value_count", "approx_total_price": f"prices[{number}]"}
-            for number, percent in enumerate(percents)
-        ),
+        .agg(F.count("*").alias("value_count"), prices.alias("prices"))
+        .select("*", F.posexplode("prices").alias("position", "approx_total_price"))
+        .withColumn("pct", F.get(constant_array(percents, "int"), "position"))
+        .select("product_category", "pct", "value_count", "approx_total_price")
     )
 
 
@@ -63,19 +49,21 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
 
     Counts are off by under a tenth of ``share``, so the line is drawn at three quarters of it.
     """
-    counters = math.ceil(10 * _FREQUENT_ITEMS_ERROR / share)
-    candidates = math.ceil(2 / share)
-    sketched = rows.selectExpr(
-        "count(*) AS row_count",
-        *(
-            f"approx_top_k(CAST({identifier(name)} AS STRING), {candidates}, {counters}) AS top_{number}"
-            for number, name in enumerate(columns)
-        ),
+    candidates, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(10 * _FREQUENT_ITEMS_ERROR / share))
+    tops = [F.call_function("approx_top_k", rows[quoted(name)].cast("string"), candidates, counters) for name in columns]
+    sketched = rows.agg(
+        F.count("*").alias("row_count"),
+        constant_array(columns, "string").alias("column_name"),
+        F.array(tops).alias("top"),
     )
-    per_column = as_rows({"column_name": literal(name), "top": f"top_{number}"} for number, name in enumerate(columns))
     return (
-        sketched.selectExpr("row_count", per_column)
-        .selectExpr("row_count", "column_name", "inline(top) AS (column_value, approx_orders)")
-        .where(f"approx_orders >= {literal(0.75 * share)} * row_count")
+        sketched.select("row_count", F.inline(F.arrays_zip("column_name", "top")))
+        .select("row_count", "column_name", F.inline("top").alias("column_value", "approx_orders"))
+        .where(F.col("approx_orders") >= 0.75 * share * F.col("row_count"))
         .drop("row_count")
     )
+
+
+def _distinct_estimate(column: str) -> Column:
+    """The sketch takes no doubles and ignores empty text, so it is fed hashes."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS))

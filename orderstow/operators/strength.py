@@ -34,13 +34,13 @@ def format_ratings(runs: DataFrame, results: DataFrame) -> DataFrame:
     """
     games, wins = [], []
     for first, second in _PAIRINGS:
-        own, other = f"measured[{first}]", f"measured[{second}]"
-        games.append(f"count({own} = {other})")
-        wins.append(f"count_if({own} < {other}) + count_if({own} = {other}) / 2")
+        own, other = F.get("measured", first), F.get("measured", second)
+        games.append(F.count(own == other))
+        wins.append(F.count_if(own < other) + F.count_if(own == other) / 2)
     scores = (
         side_by_side(runs, results, TIME_METRICS, known)
         .groupBy("machine", "metric")
-        .agg(F.expr(f"array({', '.join(games)}) AS games"), F.expr(f"array({', '.join(wins)}) AS wins"))
+        .agg(F.array(games).alias("games"), F.array(wins).alias("wins"))
     )
     return scores.mapInArrow(
         _rate, "machine string, metric string, format_name string, games bigint, wins double, strength double"

@@ -5,46 +5,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import first_label, identifier
-from orderstow.functions.values import known
+from orderstow.functions.columns import ColumnOrName, first_label, quoted
+from orderstow.functions.values import known_column
 from orderstow.schema import ORDER_TYPES, REQUIRED_COLUMNS
 
 # Of two versions of an order, the one that is greater in these columns counts, whenever it arrives.
 VERSION_ORDER = ("changed_at", "message_id")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *totals: Column) -> DataFrame:
     """For each key, the row that is greatest in ``order`` (nulls lowest), and any ``totals`` over all its rows.
 
-    This is an aggregation rather than a window: each task keeps one row per key before the shuffle, so a key
-    with very many versions does not pile up in one task.
+    The keys become the first columns. This is an aggregation rather than a window: each task keeps one row per
+    key before the shuffle, so a key with very many versions does not pile up in one task.
     """
-    others = ", ".join(identifier(name) for name in rows.columns if name not in keys)
-    latest = F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS latest")
-    reduced = rows.groupBy(*keys).agg(latest, *totals)
-    columns = [identifier(name) if name in keys else f"latest.{identifier(name)}" for name in rows.columns]
-    return reduced.selectExpr(*columns, *reduced.columns[len(keys) + 1 :])
+    others = F.struct([quoted(name) for name in rows.columns if name not in keys])
+    reduced = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("latest"), *totals)
+    return reduced.select(*keys, "latest.*", *reduced.columns[len(keys) + 1 :])
 
 
-def first_missing_column() -> str:
+def first_missing_column() -> Column:
     """The name of the first required order column that is null or NaN, null if all are filled."""
-    return first_label((f"{known(name, ORDER_TYPES[name])} IS NULL", name) for name in REQUIRED_COLUMNS)
+    return first_label({name: F.isnull(known_column(name, ORDER_TYPES[name])) for name in REQUIRED_COLUMNS})
 
 
-def with_whole_rating(messages: DataFrame) -> DataFrame:
+def whole_rating() -> Column:
     """The rating cut toward zero to an int; null if it is NaN or beyond 32 bits."""
-    return messages.withColumn("customer_rating", F.expr("try_cast(customer_rating AS INT)"))
+    return F.col("customer_rating").try_cast("int")
+
+
+def with_whole_rating(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("customer_rating", whole_rating())
 
 
 def usable_messages(feed: DataFrame) -> DataFrame:
-    """The messages that fill every required column, typed like stored orders. Repeats are still in."""
-    return with_whole_rating(feed.where(f"{first_missing_column()} IS NULL"))
+    """The messages without null or NaN in a required column, typed like stored orders. Repeats are still in."""
+    return with_whole_rating(feed.dropna(subset=REQUIRED_COLUMNS))
 
 
 def unusable_messages(feed: DataFrame) -> DataFrame:
     """The other messages, once each and as they came, with their ``offending_column``."""
-    marked = feed.withColumn("offending_column", F.expr(first_missing_column()))
-    return marked.where("offending_column IS NOT NULL").dropDuplicates(["message_id"])
+    marked = feed.withColumn("offending_column", first_missing_column())
+    return marked.where(F.isnotnull("offending_column")).dropDuplicates(["message_id"])
 
 
 def replacements(earlier: DataFrame, arrived: DataFrame, step: str) -> DataFrame:
@@ -59,9 +61,17 @@ def replacements(earlier: DataFrame, arrived: DataFrame, step: str) -> DataFrame
     candidates = latest_per_key(arrived, ["order_id", step], VERSION_ORDER)
     touched = earlier.join(arrived.select("order_id").distinct(), "order_id", "left_semi")
     before = Window.partitionBy("order_id").orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
-    own, replaced = (", ".join(prefix + name for name in VERSION_ORDER) for prefix in ("", "replaced."))
+    is_newer = F.struct(*VERSION_ORDER) > F.struct([f"replaced.{name}" for name in VERSION_ORDER])
     return (
         candidates.unionByName(touched, allowMissingColumns=True)
         .withColumn("replaced", F.max(F.struct(*VERSION_ORDER, *figures)).over(before))
-        .where(f"{step} IS NOT NULL AND (replaced IS NULL OR struct({own}) > struct({replaced}))")
+        .where(F.isnotnull(step) & is_newer)
     )
+
+
+def signed_versions(changes: DataFrame, figures: Sequence[str], *carried: str) -> DataFrame:
+    """The ``figures`` that ``replacements`` add (``sign`` 1) and take back (``sign`` -1), as a row each."""
+    added = F.struct(F.lit(1).cast("bigint").alias("sign"), *figures)
+    taken_back = F.struct(F.lit(-1).cast("bigint").alias("sign"), *(f"replaced.{name}" for name in figures))
+    versions = F.when(F.isnull("replaced"), F.array(added)).otherwise(F.array(added, taken_back))
+    return changes.select(*carried, F.inline(versions))

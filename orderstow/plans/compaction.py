@@ -6,12 +6,12 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderstow.functions.values import row_bytes, total
+from orderstow.functions.values import row_bytes
 from orderstow.schema import BYTES_PER_MB, ORDER_COLUMNS, ORDER_SCHEMA, ORDER_TYPES
 from orderstow.session import collect_at_most, local_table
 from orderstow.sources.files import scratch_folder
 from orderstow.sources.formats import AVRO, PARQUET, write_and_read
-from orderstow.sources.landed import IS_FAULTY, IS_SOUND, sound
+from orderstow.sources.landed import REJECTED, SOUND, faulty, has_outcome, sound
 from orderstow.sources.landed_avro import decode_avro
 
 TARGET_FILE_BYTES = 128 * BYTES_PER_MB
@@ -22,6 +22,8 @@ MAX_DAYS = 100_000
 # What Avro adds to the plain size of an order: a length before each text and a mark before each optional field.
 _FRAMING_BYTES_PER_RECORD = 14
 
+_PLAN_SCHEMA = "landed_day date, source_files bigint, files int, first_file int"
+
 
 def compact_avro(avro_files: DataFrame, output_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Write the records of all sound files to ``avro/landed_day=<day>`` in files of about ``target_bytes``.
@@ -29,31 +31,40 @@ def compact_avro(avro_files: DataFrame, output_dir: str, target_bytes: int = TAR
     Unusable files are listed in the table ``rejected``. A rerun replaces both outputs, and the sources are only
     read. Returns a row per day that has records, with the figures of the new files as read back.
 
-    A compressed file does not tell how large its records are, so they are first decoded into the shared folder
-    and measured. A day then gets as many files as its bytes need, each written by a task of its own.
+    A compressed file does not tell how large its records are, so a first pass measures them. A day then gets as
+    many files as its bytes need, each written by a task of its own, however large that day is.
     """
     spark, path = avro_files.sparkSession, f"{output_dir}/{AVRO.folder}"
-    sources = avro_files.selectExpr("file_id", "file_path", "CAST(landed_at AS DATE) AS landed_day", "body")
+    sources = avro_files.select("file_id", "file_path", F.col("landed_at").cast("date").alias("landed_day"), "body")
     with scratch_folder(spark) as scratch:
-        records = write_and_read(decode_avro(sources), f"{scratch}/records")
-        PARQUET.write(records.where(IS_FAULTY).select("file_id", "file_path", "reason"), f"{output_dir}/rejected")
-        days = _plan_files(collect_at_most(_day_sizes(records), MAX_DAYS, "days to compact"), target_bytes)
-        plan = F.broadcast(local_table(spark, days, "landed_day date, source_files bigint, files int, first_file int"))
-        file_no = F.expr("first_file + pmod(hash(file_id, record_no), files)")
-        placed = sound(records).join(plan, "landed_day").repartitionById(max(1, sum(d["files"] for d in days)), file_no)
-        AVRO.write(placed.select(*ORDER_COLUMNS, "landed_day"), path, folders=["landed_day"])
+        measured = write_and_read(_file_sizes(decode_avro(sources)), f"{scratch}/files")
+        PARQUET.write(faulty(measured).select("file_id", "file_path", "reason"), f"{output_dir}/rejected")
+        days = _plan_files(collect_at_most(_day_sizes(measured), MAX_DAYS, "days to compact"), target_bytes)
+    plan = F.broadcast(local_table(spark, days, _PLAN_SCHEMA))
+    file_no = F.col("first_file") + F.pmod(F.hash("file_id", "record_no"), F.col("files"))
+    placed = (
+        sound(decode_avro(sources.drop("file_path")))
+        .join(plan, "landed_day")
+        .repartitionById(max(1, sum(day["files"] for day in days)), file_no)
+    )
+    AVRO.write(placed.select(*ORDER_COLUMNS, "landed_day"), path, folders=["landed_day"])
     written = _written_figures(AVRO.reader(spark, f"{ORDER_SCHEMA}, landed_day date").load(path))
     return plan.select("landed_day", "source_files").join(written, "landed_day")
 
 
-def _day_sizes(records: DataFrame) -> DataFrame:
-    """A sound file has exactly one row that is its first record or stands for its lack of records."""
-    record_bytes = f"{row_bytes(ORDER_TYPES.items())} + {_FRAMING_BYTES_PER_RECORD}"
-    sizes = records.groupBy("landed_day").agg(
-        F.expr("count_if(outcome = 'blank' OR record_no = 1) AS source_files"),
-        F.expr(f"sum({record_bytes}) FILTER (WHERE {IS_SOUND}) AS day_bytes"),
+def _file_sizes(records: DataFrame) -> DataFrame:
+    record_bytes = F.when(has_outcome(SOUND), row_bytes(ORDER_TYPES.items()) + _FRAMING_BYTES_PER_RECORD)
+    per_file = records.groupBy("file_id", "file_path", "landed_day", "outcome", "reason")
+    return per_file.agg(F.sum(record_bytes).alias("record_bytes"))
+
+
+def _day_sizes(measured: DataFrame) -> DataFrame:
+    return (
+        measured.where(~has_outcome(REJECTED))
+        .groupBy("landed_day")
+        .agg(F.count("*").alias("source_files"), F.sum("record_bytes").alias("day_bytes"))
+        .where(F.isnotnull("day_bytes"))
     )
-    return sizes.where("day_bytes IS NOT NULL")
 
 
 def _plan_files(days: Sequence[Row], target_bytes: int) -> list[dict]:
@@ -66,14 +77,12 @@ def _plan_files(days: Sequence[Row], target_bytes: int) -> list[dict]:
 
 def _written_figures(stored: DataFrame) -> DataFrame:
     per_file = stored.groupBy("landed_day", "_metadata.file_path", "_metadata.file_size").agg(
-        F.expr("count(*) AS records"),
-        F.expr("count(customer_rating) AS rated"),
-        F.expr(f"{total('quantity', 'int')} AS units"),
+        F.count("*").alias("record_count"),
+        F.count("customer_rating").alias("rated_records"),
+        F.sum("quantity").alias("quantity"),
     )
     return per_file.groupBy("landed_day").agg(
-        F.expr("sum(records) AS record_count"),
-        F.expr("sum(rated) AS rated_records"),
-        F.expr("sum(units) AS quantity"),
-        F.expr("count(*) AS output_files"),
-        F.expr("sum(file_size) AS output_bytes"),
+        *(F.sum(name).alias(name) for name in ("record_count", "rated_records", "quantity")),
+        F.count("*").alias("output_files"),
+        F.sum("file_size").alias("output_bytes"),
     )

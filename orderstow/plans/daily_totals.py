@@ -3,26 +3,28 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import array_literal, as_rows, literal
-from orderstow.operators.versions import VERSION_ORDER, replacements, usable_messages
+from orderstow.functions.columns import constant_array
+from orderstow.operators.versions import VERSION_ORDER, replacements, signed_versions, usable_messages
 from orderstow.session import collect_at_most
 from orderstow.sources.batches import BatchTable
 
 # The days of one run become a constant of the plan. This is over two centuries.
 MAX_DAYS = 100_000
 
+_FIGURES = ("product_category", "quantity", "total_price")
+_TOTALS = ("order_count", "quantity", "total_price")
+
 _SNAPSHOT_SCHEMA = (
     "batch_day date, product_category string, order_count bigint, quantity bigint, total_price decimal(38,2)"
 )
-_VERSION = "changed_at timestamp_ntz, message_id bigint, product_category string, quantity int, amount decimal(18,2)"
+_VERSION = (
+    "changed_at timestamp_ntz, message_id bigint, product_category string, quantity int, total_price decimal(18,2)"
+)
 _CHANGE_SCHEMA = f"order_id string, batch_day date, {_VERSION}, replaced struct<{_VERSION}>"
 
-# Whole cents can be taken back exactly. NaN and amounts too large for the type count as 0.
-_FIGURES = ("product_category", "quantity", "coalesce(try_cast(total_price AS DECIMAL(18, 2)), 0) AS amount")
-
 
 def apply_daily_batches(stored: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
     """Add a snapshot to the table ``snapshots`` for each day of arrivals after its last one, and scan it.
@@ -36,25 +38,35 @@ def apply_daily_batches(stored: DataFrame, feed: DataFrame, output_dir: str) ->
     snapshots = BatchTable(stored.sparkSession, f"{output_dir}/snapshots", _SNAPSHOT_SCHEMA)
     changes = BatchTable(stored.sparkSession, f"{output_dir}/changes", _CHANGE_SCHEMA)
     run_no = snapshots.next_batch()
-    closed = snapshots.read_last().selectExpr("max(batch_day)").first()[0] if run_no else None
-    days = _days_after(feed, closed)
-    if days:
-        initial = stored.selectExpr("order_id", *_FIGURES)
-        earlier = changes.read(range(run_no)).drop("batch_day", "replaced").unionByName(initial, True)
-        day = f"greatest(CAST(received_at AS DATE), {literal(days[0])}) AS batch_day"
-        arrived = usable_messages(feed).selectExpr("order_id", day, *VERSION_ORDER, *_FIGURES)
-        changes.write(run_no, replacements(earlier, arrived, "batch_day"))
-        if closed:
-            opening = snapshots.read_last().where(F.col("batch_day") == closed)
-        else:
-            opening = initial.selectExpr("product_category", "1 AS order_count", "quantity", "amount AS total_price")
-        movements = _movements(changes.read([run_no])).unionByName(opening.withColumn("batch_day", F.lit(days[0])))
-        snapshots.write(run_no, _snapshots(movements, days))
+    closed = snapshots.read_last().agg(F.max("batch_day")).first()[0] if run_no else None
+    dated = feed.withColumn("batch_day", F.col("received_at").cast("date"))
+    days = _days_after(dated, closed)
+    if not days:
+        return snapshots.read()
+
+    initial = _in_cents(stored).select("order_id", *_FIGURES)
+    applied = changes.read(range(run_no)).drop("batch_day", "replaced")
+    arrived = _in_cents(usable_messages(dated)).select(
+        "order_id", F.greatest("batch_day", F.lit(days[0])).alias("batch_day"), *VERSION_ORDER, *_FIGURES
+    )
+    changes.write(run_no, replacements(applied.unionByName(initial, allowMissingColumns=True), arrived, "batch_day"))
+
+    if closed:
+        opening = snapshots.read_last().where(F.col("batch_day") == closed)
+    else:
+        opening = initial.select(*_FIGURES, F.lit(1).alias("order_count"))
+    movements = _movements(changes.read([run_no])).unionByName(opening.withColumn("batch_day", F.lit(days[0])))
+    snapshots.write(run_no, _snapshots(movements, days))
     return snapshots.read()
 
 
-def _days_after(feed: DataFrame, closed: date | None) -> list[date]:
-    days = feed.selectExpr("CAST(received_at AS DATE) AS batch_day")
+def _in_cents(orders: DataFrame) -> DataFrame:
+    """Whole cents can be taken back exactly. NaN and amounts too large for the type count as 0."""
+    return orders.withColumn("total_price", F.coalesce(F.col("total_price").try_cast("decimal(18,2)"), F.lit(0)))
+
+
+def _days_after(dated: DataFrame, closed: date | None) -> list[date]:
+    days = dated.select("batch_day")
     if closed:
         days = days.where(F.col("batch_day") > closed)
     return sorted(row.batch_day for row in collect_at_most(days.distinct(), MAX_DAYS, "new days in the feed"))
@@ -62,36 +74,30 @@ def _days_after(feed: DataFrame, closed: date | None) -> list[date]:
 
 def _movements(changes: DataFrame) -> DataFrame:
     """Each change adds its version to one category and takes the replaced version out of another."""
-    signed = as_rows(
-        {
-            "product_category": f"{version}product_category",
-            "order_count": sign,
-            "quantity": f"{sign} * {version}quantity",
-            "total_price": f"{sign[0]}{version}amount",
-        }
-        for version, sign in (("", "+1L"), ("replaced.", "-1L"))
+    sign, price = F.col("sign"), F.col("total_price")
+    return signed_versions(changes, _FIGURES, "batch_day").select(
+        "batch_day",
+        "product_category",
+        sign.alias("order_count"),
+        (sign * F.col("quantity")).alias("quantity"),
+        F.when(sign > 0, price).otherwise(-price).alias("total_price"),
     )
-    return changes.selectExpr("batch_day", signed).where("product_category IS NOT NULL")
 
 
 def _snapshots(movements: DataFrame, days: Sequence[date]) -> DataFrame:
     """Running totals per category, whose window has a row per day, carried over the days without movement."""
-    daily = movements.groupBy("product_category", "batch_day").agg(
-        F.expr("sum(order_count) AS order_count"),
-        F.expr("sum(quantity) AS quantity"),
-        F.expr("sum(total_price) AS total_price"),
+    so_far = Window.partitionBy("product_category").orderBy("since")
+    running = (
+        movements.groupBy("product_category", F.col("batch_day").alias("since"))
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+        .withColumns({"until": F.lead("since").over(so_far), **{name: F.sum(name).over(so_far) for name in _TOTALS}})
     )
-    so_far = "OVER (PARTITION BY product_category ORDER BY batch_day)"
-    running = daily.selectExpr(
-        "batch_day AS since",
-        f"lead(batch_day) {so_far} AS until",
+    calendar = constant_array((day.isoformat() for day in days), "date")
+    own_days = F.filter(calendar, lambda day: (day >= F.col("since")) & (F.isnull("until") | (day < F.col("until"))))
+    return running.where(F.col("order_count") > 0).select(
+        F.explode(own_days).alias("batch_day"),
         "product_category",
-        f"sum(order_count) {so_far} AS order_count",
-        f"sum(quantity) {so_far} AS quantity",
-        f"CAST(sum(total_price) {so_far} AS DECIMAL(38, 2)) AS total_price",
-    )
-    calendar = array_literal((day.isoformat() for day in days), "date")
-    return running.where("order_count > 0").selectExpr(
-        f"explode(filter({calendar}, day -> day >= since AND (until IS NULL OR day < until))) AS batch_day",
-        "* EXCEPT (since, until)",
+        "order_count",
+        "quantity",
+        F.col("total_price").cast("decimal(38,2)"),
     )

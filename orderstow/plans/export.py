@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstow.functions.values import known, total
-from orderstow.operators.versions import first_missing_column, with_whole_rating
+from orderstow.operators.rollups import order_count, quantity_sum
+from orderstow.operators.versions import first_missing_column, whole_rating, with_whole_rating
 from orderstow.schema import BYTES_PER_MB, ORDER_COLUMNS
 from orderstow.session import concurrently, local_table
 from orderstow.sources import files
@@ -64,11 +65,12 @@ def save_once(orders: DataFrame, storage: StorageFormat, output_dir: str, export
 
 
 def _receipt(orders: DataFrame, storage: StorageFormat, path: str) -> dict:
-    figures = storage.read(orders.sparkSession, path).selectExpr(
-        "count(*) AS rows_saved",
-        "count(DISTINCT order_id) AS distinct_orders",
-        "max(DISTINCT order_id) AS last_order_id",
-        f"{total('quantity', 'int')} AS quantity",
+    per_order = storage.read(orders.sparkSession, path).groupBy("order_id").agg(order_count(), quantity_sum())
+    figures = per_order.agg(
+        total("order_count").alias("rows_saved"),
+        F.count("order_id").alias("distinct_orders"),
+        F.max("order_id").alias("last_order_id"),
+        quantity_sum(),
     )
     storage_mb = files.stored_bytes(orders.sparkSession, path) / BYTES_PER_MB
     log.info("saved %s to %s (%.2f MB)", storage.name, path, storage_mb)
@@ -87,12 +89,11 @@ def export_checked_avro(feed: DataFrame, output_dir: str) -> DataFrame:
     One null in a required field would fail the whole write. So a message that lacks such a field, or whose
     rating does not fit 32 bits, goes to the table ``quarantine`` instead, with its first ``offending_column``.
     """
-    rating_overflows = f"{known('customer_rating')} IS NOT NULL AND try_cast(customer_rating AS INT) IS NULL"
-    checked = feed.withColumn(
-        "offending_column", F.expr(f"coalesce({first_missing_column()}, if({rating_overflows}, 'customer_rating', NULL))")
-    )
-    accepted = checked.where("offending_column IS NULL").dropDuplicates(["message_id"])
-    refused = checked.where("offending_column IS NOT NULL").dropDuplicates(["message_id"])
+    rating_overflows = F.isnotnull(known("customer_rating")) & F.isnull(whole_rating())
+    offending_column = F.coalesce(first_missing_column(), F.when(rating_overflows, "customer_rating"))
+    checked = feed.withColumn("offending_column", offending_column)
+    accepted = checked.where(F.isnull("offending_column")).dropDuplicates(["message_id"])
+    refused = checked.where(F.isnotnull("offending_column")).dropDuplicates(["message_id"])
     AVRO.write(with_whole_rating(accepted).select(*ORDER_COLUMNS), f"{output_dir}/{AVRO.folder}")
     PARQUET.write(refused, f"{output_dir}/quarantine")
     return AVRO.read(feed.sparkSession, f"{output_dir}/{AVRO.folder}")

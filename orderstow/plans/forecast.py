@@ -7,10 +7,10 @@ bend them. The plain rule of seconds per order is the special case without start
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import array_literal, as_rows, literal
+from orderstow.functions.columns import constant_array
 from orderstow.operators.history import finite_measurements
 from orderstow.schema import TIME_METRICS
 from orderstow.sources.formats import FORMAT_NAMES, PARQUET, write_and_read
@@ -18,12 +18,11 @@ from orderstow.sources.formats import FORMAT_NAMES, PARQUET, write_and_read
 log = logging.getLogger(__name__)
 
 # A null machine, format or metric marks a row that stands in for those without a row of their own.
-_MODEL_SCHEMA = (
-    "metric string, format_name string, machine string, startup_orders double, log_rate double, "
-    "log_plain_rate double, measurements bigint"
-)
+_WORKLOAD_SCHEMA = "metric string, format_name string, startup_orders double, log_rate double, log_plain_rate double"
+_MODEL_SCHEMA = f"machine string, {_WORKLOAD_SCHEMA}, measurements bigint"
+_WORKLOAD = ["metric", "format_name"]
 
-_STARTUP_CANDIDATES = (0, *(2**power for power in range(4, 25)))
+_STARTUP_CANDIDATES = (0.0, *(2.0**power for power in range(4, 25)))
 _FEWEST_MEASUREMENTS_PER_MACHINE = 3
 
 # Within these logarithms a forecast is positive and finite.
@@ -32,18 +31,18 @@ _LOG_LIMIT = 700
 
 def train(runs: DataFrame, results: DataFrame, model_path: str) -> DataFrame:
     """Fit the model to the positive, finite times of ``runs``, save it and return the saved model."""
-    times = _measured_times(runs.where("record_count > 0"), results)
-    workload = ["metric", "format_name"]
+    times = _measured_times(runs.where(F.col("record_count") > 0), results)
     fitted = (
-        times.join(_startup_costs(times), workload)
-        .rollup(*workload, "machine")
+        times.join(_startup_costs(times), _WORKLOAD)
+        .withColumns({"log_rate": _log_rate(F.col("startup_orders")), "log_plain_rate": _log_rate(0.0)})
+        .rollup(*_WORKLOAD, "machine")
         .agg(
-            F.expr("avg(startup_orders) AS startup_orders"),
-            F.expr(f"{_median('ln(actual_sec) - ln(record_count + startup_orders)')} AS log_rate"),
-            F.expr(f"{_median('ln(actual_sec) - ln(record_count)')} AS log_plain_rate"),
-            F.expr("count(*) AS measurements"),
+            F.avg("startup_orders").alias("startup_orders"),
+            _median(F.col("log_rate")).alias("log_rate"),
+            _median(F.col("log_plain_rate")).alias("log_plain_rate"),
+            F.count("*").alias("measurements"),
         )
-        .where(f"machine IS NULL OR measurements >= {_FEWEST_MEASUREMENTS_PER_MACHINE}")
+        .where(F.isnull("machine") | (F.col("measurements") >= _FEWEST_MEASUREMENTS_PER_MACHINE))
     )
     PARQUET.write(fitted, model_path)
     return load_model(runs.sparkSession, model_path)
@@ -59,25 +58,18 @@ def predict(model: DataFrame, planned_runs: DataFrame) -> DataFrame:
     An unseen machine gets the rate of all machines together. ``baseline_sec`` is what the plain rule of seconds
     per order predicts. Both are null only if the model is empty.
     """
-    general = model.where(F.col("machine").isNull() & (F.col("format_name").isNull() | F.col("format_name").isin(*FORMAT_NAMES)))
-    rows = {(row.metric, row.format_name): row.asDict() for row in general.drop("machine", "measurements").collect()}
-    workloads = [
-        {**(rows.get((metric, name)) or rows.get((metric, None)) or rows.get((None, None), {})), "metric": metric, "format_name": name}
-        for name in FORMAT_NAMES
-        for metric in TIME_METRICS
-    ]
-    element = "struct<format_name: string, metric: string, startup_orders: double, log_rate: double, log_plain_rate: double>"
-    own_rates = model.selectExpr("machine", "format_name", "metric", "log_rate AS own_log_rate")
-    orders = "greatest(record_count, 1)"
+    workloads = constant_array(_general_rates(model), f"struct<{_WORKLOAD_SCHEMA}>")
+    own_rates = model.select("machine", *_WORKLOAD, F.col("log_rate").alias("own_log_rate"))
+    orders, log_rate = F.greatest("record_count", F.lit(1)), F.coalesce("own_log_rate", "log_rate")
     return (
-        planned_runs.selectExpr("*", f"inline({array_literal(workloads, element)})")
-        .join(own_rates, ["machine", "format_name", "metric"], "left")
-        .selectExpr(
+        planned_runs.select("*", F.inline(workloads))
+        .join(own_rates, ["machine", *_WORKLOAD], "left")
+        .select(
             *planned_runs.columns,
             "format_name",
             "metric",
-            f"{_seconds(f'coalesce(own_log_rate, log_rate) + ln({orders} + startup_orders)')} AS predicted_sec",
-            f"{_seconds(f'log_plain_rate + ln({orders})')} AS baseline_sec",
+            _seconds(log_rate + F.ln(orders + F.col("startup_orders"))).alias("predicted_sec"),
+            _seconds(F.col("log_plain_rate") + F.ln(orders)).alias("baseline_sec"),
         )
     )
 
@@ -90,51 +82,68 @@ def backtest(runs: DataFrame, results: DataFrame, trained_before: str, output_di
     is_training = F.col("finished_at") < F.lit(trained_before).cast("timestamp_ntz")
     model = train(runs.where(is_training), results, f"{output_dir}/model")
     later = runs.where(~is_training).select("run_id", "machine", "record_count")
-    actual = _measured_times(later, results).select("run_id", "format_name", "metric", "actual_sec")
-    compared = predict(model, later).join(actual, ["run_id", "format_name", "metric"], "left")
+    actual = _measured_times(later, results).select("run_id", *_WORKLOAD, "actual_sec")
+    compared = predict(model, later).join(actual, ["run_id", *_WORKLOAD], "left")
     forecasts = write_and_read(compared, f"{output_dir}/forecasts")
-    for method, error, count in write_and_read(forecast_errors(forecasts), f"{output_dir}/errors").collect():
-        log.info("%s: median absolute log error %s over %d measurements", method, error, count)
+    for row in write_and_read(forecast_errors(forecasts), f"{output_dir}/errors").collect():
+        log.info("%s: median absolute log error %s over %d measurements", row.method, row.error, row.measurements)
     return forecasts
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """Two rows: the median absolute logarithm of predicted over actual seconds, for the model and the baseline."""
     methods = {"model": "predicted_sec", "baseline": "baseline_sec"}
-    errors = forecasts.where("record_count > 0 AND actual_sec IS NOT NULL AND predicted_sec IS NOT NULL").selectExpr(
-        "count(*) AS measurements",
-        *(f"{_median(f'abs(ln({seconds}) - ln(actual_sec))')} AS {method}" for method, seconds in methods.items()),
-    )
-    return errors.selectExpr(
-        as_rows({"method": literal(method), "error": method, "measurements": "measurements"} for method in methods)
+    errors = (_median(F.abs(F.ln(seconds) - F.ln("actual_sec"))).alias(method) for method, seconds in methods.items())
+    return (
+        forecasts.where(F.col("record_count") > 0)
+        .dropna(subset=["actual_sec", "predicted_sec"])
+        .agg(F.count("*").alias("measurements"), *errors)
+        .unpivot("measurements", list(methods), "method", "error")
     )
 
 
 def _measured_times(runs: DataFrame, results: DataFrame) -> DataFrame:
     measured = finite_measurements(runs, results, TIME_METRICS)
-    return measured.where("metric_value > 0").withColumnRenamed("metric_value", "actual_sec")
+    return measured.where(F.col("metric_value") > 0).withColumnRenamed("metric_value", "actual_sec")
 
 
 def _startup_costs(times: DataFrame) -> DataFrame:
     """Per workload, the start-up cost under which the rates of each machine scatter least."""
-    per_machine = times.groupBy("metric", "format_name", "machine").agg(
-        *(
-            F.expr(f"count(*) * var_pop(ln(actual_sec) - ln(record_count + {startup}D)) AS scatter_{startup}")
-            for startup in _STARTUP_CANDIDATES
-        )
-    )
+    scatters = F.array([F.count("*") * F.var_pop(_log_rate(startup)) for startup in _STARTUP_CANDIDATES])
+    startup_orders = F.get(constant_array(_STARTUP_CANDIDATES, "double"), "candidate_no")
     # Rounding lets the least cost win where the sizes do not differ and the scatter is the same for all.
-    trials = ", ".join(
-        f"named_struct('scatter', round(CAST(sum(scatter_{startup}) AS FLOAT), 9), 'startup', {startup}D)"
-        for startup in _STARTUP_CANDIDATES
+    scatter = F.round(F.sum("scatter").cast("float"), 9)
+    return (
+        times.groupBy(*_WORKLOAD, "machine")
+        .agg(F.posexplode(scatters).alias("candidate_no", "scatter"))
+        .groupBy(*_WORKLOAD, "candidate_no")
+        .agg(scatter.alias("scatter"))
+        .groupBy(*_WORKLOAD)
+        .agg(F.min_by(startup_orders, F.struct("scatter", "candidate_no")).alias("startup_orders"))
     )
-    return per_machine.groupBy("metric", "format_name").agg(F.expr(f"array_min(array({trials})).startup AS startup_orders"))
 
 
-def _median(logarithm: str) -> str:
+def _general_rates(model: DataFrame) -> list[dict]:
+    """The figures for any machine of each of the sixteen workloads, from the most specific row that the model has."""
+    is_registered = F.isnull("format_name") | F.col("format_name").isin(*FORMAT_NAMES)
+    general = model.where(F.isnull("machine") & is_registered)
+    rows = {(row.metric, row.format_name): row.asDict() for row in general.collect()}
+
+    def most_specific(metric: str, name: str) -> dict:
+        figures = rows.get((metric, name)) or rows.get((metric, None)) or rows.get((None, None), {})
+        return figures | {"metric": metric, "format_name": name}
+
+    return [most_specific(metric, name) for name in FORMAT_NAMES for metric in TIME_METRICS]
+
+
+def _log_rate(startup_orders: Column | float) -> Column:
+    return F.ln("actual_sec") - F.ln(F.col("record_count") + startup_orders)
+
+
+def _median(logarithm: Column) -> Column:
     """Exact to a thousandth. Spark keeps a count per distinct value, so rounding bounds its state."""
-    return f"median(rint(({logarithm}) * 1000)) / 1000"
+    return F.median(F.rint(logarithm * 1000)) / 1000
 
 
-def _seconds(logarithm: str) -> str:
-    return f"exp(if(abs({logarithm}) > {_LOG_LIMIT}, sign({logarithm}) * {_LOG_LIMIT}, {logarithm}))"
+def _seconds(logarithm: Column) -> Column:
+    return F.exp(F.when(F.abs(logarithm) > _LOG_LIMIT, F.sign(logarithm) * _LOG_LIMIT).otherwise(logarithm))

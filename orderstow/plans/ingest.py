@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderstow.operators.deliveries import landed_records, winning_copies
 from orderstow.sources.formats import PARQUET
-from orderstow.sources.landed import IS_SOUND
+from orderstow.sources.landed import BLANK, SOUND, has_outcome
 
 
 class Loaded(NamedTuple):
@@ -23,13 +23,13 @@ class Loaded(NamedTuple):
 
 def load_records(records: DataFrame, output_dir: str) -> Loaded:
     """Store the records of any decoder of landed files. Repeated orders are kept."""
-    routed = records.where("outcome != 'blank'").withColumn("table", F.expr(f"if({IS_SOUND}, 'orders', 'quarantine')"))
-    path = f"{output_dir}/loaded"
+    table = F.when(has_outcome(SOUND), "orders").otherwise("quarantine")
+    routed, path = records.where(~has_outcome(BLANK)).withColumn("table", table), f"{output_dir}/loaded"
     PARQUET.write(routed, path, folders=["table"])
     stored = PARQUET.reader(records.sparkSession, routed.schema).load(path)
     return Loaded(
-        stored.where("table = 'orders'").drop("table", "outcome", "reason", "raw_text"),
-        stored.where("table = 'quarantine'").drop("table"),
+        stored.where(F.col("table") == "orders").drop("table", "outcome", "reason", "raw_text"),
+        stored.where(F.col("table") == "quarantine").drop("table"),
     )
 
 

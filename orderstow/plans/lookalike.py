@@ -8,17 +8,18 @@ looking up its owner gives each value with exactly its real frequency.
 """
 
 import zlib
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstow.functions.columns import first_label
 from orderstow.functions.draws import Draws
-from orderstow.functions.sql import array_literal, first_label, literal, one_of
-from orderstow.functions.values import finite, parse_time, time_text
+from orderstow.functions.values import is_finite, parse_time, time_text
 from orderstow.operators.ordered import with_positions
-from orderstow.schema import ORDER_COLUMNS, ORDER_TYPES
+from orderstow.schema import DATE_COLUMNS, DATE_RANGE, ORDER_TYPES
 from orderstow.sources.formats import PARQUET
-from orderstow.sources.synthetic import DEFAULT_SEED, identity_values, row_numbers
+from orderstow.sources.synthetic import DEFAULT_SEED, as_orders, identity_values, row_numbers
 
 _PRESENCE = {f"has_{name}": name for name in ("shipping_date", "delivery_date", "customer_review")}
 
@@ -30,7 +31,8 @@ _JOINT_TRAITS = {
 }
 
 # Columns of which only evenly spaced quantiles are kept: their tickets are scaled to this many.
-_SCALE_TRAITS = ("quantity", "unit_price", "discount_percent", "tax_percent", "shipping_cost", "order_date")
+_AMOUNTS = ("unit_price", "discount_percent", "tax_percent", "shipping_cost")
+_SCALE_TRAITS = ("quantity", *_AMOUNTS, "order_date")
 _QUANTILES = 1000
 
 _TRAITS = {**_JOINT_TRAITS, **{name: (name,) for name in _SCALE_TRAITS}}
@@ -45,25 +47,30 @@ _FEWEST_LOOKUP_KEYS = 4096
 
 def learn_profile(orders: DataFrame, profile_path: str) -> None:
     """Save the profile of ``orders``, from one scan. Names, emails, reviews, ids and postal codes stay out."""
-    flagged = orders.selectExpr("*", *(f"{name} IS NOT NULL AS {flag}" for flag, name in _PRESENCE.items()))
-    trait = first_label((f"grouping({columns[0]}) = 0", name) for name, columns in _TRAITS.items())
-    counts = flagged.groupingSets([list(columns) for columns in _TRAITS.values()], *_TRAIT_COLUMNS).agg(
-        F.expr(f"{trait} AS trait"), F.expr("count(*) AS holders")
+    trait = first_label({name: F.grouping(columns[0]) == 0 for name, columns in _TRAITS.items()})
+    counts = (
+        orders.withColumns({flag: F.isnotnull(name) for flag, name in _PRESENCE.items()})
+        .groupingSets([list(columns) for columns in _TRAITS.values()], *_TRAIT_COLUMNS)
+        .agg(trait.alias("trait"), F.count("*").alias("holders"))
     )
 
-    def ticket(position: str) -> str:
-        return f"if({one_of('trait', _SCALE_TRAITS)}, ceil(({position}) * {_QUANTILES} / group_size), {position})"
+    def ticket(position: Column) -> Column:
+        scaled = F.ceil(position * _QUANTILES / F.col("group_size"))
+        return F.when(F.col("trait").isin(*_SCALE_TRAITS), scaled).otherwise(position)
 
-    profile = with_positions(counts, ["trait"], _TRAIT_COLUMNS, "holders").selectExpr(
-        "trait", f"{ticket('position')} AS first_ticket", f"{ticket('position + holders')} AS end_ticket", *_TRAIT_COLUMNS
+    profile = with_positions(counts, ["trait"], _TRAIT_COLUMNS, "holders").select(
+        "trait",
+        ticket(F.col("position")).alias("first_ticket"),
+        ticket(F.col("position") + F.col("holders")).alias("end_ticket"),
+        *_TRAIT_COLUMNS,
     )
-    PARQUET.write(profile.where("first_ticket < end_ticket"), profile_path, folders=["trait"])
+    PARQUET.write(profile.where(F.col("first_ticket") < F.col("end_ticket")), profile_path, folders=["trait"])
 
 
 def draw_orders(spark: SparkSession, profile_path: str, row_count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``row_count`` new orders from a saved profile alone. The same arguments give the same orders."""
     profile = PARQUET.reader(spark, _PROFILE_SCHEMA).load(profile_path)
-    sizes = profile.groupBy("trait").agg(F.expr("count(*) AS owners"), F.expr("max(end_ticket) AS tickets"))
+    sizes = profile.groupBy("trait").agg(F.count("*").alias("owners"), F.max("end_ticket").alias("tickets"))
     traits = {row.trait: (row.owners, row.tickets) for row in sizes.collect()}
     if row_count and not traits:
         raise ValueError(f"the profile in {profile_path} was learned from no orders")
@@ -73,25 +80,30 @@ def draw_orders(spark: SparkSession, profile_path: str, row_count: int, seed: in
 
     rows = row_numbers(spark, row_count)
     for trait, columns in _JOINT_TRAITS.items():
-        owners = profile.where(f"trait = {literal(trait)}").select("first_ticket", "end_ticket", *columns)
+        owners = profile.where(F.col("trait") == trait).select("first_ticket", "end_ticket", *columns)
         rows = _with_owner(rows, owners, draws, trait, *traits.get(trait, (1, 1)))
 
-    values = identity_values(draws)
-    for name in _SCALE_TRAITS:
-        values[name] = _between_quantiles(draws, name, quantiles[name])
-    for name in ("shipping_date", "delivery_date"):
-        values[name] = _between_quantiles(draws, name, quantiles["order_date"])
+    values = {
+        **identity_values(draws),
+        "quantity": draws.choice("quantity", quantiles["quantity"], "int"),
+        **{name: _amount_between(draws, name, quantiles[name]) for name in _AMOUNTS},
+        **{name: _date_between(draws, name, quantiles["order_date"], quantiles["second"]) for name in DATE_COLUMNS},
+    }
     for flag, name in _PRESENCE.items():
-        values[name] = f"if({flag}, {values[name]}, NULL)"
-    drawn = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
-    return drawn.withColumn("total_price", F.expr("round(quantity * unit_price, 2)")).select(*ORDER_COLUMNS)
+        values[name] = F.when(F.col(flag), values[name])
+    return as_orders(rows.withColumns(values))
 
 
 def _quantiles(profile: DataFrame) -> dict[str, list]:
-    """The value of each of a scale trait's tickets. A trait has at most as many rows as tickets."""
-    values = {name: [None] * _QUANTILES for name in _SCALE_TRAITS}
-    for row in profile.where(one_of("trait", _SCALE_TRAITS)).collect():
-        values[row.trait][row.first_ticket : row.end_ticket] = [row[row.trait]] * (row.end_ticket - row.first_ticket)
+    """The value of each ticket of the scale traits, and the dates once more by their ``second``.
+
+    These traits have at most as many rows as tickets.
+    """
+    second = F.timestamp_diff("SECOND", _origin_of_time(), parse_time("order_date"))
+    values = {name: [None] * _QUANTILES for name in (*_SCALE_TRAITS, "second")}
+    for row in profile.where(F.col("trait").isin(*_SCALE_TRAITS)).withColumn("second", second).collect():
+        for name in ("order_date", "second") if row.trait == "order_date" else (row.trait,):
+            values[name][row.first_ticket : row.end_ticket] = [row[name]] * (row.end_ticket - row.first_ticket)
     return values
 
 
@@ -102,25 +114,37 @@ def _with_owner(rows: DataFrame, owners: DataFrame, draws: Draws, trait: str, co
     reaches into. That makes the range lookup a plain join whose keys are evenly loaded, however frequent one
     value is. Spark sees the size of the saved profile and broadcasts it only if it is small.
     """
-    block = -(-tickets // max(count, _FEWEST_LOOKUP_KEYS))
-    listed = owners.selectExpr(
-        "*", f"explode(sequence(first_ticket DIV {block}, (end_ticket - 1) DIV {block})) AS block_no"
+    block_size = F.lit(-(-tickets // max(count, _FEWEST_LOOKUP_KEYS)))
+    ticket, first, last = F.col("ticket"), F.col("first_ticket"), F.col("end_ticket") - 1
+
+    def block_of(number: Column) -> Column:
+        return F.call_function("div", number, block_size)
+
+    listed = owners.withColumn("block_no", F.explode(F.sequence(block_of(first), block_of(last))))
+    return (
+        rows.withColumn("ticket", draws.below(trait, tickets))
+        .join(listed, (block_of(ticket) == F.col("block_no")) & ticket.between(first, last))
+        .drop("ticket", "block_no", "first_ticket", "end_ticket")
     )
-    is_owner = f"ticket DIV {block} = block_no AND ticket >= first_ticket AND ticket < end_ticket"
-    joined = rows.withColumn("ticket", F.expr(draws.below(trait, tickets))).join(listed, F.expr(is_owner))
-    return joined.drop("ticket", "block_no", "first_ticket", "end_ticket")
-
-
-def _between_quantiles(draws: Draws, name: str, quantiles: list) -> str:
-    """A value between two neighbouring quantiles, so that a column has realistically many distinct values."""
-    kind = ORDER_TYPES[name]
-    low = draws.element(name, array_literal(quantiles, kind))
-    high = draws.element(name, array_literal([*quantiles[1:], quantiles[-1]], kind))
-    part = draws.fraction(f"{name}/part")
-    if kind == "double":
-        between = f"least(greatest(rint(({low} + {part} * ({high} - {low})) * 100) / 100, {low}), {high})"
-        return f"if({finite(f'{high} - {low}')} IS NULL, {low}, {between})"
-    if kind == "string":
-        seconds = f"CAST({part} * timestampdiff(SECOND, {parse_time(low)}, {parse_time(high)}) AS BIGINT)"
-        return f"coalesce({time_text(parse_time(low), seconds)}, {low})"
-    return low
+
+
+def _neighbours(draws: Draws, name: str, quantiles: Sequence, kind: str) -> tuple[Column, Column]:
+    """A quantile and the next. Values between the two give a column realistically many distinct values."""
+    return draws.choice(name, quantiles, kind), draws.choice(name, [*quantiles[1:], quantiles[-1]], kind)
+
+
+def _amount_between(draws: Draws, name: str, quantiles: Sequence[float]) -> Column:
+    low, high = _neighbours(draws, name, quantiles, "double")
+    in_cents = F.rint((low + draws.fraction(f"{name}/part") * (high - low)) * 100) / 100
+    return F.when(is_finite(high - low), F.least(F.greatest(in_cents, low), high)).otherwise(low)
+
+
+def _date_between(draws: Draws, name: str, texts: Sequence[str], seconds: Sequence[int | None]) -> Column:
+    """Where either neighbour is no real time, the first stands as it was written."""
+    low, high = _neighbours(draws, name, seconds, "bigint")
+    second = low + (draws.fraction(f"{name}/part") * (high - low)).cast("bigint")
+    return F.coalesce(time_text(_origin_of_time(), second), draws.choice(name, texts))
+
+
+def _origin_of_time() -> Column:
+    return F.lit(DATE_RANGE[0]).cast("timestamp_ntz")

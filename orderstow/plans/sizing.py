@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from orderstow.functions.columns import constant_array
 from orderstow.functions.draws import Draws
-from orderstow.functions.sql import array_literal
 from orderstow.functions.values import row_bytes
 from orderstow.schema import BYTES_PER_MB, ORDER_COLUMNS, ORDER_TYPES
 from orderstow.session import concurrently, local_table
@@ -40,12 +40,11 @@ def estimate_export_sizes(orders: DataFrame, trial_rows: int = 10_000, seed: int
     how much each format inflates or shrinks each class. File headers are not counted.
     """
     spark = orders.sparkSession
-    sized = orders.selectExpr(*ORDER_COLUMNS, f"{row_bytes(ORDER_TYPES.items())} AS plain_bytes").withColumn(
-        "size_class", F.expr("CAST(log2(plain_bytes + 1) AS INT)")
-    )
+    sized = orders.select(*ORDER_COLUMNS, row_bytes(ORDER_TYPES.items()).alias("plain_bytes"))
+    sized = sized.withColumn("size_class", F.log2(F.col("plain_bytes") + 1).cast("int"))
     classes = _class_totals(sized)
-    chances = _trial_chances(classes, trial_rows)
-    drawn = f"{Draws(seed, 'order_id').fraction('trial')} < {array_literal(chances, 'double')}[size_class]"
+    chance = F.get(constant_array(_trial_chances(classes, trial_rows), "double"), "size_class")
+    drawn = Draws(seed, "order_id").fraction("trial") < chance
     # One file per class, in a fixed order, so that a rerun compresses to the same size.
     arranged = sized.where(drawn).repartition("size_class").sortWithinPartitions("size_class", "order_id")
     with files.scratch_folder(spark) as scratch:
@@ -65,7 +64,7 @@ def estimate_export_sizes(orders: DataFrame, trial_rows: int = 10_000, seed: int
 
 
 def _class_totals(sized: DataFrame) -> dict[int, Row]:
-    totals = sized.groupBy("size_class").agg(F.expr("count(*) AS row_count"), F.expr("sum(plain_bytes) AS plain_bytes"))
+    totals = sized.groupBy("size_class").agg(F.count("*").alias("row_count"), F.sum("plain_bytes").alias("plain_bytes"))
     return {row.size_class: row for row in totals.collect()}
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.sql import first_label
+from orderstow.functions.columns import first_label
 from orderstow.operators.versions import VERSION_ORDER, latest_per_key, unusable_messages, usable_messages
 from orderstow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderstow.sources.batches import BatchTable
@@ -33,24 +33,26 @@ def merge_feed(stored: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame
 
 
 def _as_first_version(stored: DataFrame) -> DataFrame:
-    return stored.selectExpr(
+    """Without a message of its own, a stored order is older than any."""
+    return stored.select(
         *ORDER_COLUMNS,
-        "CAST(NULL AS BIGINT) AS message_id",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
-        "'kept' AS origin",
+        F.lit(None).cast("bigint").alias("message_id"),
+        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+        F.lit("kept").alias("origin"),
     )
 
 
 def _merged(current: DataFrame, winners: DataFrame) -> DataFrame:
     """Both sides have one row per order, so the join has no hot key, and it reuses the winners' shuffle."""
-    content = f"struct({', '.join(VERSIONED_ORDER_COLUMNS[1:])})"
-    paired = current.selectExpr("order_id", "origin", f"{content} AS held").join(
-        winners.selectExpr("order_id", f"{content} AS offered"), "order_id", "full"
-    )
-    offered, held = (", ".join(f"{side}.{name}" for name in VERSION_ORDER) for side in ("offered", "held"))
-    origin = first_label([("held IS NULL", "inserted"), ("is_newer AND origin = 'kept'", "updated")])
-    return (
-        paired.withColumn("is_newer", F.expr(f"struct({offered}) > struct({held})"))
-        .selectExpr("order_id", "if(is_newer, offered, held) AS content", f"coalesce({origin}, origin) AS origin")
-        .select("order_id", "content.*", "origin")
+    content = F.struct([name for name in VERSIONED_ORDER_COLUMNS if name != "order_id"])
+    paired = current.select("order_id", "origin", content.alias("held")).join(
+        winners.select("order_id", content.alias("offered")), "order_id", "full"
     )
+    offered, held = (F.struct([f"{side}.{name}" for name in VERSION_ORDER]) for side in ("offered", "held"))
+    is_newer = offered > held
+    origin = first_label({"inserted": F.isnull("origin"), "updated": is_newer & (F.col("origin") == "kept")})
+    return paired.select(
+        "order_id",
+        F.when(is_newer, F.col("offered")).otherwise(F.col("held")).alias("content"),
+        origin.otherwise(F.col("origin")).alias("origin"),
+    ).select("order_id", "content.*", "origin")

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderstow.plans.daily_totals import apply_daily_batches
 from orderstow.plans.upsert import merge_feed
-from orderstow.queries.sales import PRICE_SUM_SQL, QUANTITY_SUM_SQL, SALES_SQL
-from orderstow.queries.scans import FEED_WITHOUT_NAN_SQL
-from orderstow.schema import ORDER_COLUMNS, REQUIRED_COLUMNS
+from orderstow.queries.sql_parts import (
+    FEED_WITHOUT_NAN_SQL,
+    PRICE_SUM_SQL,
+    QUANTITY_SUM_SQL,
+    REQUIRED_ARE_FILLED_SQL,
+    SALES_SQL,
+)
+from orderstow.schema import ORDER_COLUMNS
 from orderstow.sources.files import work_folder
 from orderstow.sources.tables import read_table, stream_table
 from orderstow.streaming.avro_loader import AvroLoader
@@ -23,7 +28,7 @@ _NEWEST_FIRST_SQL = "ORDER BY changed_at DESC NULLS LAST, message_id DESC"
 _IS_LATEST_SQL = f"row_number() OVER (PARTITION BY order_id {_NEWEST_FIRST_SQL}) = 1"
 _USABLE_MESSAGES_SQL = f"""
 SELECT * REPLACE (TRY_CAST(trunc(customer_rating) AS INT) AS customer_rating) FROM ({FEED_WITHOUT_NAN_SQL})
-WHERE {" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS)}
+WHERE {REQUIRED_ARE_FILLED_SQL}
 """
 
 

@@ -6,6 +6,7 @@ from orderstow.operators import history, scorecard
 from orderstow.operators.strength import format_ratings
 from orderstow.plans.forecast import backtest
 from orderstow.plans.reports import publish_latest_reports
+from orderstow.queries.sql_parts import known_sql
 from orderstow.schema import METRICS
 from orderstow.sources.files import work_folder
 from orderstow.sources.tables import read_benchmark_history, read_table
@@ -13,7 +14,7 @@ from orderstow.sources.tables import read_benchmark_history, read_table
 _MEASUREMENTS_SQL = f"""
 measurements AS (
     SELECT run_id, format_name, unnest({list(METRICS)}) AS metric,
-        unnest([if(isnan(v), NULL, v) FOR v IN [{", ".join(METRICS)}]]) AS metric_value,
+        unnest([{", ".join(map(known_sql, METRICS))}]) AS metric_value,
         coalesce(list_position(['Parquet', 'Avro', 'CSV', 'JSON'], format_name), 5) AS format_no
     FROM (SELECT DISTINCT * FROM bench_results)
 ), placed AS (

@@ -8,8 +8,8 @@ from orderstow.operators.rollups import category_totals
 from orderstow.operators.scans import equal_to
 from orderstow.plans.compaction import compact_avro
 from orderstow.plans.ingest import consolidate, load_records
-from orderstow.queries.sales import CATEGORY_TOTALS_SQL
 from orderstow.queries.scans import AGGREGATION_COLUMNS
+from orderstow.queries.sql_parts import CATEGORY_TOTALS_SQL
 from orderstow.schema import ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
 from orderstow.sources.files import work_folder
 from orderstow.sources.landed import sound
@@ -88,7 +88,7 @@ def ingest_avro_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_eq_csv(spark: SparkSession, data_dir: str, category: str = "Electronics") -> DataFrame:
     """The sound orders of one product category, straight from landed CSV files."""
-    orders = sound(decode_csv(read_table(spark, data_dir, "csv_files")))
+    orders = sound(decode_csv(read_table(spark, data_dir, "csv_files"), mentioning=category))
     return equal_to(orders, "product_category", category).select("file_id", *ORDER_COLUMNS)
 
 
@@ -97,7 +97,7 @@ FILTER_EQ_CSV_SQL = f"SELECT * FROM ({INGEST_CSV_FILES_SQL}) WHERE product_categ
 
 def filter_eq_json(spark: SparkSession, data_dir: str, category: str = "Electronics") -> DataFrame:
     """The sound orders of one product category, straight from landed JSON Lines."""
-    orders = sound(decode_json(read_table(spark, data_dir, "json_lines")))
+    orders = sound(decode_json(read_table(spark, data_dir, "json_lines"), mentioning=category))
     return equal_to(orders, "product_category", category).select("line_id", *ORDER_COLUMNS)
 
 

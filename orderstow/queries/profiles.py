@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderstow.operators import profiles, sketches
 from orderstow.operators.rules import rule_failures
-from orderstow.queries.scans import FEED_WITHOUT_NAN_SQL
-from orderstow.schema import ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
+from orderstow.queries.sql_parts import FEED_WITHOUT_NAN_SQL, REQUIRED_ARE_FILLED_SQL, known_sql
+from orderstow.schema import ORDER_COLUMNS, ORDER_TYPES
 from orderstow.sources.tables import read_table
 from orderstow.sources.vocabulary import LISTED_COLUMNS, Vocabulary
 
@@ -47,7 +47,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {number} AS column_no,
         CASE typeof(min({name})) WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE 'double' END AS data_type,
-        count({name}) FILTER (WHERE {"TRUE" if kind == "string" else f"NOT isnan({name})"}) AS non_null_count,
+        count({name if kind == "string" else known_sql(name)}) AS non_null_count,
         count(*) - non_null_count AS null_count
     FROM {table}"""
     for table in ("shop_orders", "order_feed")
@@ -105,7 +105,7 @@ WITH entries AS (
     SELECT *, (SELECT listed FROM entries) AS listed, (SELECT paired FROM entries) AS paired
     FROM (SELECT DISTINCT * FROM ({FEED_WITHOUT_NAN_SQL}))
 ), broken AS (
-    SELECT {" OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS)} AS required,
+    SELECT NOT ({REQUIRED_ARE_FILLED_SQL}) AS required,
         NOT (regexp_full_match(order_id, 'ORD-[0-9]{{10}}') AND regexp_full_match(customer_id, 'CUST-[0-9]{{8}}')
             AND regexp_full_match(product_id, 'PROD-[0-9]{{6}}')) AS ids,
         len([d FOR d IN [order_date, shipping_date, delivery_date]

@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderstow.operators import rollups
 from orderstow.operators.scans import equal_to
+from orderstow.queries.sql_parts import CATEGORY_TOTALS_SQL, SALES_SQL
 from orderstow.sources.tables import read_table
 
-QUANTITY_SUM_SQL = "CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity"
-PRICE_SUM_SQL = "coalesce(sum(total_price) FILTER (WHERE NOT isnan(total_price)), 0) AS total_price"
-SALES_SQL = f"count(*) AS order_count, {QUANTITY_SUM_SQL}, {PRICE_SUM_SQL}"
-CATEGORY_TOTALS_SQL = f"product_category, {PRICE_SUM_SQL}, {QUANTITY_SUM_SQL}, count(order_id) AS order_id"
-
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and number of orders per product category, in the order of the categories."""
-    return rollups.category_totals(read_table(spark, data_dir, "shop_orders")).orderBy("product_category")
+    orders = read_table(spark, data_dir, "shop_orders")
+    return rollups.category_totals(orders, ids_are_filled=True).orderBy("product_category")
 
 
 CATEGORY_ROLLUP_SQL = f"SELECT {CATEGORY_TOTALS_SQL} FROM shop_orders GROUP BY product_category"
@@ -32,7 +29,8 @@ SELECT {CATEGORY_TOTALS_SQL} FROM order_feed WHERE product_category IS NOT NULL
 
 def electronics_city_rollup(spark: SparkSession, data_dir: str, category: str = "Electronics") -> DataFrame:
     """One category's monthly sales by country and city: filter, projection and aggregation in one scan."""
-    return rollups.monthly_city_sales(equal_to(read_table(spark, data_dir, "shop_orders"), "product_category", category))
+    orders = read_table(spark, data_dir, "shop_orders")
+    return rollups.monthly_city_sales(equal_to(orders, "product_category", category))
 
 
 ELECTRONICS_CITY_ROLLUP_SQL = f"""

@@ -9,7 +9,7 @@ from orderstow.functions.predicates import Filter
 from orderstow.functions.values import JSON_NUMBER
 from orderstow.operators import scans
 from orderstow.operators.saved_filters import filter_totals, read_filters
-from orderstow.queries.sales import PRICE_SUM_SQL
+from orderstow.queries.sql_parts import FEED_WITHOUT_NAN_SQL, PRICE_SUM_SQL, known_sql
 from orderstow.schema import ORDER_TYPES
 from orderstow.sources.tables import read_table
 
@@ -75,10 +75,6 @@ def filter_eq_nulls(
     return scans.nan_as_null(scans.equal_to(read_table(spark, data_dir, "order_feed"), column, value))
 
 
-_FEED_DOUBLES = [*(name for name, kind in ORDER_TYPES.items() if kind == "double"), "customer_rating"]
-FEED_WITHOUT_NAN_SQL = f"""
-SELECT * REPLACE ({", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in _FEED_DOUBLES)}) FROM order_feed
-"""
 FILTER_EQ_NULLS_SQL = f"{FEED_WITHOUT_NAN_SQL} WHERE product_category = 'Electronics'"
 
 
@@ -86,7 +82,8 @@ def filter_dnf(
     spark: SparkSession, data_dir: str, branches: Filter = REVIEW_FILTER, columns: Sequence[str] = REVIEW_COLUMNS
 ) -> DataFrame:
     """The feed rows that pass a general filter: alternatives of joint conditions. NaN comes back as null."""
-    return scans.nan_as_null(scans.project(scans.matching(read_table(spark, data_dir, "order_feed"), branches), columns))
+    passing = scans.matching(read_table(spark, data_dir, "order_feed"), branches)
+    return scans.nan_as_null(scans.project(passing, columns))
 
 
 FILTER_DNF_SQL = f"""
@@ -105,7 +102,7 @@ def saved_filter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _ORDER_CELLS_SQL = " UNION ALL ".join(
     f"SELECT order_id, total_price, '{name}' AS field_name, "
-    + (f"{name} AS text, NULL AS number" if kind == "string" else f"NULL, if(isnan({name}), NULL, {name})")
+    + (f"{name} AS text, NULL AS number" if kind == "string" else f"NULL, {known_sql(name)}")
     + " FROM shop_orders"
     for name, kind in ORDER_TYPES.items()
 )

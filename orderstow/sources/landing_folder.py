@@ -1,8 +1,8 @@
 """A folder of delivered files as a landing table, for deliveries that have not been packed into one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderstow.functions.sql import literal
 from orderstow.sources.formats import AVRO, CSV, JSON, StorageFormat
 
 _FILE_PATTERNS = {CSV: "*.csv", JSON: "*.{json,jsonl}", AVRO: "*.avro"}
@@ -15,13 +15,13 @@ def read_landing_folder(spark: SparkSession, folder: str, storage: StorageFormat
     in its file.
     """
     listing = spark.read.options(recursiveFileLookup="true", pathGlobFilter=_FILE_PATTERNS[storage])
-    landed = listing.load(folder, "binaryFile").selectExpr(
-        "xxhash64(path) AS file_id",
-        "path AS file_path",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
-        "content AS body" if storage is AVRO else "CAST(content AS STRING) AS body",
+    landed = listing.load(folder, "binaryFile").select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.col("content").cast("binary" if storage is AVRO else "string").alias("body"),
     )
     if storage is not JSON:
         return landed
-    lines = landed.selectExpr("* EXCEPT (body)", f"posexplode(split(body, {literal(chr(10))})) AS (position, body)")
-    return lines.selectExpr("position + 1L AS line_id", "* EXCEPT (position)")
+    lines = landed.select("file_id", "file_path", "landed_at", F.posexplode(F.split("body", "\n")).alias("no", "body"))
+    return lines.select((F.col("no").cast("bigint") + 1).alias("line_id"), *landed.columns)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderstow.operators.rollups import quantity_sum
 from orderstow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderstow.sources.batches import BatchTable
-from orderstow.sources.landed import sound
+from orderstow.sources.landed import REJECTED, has_outcome, sound
 from orderstow.sources.landed_avro import decode_avro
 from orderstow.streaming.runner import start_stream
 
@@ -33,14 +33,14 @@ class AvroLoader:
         records = decode_avro(avro_files).persist()
         try:
             self.orders.write(batch_no, sound(records).select(*ORDER_COLUMNS, "file_id"))
-            one_per_file = records.where("coalesce(record_no, 1) = 1")
-            status = "if(outcome = 'rejected', 'rejected', 'loaded') AS status"
-            self.ledger.write(batch_no, one_per_file.selectExpr("file_id", "file_path", status, "reason"))
+            one_per_file = records.where(F.isnull("record_no") | (F.col("record_no") == 1))
+            status = F.when(has_outcome(REJECTED), "rejected").otherwise("loaded")
+            self.ledger.write(batch_no, one_per_file.select("file_id", "file_path", status.alias("status"), "reason"))
         finally:
             records.unpersist()
 
     def result(self) -> DataFrame:
         """The ledger, with each file's rows, rated rows and units as the Parquet table holds them."""
-        loaded = self.orders.read().groupBy("file_id")
-        figures = loaded.agg(F.expr("count(*) AS rows_loaded"), F.expr("count(customer_rating) AS rated_rows"), quantity_sum())
+        counts = F.count("*").alias("rows_loaded"), F.count("customer_rating").alias("rated_rows")
+        figures = self.orders.read().groupBy("file_id").agg(*counts, quantity_sum())
         return self.ledger.read().join(figures, "file_id", "left").fillna(0, ["rows_loaded", "rated_rows", "quantity"])

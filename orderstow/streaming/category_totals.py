@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderstow.functions.exact_sums import scale_of, units_of, value_of
-from orderstow.functions.sql import as_rows
-from orderstow.operators.versions import VERSION_ORDER, replacements
+from orderstow.functions.values import total
+from orderstow.operators.versions import VERSION_ORDER, replacements, signed_versions
 from orderstow.sources.batches import BatchTable
 from orderstow.streaming.order_log import OrderLog
 from orderstow.streaming.runner import start_stream
 
-_COUNTED = ("order_id", *VERSION_ORDER, "product_category", "quantity", "total_price")
+_FIGURES = ("product_category", "quantity", "total_price")
+_COUNTED = ("order_id", *VERSION_ORDER, *_FIGURES)
+
 _VERSION = "changed_at timestamp_ntz, message_id bigint, product_category string, quantity int, total_price double"
+_COUNTED_SCHEMA = f"order_id string, {_VERSION}, replaced struct<{_VERSION}>"
 _TOTALS_SCHEMA = (
     "product_category string, order_count bigint, quantity bigint, total_price double, "
     "parts array<struct<scale: double, order_count: bigint, quantity: bigint, units: decimal(38,0)>>"
@@ -29,7 +32,7 @@ class LiveCategoryTotals:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._output_dir = output_dir
-        self.counted = OrderLog(spark, f"{output_dir}/counted", f"order_id string, {_VERSION}, replaced struct<{_VERSION}>")
+        self.counted = OrderLog(spark, f"{output_dir}/counted", _COUNTED_SCHEMA)
         self.totals = BatchTable(spark, f"{output_dir}/totals", _TOTALS_SCHEMA)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -37,9 +40,9 @@ class LiveCategoryTotals:
 
     def apply(self, messages: DataFrame, batch_no: int) -> None:
         earlier = self.counted.versions(before=batch_no).drop("replaced")
-        arrived = messages.where("order_id IS NOT NULL").select(*_COUNTED).withColumn("batch_no", F.lit(batch_no))
+        arrived = messages.where(F.isnotnull("order_id")).select(*_COUNTED).withColumn("batch_no", F.lit(batch_no))
         self.counted.add(batch_no, replacements(earlier, arrived, "batch_no").drop("batch_no"))
-        opening = self.totals.read_last(before=batch_no).selectExpr("product_category", "inline(parts)")
+        opening = self.totals.read_last(before=batch_no).select("product_category", F.inline("parts"))
         self.totals.write(batch_no, _totals(opening.unionByName(_movements(self.counted.changes.read([batch_no])))))
 
     def result(self) -> DataFrame:
@@ -48,33 +51,32 @@ class LiveCategoryTotals:
 
 
 def _movements(changes: DataFrame) -> DataFrame:
-    signed = as_rows(
-        {"product_category": f"{version}product_category", "sign": sign, "quantity": f"{version}quantity", "price": f"{version}total_price"}
-        for version, sign in (("", "1L"), ("replaced.", "-1L"))
-    )
+    sign, price = F.col("sign"), F.col("total_price")
     return (
-        changes.selectExpr(signed)
-        .where("product_category IS NOT NULL")
-        .withColumn("scale", F.expr(scale_of("price")))
-        .selectExpr(
+        signed_versions(changes, _FIGURES)
+        .where(F.isnotnull("product_category"))
+        .withColumn("scale", scale_of(price))
+        .select(
             "product_category",
             "scale",
-            "sign AS order_count",
-            "sign * coalesce(quantity, 0) AS quantity",
-            f"sign * {units_of('price', 'scale')} AS units",
+            sign.alias("order_count"),
+            (sign * F.col("quantity")).alias("quantity"),
+            (sign * units_of(price, F.col("scale"))).alias("units"),
         )
     )
 
 
 def _totals(movements: DataFrame) -> DataFrame:
-    counts = [F.expr("sum(order_count) AS order_count"), F.expr("sum(quantity) AS quantity")]
-    parts = movements.groupBy("product_category", "scale").agg(*counts, F.expr("sum(units) AS units"))
+    """A category has at most one part per scale, so its list of parts stays short."""
+    counts = [total(name).alias(name) for name in ("order_count", "quantity")]
     return (
-        parts.where("order_count > 0")
+        movements.groupBy("product_category", "scale")
+        .agg(*counts, F.sum("units").alias("units"))
+        .where(F.col("order_count") > 0)
         .groupBy("product_category")
         .agg(
             *counts,
-            F.expr(f"sum({value_of('units', 'scale')}) AS total_price"),
-            F.expr("collect_list(struct(scale, order_count, quantity, units)) AS parts"),
+            F.sum(value_of(F.col("units"), F.col("scale"))).alias("total_price"),
+            F.collect_list(F.struct("scale", "order_count", "quantity", "units")).alias("parts"),
         )
     )

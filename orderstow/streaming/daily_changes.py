@@ -1,17 +1,19 @@
 """Order changes per day and status, by the time they happened."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderstow.functions.values import known
+from orderstow.functions.values import known, total
 from orderstow.sources.batches import BatchTable
 from orderstow.streaming.runner import start_stream
 
 _FIGURES = {"message_count": "bigint", "late_messages": "bigint", "quantity": "bigint", "total_price": "double"}
 _SCHEMA = "change_day date, order_status string, " + ", ".join(f"{name} {kind}" for name, kind in _FIGURES.items())
 
-LATE_AFTER = "INTERVAL 24 HOURS"
+LATE_AFTER = timedelta(hours=24)
 
 
 class DailyChanges:
@@ -26,20 +28,20 @@ class DailyChanges:
         self.days = BatchTable(spark, f"{output_dir}/days", _SCHEMA)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        messages = feed.where("order_status IS NOT NULL").selectExpr(
+        messages = feed.where(F.isnotnull("order_status")).select(
             "message_id",
-            "CAST(changed_at AS DATE) AS change_day",
+            F.col("changed_at").cast("date").alias("change_day"),
             "order_status",
-            f"if(received_at > changed_at + {LATE_AFTER}, 1, 0) AS late_messages",
-            "coalesce(quantity, 0) AS quantity",
-            f"coalesce({known('total_price')}, 0) AS total_price",
+            (F.col("received_at") > F.col("changed_at") + LATE_AFTER).cast("int").alias("late_messages"),
+            "quantity",
+            known("total_price").alias("total_price"),
         )
         return start_stream(first_deliveries(messages), self.apply, self._output_dir, interval)
 
     def apply(self, new_messages: DataFrame, batch_no: int) -> None:
         added = new_messages.drop("message_id").withColumn("message_count", F.lit(1))
         days = self.days.read_last(before=batch_no).unionByName(added).groupBy("change_day", "order_status")
-        self.days.write(batch_no, days.agg(*(F.expr(f"sum({name}) AS {name}") for name in _FIGURES)))
+        self.days.write(batch_no, days.agg(*(total(name).alias(name) for name in _FIGURES)))
 
     def result(self) -> DataFrame:
         """Messages, late messages, units and revenue per day of change and order status."""
@@ -54,5 +56,5 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     Spark records, so a batch that is repeated after a stop gives the same rows.
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp())
-    sightings = stamped.groupBy(*stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    sightings = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     return sightings.where("is_new").drop("is_new")

@@ -22,7 +22,7 @@ class FormatFanout:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._output_dir = output_dir
-        self.copies = [BatchTable(spark, f"{output_dir}/{storage.folder}", ORDER_SCHEMA, storage) for storage in FORMATS]
+        self.copies = [BatchTable(spark, f"{output_dir}/{each.folder}", ORDER_SCHEMA, each) for each in FORMATS]
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_stream(orders.select(*ORDER_COLUMNS), self.apply, self._output_dir, interval)
@@ -39,7 +39,7 @@ class FormatFanout:
         stored = (copy.read().withColumn("format_name", F.lit(copy.storage.name)) for copy in self.copies)
         return (
             reduce(DataFrame.unionByName, stored)
-            .where("product_category != ''")
+            .where(F.col("product_category") != "")
             .groupBy("format_name", "product_category")
-            .agg(order_count(), F.expr("count(DISTINCT order_id) AS distinct_orders"), quantity_sum(), price_sum())
+            .agg(order_count(), F.count_distinct("order_id").alias("distinct_orders"), quantity_sum(), price_sum())
         )

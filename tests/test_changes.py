@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from orderstow.functions.exact_sums import scale_of, units_of, value_of
 from orderstow.plans.daily_totals import apply_daily_batches
@@ -169,5 +170,6 @@ def test_any_double_is_a_whole_number_of_its_scale(spark):
     rng = random.Random(6)
     values = [value for value in struct.unpack("20000d", rng.randbytes(160_000)) if value == value]
     values += [factor * 2.0**power for power in range(-1074, 1024) for factor in (1, 1 - 2**-53, -1 - 2**-52)] + [0.0, INF, -INF]
-    scaled = local_table(spark, ({"x": value} for value in values), "x double").selectExpr("x", f"{scale_of('x')} AS scale")
-    assert scaled.where(f"NOT {value_of(units_of('x', 'scale'), 'scale')} <=> x").collect() == []
+    x, scale = F.col("x"), F.col("scale")
+    scaled = local_table(spark, ({"x": value} for value in values), "x double").withColumn("scale", scale_of(x))
+    assert scaled.where(~value_of(units_of(x, scale), scale).eqNullSafe(x)).collect() == []

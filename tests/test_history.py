@@ -42,7 +42,7 @@ def test_order_statistics_do_not_depend_on_the_slices(spark, groups, slices):
     with settings(spark, {"spark.sql.shuffle.partitions": slices}):
         summary = exact_summary(rows, ["key"], "value", "no", {"p30": 0.3, "p95": 0.95}).collect()
         positions = with_positions(rows, ["key"], ["no"], weight="no").collect()
-        series = with_preceding(slice_in_order(rows, ["key", "no"]), ["key"], ["no"], "value", 5).collect()
+        series = with_preceding(slice_in_order(rows, ["key", "no"]), ["key"], "value", 5).collect()
     for key, *figures in summary:
         own = values[key]
         assert figures == pytest.approx([len(own), min(own), np.mean(own), *np.quantile(own, [0.3, 0.95])])

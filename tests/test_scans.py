@@ -4,14 +4,14 @@ from datetime import datetime
 
 import pytest
 
+from orderstow.functions.columns import constant_array
 from orderstow.functions.predicates import FilterError
-from orderstow.functions.sql import array_literal, literal
 from orderstow.operators import saved_filters
 from orderstow.operators.scans import matching, preview, project
 from orderstow.queries import scans
 from orderstow.sources.tables import read_table
 from tests.awkward import TEXTS
-from tests.support import NAN, dicts, frame, message, order, plan_of, read_rows, write_tables
+from tests.support import INF, NAN, dicts, frame, message, order, plan_of, read_rows, write_tables
 
 COMPARE = {"=": operator.eq, "!=": operator.ne, "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 
@@ -97,7 +97,7 @@ def test_saved_filters_share_one_scan_and_more_of_them_take_several(spark, small
     assert sorted(dicts(scans.saved_filter_rollup(spark, small_dir)), key=by_id) == sorted(dicts(in_one_scan), key=by_id)
 
 
-def test_constants_survive_as_sql_text(spark):
-    values = [*TEXTS, "'; DROP", -(2**63), 1e-320, float("-inf"), True, None, datetime(2024, 3, 10, 2, 30)]
-    row = spark.range(1).selectExpr(*map(literal, values), array_literal(TEXTS, "string")).first()
-    assert list(row) == [*values, TEXTS]
+def test_constant_arrays_keep_every_value(spark):
+    arrays = {"string": [*TEXTS, "'; DROP", None], "bigint": [-(2**63)], "double": [1e-320, -INF], "boolean": [True]}
+    row = spark.range(1).select(*(constant_array(values, kind) for kind, values in arrays.items())).first()
+    assert list(row) == list(arrays.values())

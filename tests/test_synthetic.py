@@ -96,7 +96,7 @@ def test_generation_is_one_compiled_stage(spark):
 
 
 def test_ids_stay_distinct_beyond_ten_digits(spark):
-    ids = spark.range(10**10 - 1, 10**10 + 2).selectExpr(identity_values(Draws(1))["order_id"]).collect()
+    ids = spark.range(10**10 - 1, 10**10 + 2).select(identity_values(Draws(1))["order_id"]).collect()
     assert [row[0] for row in ids] == ["ORD-9999999999", "ORD-10000000000", "ORD-10000000001"]
 
 
