@@ -1,4 +1,8 @@
-"""Small building blocks for Column expressions."""
+"""Small building blocks for Column expressions.
+
+Every Column operation is several calls to the JVM. So where one formula is repeated over all order columns, this
+library writes it as SQL text, which is a single call. Values that come from data never go into SQL text.
+"""
 
 import json
 import operator
@@ -36,13 +40,20 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def first_label(conditions: Mapping[Any, Column]) -> Column:
-    """The label of the first condition that holds, null if none does."""
-    (label, condition), *others = conditions.items()
-    chosen = F.when(condition, label)
-    for label, condition in others:
-        chosen = chosen.when(condition, label)
-    return chosen
+def first_label(conditions: Mapping[Any, Column], otherwise: Any = None) -> Column:
+    """The label of the first condition that holds."""
+    return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()), F.lit(otherwise))
+
+
+def first_fault(conditions: Mapping[str, str]) -> Column:
+    """``first_label`` for a long list of conditions in SQL, each under a few plain words; null if none holds."""
+    cases = " ".join(f"WHEN {condition} THEN '{words}'" for words, condition in conditions.items())
+    return F.expr(f"CASE {cases} END")
+
+
+def over_columns(formula: str, names: Iterable[str]) -> Column:
+    """An array with the value of an SQL ``formula`` for each column, which stands in it as ``{0}``."""
+    return F.expr(f"array({', '.join(formula.format(quoted(name)) for name in names)})")
 
 
 def constant_array(values: Iterable, element_type: str) -> Column:
@@ -61,5 +72,9 @@ def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """Keeps a costly expression from being copied into every later filter that uses a part of its result."""
+    """Computes a costly expression in a step of its own.
+
+    The optimizer then does not copy it into every later filter that uses a part of its result. The step also gets
+    its own method in the generated code; the JVM never compiles a method that grows beyond 8,000 bytes.
+    """
     return F.explode(F.array(value))

@@ -36,9 +36,9 @@ def known(value: ColumnOrName) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
-def known_column(name: str, kind: str) -> ColumnOrName:
-    """``known`` for a column of any type."""
-    return known(quoted(name)) if kind in FLOATING_TYPES else quoted(name)
+def is_missing_sql(name: str, kind: str) -> str:
+    """Whether a column of any type is null or NaN."""
+    return f"{quoted(name)} IS NULL" + (f" OR isnan({quoted(name)})" if kind in FLOATING_TYPES else "")
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -67,13 +67,8 @@ def row_bytes(columns: Iterable[tuple[str, str]]) -> Column:
 
     Text takes its UTF-8 length, any other value its type's width, and a null nothing.
     """
-    size = F.lit(0).cast("bigint")
-    for name, kind in columns:
-        if width := width_of(kind):
-            size += F.nvl2(quoted(name), F.lit(width), F.lit(0))
-        else:
-            size += F.coalesce(F.octet_length(quoted(name)), F.lit(0))
-    return size
+    sizes = (f"nvl2({quoted(name)}, {width_of(kind) or f'octet_length({quoted(name)})'}, 0)" for name, kind in columns)
+    return F.expr(" + ".join(["0L", *sizes]))
 
 
 def parse_time(text: ColumnOrName) -> Column:

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import constant_array, first_label
+from orderstow.functions.columns import computed_once, constant_array, first_label
 from orderstow.operators.versions import latest_per_key
-from orderstow.schema import OPTIONAL_COLUMNS, ORDER_COLUMNS, ORDER_TYPES
+from orderstow.schema import OPTIONAL_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS
 from orderstow.sources.formats import AVRO, CSV, JSON
 from orderstow.sources.landed import BAD, BLANK, REJECTED, SOUND, faulty, has_outcome, sound
 from orderstow.sources.landed_avro import decode_avro
@@ -59,14 +59,14 @@ def audit_files(records: DataFrame) -> DataFrame:
         F.count_distinct(F.when(has_outcome(SOUND), F.col("order_id"))).alias("orders"),
     )
     has_sound, has_bad, is_unreadable = F.col("sound_records") > 0, F.col("bad_records") > 0, F.col("is_unreadable")
-    verdict = first_label({"damaged": has_sound & has_bad, "ok": has_sound, "rejected": has_bad | is_unreadable})
+    verdicts = {"damaged": has_sound & has_bad, "ok": has_sound, "rejected": has_bad | is_unreadable}
     return counts.select(
         "source_format",
         "file_id",
         "sound_records",
         F.when(~is_unreadable, F.col("bad_records")).alias("bad_records"),
         (F.col("sound_records") - F.col("orders")).alias("repeated_orders"),
-        verdict.otherwise("empty").alias("verdict"),
+        first_label(verdicts, otherwise="empty").alias("verdict"),
     )
 
 
@@ -87,36 +87,36 @@ def winning_copies(records: DataFrame) -> DataFrame:
 def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Per format and order, whether all its sound copies equal the stored order, and which columns do not.
 
-    All copies equal a value exactly if their least and their greatest do. So the copies are reduced to those
-    two before the join, and an order with very many copies still meets its stored row only once.
+    Copies agree in a column exactly if their least and their greatest value do. So they are reduced to one row
+    before the join, and an order with very many copies still meets its stored row only once.
     """
-    extremes = (
+    agreed = (
         sound(records)
         .groupBy("order_id", "source_format")
         .agg(
             F.count("*").alias("copies"),
-            *(_least_or_null(name).alias(f"least_{name}") for name in _COMPARED_COLUMNS),
-            *(F.max(name).alias(f"greatest_{name}") for name in _COMPARED_COLUMNS),
+            F.struct([F.expr(f"max({name}) AS {name}") for name in _COMPARED_COLUMNS]).alias("landed"),
+            F.array([F.expr(_copies_agree(name)) for name in _COMPARED_COLUMNS]).alias("copies_agree"),
         )
     )
-    differing = F.concat_ws(",", *(F.when(~_all_copies_equal_stored(name), name) for name in _COMPARED_COLUMNS))
-    outcome = first_label({"unknown": F.isnull("differing_columns"), "same": F.col("differing_columns") == ""})
+    differing = F.concat_ws(",", *(F.expr(_name_if_different(name)) for name in _COMPARED_COLUMNS))
+    outcomes = {"unknown": F.isnull("differing_columns"), "same": F.col("differing_columns") == ""}
     return (
-        extremes.join(stored.withColumn("is_stored", F.lit(True)), "order_id", "left")
-        .withColumn("differing_columns", F.when(F.col("is_stored"), differing))
-        .withColumn("outcome", outcome.otherwise("changed"))
+        agreed.join(stored.withColumn("is_stored", F.lit(True)), "order_id", "left")
+        .withColumn("differing_columns", computed_once(F.when(F.col("is_stored"), differing)))
+        .withColumn("outcome", first_label(outcomes, otherwise="changed"))
         .select("source_format", "order_id", "copies", "outcome", "differing_columns")
     )
 
 
-def _least_or_null(name: str) -> Column:
-    """Null is the least value here, so that a copy which lacks an optional value is not overlooked."""
-    return F.when(F.count(name) == F.count("*"), F.min(name)) if name in OPTIONAL_COLUMNS else F.min(name)
+def _copies_agree(name: str) -> str:
+    has_one_value = f"min({name}) <=> max({name})"
+    return f"{has_one_value} AND count({name}) IN (0, count(*))" if name in OPTIONAL_COLUMNS else has_one_value
 
 
-def _all_copies_equal_stored(name: str) -> Column:
-    expected = F.col(name)
-    if ORDER_TYPES[name] == "string":
-        # CSV has no way to write empty text, so there it has to come back as null.
-        expected = F.when((F.col("source_format") != CSV.name) | (expected != ""), expected)
-    return F.equal_null(f"least_{name}", expected) & F.equal_null(f"greatest_{name}", expected)
+def _name_if_different(name: str) -> str:
+    """CSV has no way to write empty text, so there it has to come back as null."""
+    is_same = f"landed.{name} <=> {name}"
+    if name in OPTIONAL_COLUMNS and name in TEXT_COLUMNS:
+        is_same += f" OR (source_format = '{CSV.name}' AND landed.{name} IS NULL AND {name} = '')"
+    return f"if(get(copies_agree, {_COMPARED_COLUMNS.index(name)}) AND ({is_same}), NULL, '{name}')"

@@ -102,12 +102,12 @@ def regressions(runs: DataFrame, results: DataFrame, lookback: int = 5, threshol
     """
     order = ["machine", "record_count", "finished_at", "run_id"]
     values = finite_measurements(slice_in_order(runs.select(*order), order), results).where(F.col("metric_value") > 0)
-    series = with_preceding(values, ["machine", "record_count", "format_name", "metric"], "metric_value", lookback)
     low, high = (F.get(F.sort_array("preceding"), middle) for middle in ((lookback - 1) // 2, lookback // 2))
+    baseline = low if lookback % 2 else low + (high - low) / 2
+    is_regression = (F.size("preceding") == lookback) & (F.col("metric_value") > threshold * baseline)
+    series = ["machine", "record_count", "format_name", "metric"]
     return (
-        series.where(F.size("preceding") == lookback)
-        .withColumn("baseline_value", low if lookback % 2 else low + (high - low) / 2)
-        .where(F.col("metric_value") > threshold * F.col("baseline_value"))
-        .withColumn("factor", F.col("metric_value") / F.col("baseline_value"))
+        with_preceding(values, series, "metric_value", lookback, wanted=is_regression)
+        .withColumns({"baseline_value": baseline, "factor": F.col("metric_value") / baseline})
         .select("run_id", "format_name", "metric", "machine", "metric_value", "baseline_value", "factor")
     )

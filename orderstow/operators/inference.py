@@ -22,7 +22,7 @@ def csv_column_types(csv_files: DataFrame) -> DataFrame:
     those of the next stay text. Every record with intact quoting and 23 fields takes part.
     """
     type_no = (
-        F.when(F.isnull("field"), _WIDENING_TYPES.index("empty"))
+        F.when(F.col("field") == "", _WIDENING_TYPES.index("empty"))
         .when(~matches("field", _DOUBLE), _WIDENING_TYPES.index("string"))
         .when(matches("field", _INTEGER), _WIDENING_TYPES.index("integer"))
         .otherwise(_WIDENING_TYPES.index("double"))
@@ -68,7 +68,9 @@ def avro_schema_versions(avro_files: DataFrame) -> DataFrame:
         container_headers(avro_files)
         .fillna("unreadable", "codec")
         .groupBy(F.concat_ws(",", "fields").alias("field_names"), "codec")
-        .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes"), F.max("fields").alias("fields"))
+        .agg(
+            F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes"), F.max("fields").alias("fields")
+        )
         .withColumns(
             {
                 "missing_fields": F.array_join(F.array_except(order_columns, "fields"), ","),

@@ -75,29 +75,32 @@ def exact_summary(
     )
 
 
-def with_preceding(sliced: DataFrame, keys: Sequence[str], value: str, count: int) -> DataFrame:
+def with_preceding(
+    sliced: DataFrame, keys: Sequence[str], value: str, count: int, wanted: Column | bool = True
+) -> DataFrame:
     """Adds ``preceding``: the up to ``count`` values just before each row of its group, latest first.
 
-    The rows have the ``slice_no`` and ``row_no`` of ``slice_in_order``, and ``value`` is never null. Only the first
-    rows of a slice look into earlier slices, and only at their last rows, so the second window holds at most
-    twice ``count`` rows per slice.
+    Only the rows are returned for which ``wanted`` holds, a condition that may use ``preceding``. The input has
+    the ``slice_no`` and ``row_no`` of ``slice_in_order``, and ``value`` is never null.
+
+    Only the first rows of a slice look into earlier slices, and only at their last rows. These rows at the borders
+    meet in a second window, which so holds at most twice ``count`` rows of each slice.
     """
     in_slice = Window.partitionBy(*keys, "slice_no").orderBy("row_no")
-    in_group = Window.partitionBy(*keys).orderBy("row_no")
+    is_head, is_tail = (F.isnull(neighbour(value, count).over(in_slice)) for neighbour in (F.lag, F.lead))
+    across_borders = Window.partitionBy(*keys, F.when(~F.col("is_border"), F.col("slice_no"))).orderBy("row_no")
 
     def preceding(window: WindowSpec) -> Column:
         return F.array([F.lag(value, back).over(window) for back in range(1, count + 1)])
 
-    local = sliced.withColumns(
-        {
-            "preceding": preceding(in_slice),
-            "is_head": F.isnull(F.lag(value, count).over(in_slice)),
-            "is_tail": F.isnull(F.lead(value, count).over(in_slice)),
-        }
+    completed = F.when(F.col("is_head"), F.array_compact(preceding(across_borders))).otherwise(F.col("preceding"))
+    return (
+        sliced.withColumns({"preceding": preceding(in_slice), "is_head": is_head, "is_border": is_head | is_tail})
+        .where(F.col("is_border") | wanted)
+        .withColumn("preceding", completed)
+        .where(F.lit(wanted))
+        .drop("is_head", "is_border")
     )
-    borders = local.where(F.col("is_head") | F.col("is_tail")).withColumn("preceding", preceding(in_group))
-    heads = borders.where("is_head").withColumn("preceding", F.array_compact("preceding"))
-    return local.where(~F.col("is_head")).unionByName(heads).drop("is_head", "is_tail")
 
 
 def _with_offsets(slices: DataFrame, keys: Sequence[str]) -> DataFrame:

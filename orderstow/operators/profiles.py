@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstow.functions.columns import as_rows, constant_array, quoted
-from orderstow.functions.values import FLOATING_TYPES, known_column, row_bytes, total, width_of
+from orderstow.functions.values import FLOATING_TYPES, is_missing_sql, row_bytes, total, width_of
 from orderstow.schema import BYTES_PER_MB
 
 # The types whose every value a double holds exactly.
@@ -27,17 +27,17 @@ def table_size(rows: DataFrame) -> DataFrame:
 
 def completeness(rows: DataFrame) -> DataFrame:
     """Type, filled and missing (null or NaN) values of every column, from one scan."""
-    filled = F.array([F.count(known_column(name, kind)) for name, kind in rows.dtypes])
+    missing = F.array([F.expr(f"count_if({is_missing_sql(name, kind)})") for name, kind in rows.dtypes])
     name_and_type = F.get(constant_array(rows.dtypes, "array<string>"), "column_no")
     return (
-        rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
-        .select("row_count", F.posexplode("filled").alias("column_no", "non_null_count"))
+        rows.agg(F.count("*").alias("row_count"), missing.alias("missing"))
+        .select("row_count", F.posexplode("missing").alias("column_no", "null_count"))
         .select(
             name_and_type[0].alias("column_name"),
             "column_no",
             name_and_type[1].alias("data_type"),
-            "non_null_count",
-            (F.col("row_count") - F.col("non_null_count")).alias("null_count"),
+            (F.col("row_count") - F.col("null_count")).alias("non_null_count"),
+            "null_count",
         )
     )
 

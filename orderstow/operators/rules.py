@@ -5,10 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import all_of, constant_array, matches
+from orderstow.functions.columns import all_of, computed_once, constant_array, matches
 from orderstow.functions.values import parse_time
 from orderstow.operators.scans import nan_as_null
-from orderstow.schema import DATE_COLUMNS, DATE_RANGE, ID_FORMS, REQUIRED_COLUMNS, VALUE_RANGES
+from orderstow.operators.versions import first_missing_column
+from orderstow.schema import DATE_COLUMNS, DATE_RANGE, ID_FORMS, VALUE_RANGES
 from orderstow.sources.vocabulary import PARENT_COLUMNS, Vocabulary
 
 # A total may differ from quantity times unit price by the half cent that rounding takes.
@@ -18,7 +19,7 @@ _TOTAL_TOLERANCE = 0.005
 def order_rules(vocabulary: Vocabulary) -> dict[str, Column]:
     """Each rule's condition, by name. Only false breaks a rule: a test that meets a null is skipped."""
     rules = {
-        "required": all_of(map(F.isnotnull, REQUIRED_COLUMNS)),
+        "required": F.isnull(first_missing_column()),
         "ids": all_of(matches(name, f"{prefix}[0-9]{{{digits}}}") for name, (prefix, digits) in ID_FORMS.items()),
         "dates": all_of(map(_is_time_in_range, DATE_COLUMNS)),
         **{name: F.col(name).between(*limits) for name, limits in VALUE_RANGES.items()},
@@ -42,7 +43,7 @@ def rule_failures(orders: DataFrame, vocabulary: Vocabulary, copies_share: str |
     """
     rules = order_rules(vocabulary)
     broken = sum(F.when(~condition, 1 << bit).otherwise(0) for bit, condition in enumerate(rules.values()))
-    checked = nan_as_null(orders).withColumn("broken", broken)
+    checked = nan_as_null(orders).withColumn("broken", computed_once(broken))
     if copies_share:
         checked = checked.select(copies_share, "broken").distinct()
     failures = F.array([F.sum(F.getbit("broken", F.lit(bit))) for bit in range(len(rules))])

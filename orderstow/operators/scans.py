@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderstow.functions.columns import quoted
 from orderstow.functions.predicates import Filter, scan_condition
@@ -34,5 +35,9 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
 
 
 def preview(orders: DataFrame, count: int = 5) -> DataFrame:
-    """The orders with the smallest ids. Each task keeps only its own first few, so nothing is sorted in full."""
-    return orders.orderBy("order_id").limit(count)
+    """The orders with the smallest ids.
+
+    A scan of the ids alone finds the last of them. With that bound, Parquet skips nearly all of the other columns.
+    """
+    last_id = orders.select("order_id").dropna().orderBy("order_id").limit(count).agg(F.max("order_id")).scalar()
+    return orders.where(F.col("order_id") <= last_id).orderBy("order_id").limit(count)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import as_rows, first_label
+from orderstow.functions.columns import as_rows, constant_array
 from orderstow.functions.values import known
 from orderstow.schema import METRICS
 from orderstow.sources.formats import FORMAT_NAMES, PARQUET
@@ -117,8 +117,8 @@ def scorecard(results: DataFrame) -> DataFrame:
 
 def _tie_break() -> list[Column]:
     name = F.col("format_name")
-    rank = first_label({rank: name == registered for rank, registered in enumerate(FORMAT_NAMES)})
-    return [rank.otherwise(len(FORMAT_NAMES)), name]
+    # Counted from the end of the registry and negated, a name that is not found (position 0) comes last.
+    return [-F.array_position(constant_array(reversed(FORMAT_NAMES), "string"), name), name]
 
 
 def _multiple(value: Column, least: Column) -> Column:

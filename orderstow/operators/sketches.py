@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import constant_array, quoted
+from orderstow.functions.columns import constant_array, over_columns
 from orderstow.functions.values import known
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -21,11 +21,12 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """The exact number of values and the approximate number of distinct ones in every column."""
-    columns = [quoted(name) for name in rows.columns]
+    # The sketch takes no doubles and ignores empty text, so it is fed hashes.
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {_REGISTER_BITS}))"
     sketched = rows.agg(
         constant_array(rows.columns, "string").alias("column_name"),
-        F.array(*map(F.count, columns)).alias("non_null_count"),
-        F.array(*map(_distinct_estimate, columns)).alias("approx_distinct"),
+        over_columns("count({0})", rows.columns).alias("non_null_count"),
+        over_columns(estimate, rows.columns).alias("approx_distinct"),
     )
     per_column = sketched.select(F.inline(F.arrays_zip(*sketched.columns)))
     return per_column.withColumn("approx_distinct", F.least("approx_distinct", "non_null_count"))
@@ -49,12 +50,11 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
 
     Counts are off by under a tenth of ``share``, so the line is drawn at three quarters of it.
     """
-    candidates, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(10 * _FREQUENT_ITEMS_ERROR / share))
-    tops = [F.call_function("approx_top_k", rows[quoted(name)].cast("string"), candidates, counters) for name in columns]
+    candidates, counters = math.ceil(2 / share), math.ceil(10 * _FREQUENT_ITEMS_ERROR / share)
     sketched = rows.agg(
         F.count("*").alias("row_count"),
         constant_array(columns, "string").alias("column_name"),
-        F.array(tops).alias("top"),
+        over_columns(f"approx_top_k(string({{0}}), {candidates}, {counters})", columns).alias("top"),
     )
     return (
         sketched.select("row_count", F.inline(F.arrays_zip("column_name", "top")))
@@ -62,8 +62,3 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
         .where(F.col("approx_orders") >= 0.75 * share * F.col("row_count"))
         .drop("row_count")
     )
-
-
-def _distinct_estimate(column: str) -> Column:
-    """The sketch takes no doubles and ignores empty text, so it is fed hashes."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import ColumnOrName, first_label, quoted
-from orderstow.functions.values import known_column
+from orderstow.functions.columns import ColumnOrName, first_fault, quoted
+from orderstow.functions.values import is_missing_sql
 from orderstow.schema import ORDER_TYPES, REQUIRED_COLUMNS
 
 # Of two versions of an order, the one that is greater in these columns counts, whenever it arrives.
@@ -24,9 +24,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
     return reduced.select(*keys, "latest.*", *reduced.columns[len(keys) + 1 :])
 
 
+def distinct_messages(feed: DataFrame) -> DataFrame:
+    """Each message once. On rows this wide, ``dropDuplicates`` takes half as long again."""
+    return latest_per_key(feed, ["message_id"], ["received_at"])
+
+
 def first_missing_column() -> Column:
     """The name of the first required order column that is null or NaN, null if all are filled."""
-    return first_label({name: F.isnull(known_column(name, ORDER_TYPES[name])) for name in REQUIRED_COLUMNS})
+    return first_fault({name: is_missing_sql(name, ORDER_TYPES[name]) for name in REQUIRED_COLUMNS})
 
 
 def whole_rating() -> Column:
@@ -46,7 +51,7 @@ def usable_messages(feed: DataFrame) -> DataFrame:
 def unusable_messages(feed: DataFrame) -> DataFrame:
     """The other messages, once each and as they came, with their ``offending_column``."""
     marked = feed.withColumn("offending_column", first_missing_column())
-    return marked.where(F.isnotnull("offending_column")).dropDuplicates(["message_id"])
+    return distinct_messages(marked.where(F.isnotnull("offending_column")))
 
 
 def replacements(earlier: DataFrame, arrived: DataFrame, step: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderstow.functions.values import known, total
 from orderstow.operators.rollups import order_count, quantity_sum
-from orderstow.operators.versions import first_missing_column, whole_rating, with_whole_rating
+from orderstow.operators.versions import distinct_messages, first_missing_column, whole_rating, with_whole_rating
 from orderstow.schema import BYTES_PER_MB, ORDER_COLUMNS
 from orderstow.session import concurrently, local_table
 from orderstow.sources import files
@@ -92,8 +92,8 @@ def export_checked_avro(feed: DataFrame, output_dir: str) -> DataFrame:
     rating_overflows = F.isnotnull(known("customer_rating")) & F.isnull(whole_rating())
     offending_column = F.coalesce(first_missing_column(), F.when(rating_overflows, "customer_rating"))
     checked = feed.withColumn("offending_column", offending_column)
-    accepted = checked.where(F.isnull("offending_column")).dropDuplicates(["message_id"])
-    refused = checked.where(F.isnotnull("offending_column")).dropDuplicates(["message_id"])
+    accepted = distinct_messages(checked.where(F.isnull("offending_column")))
+    refused = distinct_messages(checked.where(F.isnotnull("offending_column")))
     AVRO.write(with_whole_rating(accepted).select(*ORDER_COLUMNS), f"{output_dir}/{AVRO.folder}")
     PARQUET.write(refused, f"{output_dir}/quarantine")
     return AVRO.read(feed.sparkSession, f"{output_dir}/{AVRO.folder}")

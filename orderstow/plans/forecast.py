@@ -32,15 +32,20 @@ _LOG_LIMIT = 700
 def train(runs: DataFrame, results: DataFrame, model_path: str) -> DataFrame:
     """Fit the model to the positive, finite times of ``runs``, save it and return the saved model."""
     times = _measured_times(runs.where(F.col("record_count") > 0), results)
-    fitted = (
+    # Equal rates are counted first, so that the medians of the four levels work on few rows.
+    rates = {"log_rate": _log_rate(F.col("startup_orders")), "log_plain_rate": _log_rate(0.0)}
+    counted = (
         times.join(_startup_costs(times), _WORKLOAD)
-        .withColumns({"log_rate": _log_rate(F.col("startup_orders")), "log_plain_rate": _log_rate(0.0)})
-        .rollup(*_WORKLOAD, "machine")
+        .withColumns({name: _in_thousandths(rate) for name, rate in rates.items()})
+        .groupingSets([[*_WORKLOAD, "machine", name] for name in rates], *_WORKLOAD, "machine", *rates)
+        .agg(F.max("startup_orders").alias("startup_orders"), F.count("*").alias("repeats"))
+    )
+    fitted = (
+        counted.rollup(*_WORKLOAD, "machine")
         .agg(
             F.avg("startup_orders").alias("startup_orders"),
-            _median(F.col("log_rate")).alias("log_rate"),
-            _median(F.col("log_plain_rate")).alias("log_plain_rate"),
-            F.count("*").alias("measurements"),
+            *((F.percentile(name, 0.5, F.col("repeats")) / 1000).alias(name) for name in rates),
+            F.sum(F.when(F.isnotnull("log_rate"), F.col("repeats"))).alias("measurements"),
         )
         .where(F.isnull("machine") | (F.col("measurements") >= _FEWEST_MEASUREMENTS_PER_MACHINE))
     )
@@ -93,7 +98,10 @@ def backtest(runs: DataFrame, results: DataFrame, trained_before: str, output_di
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """Two rows: the median absolute logarithm of predicted over actual seconds, for the model and the baseline."""
     methods = {"model": "predicted_sec", "baseline": "baseline_sec"}
-    errors = (_median(F.abs(F.ln(seconds) - F.ln("actual_sec"))).alias(method) for method, seconds in methods.items())
+    errors = (
+        (F.median(_in_thousandths(F.abs(F.ln(seconds) - F.ln("actual_sec")))) / 1000).alias(method)
+        for method, seconds in methods.items()
+    )
     return (
         forecasts.where(F.col("record_count") > 0)
         .dropna(subset=["actual_sec", "predicted_sec"])
@@ -108,18 +116,22 @@ def _measured_times(runs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _startup_costs(times: DataFrame) -> DataFrame:
-    """Per workload, the start-up cost under which the rates of each machine scatter least."""
-    scatters = F.array([F.count("*") * F.var_pop(_log_rate(startup)) for startup in _STARTUP_CANDIDATES])
-    startup_orders = F.get(constant_array(_STARTUP_CANDIDATES, "double"), "candidate_no")
+    """Per workload, the start-up cost under which each machine's rates differ least from one size to another."""
+    sizes = times.groupBy(*_WORKLOAD, "machine", "record_count").agg(
+        F.count("*").alias("runs"), F.exp(F.avg(F.ln("actual_sec"))).alias("actual_sec")
+    )
+    runs, rate = F.col("runs"), _log_rate(F.col("startup_orders"))
+    squares = F.sum(runs * rate * rate) - F.pow(F.sum(runs * rate), 2) / F.sum(runs)
     # Rounding lets the least cost win where the sizes do not differ and the scatter is the same for all.
-    scatter = F.round(F.sum("scatter").cast("float"), 9)
+    scatter = F.round(F.sum("squares") / F.sum(runs), 9)
     return (
-        times.groupBy(*_WORKLOAD, "machine")
-        .agg(F.posexplode(scatters).alias("candidate_no", "scatter"))
-        .groupBy(*_WORKLOAD, "candidate_no")
+        sizes.withColumn("startup_orders", F.explode(constant_array(_STARTUP_CANDIDATES, "double")))
+        .groupBy(*_WORKLOAD, "startup_orders", "machine")
+        .agg(squares.alias("squares"), F.sum(runs).alias("runs"))
+        .groupBy(*_WORKLOAD, "startup_orders")
         .agg(scatter.alias("scatter"))
         .groupBy(*_WORKLOAD)
-        .agg(F.min_by(startup_orders, F.struct("scatter", "candidate_no")).alias("startup_orders"))
+        .agg(F.min_by("startup_orders", F.struct("scatter", "startup_orders")).alias("startup_orders"))
     )
 
 
@@ -140,9 +152,9 @@ def _log_rate(startup_orders: Column | float) -> Column:
     return F.ln("actual_sec") - F.ln(F.col("record_count") + startup_orders)
 
 
-def _median(logarithm: Column) -> Column:
-    """Exact to a thousandth. Spark keeps a count per distinct value, so rounding bounds its state."""
-    return F.median(F.rint(logarithm * 1000)) / 1000
+def _in_thousandths(logarithm: Column) -> Column:
+    """For a median Spark keeps a count per distinct value, so rounding bounds its state."""
+    return F.rint(logarithm * 1000)
 
 
 def _seconds(logarithm: Column) -> Column:

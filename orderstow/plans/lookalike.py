@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import first_label
+from orderstow.functions.columns import computed_once, constant_array, first_label
 from orderstow.functions.draws import Draws
 from orderstow.functions.values import is_finite, parse_time, time_text
 from orderstow.operators.ordered import with_positions
@@ -83,11 +83,19 @@ def draw_orders(spark: SparkSession, profile_path: str, row_count: int, seed: in
         owners = profile.where(F.col("trait") == trait).select("first_ticket", "end_ticket", *columns)
         rows = _with_owner(rows, owners, draws, trait, *traits.get(trait, (1, 1)))
 
+    spans = {
+        **{name: _span(draws, name, quantiles[name], "double") for name in _AMOUNTS},
+        **{name: _span(draws, name, quantiles["second"], "bigint") for name in DATE_COLUMNS},
+    }
+    for columns in (identity_values(draws), spans):
+        drawn = computed_once(F.struct([value.alias(name) for name, value in columns.items()]))
+        rows = rows.withColumn("drawn", drawn).select(*rows.columns, "drawn.*")
     values = {
-        **identity_values(draws),
         "quantity": draws.choice("quantity", quantiles["quantity"], "int"),
-        **{name: _amount_between(draws, name, quantiles[name]) for name in _AMOUNTS},
-        **{name: _date_between(draws, name, quantiles["order_date"], quantiles["second"]) for name in DATE_COLUMNS},
+        "customer_review": F.col("customer_review"),
+        **{name: _amount_within(name) for name in _AMOUNTS},
+        # Where a span does not lie between two real times, its first date stands as it was written.
+        **{name: F.coalesce(_date_within(name), draws.choice(name, quantiles["order_date"])) for name in DATE_COLUMNS},
     }
     for flag, name in _PRESENCE.items():
         values[name] = F.when(F.col(flag), values[name])
@@ -128,22 +136,22 @@ def _with_owner(rows: DataFrame, owners: DataFrame, draws: Draws, trait: str, co
     )
 
 
-def _neighbours(draws: Draws, name: str, quantiles: Sequence, kind: str) -> tuple[Column, Column]:
-    """A quantile and the next. Values between the two give a column realistically many distinct values."""
-    return draws.choice(name, quantiles, kind), draws.choice(name, [*quantiles[1:], quantiles[-1]], kind)
+def _span(draws: Draws, name: str, quantiles: Sequence, kind: str) -> Column:
+    """A quantile, the next one, and a ``part`` of the way between them, which gives realistically many values."""
+    listed, place = constant_array([*quantiles, quantiles[-1]], kind), draws.integer(name, 0, len(quantiles) - 1)
+    low, high, part = F.get(listed, place), F.get(listed, place + 1), draws.fraction(f"{name}/part")
+    return F.struct(low.alias("low"), high.alias("high"), part.alias("part"))
 
 
-def _amount_between(draws: Draws, name: str, quantiles: Sequence[float]) -> Column:
-    low, high = _neighbours(draws, name, quantiles, "double")
-    in_cents = F.rint((low + draws.fraction(f"{name}/part") * (high - low)) * 100) / 100
+def _amount_within(span: str) -> Column:
+    low, high, part = (F.col(f"{span}.{field}") for field in ("low", "high", "part"))
+    in_cents = F.rint((low + part * (high - low)) * 100) / 100
     return F.when(is_finite(high - low), F.least(F.greatest(in_cents, low), high)).otherwise(low)
 
 
-def _date_between(draws: Draws, name: str, texts: Sequence[str], seconds: Sequence[int | None]) -> Column:
-    """Where either neighbour is no real time, the first stands as it was written."""
-    low, high = _neighbours(draws, name, seconds, "bigint")
-    second = low + (draws.fraction(f"{name}/part") * (high - low)).cast("bigint")
-    return F.coalesce(time_text(_origin_of_time(), second), draws.choice(name, texts))
+def _date_within(span: str) -> Column:
+    low, high, part = (F.col(f"{span}.{field}") for field in ("low", "high", "part"))
+    return time_text(_origin_of_time(), low + (part * (high - low)).cast("bigint"))
 
 
 def _origin_of_time() -> Column:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import first_label
 from orderstow.operators.versions import VERSION_ORDER, latest_per_key, unusable_messages, usable_messages
 from orderstow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderstow.sources.batches import BatchTable
@@ -13,6 +12,8 @@ VERSIONED_ORDER_SCHEMA = f"{ORDER_SCHEMA}, message_id bigint, changed_at timesta
 VERSIONED_ORDER_COLUMNS = (*ORDER_COLUMNS, "message_id", "changed_at")
 QUARANTINE_SCHEMA = f"{TABLE_SCHEMAS['order_feed']}, offending_column string"
 
+_MERGED_SCHEMA = f"{VERSIONED_ORDER_SCHEMA}, origin string"
+
 
 def merge_feed(stored: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
     """Write the next version of the table ``orders``, which starts as ``stored``, and scan it.
@@ -21,17 +22,26 @@ def merge_feed(stored: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame
     start. The table remembers each order's message, so a feed that is repeated or comes late never brings an
     older version back. Unusable messages go to the table ``quarantine``. Every merge writes a new folder, so a
     stop leaves the previous version whole and a restart simply completes the next.
+
+    What the merge changes is first written to the table ``changes``. Spark then knows its size, and while the
+    changed ids are few enough to broadcast, the untouched orders are copied without a shuffle.
     """
     spark = stored.sparkSession
-    target = BatchTable(spark, f"{output_dir}/orders", f"{VERSIONED_ORDER_SCHEMA}, origin string")
+    target, changes = (BatchTable(spark, f"{output_dir}/{name}", _MERGED_SCHEMA) for name in ("orders", "changes"))
     merge_no = target.next_batch()
     current = target.read([merge_no - 1]) if merge_no else _as_first_version(stored)
-    winners = latest_per_key(usable_messages(feed).select(*VERSIONED_ORDER_COLUMNS), ["order_id"], VERSION_ORDER)
     BatchTable(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA).write(merge_no, unusable_messages(feed))
-    target.write(merge_no, _merged(current, winners))
+    changes.write(merge_no, _newer_than(current, best_messages(feed)))
+    changed = changes.read([merge_no])
+    target.write(merge_no, current.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed))
     return target.read([merge_no])
 
 
+def best_messages(feed: DataFrame) -> DataFrame:
+    """The latest usable version of each order in the feed."""
+    return latest_per_key(usable_messages(feed).select(*VERSIONED_ORDER_COLUMNS), ["order_id"], VERSION_ORDER)
+
+
 def _as_first_version(stored: DataFrame) -> DataFrame:
     """Without a message of its own, a stored order is older than any."""
     return stored.select(
@@ -42,17 +52,12 @@ def _as_first_version(stored: DataFrame) -> DataFrame:
     )
 
 
-def _merged(current: DataFrame, winners: DataFrame) -> DataFrame:
-    """Both sides have one row per order, so the join has no hot key, and it reuses the winners' shuffle."""
-    content = F.struct([name for name in VERSIONED_ORDER_COLUMNS if name != "order_id"])
-    paired = current.select("order_id", "origin", content.alias("held")).join(
-        winners.select("order_id", content.alias("offered")), "order_id", "full"
+def _newer_than(current: DataFrame, offered: DataFrame) -> DataFrame:
+    """Both sides have one row per order, so the join has no hot key."""
+    held = current.select("order_id", "origin", F.struct(*VERSION_ORDER).alias("held_version"))
+    origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
+    return (
+        offered.join(held, "order_id", "left")
+        .where(F.isnull("held_version") | (F.struct(*VERSION_ORDER) > F.col("held_version")))
+        .select(*VERSIONED_ORDER_COLUMNS, origin.alias("origin"))
     )
-    offered, held = (F.struct([f"{side}.{name}" for name in VERSION_ORDER]) for side in ("offered", "held"))
-    is_newer = offered > held
-    origin = first_label({"inserted": F.isnull("origin"), "updated": is_newer & (F.col("origin") == "kept")})
-    return paired.select(
-        "order_id",
-        F.when(is_newer, F.col("offered")).otherwise(F.col("held")).alias("content"),
-        origin.otherwise(F.col("origin")).alias("origin"),
-    ).select("order_id", "content.*", "origin")

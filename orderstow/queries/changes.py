@@ -59,7 +59,8 @@ WITH versions AS (
     UNION ALL
     SELECT order_id, product_category, quantity, total_price, NULL, NULL, DATE '0001-01-01' FROM shop_orders
 ), orders_by_day AS (
-    SELECT * FROM (SELECT DISTINCT CAST(received_at AS DATE) AS batch_day FROM order_feed) JOIN versions ON day <= batch_day
+    SELECT * FROM (SELECT DISTINCT CAST(received_at AS DATE) AS batch_day FROM order_feed)
+    JOIN versions ON day <= batch_day
     QUALIFY row_number() OVER (PARTITION BY batch_day, order_id {_NEWEST_FIRST_SQL}) = 1
 )
 SELECT batch_day, product_category, count(*) AS order_count, {QUANTITY_SUM_SQL},

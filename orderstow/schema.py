@@ -31,6 +31,8 @@ ORDER_TYPES = {
 ORDER_COLUMNS = tuple(ORDER_TYPES)
 OPTIONAL_COLUMNS = ("shipping_date", "delivery_date", "customer_rating", "customer_review")
 REQUIRED_COLUMNS = tuple(name for name in ORDER_COLUMNS if name not in OPTIONAL_COLUMNS)
+NUMERIC_COLUMNS = tuple(name for name, kind in ORDER_TYPES.items() if kind != "string")
+TEXT_COLUMNS = tuple(name for name in ORDER_COLUMNS if name not in NUMERIC_COLUMNS)
 ORDER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORDER_TYPES.items())
 
 # What a regular order looks like. The generator draws within these limits and the rule checks test them.

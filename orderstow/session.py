@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -10,16 +9,22 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from orderstow.schema import BYTES_PER_MB
+
+# Recording the Python line of every Column operation takes longer than building the plan itself.
+_DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# Below the first size, a shuffle costs more than more cores save. Spark cuts no file finer than the second.
+_FEWEST_MEGABYTES_TO_SHARE = 2
+_FEWEST_MEGABYTES_PER_TASK = 4
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs of this library. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("orderstow").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("orderstow")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
@@ -36,13 +41,25 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among the cores before costly per-row work. A large input is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows
+def is_small(source: DataFrame, megabytes_per_core: int) -> bool:
+    """Whether a scan stays below a size on disk, and yet is large enough to be worth sharing among the cores."""
+    megabytes = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // BYTES_PER_MB
+    return _FEWEST_MEGABYTES_TO_SHARE <= megabytes < megabytes_per_core * core_count(source.sparkSession)
+
+
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def spread(source: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if Spark would start fewer tasks for it. A large one is never shuffled."""
+    is_worthwhile = is_small(source, _FEWEST_MEGABYTES_PER_TASK)
+    return source.repartition(core_count(source.sparkSession)) if is_worthwhile else source
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+def concurrently[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
     """Run independent Spark jobs side by side, so that one's last tasks do not leave the cluster idle.
 
     Every job runs to its end; the first failure is raised after that.

@@ -17,12 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import computed_once, constant_array, first_label, matches
-from orderstow.functions.values import JSON_NUMBER
-from orderstow.schema import ORDER_TYPES, REQUIRED_COLUMNS
+from orderstow.functions.columns import computed_once, first_fault
+from orderstow.schema import ORDER_TYPES
 
 SOUND, BAD, REJECTED, BLANK = "sound", "bad", "rejected", "blank"
 
+# From text to each type. An int goes by way of a double, because 4.0 and 4e0 are whole numbers too.
+_TYPED_VALUES = {"string": "{}", "double": "try_cast({} AS DOUBLE)", "int": "try_cast(try_cast({} AS DOUBLE) AS INT)"}
+
 
 def has_outcome(*outcomes: str) -> Column:
     return F.col("outcome").isin(*outcomes)
@@ -40,39 +42,24 @@ def carried_columns(landed: DataFrame) -> list[str]:
     return [name for name in landed.columns if name != "body"]
 
 
-def first_reason(flags: Column, reasons: Sequence[str]) -> Column:
-    """The reason at the place of the first true flag of an array; null if there is no such flag or reason."""
-    return F.get(constant_array(reasons, "string"), (F.array_position(flags, True) - 1).cast("int"))
-
-
 def typed_records(split: DataFrame, carried: Sequence[str], fault: Column) -> DataFrame:
     """Check and type text records.
 
-    ``split`` has the ``carried`` columns, ``record_no``, ``raw_text``, ``is_blank`` and ``fields``: the text of
-    each order column, null where it is absent. A record's reason is the format's own ``fault``, else its first
-    missing field, else its first unfit number.
+    ``split`` has the ``carried`` columns, ``record_no``, ``raw_text``, ``is_blank`` and the order columns as text.
+    A record is bad if it has the format's own ``fault``, or a number that is not whole where it must be.
     """
-    values, unfit_numbers = {}, {}
-    for position, (name, kind) in enumerate(ORDER_TYPES.items()):
-        values[name] = text = F.get("fields", position)
-        if kind != "string":
-            values[name] = number = text.try_cast("double")
-            unfit_numbers[f"{name} is not a number"] = ~matches(text, JSON_NUMBER)
-        if kind == "int":
-            values[name] = number.try_cast("int")
-            unfit_numbers[f"{name} is not a 32-bit integer"] = ~F.equal_null(values[name], number)
-    missing = first_reason(F.transform("fields", F.isnull), [f"{name} is missing" for name in REQUIRED_COLUMNS])
-    reason = F.when(~F.col("is_blank"), F.coalesce(fault, missing, first_label(unfit_numbers)))
-    is_bad = F.isnotnull("reason")
-    return (
-        split.withColumn("reason", computed_once(reason))
-        .withColumns(values)
-        .select(
-            *carried,
-            "record_no",
-            *ORDER_TYPES,
-            F.when(F.col("is_blank"), BLANK).when(is_bad, BAD).otherwise(SOUND).alias("outcome"),
-            "reason",
-            F.when(is_bad, F.col("raw_text")).alias("raw_text"),
-        )
+    values = {name: _TYPED_VALUES[kind].format(name) for name, kind in ORDER_TYPES.items()}
+    not_whole = {
+        f"{name} is not a 32-bit integer": f"NOT {values[name]} <=> try_cast({name} AS DOUBLE)"
+        for name, kind in ORDER_TYPES.items()
+        if kind == "int"
+    }
+    reason = F.when(~F.col("is_blank"), F.coalesce(fault, first_fault(not_whole)))
+    return split.withColumn("reason", computed_once(reason)).selectExpr(
+        *carried,
+        "record_no",
+        *(f"{value} AS {name}" for name, value in values.items()),
+        f"CASE WHEN is_blank THEN '{BLANK}' WHEN reason IS NULL THEN '{SOUND}' ELSE '{BAD}' END AS outcome",
+        "reason",
+        "nvl2(reason, raw_text, NULL) AS raw_text",
     )

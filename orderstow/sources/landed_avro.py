@@ -65,8 +65,7 @@ def decode_avro(landed_files: DataFrame, columns: Sequence[str] = ORDER_COLUMNS)
     schema = StructType([*(landed_files.schema[name] for name in carried), *from_arrow_schema(decoded)])
     records = spread(landed_files).mapInArrow(partial(_decode_files, decoded=decoded), schema)
     outcome = F.when(F.isnotnull("reason"), REJECTED).when(F.isnull("record_no"), BLANK).otherwise(SOUND)
-    no_text = F.lit(None).cast("string")
-    return records.select(*carried, "record_no", *columns, outcome.alias("outcome"), "reason", no_text.alias("raw_text"))
+    return records.withColumns({"outcome": outcome, "raw_text": F.lit(None).cast("string")})
 
 
 def container_headers(landed_files: DataFrame) -> DataFrame:

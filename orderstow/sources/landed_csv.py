@@ -7,9 +7,10 @@ LF or CRLF, and fields optionally in double quotes, inside which doubled quotes,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import computed_once, first_label, matches
-from orderstow.schema import ORDER_COLUMNS
-from orderstow.session import spread
+from orderstow.functions.columns import computed_once, constant_array, first_fault, matches
+from orderstow.functions.values import JSON_NUMBER
+from orderstow.schema import NUMERIC_COLUMNS, OPTIONAL_COLUMNS, ORDER_COLUMNS, REQUIRED_COLUMNS
+from orderstow.session import core_count, is_small
 from orderstow.sources.landed import carried_columns, typed_records
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -26,6 +27,16 @@ _RECORD = rf'(?!{_LINE_END})(?:(?:[^"\r\n]++|{_INTACT_RECORD})(?={_LINE_END})|(?
 # One field of an intact record with the comma after it. The group is the field without its outer quotes.
 _FIELD_CONTENT = rf'"?((?<="){_INSIDE_QUOTES}|[^,]*+)"?,'
 
+_LAYOUT_FAULTS = {
+    "misplaced or unclosed quote": "fields IS NULL",
+    "too few fields": f"size(fields) < {len(ORDER_COLUMNS)}",
+    "too many fields": f"size(fields) > {len(ORDER_COLUMNS)}",
+}
+_NUMBER_FAULTS = {f"{name} is not a number": rf"{name} NOT RLIKE r'\A{JSON_NUMBER}\z'" for name in NUMERIC_COLUMNS}
+
+# Up to this size, Spark gives every core a single task of the scan.
+_MEGABYTES_PER_TASK = 128
+
 
 def decode_csv(landed_files: DataFrame, mentioning: str = "") -> DataFrame:
     """The records of every file, as ``sources.landed`` describes them.
@@ -33,31 +44,34 @@ def decode_csv(landed_files: DataFrame, mentioning: str = "") -> DataFrame:
     Fields are the order columns by position. An empty one is null, and all other text stands as written. A read
     that is going to filter on a text can name it as ``mentioning``; records without it are then not decoded.
     """
-    field_count = F.size("fields")
-    fault = first_label(
-        {
-            "misplaced or unclosed quote": F.isnull("fields"),
-            "too few fields": field_count < len(ORDER_COLUMNS),
-            "too many fields": field_count > len(ORDER_COLUMNS),
-        }
-    )
-    return typed_records(split_csv(landed_files, mentioning), carried_columns(landed_files), fault)
+    texts = (f"""replace(get(fields, {place}), '""', '"') AS {name}""" for place, name in enumerate(ORDER_COLUMNS))
+    split = split_csv(landed_files, mentioning).selectExpr("*", *texts).replace("", None, OPTIONAL_COLUMNS)
+    # The required columns come first, so the first empty field tells whether one is missing.
+    first_empty = F.array_position("fields", "").cast("int") - 1
+    missing = F.get(constant_array((f"{name} is missing" for name in REQUIRED_COLUMNS), "string"), first_empty)
+    fault = F.coalesce(first_fault(_LAYOUT_FAULTS), missing, first_fault(_NUMBER_FAULTS))
+    return typed_records(split, carried_columns(landed_files), fault)
 
 
 def split_csv(landed_files: DataFrame, mentioning: str = "") -> DataFrame:
     """One row per record, with its ``record_no``, ``raw_text`` and ``fields``. The header ``is_blank``.
 
-    A misplaced or unclosed quote makes the rest of the file one record with null ``fields``, because nobody can
-    tell where the next record starts.
+    Fields have lost their outer quotes; inner ones are still doubled. A misplaced or unclosed quote makes the rest
+    of the file one record with null ``fields``, because nobody can tell where the next record starts.
+
+    Only finding the records is bound to a file's own task. While the table is so small that one file can outweigh
+    a core's share of it, the records are dealt out to all cores for the rest of the work.
     """
     body, position, raw_text = F.col("body"), F.col("position"), F.col("raw_text")
     text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    records = spread(landed_files).select(
+    records = landed_files.select(
         *carried_columns(landed_files),
         F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("position", "raw_text"),
     )
     if mentioning:
         records = records.where(raw_text.contains(mentioning.replace('"', '""')))
+    if is_small(landed_files, _MEGABYTES_PER_TASK):
+        records = records.repartition(core_count(landed_files.sparkSession), position, F.octet_length(raw_text))
     is_header = (position == 0) & F.isnotnull("fields")
     return (
         records.withColumn("fields", computed_once(_fields(raw_text)))
@@ -68,6 +82,4 @@ def split_csv(landed_files: DataFrame, mentioning: str = "") -> DataFrame:
 
 def _fields(record: Column) -> Column:
     contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
-    unescaped = F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
-    fields = F.when(~record.contains('"'), F.split(record, ",")).when(matches(record, _INTACT_RECORD), unescaped)
-    return F.transform(fields, lambda field: F.when(field != "", field))
+    return F.when(~record.contains('"'), F.split(record, ",")).when(matches(record, _INTACT_RECORD), contents)

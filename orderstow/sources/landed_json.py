@@ -12,15 +12,29 @@ follows the object. So each line is prepared in two ways:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import computed_once, constant_array, first_label, matches, quoted
-from orderstow.schema import ORDER_TYPES
+from orderstow.functions.columns import first_fault, first_label, matches, quoted
+from orderstow.schema import NUMERIC_COLUMNS, ORDER_COLUMNS, REQUIRED_COLUMNS, TEXT_COLUMNS
 from orderstow.session import spread
-from orderstow.sources.landed import carried_columns, first_reason, typed_records
+from orderstow.sources.landed import carried_columns, typed_records
 
 _TAG = " "
 _CLOSING_KEY = "closing"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unparsed"}
 
+# Every value is parsed as text, whose first character tells its JSON type. Any other character starts a number.
+_FIRST_CHARACTERS = {"string": _TAG, "object": "{", "array": "[", "boolean": "tf"}
+
+_ORDER_KEYS = {name: quoted(_TAG + name) for name in ORDER_COLUMNS}
+_ORDER_OBJECT = f"struct<{', '.join(f'{key}: string' for key in [*_ORDER_KEYS.values(), _CLOSING_KEY])}>"
+_VALUES = {name: f"object.{key}" for name, key in _ORDER_KEYS.items()}
+_NO_NUMBER = "".join(_FIRST_CHARACTERS.values())
+_FAULTS = {
+    "not one JSON object": "object IS NULL",
+    **{f"{name} is missing": f"{_VALUES[name]} IS NULL" for name in REQUIRED_COLUMNS},
+    **{f"{name} is not text": f"NOT startswith({_VALUES[name]}, '{_TAG}')" for name in TEXT_COLUMNS},
+    **{f"{name} is not a number": f"contains('{_NO_NUMBER}', left({_VALUES[name]}, 1))" for name in NUMERIC_COLUMNS},
+}
+
 
 def decode_json(landed_lines: DataFrame, mentioning: str = "") -> DataFrame:
     """The record of every line, as ``sources.landed`` describes them.
@@ -29,24 +43,17 @@ def decode_json(landed_lines: DataFrame, mentioning: str = "") -> DataFrame:
     ignored, and of a repeated key the last counts. A read that is going to filter on a text can name it as
     ``mentioning``; lines that cannot hold it, not even behind an escape, are then not decoded.
     """
-    body, lines = F.col("body"), spread(landed_lines)
-    if mentioning:
-        lines = lines.where(body.contains(mentioning) | body.contains("\\"))
-    keys = [*(_TAG + name for name in ORDER_TYPES), _CLOSING_KEY]
-    split = (
-        _with_object(lines, f"struct<{', '.join(f'{quoted(key)}: string' for key in keys)}>")
-        .select("*", F.array("object.*").alias("tokens"), F.isnotnull("object").alias("is_object"))
-        .withColumns(
-            {
-                "record_no": F.col("line_id"),
-                "raw_text": body,
-                "is_blank": ~F.col("is_object") & matches(body, r"[ \t\r\n]*+"),
-                "fields": F.transform("tokens", _text_of),
-            }
-        )
+    lines = landed_lines.where(_may_hold(mentioning)) if mentioning else landed_lines
+    split = _with_object(spread(lines), _ORDER_OBJECT).selectExpr(
+        "*",
+        "line_id AS record_no",
+        "body AS raw_text",
+        r"object IS NULL AND body NOT RLIKE r'[^ \t\r\n]' AS is_blank",
+        *(f"substr({_VALUES[name]}, 2) AS {name}" for name in TEXT_COLUMNS),
+        # The parser hands a number beyond the range of a double back as "Infinity", in quotes.
+        *(f"""replace({_VALUES[name]}, '"') AS {name}""" for name in NUMERIC_COLUMNS),
     )
-    fault = F.when(F.col("is_object"), _wrong_type("tokens")).otherwise("not one JSON object")
-    return typed_records(split, carried_columns(landed_lines), fault)
+    return typed_records(split, carried_columns(landed_lines), first_fault(_FAULTS))
 
 
 def top_level_fields(landed_lines: DataFrame) -> DataFrame:
@@ -58,17 +65,12 @@ def top_level_fields(landed_lines: DataFrame) -> DataFrame:
 
     repeats_a_key = F.size(F.array_distinct(keys)) < F.size(keys)
     counted = F.when(repeats_a_key, F.filter(entries, is_last_with_its_key)).otherwise(entries)
-    json_type = first_label(
-        {
-            "null": F.isnull(value),
-            "string": value.startswith(_TAG),
-            "object": value.startswith("{"),
-            "array": value.startswith("["),
-            "boolean": value.isin("true", "false"),
-            "integer": matches(value, "-?[0-9]++"),
-        }
-    ).otherwise("double")
-    carried = carried_columns(landed_lines)
+    json_types = {
+        "null": value.isNull(),
+        **{kind: F.lit(firsts).contains(value.substr(1, 1)) for kind, firsts in _FIRST_CHARACTERS.items()},
+        "integer": matches(value, "-?[0-9]++"),
+    }
+    carried, json_type = carried_columns(landed_lines), first_label(json_types, otherwise="double")
     return (
         _with_object(spread(landed_lines), "map<string, string>")
         .select(*carried, F.inline(counted))
@@ -76,35 +78,23 @@ def top_level_fields(landed_lines: DataFrame) -> DataFrame:
     )
 
 
+def _may_hold(text: str) -> Column:
+    """Letters and digits can hide only behind an escape by number; other characters have short escapes too."""
+    body = F.col("body")
+    return body.contains(text) | body.contains("\\u" if text.isalnum() else "\\")
+
+
 def _with_object(lines: DataFrame, object_type: str) -> DataFrame:
     """Adds ``object``: the line parsed with its strings tagged, null unless it is exactly one JSON object."""
-    tagged = F.col("body")
+    respelled = body = F.col("body")
     # With escaped backslashes and quotes spelled by number, every quote that is left opens or closes a string.
     for character in '\\"':
-        tagged = F.replace(tagged, F.lit("\\" + character), F.lit(f"\\u{ord(character):04x}"))
-    tagged = F.replace(tagged, F.lit('"'), F.lit('"' + _TAG))
+        respelled = F.replace(respelled, F.lit("\\" + character), F.lit(f"\\u{ord(character):04x}"))
+    tagged = F.replace(F.when(body.contains('\\"'), respelled).otherwise(body), F.lit('"'), F.lit('"' + _TAG))
     document = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_CLOSING_KEY}":0}}]}}'))
     parsed = F.from_json(document, f"items array<{object_type}>, unparsed string", _STRICT)
-    is_closed = (F.size("parsed.items") == 2) & F.isnotnull(F.get("parsed.items", 1)[_CLOSING_KEY])
-    only_object = F.when(F.isnull("parsed.unparsed") & is_closed, F.get("parsed.items", 0))
-    return lines.withColumn("parsed", computed_once(parsed)).withColumn("object", only_object).drop("parsed")
-
-
-def _text_of(token: Column) -> Column:
-    # The parser hands a number beyond the range of a double back as "Infinity", in quotes.
-    return (
-        F.when(token.startswith(_TAG), F.substr(token, F.lit(2)))
-        .when(token == '"Infinity"', "1e999")
-        .when(token == '"-Infinity"', "-1e999")
-        .otherwise(token)
-    )
-
-
-def _wrong_type(tokens: str) -> Column:
-    """Names the first field that is a string where a number belongs, or the other way round."""
-    takes_text = {name: kind == "string" for name, kind in ORDER_TYPES.items()}
-    expected = constant_array(takes_text.values(), "boolean")
-    return first_reason(
-        F.zip_with(tokens, expected, lambda token, is_text: token.startswith(_TAG) != is_text),
-        [f"{name} is not {'text' if is_text else 'a number'}" for name, is_text in takes_text.items()],
+    is_one_value = f"unparsed IS NULL AND size(items) = 2 AND get(items, 1)['{_CLOSING_KEY}'] IS NOT NULL"
+    # A generator keeps the optimizer from parsing the line again for every filter on one of its values.
+    return lines.select("*", F.inline(F.array(parsed))).selectExpr(
+        *lines.columns, f"if({is_one_value}, get(items, 0), NULL) AS object"
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderstow.operators.versions import VERSION_ORDER, latest_per_key, unusable_messages, usable_messages
-from orderstow.plans.upsert import QUARANTINE_SCHEMA, VERSIONED_ORDER_COLUMNS, VERSIONED_ORDER_SCHEMA
+from orderstow.operators.versions import unusable_messages
+from orderstow.plans.upsert import QUARANTINE_SCHEMA, VERSIONED_ORDER_SCHEMA, best_messages
 from orderstow.sources.batches import BatchTable
 from orderstow.streaming.order_log import OrderLog
 from orderstow.streaming.runner import start_stream
@@ -26,8 +26,7 @@ class LatestOrders:
 
     def apply(self, messages: DataFrame, batch_no: int) -> None:
         self.quarantine.write(batch_no, unusable_messages(messages))
-        versions = usable_messages(messages).select(*VERSIONED_ORDER_COLUMNS)
-        self.orders.add(batch_no, latest_per_key(versions, ["order_id"], VERSION_ORDER))
+        self.orders.add(batch_no, best_messages(messages))
 
     def result(self) -> DataFrame:
         """One row per order, with the ``message_id`` and ``changed_at`` of its version."""

@@ -5,8 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# By default, state lives on the executors' heap. These keep it on disk and checkpoint only what a batch changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_stream(
@@ -22,12 +28,13 @@ def start_stream(
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode("update")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
+    # A stream copies the settings when it starts, so the session gets them back as they were. Its own choices stand.
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
-    # By default state lives on the executors' heap. A stream copies the settings when it starts.
-    settings.set(_STATE_STORE, _STATE_ON_DISK)
+    unset = [name for name in _STATE_ON_DISK if settings.get(name, None) is None]
     try:
+        for name in unset:
+            settings.set(name, _STATE_ON_DISK[name])
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE)
+        for name in unset:
+            settings.unset(name)

@@ -30,16 +30,18 @@ TEXTS = [
     "# hash",
     "tab\t",
     'nul\0"',
-    "﻿mark",
+    "\ufeffmark",
     "café",
-    "café",
-    "\U0001f600 ",
+    "cafe\u0301",
+    "\U0001f600\u2028",
     "～",
     "it's ${spark.master}",
     "007",
     "1E1234",
 ]
-CATEGORIES = ["Electronics", "electronics", "Electronics ", "Books", "Toys", "Home/Garden: 50%", "", "007", "a%41", "~x"]
+CATEGORIES = ["Electronics", "electronics", "Electronics ", "Books", "Toys"]
+CATEGORIES += ["Home/Garden: 50%", "", "007", "a%41", "~x"]
+DATES = ["2024-01-01T00:00:00", "2024-04-01T00:00:00", "2023-02-29T10:00:00", "2024-03-10T02:30:00", "soon", ""]
 
 
 def awkward_tables():
@@ -65,7 +67,7 @@ def _order(rng, number):
         number,
         customer_id=f"CUST-{_skewed(rng, range(40)):08d}",
         customer_name=rng.choice(TEXTS),
-        order_date=_skewed(rng, ["2024-01-01T00:00:00", "2024-04-01T00:00:00", "2023-02-29T10:00:00", "2024-03-10T02:30:00", "soon", ""]),
+        order_date=_skewed(rng, DATES),
         product_id=f"PROD-{_skewed(rng, range(30)):06d}",
         product_category=_skewed(rng, CATEGORIES),
         quantity=rng.choice([1, 1, 2, 3, 10, 0, -1, 2**31 - 1]),
@@ -101,12 +103,15 @@ def _landed_files(rng):
         return [_order(rng, number) for number in numbers]
 
     csv_bodies = [csv_file(batch(), rng.choice(["\n", "\r\n"])) for _ in range(12)]
-    csv_bodies += ["", "﻿" + csv_bodies[0], csv_bodies[1] * 2, csv_bodies[2] + 'cut,"here\n', "a,b\n1,2\n"]
+    csv_bodies += ["", "\ufeff" + csv_bodies[0], csv_bodies[1] * 2, csv_bodies[2] + 'cut,"here\n', "a,b\n1,2\n"]
     json_bodies = [json.dumps(row) for _ in range(12) for row in batch()]
-    json_bodies += ["", " \t", "null", "[]", "{}", json_bodies[0][:-9], json_bodies[1] + " x", '{"a":1,"a":2.0,"b":{"c":[]}}']
+    json_bodies += ["", " \t", "null", "[]", "{}", json_bodies[0][:-9], json_bodies[1] + " x"]
+    json_bodies += ['{"a":1,"a":2.0,"b":{"c":[]}}']
     older, newer = changed_schema(drop=["customer_review"]), changed_schema(extra=[("channel", ["null", "string"])])
-    avro_bodies = [avro_file(batch(), rng.choice([None, older, newer]), rng.choice(["null", "deflate"])) for _ in range(12)]
-    avro_bodies += [b"", avro_file([]), avro_file([order(1)] * 7)[:-20], avro_file(batch(), changed_schema(drop=["city"]))]
+    schemas, codecs = [None, older, newer], ["null", "deflate"]
+    avro_bodies = [avro_file(batch(), rng.choice(schemas), rng.choice(codecs)) for _ in range(12)]
+    avro_bodies += [b"", avro_file([]), avro_file([order(1)] * 7)[:-20]]
+    avro_bodies += [avro_file(batch(), changed_schema(drop=["city"]))]
     return {
         "csv_files": [landed(n, body, n % 3 * 24) for n, body in enumerate(csv_bodies)],
         "json_lines": [landed(n % 9, body, n % 3 * 24, line_id=n) for n, body in enumerate(json_bodies)],
@@ -168,7 +173,8 @@ def _value_lists():
 def _filters():
     alone = [
         *(("total_price", comparison, ["10.25"]) for comparison in ("=", "==", "!=", "<", "<=", ">", ">=")),
-        *((name, comparison, ["4", "1.025e1"]) for name in ("total_price", "customer_rating") for comparison in ("in", "not in")),
+        *(("total_price", comparison, ["4", "1.025e1"]) for comparison in ("in", "not in")),
+        *(("customer_rating", comparison, ["4", "1.025e1"]) for comparison in ("in", "not in")),
         *(("customer_review", comparison, []) for comparison in ("in", "not in", "=")),
         ("customer_review", "in", TEXTS),
         ("customer_review", "!=", [""]),

@@ -57,6 +57,9 @@ def out(tmp_path):
 @pytest.fixture
 def many_partitions(spark):
     """Keeps Spark from merging small partitions and broadcasting small tables, so plans run as on large data."""
-    as_at_scale = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    as_at_scale = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with settings(spark, as_at_scale):
         yield

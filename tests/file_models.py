@@ -23,7 +23,7 @@ def csv_file(orders, line_end="\n", **dialect):
 
 def split_csv_by_hand(body):
     """The fields of each record, character by character; None for the broken rest of a file."""
-    text = body.removeprefix("﻿")
+    text = body.removeprefix("\ufeff")
     records, fields, field, state, at = [], [], "", "start", 0
     while at <= len(text):
         character = text[at : at + 1]
@@ -59,7 +59,8 @@ def _csv_order(fields):
         return None
     values = {name: text or None for name, text in zip(ORDER_COLUMNS, fields)}
     for name, text in values.items():
-        if ORDER_TYPES[name] != "string" and re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?", text or "", re.ASCII):
+        is_number = re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?", text or "", re.ASCII)
+        if ORDER_TYPES[name] != "string" and is_number:
             values[name] = float(text)
     return _checked(values)
 

@@ -60,7 +60,8 @@ def message(message_id, number=0, changed=0, received=None, **changes):
 
 
 def landed(file_id, body, hour=0, **more):
-    return {"file_id": file_id, "file_path": f"in/{file_id}", "landed_at": START + timedelta(hours=hour), "body": body} | more
+    landed_at = START + timedelta(hours=hour)
+    return {"file_id": file_id, "file_path": f"in/{file_id}", "landed_at": landed_at, "body": body} | more
 
 
 def run(run_id, **changes):
@@ -77,7 +78,8 @@ def run(run_id, **changes):
 
 def result(run_id, format_name, *values):
     """A result row; a single value stands for all five metrics."""
-    return {"run_id": run_id, "format_name": format_name, **dict(zip(METRICS, values * 5 if len(values) == 1 else values))}
+    metrics = dict(zip(METRICS, values * 5 if len(values) == 1 else values))
+    return {"run_id": run_id, "format_name": format_name, **metrics}
 
 
 def frame(spark, table, rows):

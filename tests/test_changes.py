@@ -24,7 +24,18 @@ from orderstow.streaming.category_totals import LiveCategoryTotals
 from orderstow.streaming.daily_changes import DailyChanges
 from orderstow.streaming.fanout import FormatFanout
 from orderstow.streaming.latest_orders import LatestOrders
-from tests.support import INF, START, assert_same_rows, data_files, dicts, frame, message, read_rows, run_sql, write_rows
+from tests.support import (
+    INF,
+    START,
+    assert_same_rows,
+    data_files,
+    dicts,
+    frame,
+    message,
+    read_rows,
+    run_sql,
+    write_rows,
+)
 
 
 class Stopped(Exception):
@@ -61,7 +72,8 @@ def test_merging_in_pieces_with_a_stop_and_a_repeat_equals_one_merge(spark, awkw
     first_version = data_files(f"{out}/orders/batch=0")
     with stop_in("orders", 1):
         merge_feed(stored, frame(spark, "order_feed", feed[300:]), out)
-    assert BatchTable(spark, f"{out}/orders", "").finished() == [0] and data_files(f"{out}/orders/batch=0") == first_version
+    assert BatchTable(spark, f"{out}/orders", "").finished() == [0]
+    assert data_files(f"{out}/orders/batch=0") == first_version
     for piece in (feed[300:], feed):
         merged = merge_feed(stored, frame(spark, "order_feed", piece), out)
         assert_same_rows(merged.select(*ORDER_COLUMNS, "origin"), run_sql(awkward_dir, changes.ORDERS_UPSERT_SQL))
@@ -92,7 +104,8 @@ def test_daily_batches_add_days_and_never_touch_earlier_snapshots(spark, awkward
 def test_a_message_for_a_closed_day_counts_from_the_next_day(spark, out):
     nothing = frame(spark, "shop_orders", [])
     apply_daily_batches(nothing, frame(spark, "order_feed", [message(1, 1)]), out)
-    snapshots = apply_daily_batches(nothing, frame(spark, "order_feed", [message(2, 2), message(3, 3, changed=24)]), out)
+    late_and_new = frame(spark, "order_feed", [message(2, 2), message(3, 3, changed=24)])
+    snapshots = apply_daily_batches(nothing, late_and_new, out)
     assert [row.order_count for row in snapshots.orderBy("batch_day").collect()] == [1, 3]
 
 
@@ -133,7 +146,8 @@ def test_latest_orders_stream(spark, awkward_dir, tmp_path, early_folds):
 
 
 def test_category_totals_stream(spark, awkward_dir, tmp_path, early_folds):
-    job = run_with_stops(spark, LiveCategoryTotals, tmp_path, "order_feed", read_rows(awkward_dir, "order_feed"), "totals")
+    feed = read_rows(awkward_dir, "order_feed")
+    job = run_with_stops(spark, LiveCategoryTotals, tmp_path, "order_feed", feed, "totals")
     assert_same_rows(job.result(), run_sql(awkward_dir, changes.STREAM_CATEGORY_ROLLUP_SQL), tolerance=1e-9)
 
 
@@ -151,7 +165,8 @@ def test_fanout_stream_with_stops_between_formats(spark, awkward_dir, tmp_path):
 
 def test_avro_stream(spark, awkward_dir, tmp_path):
     job = run_with_stops(spark, AvroLoader, tmp_path, "avro_files", read_rows(awkward_dir, "avro_files"), "ledger")
-    assert_same_rows(job.result().drop("file_path", "reason"), dicts(changes.stream_avro_to_parquet(spark, awkward_dir)))
+    undisturbed = changes.stream_avro_to_parquet(spark, awkward_dir)
+    assert_same_rows(job.result().drop("file_path", "reason"), dicts(undisturbed))
     assert all((row.status == "rejected") == bool(row.reason) for row in job.result().collect())
 
 
@@ -169,7 +184,8 @@ def test_huge_and_infinite_amounts_leave_no_trace_once_replaced(spark, out):
 def test_any_double_is_a_whole_number_of_its_scale(spark):
     rng = random.Random(6)
     values = [value for value in struct.unpack("20000d", rng.randbytes(160_000)) if value == value]
-    values += [factor * 2.0**power for power in range(-1074, 1024) for factor in (1, 1 - 2**-53, -1 - 2**-52)] + [0.0, INF, -INF]
+    values += [factor * 2.0**power for power in range(-1074, 1024) for factor in (1, 1 - 2**-53, -1 - 2**-52)]
+    values += [0.0, INF, -INF]
     x, scale = F.col("x"), F.col("scale")
     scaled = local_table(spark, ({"x": value} for value in values), "x double").withColumn("scale", scale_of(x))
     assert scaled.where(~value_of(units_of(x, scale), scale).eqNullSafe(x)).collect() == []

@@ -20,10 +20,12 @@ def folders(path):
 
 def test_generate_then_compare_and_ingest(command, tmp_path, small_dir):
     made = tmp_path / "made"
-    shown = command("generate", 120, "CSV", "Json", "bogus", "--value-lists", f"{small_dir}/value_lists.parquet", "--output", made)
+    value_lists = f"{small_dir}/value_lists.parquet"
+    shown = command("generate", 120, "CSV", "Json", "bogus", "--value-lists", value_lists, "--output", made)
     assert folders(made) == {"csv", "json"} and "ORD-0000000119" in shown and "skipped" in shown
     command("compare", made / "csv", "--stored-as", "CSV", "--test-type", "mine", "--output", tmp_path / "compared")
-    assert folders(tmp_path / "compared") == {"parquet", "avro", "csv", "json", "performance_results.csv", "performance_report_mine.md"}
+    published = {"performance_results.csv", "performance_report_mine.md"}
+    assert folders(tmp_path / "compared") == {"parquet", "avro", "csv", "json", *published}
     assert command("--show", 200, "ingest", "json", made, "--output", tmp_path / "ingested").count("ORD-") == 120
 
 
@@ -54,7 +56,9 @@ def test_commands_write_to_their_output_folder(command, small_dir, out, argument
     assert written in folders(out)
 
 
-@pytest.mark.parametrize("arguments", ["generate 1.5", "generate many", "generate -3", "preset huge", "query nothing ."])
+@pytest.mark.parametrize(
+    "arguments", ["generate 1.5", "generate many", "generate -3", "preset huge", "query nothing ."]
+)
 def test_bad_arguments_are_refused_before_anything_is_written(out, arguments):
     with pytest.raises(SystemExit) as refusal:
         main([*arguments.split(), "--output", out])
@@ -62,4 +66,5 @@ def test_bad_arguments_are_refused_before_anything_is_written(out, arguments):
 
 
 def test_a_missing_dataset_is_reported_in_one_line(command, tmp_path, out):
-    assert command("compare", tmp_path / "absent", "--output", out, exit_code=2).startswith("orderstow: no Parquet files")
+    shown = command("compare", tmp_path / "absent", "--output", out, exit_code=2)
+    assert shown.startswith("orderstow: no Parquet files")

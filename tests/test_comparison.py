@@ -34,15 +34,26 @@ def test_every_format_gives_the_answers_of_the_source(spark, awkward_dir, out):
     for row in rows:
         assert (row.status, row.error_message, row.rows_read) == ("ok", None, len(orders))
         assert row.filtered_rows == sum(own["product_category"] == "Electronics" for own in orders)
-        assert (row.aggregated_orders, row.category_count) == (len(named), len({own["product_category"] for own in named}))
+        assert row.aggregated_orders == len(named)
+        assert row.category_count == len({own["product_category"] for own in named})
         assert row.quantity == sum(own["quantity"] for own in named)
-        assert row.total_price == pytest.approx(sum(own["total_price"] for own in named if not math.isnan(own["total_price"])))
-        assert row.storage_mb * 2**20 == sum(path.stat().st_size for path in data_files(f"{out}/{row.format_name.lower()}"))
+        prices = [own["total_price"] for own in named if not math.isnan(own["total_price"])]
+        assert row.total_price == pytest.approx(sum(prices))
+        written = data_files(f"{out}/{row.format_name.lower()}")
+        assert row.storage_mb * 2**20 == sum(path.stat().st_size for path in written)
         assert all(row[metric] > 0 for metric in METRICS)
-    assert results_file(out) == [{"format": row.format_name, **{name: repr(row[name]) for name in METRICS}} for row in rows]
+    published = [{"format": row.format_name, **{name: repr(row[name]) for name in METRICS}} for row in rows]
+    assert results_file(out) == published
     assert "| Orders | 300 |" in report(out, "general")
 
 
+@pytest.mark.parametrize("orders", [[], [order(product_category="")]], ids=["no orders", "no category"])
+def test_answers_are_zero_where_nothing_is_left_to_add(spark, out, orders):
+    results = compare_formats(frame(spark, "shop_orders", orders), out)
+    answers = results.select("rows_read", "filtered_rows", "category_count", "total_price", "quantity").collect()
+    assert answers == [(len(orders), 0, 0, 0.0, 0)] * 4
+
+
 def test_a_refusing_format_fails_alone_and_leaves_no_earlier_output(spark, out):
     compare_formats(frame(spark, "shop_orders", [order(1)]), out, repeats=2)
     rows = compare_formats(frame(spark, "shop_orders", [order(1), order(2, city=None)]), out).collect()
@@ -62,7 +73,8 @@ def test_the_unchecked_feed_fails_only_avro(spark, data_dir):
 
 def test_the_main_job_profiles_and_benchmarks_generated_orders(spark, out):
     rows = benchmark_synthetic(spark, out, 2_000).collect()
-    assert {(row.status, row.rows_read, row.aggregated_orders, row.category_count) for row in rows} == {("ok", 2_000, 2_000, 9)}
+    answers = {(row.status, row.rows_read, row.aggregated_orders, row.category_count) for row in rows}
+    assert answers == {("ok", 2_000, 2_000, 9)}
     assert len({(row.filtered_rows, row.quantity) for row in rows}) == 1
     profile = Path(out, "dataset_profile_full.md").read_text()
     assert "| 2,000 | 23 |" in profile and profile.count("| ORD-") == 5 and "| city | string | 2000 | 0 |" in profile
@@ -75,7 +87,8 @@ def test_presets_match_in_any_case_and_keep_each_others_reports(spark, out):
         benchmark_presets(spark, out, ["quick", "huge"], sizes)
     assert not Path(out).exists()
     rows = benchmark_presets(spark, out, ["QUICK", "Medium"], sizes).collect()
-    assert [(row.test_type, row.record_count, row.rows_read) for row in rows] == [("quick", 10, 10)] * 4 + [("medium", 50, 50)] * 4
+    counts = [(row.test_type, row.record_count, row.rows_read) for row in rows]
+    assert counts == [("quick", 10, 10)] * 4 + [("medium", 50, 50)] * 4
     assert "| Orders | 10 |" in report(out, "quick") and "| Orders | 50 |" in report(out, "medium")
 
 

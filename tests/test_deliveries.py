@@ -84,7 +84,8 @@ def test_consolidation_quarantines_every_fault_once_also_after_a_rerun(spark, de
     folder, files = delivery
     consolidate(*read_landing_tables(spark, folder), out)
     quarantine = consolidate(*read_landing_tables(spark, folder), out).quarantine.collect()
-    faults = [key for key, records in files.items() for _, record in ([(0, None)] if records is None else records) if not record]
+    faults = [key for key, records in files.items() if records is None]
+    faults += [key for key, records in files.items() for _, record in records or [] if not record]
     assert Counter((row.source_format, row.file_id) for row in quarantine) == Counter(faults)
     assert all(row.file_path and row.reason for row in quarantine)
 
@@ -127,9 +128,10 @@ def test_reconciliation_of_nulls_nan_and_empty_text(spark):
 
 def test_avro_queries(spark, delivery):
     folder, files = delivery
-    records = [{"file_id": file_id} | record for source, file_id, _, _, record in sound_copies(files) if source == "Avro"]
+    records = [{"file_id": file_id} | record for source, file_id, *_, record in sound_copies(files) if source == "Avro"]
     assert_same_rows(queries.ingest_avro_files(spark, folder), records)
-    assert_same_rows(queries.filter_eq_avro(spark, folder), [r for r in records if r["product_category"] == "Electronics"])
+    electronics = [record for record in records if record["product_category"] == "Electronics"]
+    assert_same_rows(queries.filter_eq_avro(spark, folder), electronics)
     totals = defaultdict(lambda: Counter(total_price=0.0))
     for r in records:
         price = r["total_price"] if r["total_price"] == r["total_price"] else 0
@@ -139,7 +141,8 @@ def test_avro_queries(spark, delivery):
 
 
 def figures(records):
-    return len(records), sum(r["customer_rating"] is not None for _, r in records), sum(r["quantity"] for _, r in records)
+    rated = sum(record["customer_rating"] is not None for _, record in records)
+    return len(records), rated, sum(record["quantity"] for _, record in records)
 
 
 def test_avro_stream_ledger(spark, delivery):
@@ -172,7 +175,7 @@ def test_compaction_splits_a_large_day_into_files_of_the_target_size(spark, out)
     assert (large.output_files, large.output_bytes, small.output_files) == (len(sizes), sum(sizes), 1)
     assert all(0.75 * target < size < 1.25 * target for size in sizes)
     assert_same_rows(AVRO.read(spark, f"{out}/avro").drop("landed_day"), [*large_day, order(1)])
-    assert [tuple(row) for row in spark.read.parquet(f"{out}/rejected").collect()] == [(3, "in/3", "not an Avro container file")]
+    assert spark.read.parquet(f"{out}/rejected").collect() == [(3, "in/3", "not an Avro container file")]
 
 
 def test_a_rerun_of_the_ingest_replaces_orders_and_quarantine(spark, out):

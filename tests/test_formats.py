@@ -121,7 +121,7 @@ def test_unknown_codec_is_refused(spark, out):
 
 
 def test_format_names_match_in_any_case():
-    assert [find_format(name) for name in ("PARQUET", "csv", "Json", "aVro", "bogus")] == [PARQUET, CSV, JSON, AVRO, None]
+    assert list(map(find_format, ["PARQUET", "csv", "Json", "aVro", "bogus"])) == [PARQUET, CSV, JSON, AVRO, None]
 
 
 def test_stored_bytes_counts_data_files_only(spark, out):

@@ -46,7 +46,8 @@ def test_order_statistics_do_not_depend_on_the_slices(spark, groups, slices):
     for key, *figures in summary:
         own = values[key]
         assert figures == pytest.approx([len(own), min(own), np.mean(own), *np.quantile(own, [0.3, 0.95])])
-    assert all((row.position, row.group_size) == (sum(range(row.no)), sum(range(len(values[row.key])))) for row in positions)
+    assert all(row.position == sum(range(row.no)) for row in positions)
+    assert all(row.group_size == sum(range(len(values[row.key]))) for row in positions)
     assert len(series) == len(positions) == rows.count()
     assert all(row.preceding == values[row.key][: row.no][::-1][:5] for row in series)
 
@@ -102,7 +103,8 @@ def test_forecast_beats_the_plain_rule_on_later_runs_and_reports_both_errors(spa
     later = [run_id for run_id, row in runs.items() if row["finished_at"] >= CUTOFF]
     keys = [(run_id, name, metric) for run_id in later for name in FORMAT_NAMES for metric in TIME_METRICS]
     assert len(rows) == len(keys)
-    assert {(row.run_id, row.format_name, row.metric): row.actual_sec for row in rows} == {key: times.get(key) for key in keys}
+    actual = {(row.run_id, row.format_name, row.metric): row.actual_sec for row in rows}
+    assert actual == {key: times.get(key) for key in keys}
 
     def error(predict):
         return statistics.median(abs(math.log(predict(row) / row.actual_sec)) for row in rows if row.actual_sec)
@@ -112,7 +114,8 @@ def test_forecast_beats_the_plain_rule_on_later_runs_and_reports_both_errors(spa
         "baseline": error(lambda row: row.record_count * plain_rate[row.format_name, row.metric]),
     }
     assert errors["model"] < errors["baseline"] / 2
-    assert {row.method: row.error for row in spark.read.parquet(f"{out}/errors").collect()} == pytest.approx(errors, abs=0.002)
+    reported = {row.method: row.error for row in spark.read.parquet(f"{out}/errors").collect()}
+    assert reported == pytest.approx(errors, abs=0.002)
 
 
 def test_forecast_ignores_later_results_and_is_positive_for_odd_runs(spark, awkward_dir, tmp_path):
@@ -131,7 +134,7 @@ def test_a_saved_model_recovers_start_up_cost_and_machine_speed(spark, out):
     speeds = {"fast": 1e-6, "slow": 4e-6}
     results = [result(row["run_id"], "CSV", speeds[row["machine"]] * (row["record_count"] + 65_536)) for row in runs]
     forecast.train(frame(spark, "bench_runs", runs), frame(spark, "bench_results", results), out)
-    planned = frame(spark, "bench_runs", [run(0, machine=name, record_count=34_464) for name in ("fast", "slow", "new")])
+    planned = frame(spark, "bench_runs", [run(0, machine=name, record_count=34_464) for name in [*speeds, "new"]])
     rows = forecast.predict(forecast.load_model(spark, out), planned).collect()
     seconds = {row.machine: row.predicted_sec for row in rows if row.format_name == "CSV"}
     assert [seconds["fast"], seconds["slow"]] == pytest.approx([0.1, 0.4], rel=0.001) and 0.1 <= seconds["new"] <= 0.4

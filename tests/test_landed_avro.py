@@ -12,7 +12,7 @@ from orderstow.sources.landed_avro import decode_avro
 from orderstow.sources.tables import read_table
 from tests.awkward import TEXTS
 from tests.file_models import SYNC, avro_block, avro_file, avro_header, avro_value, changed_schema
-from tests.support import NAN, assert_same_rows, data_files, frame, landed, order, read_rows
+from tests.support import NAN, assert_same_rows, data_files, dicts, frame, landed, order, read_rows
 
 ORDERS = [order(n, customer_review=text, quantity=-n * 70_000) for n, text in enumerate([*TEXTS, None, "é" * 40_000])]
 SCHEMA = avro_order_schema()
@@ -41,15 +41,17 @@ def test_agrees_with_the_java_library_on_the_landed_files(spark, data_dir, tmp_p
     assert 0 < len(rejected) < len(files) / 10
     for file in (file for file in files if file["file_id"] not in rejected):
         (tmp_path / f"{file['file_id']}.avro").write_bytes(file["body"])
-    assert_same_rows(sound(records).select(*ORDER_COLUMNS), [row.asDict() for row in AVRO.read(spark, str(tmp_path)).collect()])
+    assert_same_rows(sound(records).select(*ORDER_COLUMNS), dicts(AVRO.read(spark, str(tmp_path))))
 
 
 def test_fields_match_by_name_across_schema_versions(spark):
     backwards = SCHEMA | {"fields": SCHEMA["fields"][::-1]}
     annotated = changed_schema(city={"type": "string", "avro.java.string": "String"}, customer_rating=["int", "null"])
     older = changed_schema(drop=OPTIONAL_COLUMNS)
-    bodies = [avro_file(ORDERS, schema, codec) for schema, codec in [(backwards, None), (annotated, "deflate"), (older, "null")]]
-    assert_same_rows(decoded_orders(spark, *bodies), ORDERS * 2 + [row | dict.fromkeys(OPTIONAL_COLUMNS) for row in ORDERS])
+    versions = [(backwards, None), (annotated, "deflate"), (older, "null")]
+    bodies = [avro_file(ORDERS, schema, codec) for schema, codec in versions]
+    without_optional = [row | dict.fromkeys(OPTIONAL_COLUMNS) for row in ORDERS]
+    assert_same_rows(decoded_orders(spark, *bodies), ORDERS * 2 + without_optional)
 
 
 def test_unknown_fields_of_every_type_are_stepped_over(spark):
@@ -103,7 +105,8 @@ def test_a_large_file_damaged_at_its_end_gives_no_records_and_spares_its_neighbo
     large = avro_header(SCHEMA) + avro_block(5_000, ONE_RECORD * 5_000) * 5
     bodies = [avro_file(ORDERS), large[:-1], large, avro_file(ORDERS)[:-1]] * 8
     counts = decode_avro(avro_table(spark, bodies)).groupBy("file_id", "outcome").count().orderBy("file_id").collect()
-    assert [row[1:] for row in counts] == [("sound", len(ORDERS)), ("rejected", 1), ("sound", 25_000), ("rejected", 1)] * 8
+    expected = [("sound", len(ORDERS)), ("rejected", 1), ("sound", 25_000), ("rejected", 1)]
+    assert [row[1:] for row in counts] == expected * 8
 
 
 def test_no_damage_stops_the_job(spark):

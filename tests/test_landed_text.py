@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderstow.schema import ORDER_COLUMNS
 from orderstow.sources.landed_csv import decode_csv
@@ -13,10 +14,11 @@ from orderstow.sources.landed_json import decode_json, top_level_fields
 from orderstow.sources.tables import read_table
 from tests.awkward import TEXTS
 from tests.file_models import csv_file, csv_records, json_object, json_records
-from tests.support import frame, landed, order, plan_of
+from tests.support import frame, landed, order, plan_of, write_tables
 
-NUMBER_TEXTS = ["4.0", "4.5", "4e0", "40E-1", "-0", "04", "+4", "4.", ".4", " 4", "4\n", "4d", "0x4", "NaN", "1e400", "4,5", "٤"]
-NUMBER_TEXTS += ["2147483647", "2147483648", "-2147483648", "-2147483649", "Infinity", "true", "null", '"4"', "[4]", "9" * 50]
+NUMBER_TEXTS = ["4.0", "4.5", "4e0", "40E-1", "-0", "04", "+4", "4.", ".4", " 4", "4\n", "4d", "0x4", "NaN", "1e400"]
+NUMBER_TEXTS += ["4,5", "٤", "2147483647", "2147483648", "-2147483648", "-2147483649"]
+NUMBER_TEXTS += ["Infinity", "true", "null", '"4"', "[4]", "9" * 50]
 
 
 def damaged(rng, text, noise):
@@ -46,9 +48,11 @@ def json_table(spark, lines):
 
 def test_csv_agrees_with_a_reader_by_hand(spark):
     rng = random.Random(2)
-    bodies = ["", "﻿", "\n\r\n", "header only", '"cut header', "﻿" + csv_file([order()], quoting=csv.QUOTE_ALL)]
+    bodies = ["", "\ufeff", "\n\r\n", "header only", '"cut header']
+    bodies += ["\ufeff" + csv_file([order()], quoting=csv.QUOTE_ALL)]
     bodies += ["\n\n" + csv_file([order(1), order(2)], "\r\n\r\n").rstrip(), csv_file([order()]) + '""\n \n']
-    bodies += [csv_file([order(quantity=text), order(customer_rating=text), order(unit_price=text)]) for text in NUMBER_TEXTS]
+    for text in NUMBER_TEXTS:
+        bodies.append(csv_file([order(quantity=text), order(customer_rating=text), order(unit_price=text)]))
     for _ in range(1500):
         orders = [order(n, customer_name=rng.choice(TEXTS), customer_review=rng.choice(TEXTS)) for n in range(3)]
         body = csv_file(orders, rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
@@ -60,12 +64,13 @@ def test_csv_agrees_with_a_reader_by_hand(spark):
 
 def json_samples():
     rng, line = random.Random(3), json.dumps(order())
-    lines = ["", " \t\r", " ", "null", "4", '"text"', "{}", f"[{line}]", f" {line}\r", "﻿" + line]
+    lines = ["", " \t\r", " ", "null", "4", '"text"', "{}", f"[{line}]", f" {line}\r", "\ufeff" + line]
     lines += [line + tail for tail in (" x", line, ",", "," + line, "]", "]}", ',{"closing":0}]}', ',"', "// note")]
     lines += [line.replace('"', "'"), line.replace('"city"', '"City"'), line.replace('"city"', '"\\u0063ity"')]
     additions = [f'"{name}":{text}' for name in ("quantity", "unit_price", "city", "extra") for text in NUMBER_TEXTS]
     additions += ['"city":1,"city":"a\\/b"', '"extra":{"city":1,"city":2}', '"customer_review":"x\\q,"b":1', '"":0', ""]
-    additions += ['"~city":"x"', '"closing":0', '"unparsed":"x"', '"extra":"\t"', '"extra":["\\x"]', '"unit_price":-0.0']
+    additions += ['"~city":"x"', '"closing":0', '"unparsed":"x"', '"extra":"\t"', '"extra":["\\x"]']
+    additions += ['"unit_price":-0.0']
     lines += [f"{line[:-1]},{addition}}}" for addition in additions]
     for _ in range(3000):
         content = order(customer_review=rng.choice(TEXTS), extra=rng.choice([None, True, [1, {"a": "]"}], {"city": 2}]))
@@ -81,13 +86,37 @@ def test_json_agrees_with_the_standard_parser(spark):
 
 
 def test_json_field_types_agree_with_the_standard_parser(spark):
-    names = {str: "string", int: "integer", float: "double", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    names = {str: "string", int: "integer", float: "double", bool: "boolean", list: "array", dict: "object"}
     lines = json_samples()
-    expected = [(n, key, names[type(value)]) for n, line in enumerate(lines) for key, value in (json_object(line) or {}).items()]
+    expected = [
+        (number, key, "null" if value is None else names[type(value)])
+        for number, line in enumerate(lines)
+        for key, value in (json_object(line) or {}).items()
+    ]
     fields = top_level_fields(json_table(spark, lines)).select("line_id", "field_name", "json_type")
     assert Counter(map(tuple, fields.collect())) == Counter(expected)
 
 
+@pytest.mark.parametrize("text", ["Electronics", 'a "b"/é'])
+def test_a_mentioned_text_spares_other_records_and_loses_none_however_it_is_spelled(spark, text):
+    wanted, other = order(1, product_category=text), order(2, product_category="Books")
+    by_number = "".join(f"\\u{ord(character):04x}" for character in text)
+    lines = [json.dumps(wanted, ensure_ascii=False), json.dumps(wanted).replace("/", "\\/")]
+    lines += [json.dumps(wanted).replace(json.dumps(text), f'"{by_number}"'), json.dumps(other)]
+    assert by_file(decode_json(json_table(spark, lines), mentioning=text)) == dict.fromkeys(range(3), [wanted])
+    assert by_file(decode_csv(csv_table(spark, [csv_file([other, wanted])]), mentioning=text)) == {0: [wanted]}
+
+
+def test_the_records_of_one_large_file_are_shared_among_all_cores(spark, tmp_path):
+    rng = random.Random(8)
+    orders = [order(number, customer_review=rng.randbytes(200).hex()) for number in range(8_000)]
+    data_dir = write_tables(tmp_path, {"csv_files": [landed(1, csv_file(orders))]})
+    records = decode_csv(read_table(spark, data_dir, "csv_files"))
+    assert by_file(records) == {1: orders}
+    shares = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(shares) < 1.5 * len(orders) / spark.sparkContext.defaultParallelism
+
+
 def test_very_long_fields_are_decoded_whole(spark):
     long_order = order(customer_review='a "quote",\r\n\\ ' * 200_000)
     as_csv, as_json = csv_file([long_order]), json.dumps(long_order)
@@ -108,7 +137,9 @@ def test_reasons_name_the_first_fault(spark):
     ]
 
 
-@pytest.mark.parametrize("table, decode, costly", [("csv_files", decode_csv, "split("), ("json_lines", decode_json, "from_json(")])
+@pytest.mark.parametrize(
+    "table, decode, costly", [("csv_files", decode_csv, "split("), ("json_lines", decode_json, "from_json(")]
+)
 def test_text_is_parsed_once_and_without_python(spark, small_dir, table, decode, costly):
     plan = plan_of(decode(read_table(spark, small_dir, table)).where("outcome = 'sound' AND city = 'Lyon'"))
     assert plan.count(costly) == 1 and "Python" not in plan and "Arrow" not in plan

@@ -18,7 +18,8 @@ def crowded_dir(spark, tmp_path_factory):
     """More distinct values than the sketches have room for, with customers just above 1% and below 0.5%."""
     folder = tmp_path_factory.mktemp("crowded")
     lot = "pmod(hash(order_id), 1000)"
-    customer = f"CASE WHEN {lot} < 333 THEN '' WHEN {lot} < 344 THEN 'above' WHEN {lot} < 348 THEN 'below' ELSE customer_id END"
+    customer = f"""CASE WHEN {lot} < 333 THEN '' WHEN {lot} < 344 THEN 'above' WHEN {lot} < 348 THEN 'below'
+        ELSE customer_id END"""
     orders = generate_orders(spark, 150_000).selectExpr("* EXCEPT (customer_id)", f"{customer} AS customer_id")
     PARQUET.write(orders, f"{folder}/shop_orders.parquet")
     return str(folder)
@@ -43,10 +44,12 @@ def test_distinct_counts_are_within_five_percent(spark, stored):
 def test_quantiles_are_real_prices_within_half_a_percent_of_their_rank(spark, stored):
     folder, orders = stored
     prices = defaultdict(list)
-    for row in sorted((row for row in orders if not math.isnan(row["total_price"])), key=lambda row: row["total_price"]):
+    priced = (row for row in orders if not math.isnan(row["total_price"]))
+    for row in sorted(priced, key=lambda row: row["total_price"]):
         prices[row["product_category"]].append(row["total_price"])
     quantiles = profiles.approx_price_quantiles(spark, folder).collect()
-    assert sorted(row[:2] for row in quantiles) == sorted((name, pct) for name in prices for pct in (1, 25, 50, 75, 90, 99))
+    wanted = [(name, pct) for name in prices for pct in (1, 25, 50, 75, 90, 99)]
+    assert sorted(row[:2] for row in quantiles) == sorted(wanted)
     for category, pct, count, price in quantiles:
         smaller, up_to = bisect_left(prices[category], price), bisect_right(prices[category], price)
         assert count == len(prices[category]) and smaller < up_to

@@ -13,7 +13,8 @@ from orderstow.sources.tables import read_table
 from tests.awkward import TEXTS
 from tests.support import INF, NAN, dicts, frame, message, order, plan_of, read_rows, write_tables
 
-COMPARE = {"=": operator.eq, "!=": operator.ne, "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
+COMPARE = {"=": operator.eq, "!=": operator.ne}
+COMPARE |= {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 
 
 def holds(row, column, comparison, operand):
@@ -46,7 +47,8 @@ def test_random_filters_agree_with_plain_python(spark, awkward_dir):
 
 def test_nan_passes_not_in_although_file_statistics_hide_it(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"shop_orders": [order(1, total_price=4.0), order(2, total_price=NAN)]})
-    assert ids(matching(read_table(spark, data_dir, "shop_orders"), [("total_price", "not in", [4])])) == ["ORD-0000000002"]
+    passing = matching(read_table(spark, data_dir, "shop_orders"), [("total_price", "not in", [4])])
+    assert ids(passing) == ["ORD-0000000002"]
 
 
 def test_no_filter_passes_all_rows_and_times_compare(spark):
@@ -79,7 +81,8 @@ def test_general_filter_reaches_the_parquet_scan(spark, small_dir):
 
 
 def test_projection_reads_only_its_columns_and_refuses_unknown_ones(spark, small_dir):
-    assert "ReadSchema: struct<quantity:int,city:string>" in plan_of(scans.project_columns(spark, small_dir, ["city", "quantity"]))
+    plan = plan_of(scans.project_columns(spark, small_dir, ["city", "quantity"]))
+    assert "ReadSchema: struct<quantity:int,city:string>" in plan
     with pytest.raises(ValueError, match="CITY"):
         project(frame(spark, "shop_orders", []), ["city", "CITY"])
 
@@ -94,7 +97,8 @@ def test_saved_filters_share_one_scan_and_more_of_them_take_several(spark, small
     assert plan_of(in_one_scan).count("ReadSchema") == 1
     monkeypatch.setattr(saved_filters, "FILTERS_PER_SCAN", 5)
     by_id = operator.itemgetter("filter_id")
-    assert sorted(dicts(scans.saved_filter_rollup(spark, small_dir)), key=by_id) == sorted(dicts(in_one_scan), key=by_id)
+    in_several = scans.saved_filter_rollup(spark, small_dir)
+    assert sorted(dicts(in_several), key=by_id) == sorted(dicts(in_one_scan), key=by_id)
 
 
 def test_constant_arrays_keep_every_value(spark):

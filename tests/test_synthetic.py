@@ -50,7 +50,8 @@ def test_every_character_is_equally_likely_at_every_place(orders):
 
 
 def test_numbers_fill_their_ranges(orders):
-    for name, least, greatest in [("unit_price", 5, 500), ("discount_percent", 0, 30), ("tax_percent", 0, 20), ("shipping_cost", 0, 50)]:
+    ranges = {"unit_price": (5, 500), "discount_percent": (0, 30), "tax_percent": (0, 20), "shipping_cost": (0, 50)}
+    for name, (least, greatest) in ranges.items():
         values = [row[name] for row in orders]
         assert all(least <= value <= greatest and value == round(value, 2) for value in values)
         assert all(about(count, ROWS / 10) for count in np.histogram(values, 10, (least, greatest))[0])
@@ -127,7 +128,8 @@ def test_generated_orders_keep_all_sixteen_rules(spark, data_dir):
 def assert_resembles(drawn, source):
     assert sorted(row["order_id"] for row in drawn) == [f"ORD-{number:010d}" for number in range(len(source))]
     assert all(row[name] is not None for row in drawn for name in REQUIRED_COLUMNS)
-    for columns in [("product_category", "product_name"), ("country", "city"), ("payment_method",), ("order_status",), ("customer_rating",)]:
+    pairs = [("product_category", "product_name"), ("country", "city")]
+    for columns in [*pairs, ("payment_method",), ("order_status",), ("customer_rating",)]:
         found, real = (Counter(tuple(row[name] for name in columns) for row in rows) for rows in (drawn, source))
         assert set(found) <= set(real) and all(about(found[value], count) for value, count in real.items()), columns
     for name in OPTIONAL_COLUMNS:
@@ -150,7 +152,8 @@ def test_lookalikes_resemble_their_source(spark, request, many_partitions, table
 
 
 def test_lookalikes_of_generated_orders_with_very_many_places(spark, out, many_partitions):
-    source = generate_orders(spark, 20_000).selectExpr("* EXCEPT (city)", "if(quantity < 4, 'Lyon', postal_code) AS city")
+    city = "if(quantity < 4, 'Lyon', postal_code) AS city"
+    source = generate_orders(spark, 20_000).selectExpr("* EXCEPT (city)", city)
     learn_profile(source, out)
     assert_resembles(dicts(draw_orders(spark, out, 20_000)), dicts(source))
 
