@@ -2,20 +2,23 @@
 
 import argparse
 import logging
+import platform
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderstow.operators.rollups import sales_by
 from orderstow.operators.scorecard import verdicts
 from orderstow.plans import forecast, lookalike
 from orderstow.plans.compaction import compact_avro
 from orderstow.plans.comparison import benchmark_presets, benchmark_synthetic, compare_codecs, compare_formats
 from orderstow.plans.daily_totals import apply_daily_batches
-from orderstow.plans.export import export_checked_avro, export_orders
+from orderstow.plans.export import export_checked_avro, export_in_date_order, export_orders, verify_export
 from orderstow.plans.ingest import consolidate, load_records
 from orderstow.plans.reports import publish_latest_reports
-from orderstow.plans.sizing import DEFAULT_TARGET_BYTES, generate_to_size
+from orderstow.plans.sizing import DEFAULT_TARGET_BYTES, estimate_export_sizes, generate_to_size
 from orderstow.plans.upsert import merge_feed
 from orderstow.queries.catalogue import all_queries
 from orderstow.schema import PRESET_ROWS
@@ -25,6 +28,8 @@ from orderstow.sources.landed_avro import decode_avro
 from orderstow.sources.landed_csv import decode_csv
 from orderstow.sources.landed_json import decode_json
 from orderstow.sources.landing_folder import read_landing_folder
+from orderstow.sources.layouts import BY_CATEGORY_AND_YEAR, with_order_year
+from orderstow.sources.run_history import RunHistory
 from orderstow.sources.synthetic import DEFAULT_SEED, generate_orders
 from orderstow.sources.tables import read_benchmark_history, read_landing_tables, read_table, stream_table
 from orderstow.sources.vocabulary import STANDARD_VOCABULARY, Vocabulary
@@ -33,6 +38,7 @@ from orderstow.streaming.category_totals import LiveCategoryTotals
 from orderstow.streaming.daily_changes import DailyChanges
 from orderstow.streaming.fanout import FormatFanout
 from orderstow.streaming.latest_orders import LatestOrders
+from orderstow.streaming.text_loader import TextLoader
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -45,6 +51,8 @@ _STREAMS = {
     "daily-changes": (DailyChanges, "order_feed"),
     "fanout": (FormatFanout, "shop_orders"),
     "avro-to-parquet": (AvroLoader, "avro_files"),
+    "csv-to-parquet": (partial(TextLoader, decode=decode_csv), "csv_files"),
+    "json-to-parquet": (partial(TextLoader, decode=decode_json), "json_lines"),
 }
 _COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 
@@ -73,6 +81,11 @@ _TABLES = _option("tables", help="folder that holds the input tables")
 _ROWS = _option("rows", type=whole_number, help="number of orders")
 _FORMAT_NAMES = _option("formats", nargs="*", default=[], help="formats to write, in any case (default: all four)")
 _REPEATS = _option("--repeats", type=whole_number, default=1, help="runs per workload; the median time counts")
+_MEASURING = (
+    _REPEATS,
+    _option("--history", help="folder of tables whose benchmark history gets this run"),
+    _option("--machine", default=platform.node(), help="name of this machine or cluster in the history"),
+)
 _SEED = _option("--seed", type=int, default=DEFAULT_SEED, help="the same seed gives the same orders")
 _GENERATOR = (_SEED, _option("--value-lists", help="Parquet table of value lists (default: the standard lists)"))
 _DATASET = (
@@ -87,6 +100,11 @@ def _generator(spark: SparkSession, arguments: Arguments) -> dict:
     return {"seed": arguments.seed, "vocabulary": vocabulary}
 
 
+def _measuring(arguments: Arguments) -> dict:
+    history = RunHistory(arguments.history, arguments.machine) if arguments.history else None
+    return {"repeats": arguments.repeats, "history": history}
+
+
 def _dataset(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return find_format(arguments.stored_as).read(spark, arguments.dataset)
 
@@ -99,26 +117,28 @@ def _stored_and_feed(spark: SparkSession, arguments: Arguments) -> list[DataFram
     "benchmark",
     _option("--rows", type=whole_number, default=PRESET_ROWS["full"], help="number of orders"),
     *_GENERATOR,
-    _REPEATS,
+    *_MEASURING,
     _OUTPUT,
 )
 def _benchmark(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Generate and profile orders, compare the four formats on them, and publish results and report."""
-    settings = _generator(spark, arguments)
-    return benchmark_synthetic(spark, arguments.output, arguments.rows, repeats=arguments.repeats, **settings)
+    settings = _generator(spark, arguments) | _measuring(arguments)
+    return benchmark_synthetic(spark, arguments.output, arguments.rows, **settings)
 
 
-@_command("preset", _option("names", nargs="+", type=str.lower, choices=PRESET_ROWS), *_GENERATOR, _REPEATS, _OUTPUT)
+@_command("preset", _option("names", nargs="+", type=str.lower, choices=PRESET_ROWS), *_GENERATOR, *_MEASURING, _OUTPUT)
 def _preset(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run the benchmark at preset sizes, keeping one report per preset."""
-    settings = _generator(spark, arguments)
-    return benchmark_presets(spark, arguments.output, arguments.names, repeats=arguments.repeats, **settings)
+    settings = _generator(spark, arguments) | _measuring(arguments)
+    return benchmark_presets(spark, arguments.output, arguments.names, **settings)
 
 
-@_command("compare", *_DATASET, _option("--test-type", default="general", help="names the report"), _REPEATS, _OUTPUT)
+@_command(
+    "compare", *_DATASET, _option("--test-type", default="general", help="names the report"), *_MEASURING, _OUTPUT
+)
 def _compare(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Compare the four formats on your own orders."""
-    return compare_formats(_dataset(spark, arguments), arguments.output, arguments.test_type, arguments.repeats)
+    return compare_formats(_dataset(spark, arguments), arguments.output, arguments.test_type, **_measuring(arguments))
 
 
 @_command("codecs", *_DATASET, _REPEATS, _OUTPUT)
@@ -162,6 +182,35 @@ def _export(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return export_orders(_dataset(spark, arguments), arguments.output, arguments.formats, arguments.export_id)
 
 
+@_command("verify", *_DATASET, _option("export", help="output folder of an export"))
+def _verify(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Check every format of an export against your orders, showing the columns that differ first."""
+    return verify_export(_dataset(spark, arguments), arguments.export).orderBy("is_identical", "format_name")
+
+
+@_command("estimate", *_DATASET)
+def _estimate(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Estimate the disk space that your orders would take in each format."""
+    return estimate_export_sizes(_dataset(spark, arguments))
+
+
+@_command("partition", *_DATASET, _option("--category", help="rewrite only this category's folder"), _OUTPUT)
+def _partition(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Store your orders as Parquet in folders by category and year."""
+    orders, layout = with_order_year(_dataset(spark, arguments)), BY_CATEGORY_AND_YEAR
+    if arguments.category is None:
+        layout.write(orders, arguments.output)
+    else:
+        layout.rewrite_folder(orders, arguments.output, arguments.category)
+    return sales_by(layout.read(spark, arguments.output), *layout.folder_keys)
+
+
+@_command("sort", *_DATASET, _option("--files", type=whole_number, help="number of files to write"), _OUTPUT)
+def _sort(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Store your orders as Parquet in date order, and list each file's range of dates."""
+    return export_in_date_order(_dataset(spark, arguments), arguments.output, arguments.files)
+
+
 @_command("export-feed", _TABLES, _OUTPUT)
 def _export_feed(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Write the feed as strict Avro, setting aside the messages that the schema refuses."""

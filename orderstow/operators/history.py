@@ -1,4 +1,4 @@
-"""What many benchmark runs say together: unit costs, scaling, a leaderboard and regressions.
+"""What many benchmark runs say together: unit costs, scaling, a leaderboard, break-even points and regressions.
 
 ``runs`` has one row per run and ``results`` the measurements of its formats; results of unknown runs are ignored.
 One machine or test type may hold much of the history, so nothing here sorts such a group in one task.
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from orderstow.functions.columns import as_rows, constant_array
 from orderstow.functions.values import finite, is_finite
 from orderstow.operators.ordered import exact_summary, slice_in_order, with_preceding
-from orderstow.operators.scorecard import by_metric, without_copies
-from orderstow.schema import METRICS, PRESET_ROWS
+from orderstow.operators.scorecard import BASELINE, by_metric, without_copies
+from orderstow.schema import METRICS, PRESET_ROWS, READ_METRICS
 from orderstow.sources.formats import FORMAT_NAMES
 
 _MILLION = 1_000_000
@@ -94,6 +94,33 @@ def leaderboard(runs: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def break_even_points(runs: DataFrame, results: DataFrame, target: str = BASELINE) -> DataFrame:
+    """Per machine, format and kind of read: after how many reads a conversion to the ``target`` format has paid off.
+
+    A conversion is a full scan of the format and a write of the target. Only runs that measured both formats
+    count, so neither gains from the runs that it failed. ``break_even_reads`` is null where nothing is saved.
+    """
+    in_target = F.col("format_name") == target
+    target_times = results.where(in_target).groupBy("run_id").agg(F.first(F.struct(*METRICS)).alias("target"))
+    conversion = F.col("read_full_time_sec") + F.col("target.write_time_sec")
+    savings = as_rows({"metric": name, "saved": F.col(name) - F.col(f"target.{name}")} for name in READ_METRICS)
+    millions = F.sum("record_count") / _MILLION
+    return (
+        without_copies(results.where(~in_target))
+        .join(target_times, "run_id")
+        .join(runs.where(F.col("record_count") > 0), "run_id")
+        .select("machine", "format_name", "record_count", conversion.alias("conversion"), savings)
+        .where(is_finite("conversion") & is_finite("saved"))
+        .groupBy("machine", "format_name", "metric")
+        .agg(
+            F.count("*").alias("run_count"),
+            (F.sum("conversion") / millions).alias("conversion_sec_per_million"),
+            (F.sum("saved") / millions).alias("saved_sec_per_million"),
+            F.when(F.sum("saved") > 0, F.sum("conversion") / F.sum("saved")).alias("break_even_reads"),
+        )
+    )
+
+
 def regressions(runs: DataFrame, results: DataFrame, lookback: int = 5, threshold: float = 2.0) -> DataFrame:
     """Measurements above ``threshold`` times the median of the ``lookback`` comparable ones just before them.
 

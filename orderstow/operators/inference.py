@@ -32,7 +32,7 @@ def csv_column_types(csv_files: DataFrame) -> DataFrame:
         .where(~F.col("is_blank") & (F.size("fields") == len(ORDER_COLUMNS)))
         .select("file_id", F.posexplode("fields").alias("column_no", "field"))
         .groupBy("file_id", "column_no")
-        .agg(F.max(type_no).alias("type_no"), F.count("field").alias("value_count"))
+        .agg(F.max(type_no).alias("type_no"), F.count_if(F.col("field") != "").alias("value_count"))
     )
     return (
         per_file.groupBy("column_no", "type_no")

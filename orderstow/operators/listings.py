@@ -1,32 +1,58 @@
-"""Disk space of past exports, from listings of their folders."""
+"""Past exports as the listings of their folders show them: their disk space, and which small files to merge."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstow.functions.columns import first_label
 from orderstow.functions.values import total
+from orderstow.operators.ordered import with_positions
 from orderstow.schema import BYTES_PER_MB
-from orderstow.sources.formats import FORMATS
+from orderstow.sources.formats import FORMAT_NAMES, FORMATS, TARGET_FILE_BYTES
 
 
-def export_sizes(sightings: DataFrame) -> DataFrame:
-    """Data files and their size per export and format, with zeros for a format that was not written.
-
-    A file that was listed several times counts with its latest size. Markers and hidden files are no data.
-    """
-    latest = sightings.groupBy("export_id", "folder", "file_name").agg(
-        F.max(F.struct("listed_at", "size_bytes"))["size_bytes"].alias("size_bytes")
+def listed_files(sightings: DataFrame) -> DataFrame:
+    """Every file once, with its latest size. ``format_name`` is null for markers, hidden files and other folders."""
+    is_data = ~F.substring("file_name", 1, 1).isin("_", ".")
+    format_name = first_label({storage.name: F.col("folder") == storage.folder for storage in FORMATS})
+    latest_size = F.max(F.struct("listed_at", "size_bytes"))["size_bytes"]
+    return (
+        sightings.groupBy("export_id", "folder", "file_name")
+        .agg(F.coalesce(latest_size, F.lit(0)).alias("size_bytes"))
+        .select("export_id", F.when(is_data, format_name).alias("format_name"), "file_name", "size_bytes")
     )
-    data_folder = F.when(~F.substring("file_name", 1, 1).isin("_", "."), F.col("folder"))
+
+
+def export_sizes(sightings: DataFrame) -> DataFrame:
+    """Data files and their size per export and format, with zeros for a format that was not written."""
+    own_sizes = {name: F.when(F.col("format_name") == name, F.col("size_bytes")) for name in FORMAT_NAMES}
     per_format = [
-        F.struct(
-            F.lit(storage.name).alias("format_name"),
-            F.count_if(data_folder == storage.folder).alias("file_count"),
-            total(F.when(data_folder == storage.folder, F.col("size_bytes"))).alias("size_bytes"),
-        )
-        for storage in FORMATS
+        F.struct(F.lit(name).alias("format_name"), F.count(size).alias("file_count"), total(size).alias("size_bytes"))
+        for name, size in own_sizes.items()
     ]
     return (
-        latest.groupBy("export_id")
+        listed_files(sightings)
+        .groupBy("export_id")
         .agg(F.inline(F.array(per_format)))
         .withColumn("storage_mb", F.col("size_bytes") / BYTES_PER_MB)
     )
+
+
+def merge_groups(sightings: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Runs of small files, in the order of their names, that would each make one file of about ``target_bytes``.
+
+    Small is below half the target, so no group outgrows it by more than half. A file that has no small neighbour
+    in its export and format is left alone. One export may hold any share of the files.
+    """
+    small = listed_files(sightings).where(F.isnotnull("format_name") & (F.col("size_bytes") < target_bytes // 2))
+    group_no = F.call_function("div", F.col("position"), F.lit(target_bytes))
+    return (
+        with_positions(small, ["export_id", "format_name"], ["file_name"], weight="size_bytes")
+        .groupBy("export_id", "format_name", group_no.alias("group_no"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("size_bytes").alias("size_bytes"),
+            F.min("file_name").alias("first_file"),
+            F.max("file_name").alias("last_file"),
+        )
+        .where(F.col("file_count") > 1)
+    )

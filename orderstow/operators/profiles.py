@@ -1,11 +1,11 @@
-"""Exact profiles of a dataset: its size, its completeness and how repetitive its columns are."""
+"""Exact profiles of a dataset: its size, its completeness, its checksums and how repetitive its columns are."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import as_rows, constant_array, quoted
+from orderstow.functions.columns import as_rows, constant_array, over_columns, quoted
 from orderstow.functions.values import FLOATING_TYPES, is_missing_sql, row_bytes, total, width_of
 from orderstow.schema import BYTES_PER_MB
 
@@ -42,6 +42,19 @@ def completeness(rows: DataFrame) -> DataFrame:
     )
 
 
+def column_checksums(rows: DataFrame, key: str) -> DataFrame:
+    """The number of values of every column and a checksum of them, which no order or partitioning changes.
+
+    Each value is hashed together with its row's ``key``, so values that swap rows change the checksum too.
+    """
+    summed = rows.agg(
+        constant_array(rows.columns, "string").alias("column_name"),
+        over_columns("count({0})", rows.columns).alias("value_count"),
+        over_columns(f"bit_xor(xxhash64({quoted(key)}, {{0}}))", rows.columns).alias("checksum"),
+    )
+    return summed.select(F.inline(F.arrays_zip(*summed.columns)))
+
+
 def column_storage(rows: DataFrame) -> DataFrame:
     """The bytes of every column, as they stand and with each distinct value counted once.
 

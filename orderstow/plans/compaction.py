@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderstow.functions.values import row_bytes
-from orderstow.schema import BYTES_PER_MB, ORDER_COLUMNS, ORDER_SCHEMA, ORDER_TYPES
+from orderstow.schema import ORDER_COLUMNS, ORDER_SCHEMA, ORDER_TYPES
 from orderstow.session import collect_at_most, local_table
 from orderstow.sources.files import scratch_folder
-from orderstow.sources.formats import AVRO, PARQUET, write_and_read
+from orderstow.sources.formats import AVRO, PARQUET, TARGET_FILE_BYTES, write_and_read
 from orderstow.sources.landed import REJECTED, SOUND, faulty, has_outcome, sound
 from orderstow.sources.landed_avro import decode_avro
 
-TARGET_FILE_BYTES = 128 * BYTES_PER_MB
-
 # The plan of a compaction has one row per day and is sent to every task. This is over two centuries.
 MAX_DAYS = 100_000
 

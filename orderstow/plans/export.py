@@ -1,20 +1,22 @@
-"""Saving orders: to several formats at once, as checked Avro, or in date order."""
+"""Saving orders to several formats at once, as checked Avro or in date order, and verifying what was saved."""
 
 import logging
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstow.functions.values import known, total
+from orderstow.operators.profiles import column_checksums
 from orderstow.operators.rollups import order_count, quantity_sum
 from orderstow.operators.versions import distinct_messages, first_missing_column, whole_rating, with_whole_rating
 from orderstow.schema import BYTES_PER_MB, ORDER_COLUMNS
 from orderstow.session import concurrently, local_table
 from orderstow.sources import files
-from orderstow.sources.formats import AVRO, FORMAT_NAMES, PARQUET, StorageFormat, find_format, write_and_read
+from orderstow.sources.formats import AVRO, FORMAT_NAMES, FORMATS, PARQUET, StorageFormat, find_format, write_and_read
 from orderstow.sources.layouts import IN_DATE_ORDER, file_ranges
 
 log = logging.getLogger(__name__)
@@ -83,6 +85,32 @@ def _receipt(orders: DataFrame, storage: StorageFormat, path: str) -> dict:
     }
 
 
+def verify_export(orders: DataFrame, output_dir: str) -> DataFrame:
+    """For each format of an export and each column, whether the files hold exactly the values of ``orders``.
+
+    Comparing rows would shuffle every copy. Checksums need one scan of each and no shuffle of any order.
+    """
+    formats = [storage for storage in FORMATS if files.exists(orders.sparkSession, f"{output_dir}/{storage.folder}")]
+    if not formats:
+        raise FileNotFoundError(f"no export in {output_dir}")
+    source = column_checksums(orders.select(*ORDER_COLUMNS), "order_id")
+    copies = (
+        column_checksums(storage.read(orders.sparkSession, f"{output_dir}/{storage.folder}"), "order_id").select(
+            F.lit(storage.name).alias("format_name"), "*"
+        )
+        for storage in formats
+    )
+    compared = reduce(DataFrame.unionByName, copies).alias("copy").join(source.alias("source"), "column_name")
+    is_identical = F.struct("copy.value_count", "copy.checksum") == F.struct("source.value_count", "source.checksum")
+    return compared.select(
+        "format_name",
+        "column_name",
+        F.col("source.value_count").alias("source_values"),
+        F.col("copy.value_count").alias("stored_values"),
+        is_identical.alias("is_identical"),
+    )
+
+
 def export_checked_avro(feed: DataFrame, output_dir: str) -> DataFrame:
     """Write each message of a loosely typed feed once as a strict Avro order, and scan the result.
 

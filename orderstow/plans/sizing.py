@@ -12,9 +12,9 @@ from orderstow.functions.columns import constant_array
 from orderstow.functions.draws import Draws
 from orderstow.functions.values import row_bytes
 from orderstow.schema import BYTES_PER_MB, ORDER_COLUMNS, ORDER_TYPES
-from orderstow.session import concurrently, local_table
+from orderstow.session import concurrently, core_count, local_table
 from orderstow.sources import files
-from orderstow.sources.formats import FORMATS, StorageFormat, write_and_read
+from orderstow.sources.formats import FORMATS, TARGET_FILE_BYTES, StorageFormat, write_and_read
 from orderstow.sources.synthetic import DEFAULT_SEED, generate_orders
 from orderstow.sources.vocabulary import STANDARD_VOCABULARY, Vocabulary
 
@@ -23,7 +23,6 @@ log = logging.getLogger(__name__)
 DEFAULT_TARGET_BYTES = 10 * 1024 * BYTES_PER_MB
 NOMINAL_BYTES_PER_ORDER = 1024
 
-_BYTES_PER_FILE = 128 * BYTES_PER_MB
 _FEWEST_BYTES_PER_TASK = 4 * BYTES_PER_MB
 _MOST_GUESSES = 12
 
@@ -107,8 +106,8 @@ def generate_to_size(
     if target_bytes <= 0:
         raise ValueError("the target size must be positive")
     # The number of files stays the same between guesses, so that the size grows smoothly with the rows.
-    busy_cores = min(spark.sparkContext.defaultParallelism, target_bytes // _FEWEST_BYTES_PER_TASK)
-    partitions = max(busy_cores, math.ceil(target_bytes / _BYTES_PER_FILE))
+    busy_cores = min(core_count(spark), target_bytes // _FEWEST_BYTES_PER_TASK)
+    partitions = max(busy_cores, math.ceil(target_bytes / TARGET_FILE_BYTES))
 
     def fit(storage: StorageFormat) -> dict:
         path = f"{output_dir}/{storage.folder}"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderstow.plans.daily_totals import apply_daily_batches
 from orderstow.plans.upsert import merge_feed
+from orderstow.queries.landed import INGEST_CSV_FILES_SQL, INGEST_JSON_LINES_SQL
 from orderstow.queries.sql_parts import (
     FEED_WITHOUT_NAN_SQL,
     PRICE_SUM_SQL,
@@ -16,12 +17,15 @@ from orderstow.queries.sql_parts import (
 )
 from orderstow.schema import ORDER_COLUMNS
 from orderstow.sources.files import work_folder
+from orderstow.sources.landed_csv import decode_csv
+from orderstow.sources.landed_json import decode_json
 from orderstow.sources.tables import read_table, stream_table
 from orderstow.streaming.avro_loader import AvroLoader
 from orderstow.streaming.category_totals import LiveCategoryTotals
 from orderstow.streaming.daily_changes import DailyChanges
 from orderstow.streaming.fanout import FormatFanout
 from orderstow.streaming.latest_orders import LatestOrders
+from orderstow.streaming.text_loader import TextLoader
 
 _ORDER_SQL = ", ".join(ORDER_COLUMNS)
 _NEWEST_FIRST_SQL = "ORDER BY changed_at DESC NULLS LAST, message_id DESC"
@@ -129,3 +133,23 @@ def stream_avro_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     job = AvroLoader(spark, work_folder(spark, "avro-to-parquet"))
     job.start(stream_table(spark, data_dir, "avro_files")).awaitTermination()
     return job.result().drop("file_path", "reason")
+
+
+def stream_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load CSV files into Parquet as they land; records that break the schema go to a quarantine table."""
+    job = TextLoader(spark, work_folder(spark, "csv-to-parquet"), decode_csv)
+    job.start(stream_table(spark, data_dir, "csv_files")).awaitTermination()
+    return job.result()
+
+
+STREAM_CSV_TO_PARQUET_SQL = INGEST_CSV_FILES_SQL
+
+
+def stream_json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load JSON Lines into Parquet as they land; lines that break the schema go to a quarantine table."""
+    job = TextLoader(spark, work_folder(spark, "json-to-parquet"), decode_json)
+    job.start(stream_table(spark, data_dir, "json_lines")).awaitTermination()
+    return job.result()
+
+
+STREAM_JSON_TO_PARQUET_SQL = f"SELECT * EXCLUDE (line_id) FROM ({INGEST_JSON_LINES_SQL})"

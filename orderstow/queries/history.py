@@ -179,6 +179,31 @@ FROM finite_values GROUP BY machine, format_name, metric
 """
 
 
+def conversion_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After how many reads it pays to convert a dataset from each other format to Parquet, on each machine."""
+    return history.break_even_points(*read_benchmark_history(spark, data_dir))
+
+
+CONVERSION_BREAK_EVEN_SQL = f"""
+WITH {_MEASUREMENTS_SQL}, paired AS (
+    SELECT own.*, scanned.metric_value + written.metric_value AS conversion,
+        own.metric_value - target.metric_value AS saved
+    FROM finite_values own
+    JOIN finite_values scanned ON (scanned.run_id, scanned.format_name) = (own.run_id, own.format_name)
+    JOIN finite_values target ON (target.run_id, target.metric) = (own.run_id, own.metric)
+    JOIN finite_values written ON (written.run_id, written.format_name) = (target.run_id, target.format_name)
+    WHERE own.format_name != 'Parquet' AND own.metric NOT IN ('storage_mb', 'write_time_sec')
+        AND target.format_name = 'Parquet' AND scanned.metric = 'read_full_time_sec'
+        AND written.metric = 'write_time_sec'
+)
+SELECT machine, format_name, metric, count(*) AS run_count,
+    sum(conversion) / sum(record_count) * 1e6 AS conversion_sec_per_million,
+    sum(saved) / sum(record_count) * 1e6 AS saved_sec_per_million,
+    if(sum(saved) > 0, sum(conversion) / sum(saved), NULL) AS break_even_reads
+FROM paired WHERE record_count > 0 GROUP BY machine, format_name, metric
+"""
+
+
 def format_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings of the formats on each machine from head-to-head results, fair to formats that are often missing."""
     return format_ratings(*read_benchmark_history(spark, data_dir))

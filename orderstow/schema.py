@@ -49,7 +49,8 @@ DATE_COLUMNS = ("order_date", "shipping_date", "delivery_date")
 DATE_RANGE = ("2020-01-01T00:00:00", "2025-01-01T00:00:00")
 
 # What a benchmark run measures for each format. Lower is better for all five.
-TIME_METRICS = ("write_time_sec", "read_full_time_sec", "read_sample_time_sec", "aggregation_time_sec")
+READ_METRICS = ("read_full_time_sec", "read_sample_time_sec", "aggregation_time_sec")
+TIME_METRICS = ("write_time_sec", *READ_METRICS)
 METRICS = ("storage_mb", *TIME_METRICS)
 
 # Orders in each benchmark preset. The full one is 10 GiB at a nominal kilobyte per order.

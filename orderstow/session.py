@@ -1,7 +1,8 @@
 """Session set-up, and the few helpers that move small things in and out of a session."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,8 +12,23 @@ from pyspark.sql.types import StructType
 
 from orderstow.schema import BYTES_PER_MB
 
-# Recording the Python line of every Column operation takes longer than building the plan itself.
-_DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Whatever the size of the data, these shorten the time that a job spends on planning and compiling.
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# Batch work wants throughput rather than short pauses, and vectored reads pay off only on object stores.
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g -Xmn2g -XX:ReservedCodeCacheSize=256m"
+    ),
+    "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
+}
 
 # Below the first size, a shuffle costs more than more cores save. Spark cuts no file finer than the second.
 _FEWEST_MEGABYTES_TO_SHARE = 2
@@ -21,10 +37,14 @@ _FEWEST_MEGABYTES_PER_TASK = 4
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs of this library. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("orderstow")
+    builder = SparkSession.builder.appName("orderstow").config(map=_DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=_SINGLE_MACHINE_SETTINGS if is_single_machine(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_single_machine(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
@@ -41,6 +61,15 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Computes ``rows`` once for all uses within the block. The share of a lost executor is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def is_small(source: DataFrame, megabytes_per_core: int) -> bool:
     """Whether a scan stays below a size on disk, and yet is large enough to be worth sharing among the cores."""
     megabytes = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // BYTES_PER_MB

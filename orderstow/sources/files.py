@@ -2,21 +2,27 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from orderstow.session import is_single_machine
+
+# What a write leaves in its folder, finished or not: data files, folders of a key, marks, checksums and staging.
+_LEFT_BY_A_WRITE = "{part-*,[^_.]*=*,_SUCCESS,_EXPORT_*,.*.crc,_temporary,.spark-staging-*}"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _entries(spark: SparkSession, pattern: str):
-    file_system, location = _locate(spark, pattern)
-    return file_system.globStatus(location) or []
+def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    """The entries of an existing folder whose names fit ``pattern``. The folder's own name is taken literally."""
+    file_system, location = _locate(spark, folder)
+    return file_system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,22 +31,21 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    return [entry.getPath().toString() for entry in _entries(spark, pattern)]
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file, or a folder with more than markers and hidden files."""
-    file_system, location = _locate(spark, path)
-    return len(_entries(spark, f"{path}/[^_.]*")) > 0 or file_system.isFile(location)
+    return exists(spark, path) and len(_entries(spark, path, "[^_.]*")) > 0
 
 
 def is_replaceable(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is free or holds nothing but what an earlier Spark write left there."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return True
-    written_by_spark = len(_entries(spark, path + "/{part-*,[_.]*,[^_.]*=*}"))
-    return file_system.isDirectory(location) and len(_entries(spark, f"{path}/*")) <= written_by_spark
+    if not file_system.isDirectory(location):
+        return not file_system.exists(location)
+    return len(_entries(spark, path, "*")) == len(_entries(spark, path, _LEFT_BY_A_WRITE))
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -48,7 +53,7 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return 0
-    markers = (entry.getPath() for entry in _entries(spark, f"{path}/[_.]*"))
+    markers = (entry.getPath() for entry in _entries(spark, path, "[_.]*"))
     marker_bytes = sum(file_system.getContentSummary(marker).getLength() for marker in markers)
     return file_system.getContentSummary(location).getLength() - marker_bytes
 
@@ -72,7 +77,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not is_single_machine(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="orderstow-"))
     return context.getCheckpointDir()

@@ -7,9 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from orderstow.schema import ORDER_SCHEMA, ORDER_TYPES, avro_order_schema
+from orderstow.schema import BYTES_PER_MB, ORDER_SCHEMA, ORDER_TYPES, avro_order_schema
 from orderstow.sources import files
 
+# A file of this size is large enough to be worth opening and small enough for one task.
+TARGET_FILE_BYTES = 128 * BYTES_PER_MB
+
 # A file that one task must read alone (CSV, or anything gzipped) is cut at about 128 MB of orders.
 _ROWS_PER_TEXT_FILE = "500000"
 

@@ -7,21 +7,25 @@ from orderstow.sources.formats import AVRO, CSV, JSON, StorageFormat
 
 _FILE_PATTERNS = {CSV: "*.csv", JSON: "*.{json,jsonl}", AVRO: "*.avro"}
 
+# Spark numbers the rows of one task in this many of an id's lowest bits.
+_ROW_BITS = 33
+
 
 def read_landing_folder(spark: SparkSession, folder: str, storage: StorageFormat) -> DataFrame:
     """The format's files at any depth of ``folder``, shaped like ``csv_files``, ``json_lines`` or ``avro_files``.
 
-    ``file_id`` is a hash of the path, ``landed_at`` the time of the last change and ``line_id`` the line's number
-    in its file.
+    ``file_id`` is a hash of the path and ``landed_at`` the time of the last change. JSON files of any size are
+    read in parallel pieces. A CSV or Avro file becomes one value, so Spark refuses it beyond 2 GB.
     """
     listing = spark.read.options(recursiveFileLookup="true", pathGlobFilter=_FILE_PATTERNS[storage])
-    landed = listing.load(folder, "binaryFile").select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").cast("binary" if storage is AVRO else "string").alias("body"),
-    )
+    described = [
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    ]
     if storage is not JSON:
-        return landed
-    lines = landed.select("file_id", "file_path", "landed_at", F.posexplode(F.split("body", "\n")).alias("no", "body"))
-    return lines.select((F.col("no").cast("bigint") + 1).alias("line_id"), *landed.columns)
+        body = F.col("content").cast("binary" if storage is AVRO else "string")
+        return listing.load(folder, "binaryFile").select(*described, body.alias("body"))
+    # A piece has no more lines than bytes, so numbers that count on from its offset rise through the whole file.
+    line_id = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**_ROW_BITS
+    return listing.text(folder, lineSep="\n").select(line_id.alias("line_id"), *described, F.col("value").alias("body"))

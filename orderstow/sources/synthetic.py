@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderstow.functions.draws import Draws
 from orderstow.functions.values import time_text
 from orderstow.schema import DATE_COLUMNS, DATE_RANGE, ID_FORMS, ORDER_COLUMNS, ORDER_TYPES, VALUE_RANGES
+from orderstow.session import core_count
 from orderstow.sources.vocabulary import PARENT_COLUMNS, STANDARD_VOCABULARY, Vocabulary
 
 DEFAULT_SEED = 42
@@ -47,7 +48,7 @@ def row_numbers(spark: SparkSession, row_count: int, partitions: int | None = No
     if isinstance(row_count, bool) or not isinstance(row_count, int) or row_count < 0:
         raise ValueError(f"the number of orders must be a whole number from 0, not {row_count!r}")
     if partitions is None:
-        cores = spark.sparkContext.defaultParallelism
+        cores = core_count(spark)
         # Whole waves of tasks, so that a last few do not run while the other cores idle.
         waves = math.ceil(row_count / (cores * _MOST_ROWS_PER_TASK))
         partitions = max(1, min(waves * cores, row_count // _FEWEST_ROWS_PER_TASK))

@@ -27,13 +27,15 @@ TABLE_SCHEMAS = {
 FILES_PER_BATCH = 10_000
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table as a stream of its files, those that are added later too."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only when it is named by a pattern.

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderstow.operators.rollups import quantity_sum
 from orderstow.schema import ORDER_COLUMNS, ORDER_SCHEMA
+from orderstow.session import cached
 from orderstow.sources.batches import BatchTable
 from orderstow.sources.landed import REJECTED, has_outcome, sound
 from orderstow.sources.landed_avro import decode_avro
@@ -29,15 +30,11 @@ class AvroLoader:
         return start_stream(avro_files.select("file_id", "file_path", "body"), self.apply, self._output_dir, interval)
 
     def apply(self, avro_files: DataFrame, batch_no: int) -> None:
-        # Cached so that both tables come from one decoding. If an executor is lost, Spark decodes its share again.
-        records = decode_avro(avro_files).persist()
-        try:
+        with cached(decode_avro(avro_files)) as records:
             self.orders.write(batch_no, sound(records).select(*ORDER_COLUMNS, "file_id"))
             one_per_file = records.where(F.isnull("record_no") | (F.col("record_no") == 1))
             status = F.when(has_outcome(REJECTED), "rejected").otherwise("loaded")
             self.ledger.write(batch_no, one_per_file.select("file_id", "file_path", status.alias("status"), "reason"))
-        finally:
-            records.unpersist()
 
     def result(self) -> DataFrame:
         """The ledger, with each file's rows, rated rows and units as the Parquet table holds them."""

@@ -15,7 +15,6 @@ def spark():
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with summer time and far from UTC shows any conversion that should not happen.
             "spark.sql.session.timeZone": "America/Los_Angeles",

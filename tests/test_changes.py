@@ -4,6 +4,7 @@ import random
 import struct
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,8 @@ from orderstow.queries import changes
 from orderstow.schema import ORDER_COLUMNS, REQUIRED_COLUMNS
 from orderstow.session import local_table
 from orderstow.sources.batches import BatchTable
+from orderstow.sources.landed import faulty
+from orderstow.sources.landed_json import decode_json
 from orderstow.sources.tables import read_table, stream_table
 from orderstow.streaming import order_log
 from orderstow.streaming.avro_loader import AvroLoader
@@ -24,6 +27,7 @@ from orderstow.streaming.category_totals import LiveCategoryTotals
 from orderstow.streaming.daily_changes import DailyChanges
 from orderstow.streaming.fanout import FormatFanout
 from orderstow.streaming.latest_orders import LatestOrders
+from orderstow.streaming.text_loader import TextLoader
 from tests.support import (
     INF,
     START,
@@ -170,6 +174,14 @@ def test_avro_stream(spark, awkward_dir, tmp_path):
     assert all((row.status == "rejected") == bool(row.reason) for row in job.result().collect())
 
 
+def test_text_stream(spark, awkward_dir, tmp_path):
+    lines, loader = read_rows(awkward_dir, "json_lines"), partial(TextLoader, decode=decode_json)
+    job = run_with_stops(spark, loader, tmp_path, "json_lines", lines, "orders")
+    assert_same_rows(job.result(), run_sql(awkward_dir, changes.STREAM_JSON_TO_PARQUET_SQL))
+    bad = faulty(decode_json(read_table(spark, awkward_dir, "json_lines")))
+    assert_same_rows(job.quarantine.read(), dicts(bad.select(job.quarantine.read().columns)))
+
+
 def test_huge_and_infinite_amounts_leave_no_trace_once_replaced(spark, out):
     first = [message(1, 1, total_price=0.1), message(2, 2, total_price=1e300), message(3, 3, total_price=INF)]
     second = [message(4, 2, total_price=0.2), message(5, 3, total_price=-INF, product_category="Toys")]

@@ -29,6 +29,19 @@ def test_generate_then_compare_and_ingest(command, tmp_path, small_dir):
     assert command("--show", 200, "ingest", "json", made, "--output", tmp_path / "ingested").count("ORD-") == 120
 
 
+def test_benchmarks_build_the_history_that_the_queries_read(command, tmp_path, out):
+    history = tmp_path / "tables"
+    for rows in (20, 40):
+        command("benchmark", "--rows", rows, "--history", history, "--machine", "test-rig", "--output", out)
+    assert command("query", "cost_scaling_model", history).count("test-rig") == 4 * 5
+
+
+def test_export_then_verify(command, small_dir, out):
+    orders = f"{small_dir}/shop_orders.parquet"
+    command("export", orders, "avro", "--output", out)
+    assert command("--show", 99, "verify", orders, out).count("true") == 23
+
+
 def test_train_then_forecast(command, small_dir, out):
     command("train-forecast", small_dir, "--output", out)
     assert command("forecast", f"{out}/model", "new-machine", 5_000_000).count("new-machine") == 16
@@ -39,8 +52,9 @@ def test_train_then_forecast(command, small_dir, out):
     [
         ("benchmark --rows 50 --seed 1", "performance_report_full.md"),
         ("target-size --bytes 200000", "avro"),
-        ("export {tables}/shop_orders.parquet avro", "avro"),
         ("lookalike {tables}/shop_orders.parquet 10 parquet", "profile"),
+        ("partition {tables}/shop_orders.parquet --category Books", "product_category=Books"),
+        ("sort {tables}/shop_orders.parquet --files 2", "files"),
         ("export-feed {tables}", "quarantine"),
         ("consolidate {tables}", "loaded"),
         ("compact {tables}", "rejected"),

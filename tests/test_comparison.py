@@ -34,7 +34,7 @@ def test_every_format_gives_the_answers_of_the_source(spark, awkward_dir, out):
     for row in rows:
         assert (row.status, row.error_message, row.rows_read) == ("ok", None, len(orders))
         assert row.filtered_rows == sum(own["product_category"] == "Electronics" for own in orders)
-        assert row.aggregated_orders == len(named)
+        assert row.aggregated_orders == len(orders)
         assert row.category_count == len({own["product_category"] for own in named})
         assert row.quantity == sum(own["quantity"] for own in named)
         prices = [own["total_price"] for own in named if not math.isnan(own["total_price"])]

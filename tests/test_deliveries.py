@@ -18,7 +18,7 @@ from orderstow.sources.landed_json import decode_json
 from orderstow.sources.landing_folder import read_landing_folder
 from orderstow.sources.tables import read_landing_tables, read_table
 from tests.file_models import avro_file, csv_file, csv_records, json_records
-from tests.support import NAN, assert_same_rows, data_files, frame, landed, order, read_rows
+from tests.support import NAN, assert_same_rows, data_files, frame, landed, order, read_rows, settings
 
 
 @pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
@@ -193,3 +193,14 @@ def test_a_folder_of_exported_files_is_ingested_without_loss(spark, tmp_path, ou
     loaded = load_records(decode(read_landing_folder(spark, f"{tmp_path}/in", storage)), out)
     assert_same_rows(loaded.orders.select(*ORDER_COLUMNS), orders)
     assert loaded.quarantine.count() == 0
+
+
+def test_a_large_json_file_is_read_in_pieces_whose_line_ids_keep_its_order(spark, tmp_path):
+    lines = [json.dumps(order(number)) if number % 3 else "" for number in range(200)]
+    for name in ("first.jsonl", "second.jsonl"):
+        (tmp_path / name).write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}):
+        landed_lines = read_landing_folder(spark, str(tmp_path), JSON)
+        assert landed_lines.rdd.getNumPartitions() > 20
+        rows = landed_lines.orderBy("file_path", "line_id").collect()
+    assert [row.body for row in rows] == lines * 2 and len({(row.file_id, row.line_id) for row in rows}) == len(rows)

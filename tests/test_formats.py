@@ -106,10 +106,12 @@ def test_folder_of_another_format_is_no_empty_avro_dataset(spark, out):
         AVRO.read(spark, out).collect()
 
 
-def test_write_refuses_to_replace_what_it_did_not_write(spark, tmp_path):
-    keepsake = tmp_path / "notes.txt"
+@pytest.mark.parametrize("name", ["own/notes.txt", "own/.hidden", "own [1]/notes.txt"])
+def test_write_refuses_to_replace_what_it_did_not_write(spark, tmp_path, name):
+    keepsake = tmp_path / name
+    keepsake.parent.mkdir()
     keepsake.write_text("keep me")
-    for path in (tmp_path, keepsake):
+    for path in (keepsake.parent, keepsake):
         with pytest.raises(FileExistsError):
             PARQUET.write(frame(spark, "shop_orders", [order(1)]), str(path))
     assert keepsake.read_text() == "keep me"

@@ -3,16 +3,20 @@
 import pytest
 
 from orderstow.queries.catalogue import all_queries, sql_of
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+UNFIT_FOR_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def check_against_sql(spark, data_dir, name):
     query = QUERIES[name]
     expected = run_sql(data_dir, sql_of(query))
-    assert_same_rows(query(spark, data_dir), expected, tolerance=1e-9)
+    result = query(spark, data_dir)
+    assert_same_rows(result, expected, tolerance=1e-9)
+    plan = plan_of(result)
+    assert not [operator for operator in UNFIT_FOR_SCALE if operator in plan]
     return expected
 
 
