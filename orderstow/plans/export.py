@@ -70,7 +70,7 @@ def _receipt(orders: DataFrame, storage: StorageFormat, path: str) -> dict:
     per_order = storage.read(orders.sparkSession, path).groupBy("order_id").agg(order_count(), quantity_sum())
     figures = per_order.agg(
         total("order_count").alias("rows_saved"),
-        F.count("order_id").alias("distinct_orders"),
+        F.count("*").alias("distinct_orders"),
         F.max("order_id").alias("last_order_id"),
         quantity_sum(),
     )

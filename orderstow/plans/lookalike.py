@@ -9,13 +9,14 @@ looking up its owner gives each value with exactly its real frequency.
 
 import zlib
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import computed_once, constant_array, first_label
+from orderstow.functions.columns import computed_once, first_label
 from orderstow.functions.draws import Draws
-from orderstow.functions.values import is_finite, parse_time, time_text
+from orderstow.functions.values import parse_time, time_text
 from orderstow.operators.ordered import with_positions
 from orderstow.schema import DATE_COLUMNS, DATE_RANGE, ORDER_TYPES
 from orderstow.sources.formats import PARQUET
@@ -34,6 +35,7 @@ _JOINT_TRAITS = {
 _AMOUNTS = ("unit_price", "discount_percent", "tax_percent", "shipping_cost")
 _SCALE_TRAITS = ("quantity", *_AMOUNTS, "order_date")
 _QUANTILES = 1000
+_SPAN = "struct<low: double, width: double>"
 
 _TRAITS = {**_JOINT_TRAITS, **{name: (name,) for name in _SCALE_TRAITS}}
 _TRAIT_COLUMNS = [name for columns in _TRAITS.values() for name in columns]
@@ -83,19 +85,16 @@ def draw_orders(spark: SparkSession, profile_path: str, row_count: int, seed: in
         owners = profile.where(F.col("trait") == trait).select("first_ticket", "end_ticket", *columns)
         rows = _with_owner(rows, owners, draws, trait, *traits.get(trait, (1, 1)))
 
-    spans = {
-        **{name: _span(draws, name, quantiles[name], "double") for name in _AMOUNTS},
-        **{name: _span(draws, name, quantiles["second"], "bigint") for name in DATE_COLUMNS},
-    }
-    for columns in (identity_values(draws), spans):
-        drawn = computed_once(F.struct([value.alias(name) for name, value in columns.items()]))
-        rows = rows.withColumn("drawn", drawn).select(*rows.columns, "drawn.*")
+    spans = [
+        *(draws.choice(name, _spans(quantiles[name]), _SPAN).alias(name) for name in _AMOUNTS),
+        *(draws.choice(name, _spans(quantiles["second"]), _SPAN).alias(name) for name in DATE_COLUMNS),
+    ]
+    rows = rows.withColumns(identity_values(draws)).withColumn("spans", computed_once(F.struct(spans)))
     values = {
         "quantity": draws.choice("quantity", quantiles["quantity"], "int"),
         "customer_review": F.col("customer_review"),
-        **{name: _amount_within(name) for name in _AMOUNTS},
-        # Where a span does not lie between two real times, its first date stands as it was written.
-        **{name: F.coalesce(_date_within(name), draws.choice(name, quantiles["order_date"])) for name in DATE_COLUMNS},
+        **{name: _amount_within_span(draws, name) for name in _AMOUNTS},
+        **{name: _date_within_span(draws, name, quantiles["order_date"]) for name in DATE_COLUMNS},
     }
     for flag, name in _PRESENCE.items():
         values[name] = F.when(F.col(flag), values[name])
@@ -136,22 +135,34 @@ def _with_owner(rows: DataFrame, owners: DataFrame, draws: Draws, trait: str, co
     )
 
 
-def _span(draws: Draws, name: str, quantiles: Sequence, kind: str) -> Column:
-    """A quantile, the next one, and a ``part`` of the way between them, which gives realistically many values."""
-    listed, place = constant_array([*quantiles, quantiles[-1]], kind), draws.integer(name, 0, len(quantiles) - 1)
-    low, high, part = F.get(listed, place), F.get(listed, place + 1), draws.fraction(f"{name}/part")
-    return F.struct(low.alias("low"), high.alias("high"), part.alias("part"))
+def _spans(quantiles: Sequence[float | None]) -> list[dict]:
+    """From each quantile to the next. Values drawn in between give a column realistically many distinct ones.
+
+    A span has a width only if both its ends are ordinary numbers of at most two decimals.
+    """
+
+    def is_ordinary(value: float | None) -> bool:
+        return value is not None and abs(value) < 1e12 and value == round(value, 2)
+
+    return [
+        {"low": low, "width": high - low if is_ordinary(low) and is_ordinary(high) else 0}
+        for low, high in pairwise([*quantiles, None])
+    ]
+
+
+def _point_in_span(draws: Draws, name: str) -> Column:
+    return F.col(f"spans.{name}.low") + draws.fraction(f"{name}/part") * F.col(f"spans.{name}.width")
 
 
-def _amount_within(span: str) -> Column:
-    low, high, part = (F.col(f"{span}.{field}") for field in ("low", "high", "part"))
-    in_cents = F.rint((low + part * (high - low)) * 100) / 100
-    return F.when(is_finite(high - low), F.least(F.greatest(in_cents, low), high)).otherwise(low)
+def _amount_within_span(draws: Draws, name: str) -> Column:
+    in_cents = F.rint(_point_in_span(draws, name) * 100) / 100
+    return F.when(F.col(f"spans.{name}.width") > 0, in_cents).otherwise(F.col(f"spans.{name}.low"))
 
 
-def _date_within(span: str) -> Column:
-    low, high, part = (F.col(f"{span}.{field}") for field in ("low", "high", "part"))
-    return time_text(_origin_of_time(), low + (part * (high - low)).cast("bigint"))
+def _date_within_span(draws: Draws, name: str, texts: Sequence[str]) -> Column:
+    """A quantile that is no real time stands as it was written."""
+    second = _point_in_span(draws, name).cast("bigint")
+    return F.coalesce(time_text(_origin_of_time(), second), draws.choice(name, texts))
 
 
 def _origin_of_time() -> Column:

@@ -128,7 +128,7 @@ CATEGORY_ROLLUP_JSON_SQL = f"SELECT {CATEGORY_TOTALS_SQL} FROM ({INGEST_JSON_LIN
 
 def category_rollup_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and number of records per product category, straight from the sound landed Avro files."""
-    bodies = read_table(spark, data_dir, "avro_files").select("body")
+    bodies = read_table(spark, data_dir, "avro_files").select("file_id", "body")
     return category_totals(sound(decode_avro(bodies, AGGREGATION_COLUMNS)))
 
 

@@ -1,7 +1,9 @@
 """Made-up datasets of the same scale as the stored orders, drawn from the configured value lists."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderstow.functions.columns import computed_once
 from orderstow.operators.rules import rule_failures
 from orderstow.plans.export import export_orders
 from orderstow.plans.lookalike import draw_orders, learn_profile
@@ -32,8 +34,8 @@ def synthetic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthetic_orders_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's rules applied to generated orders, to vet new value lists before a long benchmark."""
     row_count, vocabulary = scale_and_vocabulary(spark, data_dir)
-    failures = rule_failures(generate_orders(spark, row_count, vocabulary=vocabulary), vocabulary)
-    return failures.toDF("rule_name", "order_count", "failed_orders")
+    drawn = generate_orders(spark, row_count, vocabulary=vocabulary).select(computed_once(F.struct("*")).alias("order"))
+    return rule_failures(drawn.select("order.*"), vocabulary).toDF("rule_name", "order_count", "failed_orders")
 
 
 def synthetic_export(spark: SparkSession, data_dir: str) -> DataFrame:

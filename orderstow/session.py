@@ -12,9 +12,11 @@ from pyspark.sql.types import StructType
 
 from orderstow.schema import BYTES_PER_MB
 
-# Whatever the size of the data, these shorten the time that a job spends on planning and compiling.
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A batch of 23 columns fits the processor's cache at this length, but not at the usual 4,096.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # These shorten the time that every job spends on planning and compiling.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

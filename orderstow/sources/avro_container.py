@@ -3,6 +3,7 @@
 import json
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 # What reading damaged bytes or a malformed schema can raise.
@@ -50,23 +51,50 @@ def blocks(body: bytes, header: Header) -> Iterator[tuple[int, bytes]]:
     """The record count and the uncompressed data of each block, up to the file's last byte."""
     if header.codec not in ("null", "deflate"):
         raise AvroError(f"unsupported codec {header.codec}")
-    position = header.size
-    while position < len(body):
+    for _, count, data in _stored_blocks(body, header):
+        if header.codec == "deflate":
+            try:
+                data = zlib.decompress(data, -zlib.MAX_WBITS)
+            except zlib.error as error:
+                raise AvroError("undecodable block") from error
+        if count > len(data):
+            raise AvroError("undecodable block")
+        yield count, data
+
+
+def pieces(body: bytes, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """The file cut between blocks into whole container files, each with the number of records before it.
+
+    Every piece of a cut file has records, and whatever is wrong with the file stays wrong with one of its pieces.
+    """
+    own_header, piece_start, records_before, records = b"", 0, 0, 0
+    with suppress(AvroError):
+        header = read_header(body)
+        for start, count, _ in _stored_blocks(body, header):
+            if start - piece_start >= piece_bytes and records > records_before and count:
+                yield records_before, own_header + body[piece_start:start]
+                own_header, piece_start, records_before = body[: header.size], start, records
+            # A count that is too large to be true must not overflow the numbering.
+            records += min(count, 2**31)
+    yield records_before, own_header + body[piece_start:]
+
+
+def _stored_blocks(body: bytes, header: Header) -> Iterator[tuple[int, int, bytes]]:
+    """Where each block starts, its record count and its data as stored."""
+    start = header.size
+    while start < len(body):
         try:
-            count, position = _long(body, position)
+            count, position = _long(body, start)
             data, position = _bytes(body, position)
             sync, position = _take(body, position, _SYNC_BYTES)
-            if header.codec == "deflate":
-                data = zlib.decompress(data, -zlib.MAX_WBITS)
         except IndexError as error:
             raise AvroError("file ends inside a block") from error
-        except (ValueError, zlib.error) as error:
+        except ValueError as error:
             raise AvroError("undecodable block") from error
         if sync != header.sync or count < 0:
             raise AvroError("damaged block marker")
-        if count > len(data):
-            raise AvroError("undecodable block")
-        yield count, data
+        yield start, count, data
+        start = position
 
 
 def _metadata(body: bytes, position: int) -> tuple[dict[str, bytes], int]:

@@ -1,4 +1,4 @@
-"""Landed Avro files as typed records. Each file is decoded by its own schema, in the task that scans it.
+"""Landed Avro files as typed records. Each file is decoded by its own schema, as a rule in the task that scans it.
 
 Avro files on disk go through Spark's Avro source. That source cannot read a file held in a table cell, and it
 accepts a file that ends inside a block, so landed files are decoded in Arrow batches here.
@@ -23,10 +23,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderstow.schema import OPTIONAL_COLUMNS, ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
-from orderstow.session import spread
+from orderstow.session import core_count, spread
 from orderstow.sources import avro_container, avro_values
 from orderstow.sources.avro_container import DECODING_ERRORS, AvroError, Header
-from orderstow.sources.landed import BLANK, REJECTED, SOUND, carried_columns
+from orderstow.sources.landed import BLANK, REJECTED, SMALL_FILE_BYTES, SOUND, has_dominant_file
 
 # Tasks get this code with the job, so the library need not be installed on the executors.
 for _module in (avro_container, avro_values, sys.modules[__name__]):
@@ -34,6 +34,7 @@ for _module in (avro_container, avro_values, sys.modules[__name__]):
 
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
 _HEADER_SCHEMA = pa.schema({"size_bytes": pa.int64(), "fields": pa.list_(pa.string()), "codec": pa.string()})
+_PIECE_SCHEMA = pa.schema({"piece_no": pa.int32(), "records_before": pa.int64(), "body": pa.binary()})
 
 # Blocks are uncompressed and decoded about this many bytes at a time.
 _CHUNK_BYTES = 8 * 1024 * 1024
@@ -59,11 +60,12 @@ def decode_avro(landed_files: DataFrame, columns: Sequence[str] = ORDER_COLUMNS)
     Fields match by name; unknown ones are dropped and absent optional ones are null. A file that lacks a
     required field, types an order field otherwise or does not decode to its last byte is rejected whole.
     """
-    carried = carried_columns(landed_files)
-    values = {name: _ARROW_TYPES[ORDER_TYPES[name]] for name in columns}
-    decoded = pa.schema({"record_no": pa.int64(), **values, "reason": pa.string()})
-    schema = StructType([*(landed_files.schema[name] for name in carried), *from_arrow_schema(decoded)])
-    records = spread(landed_files).mapInArrow(partial(_decode_files, decoded=decoded), schema)
+    if has_dominant_file(landed_files):
+        is_large = F.octet_length("body") > SMALL_FILE_BYTES
+        records = _decode(landed_files.where(~is_large), columns)
+        records = records.unionByName(_decode_in_pieces(landed_files.where(is_large), columns))
+    else:
+        records = _decode(spread(landed_files), columns)
     outcome = F.when(F.isnotnull("reason"), REJECTED).when(F.isnull("record_no"), BLANK).otherwise(SOUND)
     return records.withColumns({"outcome": outcome, "raw_text": F.lit(None).cast("string")})
 
@@ -73,6 +75,43 @@ def container_headers(landed_files: DataFrame) -> DataFrame:
     return landed_files.select("body").mapInArrow(_describe_files, from_arrow_schema(_HEADER_SCHEMA))
 
 
+def _decode(landed_files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = {name: _ARROW_TYPES[ORDER_TYPES[name]] for name in columns}
+    decoded = pa.schema({"record_no": pa.int64(), **values, "reason": pa.string()})
+    return landed_files.mapInArrow(partial(_decode_files, decoded=decoded), _in_place_of_body(landed_files, decoded))
+
+
+def _decode_in_pieces(large_files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The files are cut into pieces for all cores, and a first pass over those finds the files to reject.
+
+    Of such a file only its first damaged piece is kept, which then stands for it. Their list is short enough to
+    broadcast, since each file is large and a table with a dominant file is not.
+    """
+    cores = core_count(large_files.sparkSession)
+    task_no = F.pmod(F.hash("file_id"), F.lit(cores)) + F.col("piece_no")
+    pieces = large_files.mapInArrow(_cut_files, _in_place_of_body(large_files, _PIECE_SCHEMA))
+    pieces = pieces.repartitionById(cores, task_no)
+    faults = _decode(pieces, []).where(F.isnotnull("reason"))
+    damaged = faults.groupBy("file_id").agg(F.min("piece_no").alias("damaged_piece_no"))
+    is_kept = F.isnull("damaged_piece_no") | (F.col("piece_no") == F.col("damaged_piece_no"))
+    kept = pieces.join(F.broadcast(damaged), "file_id", "left").where(is_kept)
+    records = _decode(kept.select(*large_files.columns, "records_before"), columns)
+    return records.withColumn("record_no", F.col("records_before") + F.col("record_no")).drop("records_before")
+
+
+def _in_place_of_body(landed_files: DataFrame, added: pa.Schema) -> StructType:
+    return StructType([*(field for field in landed_files.schema if field.name != "body"), *from_arrow_schema(added)])
+
+
+def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_no, body in enumerate(batch["body"]):
+            carried = batch.drop_columns("body").slice(file_no, 1)
+            for piece_no, piece in enumerate(avro_container.pieces(body.as_py(), SMALL_FILE_BYTES)):
+                row = pa.record_batch([[value] for value in (piece_no, *piece)], schema=_PIECE_SCHEMA)
+                yield _with_values(carried, dict(zip(row.column_names, row.columns)), _PIECE_SCHEMA)
+
+
 def _describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     record_schema = lru_cache(avro_container.record_schema)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from orderstow.functions.columns import computed_once, constant_array, first_fault, matches
 from orderstow.functions.values import JSON_NUMBER
 from orderstow.schema import NUMERIC_COLUMNS, OPTIONAL_COLUMNS, ORDER_COLUMNS, REQUIRED_COLUMNS
-from orderstow.session import core_count, is_small
-from orderstow.sources.landed import carried_columns, typed_records
+from orderstow.session import core_count, spread
+from orderstow.sources.landed import carried_columns, has_dominant_file, typed_records
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -34,9 +34,6 @@ _LAYOUT_FAULTS = {
 }
 _NUMBER_FAULTS = {f"{name} is not a number": rf"{name} NOT RLIKE r'\A{JSON_NUMBER}\z'" for name in NUMERIC_COLUMNS}
 
-# Up to this size, Spark gives every core a single task of the scan.
-_MEGABYTES_PER_TASK = 128
-
 
 def decode_csv(landed_files: DataFrame, mentioning: str = "") -> DataFrame:
     """The records of every file, as ``sources.landed`` describes them.
@@ -59,18 +56,19 @@ def split_csv(landed_files: DataFrame, mentioning: str = "") -> DataFrame:
     Fields have lost their outer quotes; inner ones are still doubled. A misplaced or unclosed quote makes the rest
     of the file one record with null ``fields``, because nobody can tell where the next record starts.
 
-    Only finding the records is bound to a file's own task. While the table is so small that one file can outweigh
-    a core's share of it, the records are dealt out to all cores for the rest of the work.
+    Only finding the records is bound to a file's own task. Where one file dominates the table, they are dealt out
+    to all cores for the rest of the work.
     """
     body, position, raw_text = F.col("body"), F.col("position"), F.col("raw_text")
     text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    records = landed_files.select(
+    is_skewed = has_dominant_file(landed_files)
+    records = (landed_files if is_skewed else spread(landed_files)).select(
         *carried_columns(landed_files),
         F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("position", "raw_text"),
     )
     if mentioning:
         records = records.where(raw_text.contains(mentioning.replace('"', '""')))
-    if is_small(landed_files, _MEGABYTES_PER_TASK):
+    if is_skewed:
         records = records.repartition(core_count(landed_files.sparkSession), position, F.octet_length(raw_text))
     is_header = (position == 0) & F.isnotnull("fields")
     return (

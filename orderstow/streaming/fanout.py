@@ -34,11 +34,12 @@ class FormatFanout:
     def result(self) -> DataFrame:
         """Rows, distinct orders, units and revenue per format and category, from the files. Formats must agree.
 
-        CSV reads an empty category as null, so no format counts it.
+        CSV reads empty text as null, so a null id stands for the empty one, and no format counts an empty category.
         """
         stored = (copy.read().withColumn("format_name", F.lit(copy.storage.name)) for copy in self.copies)
         return (
             reduce(DataFrame.unionByName, stored)
+            .fillna("", "order_id")
             .where(F.col("product_category") != "")
             .groupBy("format_name", "product_category")
             .agg(order_count(), F.count_distinct("order_id").alias("distinct_orders"), quantity_sum(), price_sum())

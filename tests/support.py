@@ -137,9 +137,9 @@ def _same(got, wanted, tolerance):
     return got == wanted
 
 
-def plan_of(rows):
+def plan_of(rows, mode="formatted"):
     return rows._jdf.queryExecution().explainString(
-        rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString(mode)
     )
 
 

@@ -3,16 +3,18 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderstow.operators.inference import avro_schema_versions
 from orderstow.schema import OPTIONAL_COLUMNS, ORDER_COLUMNS, avro_order_schema
+from orderstow.sources import landed_avro
 from orderstow.sources.formats import AVRO
 from orderstow.sources.landed import sound
 from orderstow.sources.landed_avro import decode_avro
 from orderstow.sources.tables import read_table
 from tests.awkward import TEXTS
 from tests.file_models import SYNC, avro_block, avro_file, avro_header, avro_value, changed_schema
-from tests.support import NAN, assert_same_rows, data_files, dicts, frame, landed, order, read_rows
+from tests.support import NAN, assert_same_rows, data_files, dicts, frame, landed, order, read_rows, write_tables
 
 ORDERS = [order(n, customer_review=text, quantity=-n * 70_000) for n, text in enumerate([*TEXTS, None, "é" * 40_000])]
 SCHEMA = avro_order_schema()
@@ -109,6 +111,29 @@ def test_a_large_file_damaged_at_its_end_gives_no_records_and_spares_its_neighbo
     assert [row[1:] for row in counts] == expected * 8
 
 
+def test_files_that_dominate_the_table_are_decoded_in_pieces_with_the_same_result(spark, tmp_path, monkeypatch):
+    rng = random.Random(9)
+    orders = [order(number, customer_review=rng.randbytes(400).hex()) for number in range(9_000)]
+    large, no_records = avro_file(orders, per_block=50), avro_block(0, b"")
+    at = large.index(b"Lyon", len(large) // 2)
+    bodies = [large + no_records, large[:at] + b"\xff" + large[at + 1 :], large[:-1], avro_file(ORDERS), b"junk"]
+    bodies += [avro_header(SCHEMA) + no_records]
+    data_dir = write_tables(tmp_path, {"avro_files": [landed(number, body) for number, body in enumerate(bodies)]})
+
+    def decoded(is_skewed):
+        monkeypatch.setattr(landed_avro, "has_dominant_file", lambda files: is_skewed)
+        return decode_avro(read_table(spark, data_dir, "avro_files"))
+
+    in_pieces = decoded(True)
+    assert_same_rows(in_pieces, dicts(decoded(False)))
+    outcomes = in_pieces.groupBy("file_id", "outcome").count().orderBy("file_id").collect()
+    rejected = ("rejected", 1)
+    expected = [("sound", 9_000), rejected, rejected, ("sound", len(ORDERS)), rejected, ("blank", 1)]
+    assert [row[1:] for row in outcomes] == expected
+    tasks = in_pieces.where("file_id = 0").select(F.spark_partition_id()).distinct().count()
+    assert tasks == min(5, spark.sparkContext.defaultParallelism)
+
+
 def test_no_damage_stops_the_job(spark):
     rng, bodies = random.Random(4), []
     for _ in range(3000):

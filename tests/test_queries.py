@@ -1,12 +1,15 @@
 """Every ready-made query on ordinary, awkward and empty tables, against its SQL where it has one."""
 
+import re
+
 import pytest
 
 from orderstow.queries.catalogue import all_queries, sql_of
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql, settings
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+WIDEST = ["synthetic_orders_checks", "lookalike_orders", "filter_eq_csv", "filter_eq_json", "reconcile_landed_orders"]
 UNFIT_FOR_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -39,5 +42,12 @@ def test_takes_empty_tables(spark, empty_dir, name):
         assert all(row.asDict().get("status") != "error" for row in rows)
 
 
+@pytest.mark.parametrize("name", WIDEST)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_dir, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(QUERIES[name](spark, small_dir), "codegen"))
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())
