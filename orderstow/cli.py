@@ -260,9 +260,7 @@ def _daily_totals(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _stream(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a streaming job, or resume it from its output folder."""
     job_type, table = _STREAMS[arguments.job]
-    job = job_type(spark, arguments.output)
-    job.start(stream_table(spark, arguments.tables, table), arguments.interval).awaitTermination()
-    return job.result()
+    return job_type(spark, arguments.output).run(stream_table(spark, arguments.tables, table), arguments.interval)
 
 
 @_command("report", _TABLES, _OUTPUT)

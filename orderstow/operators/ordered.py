@@ -58,6 +58,8 @@ def exact_summary(
         .select((F.col("first_row") + in_slice).alias("row_no"), "position", "group_size")
         .distinct()
     )
+    # Once they are written, Spark knows that these rows are few, and does not shuffle all others to meet them.
+    neighbours = write_and_read(neighbours, work_folder(rows.sparkSession, "quantile-rows"))
 
     def quantile(target: Column) -> Column:
         low, high = (F.max(F.when(F.col("position") == side(target), F.col(value))) for side in (F.floor, F.ceil))

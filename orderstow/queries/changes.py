@@ -76,8 +76,7 @@ FROM orders_by_day GROUP BY batch_day, product_category
 def stream_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every order in the feed, despite late and repeated messages."""
     job = LatestOrders(spark, work_folder(spark, "latest-orders"))
-    job.start(stream_table(spark, data_dir, "order_feed")).awaitTermination()
-    return job.result()
+    return job.run(stream_table(spark, data_dir, "order_feed"))
 
 
 STREAM_LATEST_ORDERS_SQL = f"""
@@ -88,8 +87,7 @@ SELECT {_ORDER_SQL}, message_id, changed_at FROM ({_USABLE_MESSAGES_SQL}) QUALIF
 def stream_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live revenue, units and order counts per category, each order counted once by its latest version."""
     job = LiveCategoryTotals(spark, work_folder(spark, "live-totals"))
-    job.start(stream_table(spark, data_dir, "order_feed")).awaitTermination()
-    return job.result()
+    return job.run(stream_table(spark, data_dir, "order_feed"))
 
 
 STREAM_CATEGORY_ROLLUP_SQL = f"""
@@ -102,8 +100,7 @@ WHERE product_category IS NOT NULL GROUP BY product_category
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order changes per day and status, by the time they happened and without counting redeliveries."""
     job = DailyChanges(spark, work_folder(spark, "daily-changes"))
-    job.start(stream_table(spark, data_dir, "order_feed")).awaitTermination()
-    return job.result()
+    return job.run(stream_table(spark, data_dir, "order_feed"))
 
 
 STREAM_DAILY_ROLLUP_SQL = f"""
@@ -117,8 +114,7 @@ FROM (SELECT DISTINCT * FROM order_feed) WHERE order_status IS NOT NULL GROUP BY
 def stream_format_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write arriving orders to all four formats, exactly once in each, and total every copy per category."""
     job = FormatFanout(spark, work_folder(spark, "fanout"))
-    job.start(stream_table(spark, data_dir, "shop_orders")).awaitTermination()
-    return job.result()
+    return job.run(stream_table(spark, data_dir, "shop_orders"))
 
 
 STREAM_FORMAT_FANOUT_SQL = f"""
@@ -131,15 +127,13 @@ FROM shop_orders WHERE product_category != '' GROUP BY product_category
 def stream_avro_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert Avro files to Parquet as they land, and tell for each whether it was loaded and with how many rows."""
     job = AvroLoader(spark, work_folder(spark, "avro-to-parquet"))
-    job.start(stream_table(spark, data_dir, "avro_files")).awaitTermination()
-    return job.result().drop("file_path", "reason")
+    return job.run(stream_table(spark, data_dir, "avro_files")).drop("file_path", "reason")
 
 
 def stream_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files into Parquet as they land; records that break the schema go to a quarantine table."""
     job = TextLoader(spark, work_folder(spark, "csv-to-parquet"), decode_csv)
-    job.start(stream_table(spark, data_dir, "csv_files")).awaitTermination()
-    return job.result()
+    return job.run(stream_table(spark, data_dir, "csv_files"))
 
 
 STREAM_CSV_TO_PARQUET_SQL = INGEST_CSV_FILES_SQL
@@ -148,8 +142,7 @@ STREAM_CSV_TO_PARQUET_SQL = INGEST_CSV_FILES_SQL
 def stream_json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON Lines into Parquet as they land; lines that break the schema go to a quarantine table."""
     job = TextLoader(spark, work_folder(spark, "json-to-parquet"), decode_json)
-    job.start(stream_table(spark, data_dir, "json_lines")).awaitTermination()
-    return job.result()
+    return job.run(stream_table(spark, data_dir, "json_lines"))
 
 
 STREAM_JSON_TO_PARQUET_SQL = f"SELECT * EXCLUDE (line_id) FROM ({INGEST_JSON_LINES_SQL})"

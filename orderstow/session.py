@@ -1,4 +1,4 @@
-"""Session set-up, and the few helpers that move small things in and out of a session."""
+"""Session set-up, moving small things in and out of a session, and keeping its cores busy."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -49,6 +49,22 @@ def is_single_machine(master: str) -> bool:
     return master.partition("[")[0] == "local"
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Other values for some of the session's settings, until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few rows, such as one measurement per format, as a DataFrame. Absent keys are null."""
     fields = StructType.fromDDL(schema)

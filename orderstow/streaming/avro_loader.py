@@ -2,35 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderstow.operators.rollups import quantity_sum
 from orderstow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderstow.session import cached
-from orderstow.sources.batches import BatchTable
 from orderstow.sources.landed import REJECTED, has_outcome, sound
 from orderstow.sources.landed_avro import decode_avro
-from orderstow.streaming.runner import start_stream
+from orderstow.streaming.job import StreamJob
 
 
-class AvroLoader:
+class AvroLoader(StreamJob):
     """Adds the records of each sound file once to the table ``orders``, and every file to the table ``ledger``.
 
     A rejected file adds no records; the ledger tells why, and the stream goes on.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._output_dir = output_dir
-        self.orders = BatchTable(spark, f"{output_dir}/orders", f"{ORDER_SCHEMA}, file_id bigint")
-        self.ledger = BatchTable(
-            spark, f"{output_dir}/ledger", "file_id bigint, file_path string, status string, reason string"
-        )
+        super().__init__(spark, output_dir)
+        self.orders = self.table("orders", f"{ORDER_SCHEMA}, file_id bigint")
+        self.ledger = self.table("ledger", "file_id bigint, file_path string, status string, reason string")
 
-    def start(self, avro_files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(avro_files.select("file_id", "file_path", "body"), self.apply, self._output_dir, interval)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("file_id", "file_path", "body")
 
-    def apply(self, avro_files: DataFrame, batch_no: int) -> None:
-        with cached(decode_avro(avro_files)) as records:
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        with cached(decode_avro(batch)) as records:
             self.orders.write(batch_no, sound(records).select(*ORDER_COLUMNS, "file_id"))
             one_per_file = records.where(F.isnull("record_no") | (F.col("record_no") == 1))
             status = F.when(has_outcome(REJECTED), "rejected").otherwise("loaded")

@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderstow.functions.exact_sums import scale_of, units_of, value_of
 from orderstow.functions.values import total
 from orderstow.operators.versions import VERSION_ORDER, replacements, signed_versions
-from orderstow.sources.batches import BatchTable
+from orderstow.streaming.job import StreamJob
 from orderstow.streaming.order_log import OrderLog
-from orderstow.streaming.runner import start_stream
 
 _FIGURES = ("product_category", "quantity", "total_price")
 _COUNTED = ("order_id", *VERSION_ORDER, *_FIGURES)
@@ -22,7 +20,7 @@ _TOTALS_SCHEMA = (
 )
 
 
-class LiveCategoryTotals:
+class LiveCategoryTotals(StreamJob):
     """Keeps the table ``totals`` current; each of its batches is the whole table after that micro-batch.
 
     A streaming aggregation can only add, but a changed order must also leave its old category. So a narrow log
@@ -31,16 +29,16 @@ class LiveCategoryTotals:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._output_dir = output_dir
+        super().__init__(spark, output_dir)
         self.counted = OrderLog(spark, f"{output_dir}/counted", _COUNTED_SCHEMA)
-        self.totals = BatchTable(spark, f"{output_dir}/totals", _TOTALS_SCHEMA)
+        self.totals = self.table("totals", _TOTALS_SCHEMA)
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(feed.select(*_COUNTED), self.apply, self._output_dir, interval)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*_COUNTED)
 
-    def apply(self, messages: DataFrame, batch_no: int) -> None:
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
         earlier = self.counted.versions(before=batch_no).drop("replaced")
-        arrived = messages.where(F.isnotnull("order_id")).select(*_COUNTED).withColumn("batch_no", F.lit(batch_no))
+        arrived = batch.where(F.isnotnull("order_id")).select(*_COUNTED).withColumn("batch_no", F.lit(batch_no))
         self.counted.add(batch_no, replacements(earlier, arrived, "batch_no").drop("batch_no"))
         opening = self.totals.read_last(before=batch_no).select("product_category", F.inline("parts"))
         self.totals.write(batch_no, _totals(opening.unionByName(_movements(self.counted.changes.read([batch_no])))))

@@ -7,16 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderstow.functions.values import known, total
-from orderstow.sources.batches import BatchTable
-from orderstow.streaming.runner import start_stream
+from orderstow.session import changed_settings, core_count
+from orderstow.streaming.job import StreamJob
 
 _FIGURES = {"message_count": "bigint", "late_messages": "bigint", "quantity": "bigint", "total_price": "double"}
 _SCHEMA = "change_day date, order_status string, " + ", ".join(f"{name} {kind}" for name, kind in _FIGURES.items())
 
 LATE_AFTER = timedelta(hours=24)
 
+# By default, state lives on the executors' heap. These keep it on disk and checkpoint only what a batch changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
-class DailyChanges:
+
+class DailyChanges(StreamJob):
     """Keeps the table ``days`` current; each of its batches is the whole table after that micro-batch.
 
     A message corrects its day however late it is, and a repeat never counts again. So there is no watermark, and
@@ -24,11 +34,19 @@ class DailyChanges:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._output_dir = output_dir
-        self.days = BatchTable(spark, f"{output_dir}/days", _SCHEMA)
+        super().__init__(spark, output_dir)
+        self.days = self.table("days", _SCHEMA)
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """A stream copies the session's settings when it starts. The session's own choice of state store stands."""
+        settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        # Spark never merges partitions of state, and each one costs a task and a file in every micro-batch.
+        settings[_PARTITIONS] = str(min(int(self.spark.conf.get(_PARTITIONS)), core_count(self.spark)))
+        with changed_settings(self.spark, settings):
+            return super().start(stream, interval)
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        messages = feed.where(F.isnotnull("order_status")).select(
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        messages = stream.where(F.isnotnull("order_status")).select(
             "message_id",
             F.col("changed_at").cast("date").alias("change_day"),
             "order_status",
@@ -36,10 +54,10 @@ class DailyChanges:
             "quantity",
             known("total_price").alias("total_price"),
         )
-        return start_stream(first_deliveries(messages), self.apply, self._output_dir, interval)
+        return first_deliveries(messages)
 
-    def apply(self, new_messages: DataFrame, batch_no: int) -> None:
-        added = new_messages.drop("message_id").withColumn("message_count", F.lit(1))
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        added = batch.drop("message_id").withColumn("message_count", F.lit(1))
         days = self.days.read_last(before=batch_no).unionByName(added).groupBy("change_day", "order_status")
         self.days.write(batch_no, days.agg(*(total(name).alias(name) for name in _FIGURES)))
 

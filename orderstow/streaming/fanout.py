@@ -4,32 +4,30 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderstow.operators.rollups import order_count, price_sum, quantity_sum
 from orderstow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderstow.session import concurrently
-from orderstow.sources.batches import BatchTable
 from orderstow.sources.formats import FORMATS
-from orderstow.streaming.runner import start_stream
+from orderstow.streaming.job import StreamJob
 
 
-class FormatFanout:
+class FormatFanout(StreamJob):
     """Adds each order exactly once to one folder per format.
 
     After a stop between two formats, the repeated micro-batch is written only to those that lack it.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._output_dir = output_dir
-        self.copies = [BatchTable(spark, f"{output_dir}/{each.folder}", ORDER_SCHEMA, each) for each in FORMATS]
+        super().__init__(spark, output_dir)
+        self.copies = [self.table(storage.folder, ORDER_SCHEMA, storage) for storage in FORMATS]
 
-    def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(orders.select(*ORDER_COLUMNS), self.apply, self._output_dir, interval)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*ORDER_COLUMNS)
 
-    def apply(self, orders: DataFrame, batch_no: int) -> None:
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
         lacking = [copy for copy in self.copies if not copy.has(batch_no)]
-        concurrently(orders.sparkSession, lambda copy: copy.write(batch_no, orders), lacking)
+        concurrently(batch.sparkSession, lambda copy: copy.write(batch_no, batch), lacking)
 
     def result(self) -> DataFrame:
         """Rows, distinct orders, units and revenue per format and category, from the files. Formats must agree.

@@ -1,32 +1,27 @@
 """A table with the latest version of every order in the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from orderstow.operators.versions import unusable_messages
 from orderstow.plans.upsert import QUARANTINE_SCHEMA, VERSIONED_ORDER_SCHEMA, best_messages
-from orderstow.sources.batches import BatchTable
+from orderstow.streaming.job import StreamJob
 from orderstow.streaming.order_log import OrderLog
-from orderstow.streaming.runner import start_stream
 
 
-class LatestOrders:
+class LatestOrders(StreamJob):
     """Inserts or replaces orders from a stream of messages, and sets the unusable messages aside.
 
     The version decides, not the time of arrival, so late and repeated messages need no watermark.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._output_dir = output_dir
+        super().__init__(spark, output_dir)
         self.orders = OrderLog(spark, f"{output_dir}/orders", VERSIONED_ORDER_SCHEMA)
-        self.quarantine = BatchTable(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = self.table("quarantine", QUARANTINE_SCHEMA)
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(feed, self.apply, self._output_dir, interval)
-
-    def apply(self, messages: DataFrame, batch_no: int) -> None:
-        self.quarantine.write(batch_no, unusable_messages(messages))
-        self.orders.add(batch_no, best_messages(messages))
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        self.quarantine.write(batch_no, unusable_messages(batch))
+        self.orders.add(batch_no, best_messages(batch))
 
     def result(self) -> DataFrame:
         """One row per order, with the ``message_id`` and ``changed_at`` of its version."""

@@ -3,33 +3,32 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from orderstow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderstow.session import cached
-from orderstow.sources.batches import BatchTable
 from orderstow.sources.landed import faulty, sound
-from orderstow.streaming.runner import start_stream
+from orderstow.streaming.job import StreamJob
 
 _QUARANTINE_SCHEMA = "file_id bigint, file_path string, record_no bigint, reason string, raw_text string"
 
 
-class TextLoader:
+class TextLoader(StreamJob):
     """Adds each sound record once to the table ``orders``, and each bad one to the table ``quarantine``.
 
     ``decode`` is the decoder of the stream's format. Unlike Avro, text is judged record by record.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, decode: Callable[[DataFrame], DataFrame]):
-        self._output_dir, self._decode = output_dir, decode
-        self.orders = BatchTable(spark, f"{output_dir}/orders", f"file_id bigint, {ORDER_SCHEMA}")
-        self.quarantine = BatchTable(spark, f"{output_dir}/quarantine", _QUARANTINE_SCHEMA)
+        super().__init__(spark, output_dir)
+        self._decode = decode
+        self.orders = self.table("orders", f"file_id bigint, {ORDER_SCHEMA}")
+        self.quarantine = self.table("quarantine", _QUARANTINE_SCHEMA)
 
-    def start(self, landed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(landed.drop("landed_at"), self.apply, self._output_dir, interval)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.drop("landed_at")
 
-    def apply(self, landed: DataFrame, batch_no: int) -> None:
-        with cached(self._decode(landed)) as records:
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        with cached(self._decode(batch)) as records:
             bad = faulty(records).select("file_id", "file_path", "record_no", "reason", "raw_text")
             self.quarantine.write(batch_no, bad)
             self.orders.write(batch_no, sound(records).select("file_id", *ORDER_COLUMNS))

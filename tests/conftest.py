@@ -2,10 +2,10 @@ import os
 
 import pytest
 
-from orderstow.session import build_session
+from orderstow.session import build_session, changed_settings
 from orderstow.sources.tables import TABLE_SCHEMAS
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -60,5 +60,5 @@ def many_partitions(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with settings(spark, as_at_scale):
+    with changed_settings(spark, as_at_scale):
         yield

@@ -1,7 +1,6 @@
 """Builders of small tables, and comparison of results. All people and orders here are made up for the tests."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -146,15 +145,3 @@ def plan_of(rows, mode="formatted"):
 def data_files(folder):
     """The data files under a folder, each with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in sorted(Path(folder).rglob("part-*"))}
-
-
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -11,6 +11,7 @@ from orderstow.plans.ingest import consolidate, load_records
 from orderstow.queries import changes
 from orderstow.queries import landed as queries
 from orderstow.schema import ORDER_COLUMNS
+from orderstow.session import changed_settings
 from orderstow.sources.formats import AVRO, CSV, JSON
 from orderstow.sources.landed_avro import decode_avro
 from orderstow.sources.landed_csv import decode_csv
@@ -18,7 +19,7 @@ from orderstow.sources.landed_json import decode_json
 from orderstow.sources.landing_folder import read_landing_folder
 from orderstow.sources.tables import read_landing_tables, read_table
 from tests.file_models import avro_file, csv_file, csv_records, json_records
-from tests.support import NAN, assert_same_rows, data_files, frame, landed, order, read_rows, settings
+from tests.support import NAN, assert_same_rows, data_files, frame, landed, order, read_rows
 
 
 @pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
@@ -199,7 +200,7 @@ def test_a_large_json_file_is_read_in_pieces_whose_line_ids_keep_its_order(spark
     lines = [json.dumps(order(number)) if number % 3 else "" for number in range(200)]
     for name in ("first.jsonl", "second.jsonl"):
         (tmp_path / name).write_text("\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}):
         landed_lines = read_landing_folder(spark, str(tmp_path), JSON)
         assert landed_lines.rdd.getNumPartitions() > 20
         rows = landed_lines.orderBy("file_path", "line_id").collect()

@@ -13,10 +13,10 @@ from orderstow.operators.strength import most_likely_strengths
 from orderstow.plans import forecast
 from orderstow.queries import history
 from orderstow.schema import TIME_METRICS
-from orderstow.session import local_table
+from orderstow.session import changed_settings, local_table
 from orderstow.sources.formats import FORMAT_NAMES
 from orderstow.sources.tables import read_benchmark_history
-from tests.support import assert_same_rows, dicts, frame, read_rows, result, run, settings
+from tests.support import assert_same_rows, dicts, frame, read_rows, result, run
 
 CUTOFF = datetime(2024, 10, 1)
 
@@ -39,7 +39,7 @@ def test_a_hot_group_of_equal_values_is_split_between_slices(groups):
 @pytest.mark.parametrize("slices", ["1", "8", "90"])
 def test_order_statistics_do_not_depend_on_the_slices(spark, groups, slices):
     rows, values = groups
-    with settings(spark, {"spark.sql.shuffle.partitions": slices}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": slices}):
         summary = exact_summary(rows, ["key"], "value", "no", {"p30": 0.3, "p95": 0.95}).collect()
         positions = with_positions(rows, ["key"], ["no"], weight="no").collect()
         series = with_preceding(slice_in_order(rows, ["key", "no"]), ["key"], "value", 5).collect()

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from orderstow.queries.catalogue import all_queries, sql_of
-from tests.support import assert_same_rows, plan_of, run_sql, settings
+from orderstow.session import changed_settings
+from tests.support import assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -44,7 +45,7 @@ def test_takes_empty_tables(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", WIDEST)
 def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_dir, name):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(QUERIES[name](spark, small_dir), "codegen"))
     assert max(map(int, sizes)) <= 8000
 
