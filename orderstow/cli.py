@@ -7,13 +7,14 @@ import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstow.operators.rollups import sales_by
 from orderstow.operators.scorecard import verdicts
 from orderstow.plans import forecast, lookalike
 from orderstow.plans.compaction import compact_avro
-from orderstow.plans.comparison import benchmark_presets, benchmark_synthetic, compare_codecs, compare_formats
+from orderstow.plans.comparison import benchmark_presets, benchmark_synthetic, compare_codecs, compare_formats, warm_up
 from orderstow.plans.daily_totals import apply_daily_batches
 from orderstow.plans.export import export_checked_avro, export_in_date_order, export_orders, verify_export
 from orderstow.plans.ingest import consolidate, load_records
@@ -23,6 +24,7 @@ from orderstow.plans.upsert import merge_feed
 from orderstow.queries.catalogue import all_queries
 from orderstow.schema import PRESET_ROWS
 from orderstow.session import build_session, local_table
+from orderstow.sources.foreign import read_orders
 from orderstow.sources.formats import FORMATS, find_format, write_and_read
 from orderstow.sources.landed_avro import decode_avro
 from orderstow.sources.landed_csv import decode_csv
@@ -91,6 +93,7 @@ _GENERATOR = (_SEED, _option("--value-lists", help="Parquet table of value lists
 _DATASET = (
     _option("dataset", help="file or folder of orders"),
     _option("--stored-as", default="parquet", type=str.lower, choices=[storage.folder for storage in FORMATS]),
+    _option("--one-line-each", action="store_true", help="no CSV field holds a line break, so files can be split"),
 )
 
 
@@ -100,13 +103,14 @@ def _generator(spark: SparkSession, arguments: Arguments) -> dict:
     return {"seed": arguments.seed, "vocabulary": vocabulary}
 
 
-def _measuring(arguments: Arguments) -> dict:
+def _start_measuring(spark: SparkSession, arguments: Arguments) -> dict:
+    warm_up(spark)
     history = RunHistory(arguments.history, arguments.machine) if arguments.history else None
     return {"repeats": arguments.repeats, "history": history}
 
 
 def _dataset(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    return find_format(arguments.stored_as).read(spark, arguments.dataset)
+    return read_orders(spark, arguments.dataset, find_format(arguments.stored_as), arguments.one_line_each)
 
 
 def _stored_and_feed(spark: SparkSession, arguments: Arguments) -> list[DataFrame]:
@@ -122,14 +126,14 @@ def _stored_and_feed(spark: SparkSession, arguments: Arguments) -> list[DataFram
 )
 def _benchmark(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Generate and profile orders, compare the four formats on them, and publish results and report."""
-    settings = _generator(spark, arguments) | _measuring(arguments)
+    settings = _generator(spark, arguments) | _start_measuring(spark, arguments)
     return benchmark_synthetic(spark, arguments.output, arguments.rows, **settings)
 
 
 @_command("preset", _option("names", nargs="+", type=str.lower, choices=PRESET_ROWS), *_GENERATOR, *_MEASURING, _OUTPUT)
 def _preset(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run the benchmark at preset sizes, keeping one report per preset."""
-    settings = _generator(spark, arguments) | _measuring(arguments)
+    settings = _generator(spark, arguments) | _start_measuring(spark, arguments)
     return benchmark_presets(spark, arguments.output, arguments.names, **settings)
 
 
@@ -138,13 +142,16 @@ def _preset(spark: SparkSession, arguments: Arguments) -> DataFrame:
 )
 def _compare(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Compare the four formats on your own orders."""
-    return compare_formats(_dataset(spark, arguments), arguments.output, arguments.test_type, **_measuring(arguments))
+    orders = _dataset(spark, arguments)
+    return compare_formats(orders, arguments.output, arguments.test_type, **_start_measuring(spark, arguments))
 
 
 @_command("codecs", *_DATASET, _REPEATS, _OUTPUT)
 def _codecs(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Compare every codec of every format on your own orders."""
-    return compare_codecs(_dataset(spark, arguments), arguments.output, arguments.repeats)
+    orders = _dataset(spark, arguments)
+    warm_up(spark)
+    return compare_codecs(orders, arguments.output, arguments.repeats)
 
 
 @_command("generate", _ROWS, _FORMAT_NAMES, *_GENERATOR, _OUTPUT)
@@ -316,7 +323,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("orderstow").setLevel(logging.INFO)
     try:
         arguments.run(build_session(arguments.master), arguments).show(arguments.show, truncate=60)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         print(f"orderstow: {error}", file=sys.stderr)
         return 2
     return 0

@@ -3,14 +3,17 @@ import json
 from itertools import product
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from orderstow.operators.rollups import category_totals
 from orderstow.operators.scans import equal_to
-from orderstow.schema import ORDER_COLUMNS
+from orderstow.schema import ORDER_COLUMNS, ORDER_TYPES
 from orderstow.sources import avro_container, files
+from orderstow.sources.foreign import read_orders
 from orderstow.sources.formats import AVRO, CSV, FORMAT_NAMES, FORMATS, JSON, PARQUET, find_format
 from tests.awkward import TEXTS
 from tests.support import INF, NAN, assert_same_rows, data_files, frame, order, plan_of
@@ -72,6 +75,29 @@ def test_csv_is_readable_by_a_standard_reader(spark, out):
     assert found == {row["order_id"]: (row["customer_review"], "") for row in orders}
 
 
+@pytest.mark.parametrize(
+    "storage, write, options",
+    [
+        (PARQUET, pd.DataFrame.to_parquet, {}),
+        (JSON, pd.DataFrame.to_json, {"orient": "records", "lines": True}),
+        (CSV, pd.DataFrame.to_csv, {"index": False}),
+        (CSV, pd.DataFrame.to_csv, {"index": False, "lineterminator": "\r\n"}),
+    ],
+)
+def test_datasets_written_by_pandas_are_read_under_the_order_schema(spark, out, storage, write, options):
+    orders = [order(1, customer_review='two\n"lines"'), order(2, customer_rating=None)]
+    write(pd.DataFrame(orders), out, **options)
+    stored = read_orders(spark, out, storage)
+    assert stored.dtypes == list(ORDER_TYPES.items())
+    assert_same_rows(stored, orders)
+
+
+def test_a_foreign_rating_is_not_cut_to_fit(spark, out):
+    pd.DataFrame([order(customer_rating=4.5)]).to_csv(out, index=False)
+    with pytest.raises(SparkRuntimeException, match="customer_rating is not a 32-bit integer: 4.5"):
+        read_orders(spark, out, CSV, one_line_each=True).collect()
+
+
 def test_json_lines_hold_all_keys_in_order_with_nulls(spark, out):
     JSON.write(frame(spark, "shop_orders", [order(1)]), out)
     [line] = [line for path in data_files(out) for line in path.read_text().splitlines()]
