@@ -21,6 +21,8 @@ Step = Callable[[np.ndarray, np.ndarray, list], np.ndarray]
 # A type may contain itself, but a value that is nested deeper than this counts as damaged.
 _MAX_NESTING = 100
 
+_TRIES_AT_A_TIME = 2**16
+
 
 def read_longs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The variable-length numbers at the positions, and the positions after them."""
@@ -92,10 +94,23 @@ def in_turn(steps: Sequence[Step]) -> Step:
     return step
 
 
+def tabulated(steps: Sequence[Step], data: np.ndarray) -> Step:
+    """``in_turn`` as a lookup, from trying a record at every byte. Nearly all tries fail within a few fields."""
+    ends = np.full(len(data), len(data), np.min_scalar_type(len(data)))
+    for first in range(0, len(data), _TRIES_AT_A_TIME):
+        starts = at = np.arange(first, min(first + _TRIES_AT_A_TIME, len(data)))
+        for step in steps:
+            at = step(data, at, [])
+            (possible,) = (at < len(data)).nonzero()
+            starts, at = starts[possible], at[possible]
+        ends[starts] = at
+    return lambda data, at, texts: ends[at]
+
+
 def _step(schema: Any, named: dict[str, Step]) -> Step:
     match schema:
         case str():
-            return _PRIMITIVES.get(schema) or named[_short_name({"name": schema})]
+            return PRIMITIVES.get(schema) or named[_short_name({"name": schema})]
         case list():
             return _union([_step(branch, named) for branch in schema])
         case {"type": "array"}:
@@ -171,7 +186,7 @@ def _repeated(item: Step) -> Step:
     return step
 
 
-_PRIMITIVES: dict[str, Step] = {
+PRIMITIVES: dict[str, Step] = {
     "null": _fixed(0),
     "boolean": _fixed(1),
     "int": _number_within(-(2**31), 2**31),

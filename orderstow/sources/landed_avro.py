@@ -39,6 +39,9 @@ _PIECE_SCHEMA = pa.schema({"piece_no": pa.int32(), "records_before": pa.int64(),
 # Blocks are uncompressed and decoded about this many bytes at a time.
 _CHUNK_BYTES = 8 * 1024 * 1024
 
+# One step over a record takes as long as tabulating this many bytes.
+_BYTES_PER_STEP = 6_000
+
 
 class _Layout(NamedTuple):
     """A file schema that fits the order schema: the type branches of each field, and the steps over the fields."""
@@ -217,7 +220,7 @@ def _decode_blocks(
     data = np.frombuffer(b"".join([*(block.data for block in blocks), avro_values.PADDING]), np.uint8)
     ends = np.cumsum([len(block.data) for block in blocks])
 
-    starts, block_of, stops = _find_records(data, ends, counts, avro_values.in_turn(layout.steps))
+    starts, block_of, stops = _find_records(data, ends, counts, _over_record(layout, data, counts.max()))
     reasons.update(dict.fromkeys(file_numbers[stops < ends], "block size differs from that of its records"))
     reasons.update(dict.fromkeys(file_numbers[stops > ends], "undecodable block"))
     borders, texts = [starts], []
@@ -236,6 +239,14 @@ def _decode_blocks(
     return file_numbers[block_of[kept]], values
 
 
+def _over_record(layout: _Layout, data: np.ndarray, longest_block: int) -> avro_values.Step:
+    """With few and long blocks, a table is cheaper than many steps. A false start in an array could run for ages."""
+    is_flat = all(kind in avro_values.PRIMITIVES for branches in layout.branches.values() for kind in branches)
+    if is_flat and longest_block * _BYTES_PER_STEP > len(data):
+        return avro_values.tabulated(layout.steps, data)
+    return avro_values.in_turn(layout.steps)
+
+
 def _find_records(
     data: np.ndarray, ends: np.ndarray, counts: np.ndarray, over_record: avro_values.Step
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

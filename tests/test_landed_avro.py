@@ -21,6 +21,12 @@ SCHEMA = avro_order_schema()
 ONE_RECORD = avro_value(SCHEMA, order())
 
 
+@pytest.fixture(params=[0, 10**9], ids=["blocks in step", "by table"])
+def either_way(request, monkeypatch):
+    """The two ways of finding where records start."""
+    monkeypatch.setattr(landed_avro, "_BYTES_PER_STEP", request.param)
+
+
 def avro_table(spark, bodies):
     return frame(spark, "avro_files", [landed(number, body) for number, body in enumerate(bodies)])
 
@@ -46,7 +52,7 @@ def test_agrees_with_the_java_library_on_the_landed_files(spark, data_dir, tmp_p
     assert_same_rows(sound(records).select(*ORDER_COLUMNS), dicts(AVRO.read(spark, str(tmp_path))))
 
 
-def test_fields_match_by_name_across_schema_versions(spark):
+def test_fields_match_by_name_across_schema_versions(spark, either_way):
     backwards = SCHEMA | {"fields": SCHEMA["fields"][::-1]}
     annotated = changed_schema(city={"type": "string", "avro.java.string": "String"}, customer_rating=["int", "null"])
     older = changed_schema(drop=OPTIONAL_COLUMNS)
@@ -76,7 +82,7 @@ def test_unknown_fields_of_every_type_are_stepped_over(spark):
     assert_same_rows(decoded_orders(spark, avro_file([row | values for row in ORDERS], schema)), ORDERS)
 
 
-def test_unusable_files_are_rejected_whole_with_a_reason(spark):
+def test_unusable_files_are_rejected_whole_with_a_reason(spark, either_way):
     good, header = avro_file(ORDERS[:7]), avro_header(SCHEMA)
     cases = [
         (b"", "not an Avro container file"),
