@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderstow.functions.columns import constant_array
 from orderstow.operators.history import finite_measurements
 from orderstow.schema import TIME_METRICS
+from orderstow.sources.files import scratch_folder
 from orderstow.sources.formats import FORMAT_NAMES, PARQUET, write_and_read
 
 log = logging.getLogger(__name__)
@@ -32,24 +33,10 @@ _LOG_LIMIT = 700
 def train(runs: DataFrame, results: DataFrame, model_path: str) -> DataFrame:
     """Fit the model to the positive, finite times of ``runs``, save it and return the saved model."""
     times = _measured_times(runs.where(F.col("record_count") > 0), results)
-    # Equal rates are counted first, so that the medians of the four levels work on few rows.
-    rates = {"log_rate": _log_rate(F.col("startup_orders")), "log_plain_rate": _log_rate(0.0)}
-    counted = (
-        times.join(_startup_costs(times), _WORKLOAD)
-        .withColumns({name: _in_thousandths(rate) for name, rate in rates.items()})
-        .groupingSets([[*_WORKLOAD, "machine", name] for name in rates], *_WORKLOAD, "machine", *rates)
-        .agg(F.max("startup_orders").alias("startup_orders"), F.count("*").alias("repeats"))
-    )
-    fitted = (
-        counted.rollup(*_WORKLOAD, "machine")
-        .agg(
-            F.avg("startup_orders").alias("startup_orders"),
-            *((F.percentile(name, 0.5, F.col("repeats")) / 1000).alias(name) for name in rates),
-            F.sum(F.when(F.isnotnull("log_rate"), F.col("repeats"))).alias("measurements"),
-        )
-        .where(F.isnull("machine") | (F.col("measurements") >= _FEWEST_MEASUREMENTS_PER_MACHINE))
-    )
-    PARQUET.write(fitted, model_path)
+    with scratch_folder(runs.sparkSession) as scratch:
+        # Once they are written, Spark knows that these rows are few, and does not shuffle all times by workload.
+        startup_costs = write_and_read(_startup_costs(times), f"{scratch}/startup-costs")
+        PARQUET.write(_median_rates(times.join(startup_costs, _WORKLOAD)), model_path)
     return load_model(runs.sparkSession, model_path)
 
 
@@ -135,6 +122,25 @@ def _startup_costs(times: DataFrame) -> DataFrame:
     )
 
 
+def _median_rates(times: DataFrame) -> DataFrame:
+    """The rows of the model. Equal rates are counted first, so that the medians of all four levels see few rows."""
+    rates = {"log_rate": _log_rate(F.col("startup_orders")), "log_plain_rate": _log_rate(0.0)}
+    counted = (
+        times.withColumns({name: _in_thousandths(rate) for name, rate in rates.items()})
+        .groupingSets([[*_WORKLOAD, "machine", name] for name in rates], *_WORKLOAD, "machine", *rates)
+        .agg(F.max("startup_orders").alias("startup_orders"), F.count("*").alias("repeats"))
+    )
+    return (
+        counted.rollup(*_WORKLOAD, "machine")
+        .agg(
+            F.avg("startup_orders").alias("startup_orders"),
+            *((F.percentile(name, 0.5, F.col("repeats")) / 1000).alias(name) for name in rates),
+            F.sum(F.when(F.isnotnull("log_rate"), F.col("repeats"))).alias("measurements"),
+        )
+        .where(F.isnull("machine") | (F.col("measurements") >= _FEWEST_MEASUREMENTS_PER_MACHINE))
+    )
+
+
 def _general_rates(model: DataFrame) -> list[dict]:
     """The figures for any machine of each of the sixteen workloads, from the most specific row that the model has."""
     is_registered = F.isnull("format_name") | F.col("format_name").isin(*FORMAT_NAMES)

@@ -26,8 +26,8 @@ SOUND, BAD, REJECTED, BLANK = "sound", "bad", "rejected", "blank"
 # A file up to this size is always left to one task.
 SMALL_FILE_BYTES = 2 * BYTES_PER_MB
 
-# Spark holds no larger value.
-_LARGEST_FILE_MEGABYTES = 2048
+# Spark holds no value beyond 2 GB, which takes about this much of a compressed table.
+_LARGEST_FILE_MEGABYTES = 512
 
 # From text to each type. An int goes by way of a double, because 4.0 and 4e0 are whole numbers too.
 _TYPED_VALUES = {"string": "{}", "double": "try_cast({} AS DOUBLE)", "int": "try_cast(try_cast({} AS DOUBLE) AS INT)"}
