@@ -31,6 +31,7 @@ def apply_daily_batches(stored: DataFrame, feed: DataFrame, output_dir: str) ->
 
     ``feed`` may be the whole history or just what is new. Written snapshots never change: a message that turns
     up for a day already closed counts from the next new day on, and one that was applied before changes nothing.
+    A feed without a new day is not applied, so its late messages have to be given again with the next day's.
 
     Only the first run adds up ``stored``. Later ones start from the last snapshot and look up the orders that the
     feed touches in ``stored`` and in the narrow table ``changes``. A run counts once its snapshots are written.

@@ -39,7 +39,9 @@ def record_schema(schema: bytes) -> dict:
     """The schema of a header, provided that it is a record with named fields."""
     try:
         record = json.loads(schema)
-        is_record = record["type"] == "record" and all(isinstance(field["name"], str) for field in record["fields"])
+        # This fails for a name that is no text, or no valid Unicode.
+        "".join(field["name"] for field in record["fields"]).encode()
+        is_record = record["type"] == "record"
     except DECODING_ERRORS:
         is_record = False
     if not is_record:

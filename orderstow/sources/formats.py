@@ -16,8 +16,8 @@ TARGET_FILE_BYTES = 128 * BYTES_PER_MB
 # A file that one task must read alone (CSV, or anything gzipped) is cut at about 128 MB of orders.
 _ROWS_PER_TEXT_FILE = "500000"
 
-# Readers tell a finished dataset by its _SUCCESS marker, so it is written whatever the cluster's default is.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Whatever the cluster's defaults are, a write replaces all folders of its dataset and marks it with _SUCCESS.
+_WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,7 +45,7 @@ class StorageFormat:
         if not files.is_replaceable(rows.sparkSession, path):
             raise FileExistsError(f"{path} holds files that are no earlier output")
         options = self._options([name for name in rows.columns if name not in folders], codec)
-        rows.write.save(path, self.source, "overwrite", list(folders) or None, **options, **_MARK_SUCCESS)
+        rows.write.save(path, self.source, "overwrite", list(folders) or None, **options, **_WHOLE_AND_MARKED)
 
     def read(self, spark: SparkSession, path: str, schema: str | StructType = ORDER_SCHEMA) -> DataFrame:
         """Scan a dataset under a declared schema. A folder without data files is an error."""

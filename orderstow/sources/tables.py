@@ -26,6 +26,9 @@ TABLE_SCHEMAS = {
 # A backlog is worked off in micro-batches of at most this many files, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
 
+# By default a stream passes over a file that is a week older than the newest, as one that was moved in may be.
+_ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -37,7 +40,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table as a stream of its files, those that are added later too."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
     # The file source takes a single file only when it is named by a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

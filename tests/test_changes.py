@@ -1,5 +1,6 @@
 """Merges, daily batches and streams: whatever the order, the batches and the stops, the result is that of SQL."""
 
+import os
 import random
 import struct
 from contextlib import contextmanager
@@ -182,6 +183,15 @@ def test_text_stream(spark, awkward_dir, tmp_path):
     assert_same_rows(job.quarantine.read(), dicts(bad.select(job.quarantine.read().columns)))
 
 
+def test_a_file_that_turns_up_with_a_very_old_time_is_not_passed_over(spark, tmp_path):
+    feed = [message(1, 1), message(2, 2)]
+    deliver(tmp_path, "order_feed", feed, [0], pieces=2)
+    work_off(spark, LatestOrders, tmp_path, "order_feed")
+    deliver(tmp_path, "order_feed", feed, [1], pieces=2)
+    os.utime(tmp_path / "order_feed.parquet/1.parquet", (START.timestamp(), START.timestamp()))
+    assert work_off(spark, LatestOrders, tmp_path, "order_feed").result().count() == 2
+
+
 def test_huge_and_infinite_amounts_leave_no_trace_once_replaced(spark, out):
     first = [message(1, 1, total_price=0.1), message(2, 2, total_price=1e300), message(3, 3, total_price=INF)]
     second = [message(4, 2, total_price=0.2), message(5, 3, total_price=-INF, product_category="Toys")]

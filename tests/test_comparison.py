@@ -5,10 +5,12 @@ from pathlib import Path
 import pytest
 
 from orderstow.plans.comparison import benchmark_presets, benchmark_synthetic, compare_codecs, compare_formats
+from orderstow.plans.measuring import ready_to_write
 from orderstow.plans.reports import publish_latest_reports
 from orderstow.queries import benchmarks
 from orderstow.schema import METRICS
-from orderstow.sources.formats import FORMAT_NAMES
+from orderstow.sources.formats import FORMAT_NAMES, write_and_read
+from orderstow.sources.synthetic import generate_orders
 from orderstow.sources.tables import read_table
 from tests.support import NAN, data_files, frame, order, read_rows, result, run
 
@@ -64,6 +66,14 @@ def test_a_refusing_format_fails_alone_and_leaves_no_earlier_output(spark, out):
     assert "Avro" not in report(out, "general")
 
 
+def test_a_small_dataset_is_written_by_all_cores_and_not_left_in_the_cache(spark, tmp_path):
+    orders = write_and_read(generate_orders(spark, 30_000, partitions=1), str(tmp_path / "orders"))
+    with ready_to_write(orders) as source:
+        assert source.is_cached and source.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        assert source.count() == 30_000 and source.exceptAll(orders).isEmpty()
+    assert not source.is_cached
+
+
 def test_the_unchecked_feed_fails_only_avro(spark, data_dir):
     feed = read_rows(data_dir, "order_feed")
     ok = ("ok", len(feed), sum(row["product_category"] == "Electronics" for row in feed))

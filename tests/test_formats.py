@@ -12,6 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from orderstow.operators.rollups import category_totals
 from orderstow.operators.scans import equal_to
 from orderstow.schema import ORDER_COLUMNS, ORDER_TYPES
+from orderstow.session import changed_settings
 from orderstow.sources import avro_container, files
 from orderstow.sources.foreign import read_orders
 from orderstow.sources.formats import AVRO, CSV, FORMAT_NAMES, FORMATS, JSON, PARQUET, find_format
@@ -55,6 +56,13 @@ def test_second_write_replaces_the_first(spark, out, storage):
     assert_same_rows(storage.read(spark, out), [order(3)])
 
 
+def test_no_earlier_folder_is_left_on_a_cluster_that_overwrites_folder_by_folder(spark, out):
+    with changed_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for country in ("UK", "Japan"):
+            PARQUET.write(frame(spark, "shop_orders", [order(country=country)]), out, folders=["country"])
+    assert PARQUET.read(spark, out).select("country").collect() == [("Japan",)]
+
+
 @every_format
 def test_filter_and_columns_reach_the_scan(spark, out, storage):
     storage.write(frame(spark, "shop_orders", [order(1)]), out)

@@ -89,6 +89,7 @@ def test_unusable_files_are_rejected_whole_with_a_reason(spark, either_way):
         (b"upload interrupted", "not an Avro container file"),
         (header[:-1], "unreadable header"),
         (avro_header("string"), "header holds no record schema"),
+        (avro_header(changed_schema(extra=[(chr(0xD800), "int")])), "header holds no record schema"),
         (avro_header(SCHEMA, "snappy"), "unsupported codec snappy"),
         (avro_header(changed_schema(drop=["city"])), "schema lacks city"),
         (avro_header(changed_schema(quantity="long")), "schema gives quantity another type"),
