@@ -4,13 +4,14 @@
 makes the same rows. Draws with different names are independent.
 """
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import constant_array
+from orderstow.functions.columns import constant_array, quoted
 
 # Ten base-36 digits use under 52 bits of a 64-bit hash, which leaves the remainder's bias below 0.1%.
 _CHARACTERS_PER_HASH = 10
@@ -26,8 +27,9 @@ class Draws:
 
     def below(self, name: str, limit: int | Column) -> Column:
         """A whole number from 0 up to, but without, ``limit``."""
-        salt = F.xxhash64(F.lit(f"{self.seed}/{name}"))
-        return F.pmod(F.xxhash64(salt, self.row_key), F.lit(limit))
+        salt = int.from_bytes(hashlib.blake2b(f"{self.seed}/{name}".encode(), digest_size=7).digest())
+        hashed = f"xxhash64({salt}L, {quoted(self.row_key)})"
+        return F.expr(f"pmod({hashed}, {limit})") if isinstance(limit, int) else F.pmod(F.expr(hashed), limit)
 
     def integer(self, name: str, least: int, greatest: int) -> Column:
         return (self.below(name, greatest - least + 1) + least).cast("int")
@@ -44,7 +46,7 @@ class Draws:
         return F.get(array, self.below(name, F.size(array)).cast("int"))
 
     def choice(self, name: str, values: Sequence, element_type: str = "string") -> Column:
-        return self.element(name, constant_array(values, element_type))
+        return F.get(constant_array(values, element_type), self.below(name, len(values)).cast("int"))
 
     def text(self, name: str, length: int) -> Column:
         """``length`` characters from A-Z and 0-9."""

@@ -15,7 +15,7 @@ from orderstow.schema import BYTES_PER_MB, ORDER_COLUMNS, ORDER_TYPES
 from orderstow.session import concurrently, core_count, local_table
 from orderstow.sources import files
 from orderstow.sources.formats import FORMATS, TARGET_FILE_BYTES, StorageFormat, write_and_read
-from orderstow.sources.synthetic import DEFAULT_SEED, generate_orders
+from orderstow.sources.synthetic import DEFAULT_SEED, as_orders, drawn_values, row_numbers
 from orderstow.sources.vocabulary import STANDARD_VOCABULARY, Vocabulary
 
 log = logging.getLogger(__name__)
@@ -108,12 +108,13 @@ def generate_to_size(
     # The number of files stays the same between guesses, so that the size grows smoothly with the rows.
     busy_cores = min(core_count(spark), target_bytes // _FEWEST_BYTES_PER_TASK)
     partitions = max(busy_cores, math.ceil(target_bytes / TARGET_FILE_BYTES))
+    values = drawn_values(seed, vocabulary)
 
     def fit(storage: StorageFormat) -> dict:
         path = f"{output_dir}/{storage.folder}"
         tried, guess = [], max(1, target_bytes // NOMINAL_BYTES_PER_ORDER)
         while True:
-            storage.write(generate_orders(spark, guess, seed, vocabulary, partitions), path)
+            storage.write(as_orders(row_numbers(spark, guess, partitions).withColumns(values)), path)
             size = files.stored_bytes(spark, path)
             log.info("%s: %d orders take %d of %d bytes", storage.name, guess, size, target_bytes)
             tried.append((guess, size))

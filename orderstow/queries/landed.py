@@ -8,7 +8,6 @@ from orderstow.operators.rollups import category_totals
 from orderstow.operators.scans import equal_to
 from orderstow.plans.compaction import compact_avro
 from orderstow.plans.ingest import consolidate, load_records
-from orderstow.queries.scans import AGGREGATION_COLUMNS
 from orderstow.queries.sql_parts import CATEGORY_TOTALS_SQL
 from orderstow.schema import ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
 from orderstow.sources.files import work_folder
@@ -112,7 +111,7 @@ def filter_eq_avro(spark: SparkSession, data_dir: str, category: str = "Electron
 
 def category_rollup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and number of sound records per product category, straight from landed CSV files."""
-    return category_totals(sound(decode_csv(read_table(spark, data_dir, "csv_files"))))
+    return category_totals(sound(decode_csv(read_table(spark, data_dir, "csv_files"))), ids_are_filled=True)
 
 
 CATEGORY_ROLLUP_CSV_SQL = f"SELECT {CATEGORY_TOTALS_SQL} FROM ({INGEST_CSV_FILES_SQL}) GROUP BY product_category"
@@ -120,7 +119,7 @@ CATEGORY_ROLLUP_CSV_SQL = f"SELECT {CATEGORY_TOTALS_SQL} FROM ({INGEST_CSV_FILES
 
 def category_rollup_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and number of sound records per product category, straight from landed JSON Lines."""
-    return category_totals(sound(decode_json(read_table(spark, data_dir, "json_lines"))))
+    return category_totals(sound(decode_json(read_table(spark, data_dir, "json_lines"))), ids_are_filled=True)
 
 
 CATEGORY_ROLLUP_JSON_SQL = f"SELECT {CATEGORY_TOTALS_SQL} FROM ({INGEST_JSON_LINES_SQL}) GROUP BY product_category"
@@ -129,7 +128,8 @@ CATEGORY_ROLLUP_JSON_SQL = f"SELECT {CATEGORY_TOTALS_SQL} FROM ({INGEST_JSON_LIN
 def category_rollup_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and number of records per product category, straight from the sound landed Avro files."""
     bodies = read_table(spark, data_dir, "avro_files").select("file_id", "body")
-    return category_totals(sound(decode_avro(bodies, AGGREGATION_COLUMNS)))
+    records = decode_avro(bodies, ["product_category", "total_price", "quantity"])
+    return category_totals(sound(records), ids_are_filled=True)
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

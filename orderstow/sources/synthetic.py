@@ -36,11 +36,14 @@ def generate_orders(
     A product name belongs to its category, a city to its country, and the total is quantity times unit price.
     Everything else is independent, the three dates too. More rows only add to the orders of fewer.
     """
-    numbers, draws = row_numbers(spark, row_count, partitions), Draws(seed)
+    return as_orders(row_numbers(spark, row_count, partitions).withColumns(drawn_values(seed, vocabulary)))
+
+
+def drawn_values(seed: int, vocabulary: Vocabulary) -> dict[str, Column]:
+    """Every order column but the total, as an expression of the row number ``id``."""
+    draws = Draws(seed)
     values = {**identity_values(draws), **_listed_values(draws, vocabulary), **_measured_values(draws)}
-    for name, null_share in NULL_SHARES.items():
-        values[name] = draws.sometimes_null(name, null_share, values[name])
-    return as_orders(numbers.withColumns(values))
+    return values | {name: draws.sometimes_null(name, share, values[name]) for name, share in NULL_SHARES.items()}
 
 
 def row_numbers(spark: SparkSession, row_count: int, partitions: int | None = None) -> DataFrame:
