@@ -9,7 +9,7 @@ from orderstow.operators.scans import equal_to
 from orderstow.plans.compaction import compact_avro
 from orderstow.plans.ingest import consolidate, load_records
 from orderstow.queries.sql_parts import CATEGORY_TOTALS_SQL
-from orderstow.schema import ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
+from orderstow.schema import ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS, TEXT_COLUMNS
 from orderstow.sources.files import work_folder
 from orderstow.sources.landed import sound
 from orderstow.sources.landed_avro import decode_avro
@@ -73,7 +73,7 @@ INGEST_JSON_LINES_SQL = f"""
 WITH lines AS (
     SELECT line_id, file_id, [{", ".join(f"max(value ->> '$') FILTER (WHERE key = '{n}')" for n in ORDER_COLUMNS)}] AS f
     FROM ({_JSON_ENTRIES_SQL}) WHERE key IN {ORDER_COLUMNS} AND type != 'NULL' GROUP BY line_id, file_id
-    HAVING bool_and((type = 'VARCHAR') = (key IN {tuple(n for n in ORDER_COLUMNS if ORDER_TYPES[n] == "string")}))
+    HAVING bool_and((type = 'VARCHAR') = (key IN {TEXT_COLUMNS}))
 )
 SELECT line_id, file_id, {_TYPED_FIELDS_SQL} FROM lines WHERE {_FIELDS_ARE_SOUND_SQL}
 """

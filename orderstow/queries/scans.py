@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderstow.functions.predicates import Filter
 from orderstow.functions.values import JSON_NUMBER
 from orderstow.operators import scans
-from orderstow.operators.saved_filters import filter_totals, read_filters
+from orderstow.operators.saved_filters import filter_totals, folder_reads, read_filters
 from orderstow.queries.sql_parts import FEED_WITHOUT_NAN_SQL, PRICE_SUM_SQL, known_sql
-from orderstow.schema import ORDER_TYPES
+from orderstow.schema import ORDER_TYPES, TEXT_COLUMNS
 from orderstow.sources.tables import read_table
+from orderstow.sources.vocabulary import LISTED_COLUMNS
 
 AGGREGATION_COLUMNS = ("product_category", "total_price", "quantity", "order_id")
 
@@ -106,27 +107,30 @@ _ORDER_CELLS_SQL = " UNION ALL ".join(
     + " FROM shop_orders"
     for name, kind in ORDER_TYPES.items()
 )
+_CONDITIONS_SQL = f"""
+SELECT *, [TRY_CAST(o AS DOUBLE) FOR o IN operands] AS numbers,
+    field_name IN {tuple(ORDER_TYPES)}
+    AND (comparison IN ('in', 'not in') OR comparison IN ('=', '==', '!=', '<', '<=', '>', '>=') AND len(operands) = 1)
+    AND len([o FOR o IN operands IF o IS NULL]) = 0
+    AND (field_name IN {TEXT_COLUMNS}
+        OR len([o FOR o IN operands IF NOT regexp_full_match(o, '{JSON_NUMBER}')]) = 0) AS is_valid
+FROM scan_filters
+"""
+_COMPARED_SQL = """
+    coalesce(list_contains(operands, text), list_contains(numbers, number), FALSE) AS is_listed,
+    coalesce(text < operands[1], number < numbers[1], FALSE) AS is_less,
+    coalesce(text > operands[1], number > numbers[1], FALSE) AS is_greater
+"""
+_HOLDS_SQL = """CASE comparison
+    WHEN 'not in' THEN NOT is_listed WHEN '!=' THEN is_less OR is_greater
+    WHEN '<' THEN is_less WHEN '<=' THEN is_less OR is_listed
+    WHEN '>' THEN is_greater WHEN '>=' THEN is_greater OR is_listed ELSE is_listed END"""
 SAVED_FILTER_ROLLUP_SQL = f"""
-WITH conditions AS (
-    SELECT *, [TRY_CAST(o AS DOUBLE) FOR o IN operands] AS numbers,
-        field_name IN {tuple(ORDER_TYPES)}
-        AND (comparison IN ('in', 'not in')
-            OR comparison IN ('=', '==', '!=', '<', '<=', '>', '>=') AND len(operands) = 1)
-        AND len([o FOR o IN operands IF o IS NULL]) = 0
-        AND (field_name IN {tuple(name for name, kind in ORDER_TYPES.items() if kind == "string")}
-            OR len([o FOR o IN operands IF NOT regexp_full_match(o, '{JSON_NUMBER}')]) = 0) AS is_valid
-    FROM scan_filters
-), tested AS (
-    SELECT *, coalesce(list_contains(operands, text), list_contains(numbers, number), FALSE) AS is_listed,
-        coalesce(text < operands[1], number < numbers[1], FALSE) AS is_less,
-        coalesce(text > operands[1], number > numbers[1], FALSE) AS is_greater
-    FROM conditions JOIN ({_ORDER_CELLS_SQL}) USING (field_name)
+WITH conditions AS ({_CONDITIONS_SQL}), tested AS (
+    SELECT *, {_COMPARED_SQL} FROM conditions JOIN ({_ORDER_CELLS_SQL}) USING (field_name)
 ), matched AS (
     SELECT DISTINCT filter_id, order_id, total_price FROM tested GROUP BY filter_id, branch_no, order_id, total_price
-    HAVING bool_and(CASE comparison
-        WHEN 'not in' THEN NOT is_listed WHEN '!=' THEN is_less OR is_greater
-        WHEN '<' THEN is_less WHEN '<=' THEN is_less OR is_listed
-        WHEN '>' THEN is_greater WHEN '>=' THEN is_greater OR is_listed ELSE is_listed END)
+    HAVING bool_and({_HOLDS_SQL})
 ), totals AS (
     SELECT filter_id, is_valid, count(order_id) AS matches, {PRICE_SUM_SQL}
     FROM (SELECT filter_id, bool_and(is_valid) AS is_valid FROM conditions GROUP BY filter_id)
@@ -137,3 +141,31 @@ SELECT filter_id, is_valid, if(is_valid, matches, NULL) AS matched_orders,
     if(is_valid, total_price, NULL) AS total_price
 FROM totals
 """
+
+
+def folder_key_savings(spark: SparkSession, data_dir: str, keys: Sequence[str] = LISTED_COLUMNS) -> DataFrame:
+    """How much of the orders each saved filter would read under each folder key, to choose one without trial writes."""
+    filters = read_filters(read_table(spark, data_dir, "scan_filters"))
+    return folder_reads(read_table(spark, data_dir, "shop_orders"), filters, keys)
+
+
+_FOLDERS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS folder_key, {name} AS text, NULL AS number, count(*) AS held FROM shop_orders GROUP BY {name}"
+    for name in LISTED_COLUMNS
+)
+FOLDER_KEY_SAVINGS_SQL = f"""
+WITH conditions AS (
+    SELECT * FROM ({_CONDITIONS_SQL}) QUALIFY bool_and(is_valid) OVER (PARTITION BY filter_id)
+), branches AS (
+    SELECT folder_key, text, held, filter_id, bool_and(field_name != folder_key OR {_HOLDS_SQL}) AS may_hold
+    FROM (SELECT *, {_COMPARED_SQL} FROM (SELECT *, unnest((SELECT list(c) FROM conditions c), max_depth := 2)
+        FROM ({_FOLDERS_SQL})))
+    GROUP BY folder_key, text, held, filter_id, branch_no
+), folders AS (
+    SELECT folder_key, filter_id, held, if(bool_or(may_hold), held, 0) AS scanned
+    FROM branches GROUP BY folder_key, text, held, filter_id
+)
+SELECT folder_key, filter_id, count(*) AS folder_count, count(nullif(scanned, 0)) AS folders_read,
+    CAST(sum(scanned) AS BIGINT) AS orders_read, sum(scanned) / sum(held) AS read_share
+FROM folders GROUP BY folder_key, filter_id
+"""

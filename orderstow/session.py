@@ -27,7 +27,7 @@ _DEFAULT_SETTINGS = {
 _SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g -Xmn2g -XX:ReservedCodeCacheSize=256m"
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn2g -XX:ReservedCodeCacheSize=256m"
     ),
     "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
 }

@@ -7,6 +7,7 @@ import pytest
 from orderstow.functions.columns import constant_array
 from orderstow.functions.predicates import FilterError
 from orderstow.operators import saved_filters
+from orderstow.operators.saved_filters import SavedFilter, folder_reads
 from orderstow.operators.scans import matching, preview, project
 from orderstow.queries import scans
 from orderstow.sources.tables import read_table
@@ -101,6 +102,15 @@ def test_saved_filters_share_one_scan_and_more_of_them_take_several(spark, small
     assert sorted(dicts(in_several), key=by_id) == sorted(dicts(in_one_scan), key=by_id)
 
 
+def test_a_folder_is_skipped_only_if_it_breaks_every_branch(spark):
+    orders = frame(spark, "shop_orders", [order(1), order(2), order(3, country="UK", city="London")])
+    in_the_uk, bulky = ("country", "=", "UK"), ("quantity", ">", 5)
+    filters = [SavedFilter(1, [[in_the_uk, bulky]]), SavedFilter(2, [[in_the_uk], [bulky]]), SavedFilter(3)]
+    reads = folder_reads(orders, filters, ["country", "city"]).select("folder_key", "filter_id", "orders_read")
+    assert sorted(reads.collect()) == [("city", 1, 3), ("city", 2, 3), ("country", 1, 1), ("country", 2, 3)]
+    assert folder_reads(orders, [], ["country"]).isEmpty()
+
+
 def test_constant_arrays_keep_every_value(spark):
     arrays = {"string": [*TEXTS, "'; DROP", None], "bigint": [-(2**63)], "double": [1e-320, -INF], "boolean": [True]}
     row = spark.range(1).select(*(constant_array(values, kind) for kind, values in arrays.items())).first()
