@@ -7,7 +7,7 @@ go to the registered formats in their order, then to other names by code point.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderstow.functions.columns import as_rows, constant_array
@@ -36,13 +36,11 @@ def by_metric(results: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame
 
 def ranking(results: DataFrame) -> DataFrame:
     """Every format's ``place`` per run and metric, from 1 without gaps; those without a value come last."""
-    best_first = Window.partitionBy("run_id", "metric").orderBy(F.asc_nulls_last("metric_value"), *_tie_break())
-    # Shuffling before the rows are multiplied by five moves a fifth as many.
-    return by_metric(without_copies(results).repartition("run_id")).select(
+    return _contests(results).select(
         "run_id",
         "metric",
         "format_name",
-        F.row_number().over(best_first).alias("place"),
+        F.row_number().over(_best_first()).alias("place"),
         "metric_value",
         F.round("metric_value", 2).alias("shown_value"),
     )
@@ -50,16 +48,16 @@ def ranking(results: DataFrame) -> DataFrame:
 
 def winners(results: DataFrame) -> DataFrame:
     """The best format and the runner-up of each run and metric that has a value."""
-    podium = ranking(results).where((F.col("place") <= 2) & F.isnotnull("metric_value"))
-    by_place = Window.partitionBy("run_id", "metric").orderBy("place")
-    paired = podium.select(
+    best_first = _best_first()
+    measured = _contests(results).where(F.isnotnull("metric_value"))
+    paired = measured.select(
         "run_id",
         "metric",
         "format_name",
         F.col("metric_value").alias("best_value"),
-        F.lead("format_name").over(by_place).alias("runner_up"),
-        F.lead("metric_value").over(by_place).alias("runner_up_value"),
-        "place",
+        F.lead("format_name").over(best_first).alias("runner_up"),
+        F.lead("metric_value").over(best_first).alias("runner_up_value"),
+        F.row_number().over(best_first).alias("place"),
     )
     return paired.where(F.col("place") == 1).drop("place")
 
@@ -115,6 +113,15 @@ def scorecard(results: DataFrame) -> DataFrame:
     )
 
 
+def _contests(results: DataFrame) -> DataFrame:
+    """Shuffling by run before the rows are multiplied by five moves a fifth as many."""
+    return by_metric(without_copies(results).repartition("run_id"))
+
+
+def _best_first() -> WindowSpec:
+    return Window.partitionBy("run_id", "metric").orderBy(F.asc_nulls_last("metric_value"), *_tie_break())
+
+
 def _tie_break() -> list[Column]:
     name = F.col("format_name")
     # Counted from the end of the registry and negated, a name that is not found (position 0) comes last.

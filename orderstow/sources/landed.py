@@ -1,7 +1,7 @@
 """What the decoders of landed CSV, JSON Lines and Avro files have in common.
 
-A decoder takes a table whose ``body`` is a file or a line, and returns *records*: the table's other columns,
-the order columns, and
+A decoder takes a table with a ``file_id`` whose ``body`` is a file or a line, and returns *records*: the table's
+other columns, the order columns, and
 
 * ``record_no``, which rises within a file;
 * ``outcome``: ``sound``; ``bad`` for a record that breaks the order schema; ``rejected`` for a file that is

@@ -4,7 +4,7 @@ Avro files on disk go through Spark's Avro source. That source cannot read a fil
 accepts a file that ends inside a block, so landed files are decoded in Arrow batches here.
 
 Only the record before it tells where a record starts, but blocks are independent. So the blocks of all files with
-the same schema advance together, one record per step, and no Python code runs per record.
+the same schema advance together, one record per numpy step, and then each column is read for all records at once.
 """
 
 import sys
