@@ -60,6 +60,33 @@ def trained_texts(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: _unescaped(F.substr(formatted, span["start"] + 1, span["length"])))
 
 
+def read_back_digests(parts: DataFrame) -> DataFrame:
+    """Checksums of what formatted conversations hold, to compare with their source before training.
+
+    Per ``conv_id``: ``n_turns``, ``turns_sha256`` (of role, line feed, text, line feed for each turn), ``loss_chars``
+    and ``loss_sha256`` (of the texts under the mask, joined) and ``formatted_chars``. A checksum runs over a whole
+    conversation, so here, unlike in formatting, the parts of one meet in a single row.
+    """
+    turns, formatted = parsed_turns(F.col("formatted")), F.col("formatted")
+    lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    loss = trained_texts(formatted, F.col("loss_spans"))
+    texts = F.struct("part", F.array_join(lines, "").alias("turns"), F.array_join(loss, "").alias("loss"))
+    whole = parts.groupBy("conv_id").agg(
+        F.sum(F.size(turns)).alias("n_turns"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sort_array(F.collect_list(texts)).alias("texts"),
+    )
+    all_turns, all_loss = F.array_join("texts.turns", ""), F.array_join("texts.loss", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(all_turns, 256).alias("turns_sha256"),
+        F.length(all_loss).cast("bigint").alias("loss_chars"),
+        F.sha2(all_loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, f"<{_MARKER_TAIL}", r"<\\")
 
