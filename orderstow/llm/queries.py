@@ -6,9 +6,17 @@ They return counts and checksums in place of texts. A ``*_SQL`` constant states
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstow.llm.exact_dedup import exact_copies
+from orderstow.llm.jaccard import similar_components
 from orderstow.llm.licenses import scan_licenses
 from orderstow.llm.line_dedup import drop_common_lines
+from orderstow.llm.packing import pack_documents, with_checksums
+from orderstow.llm.pieces import round_trip
 from orderstow.llm.quality import judge_quality
+from orderstow.llm.suffix_dedup import remove_repeats
+from orderstow.llm.vocabularies import PIECE_MODEL, WORD_TOKENIZER, vocabulary_path
+from orderstow.llm.warc import read_pages, write_pages
+from orderstow.sources.files import work_folder
 from orderstow.sources.tables import table_path
 
 
@@ -20,6 +28,57 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives all pages as WARC, with revisits for equal payloads, and tells per page what is read back."""
+    folder = work_folder(spark, "warc")
+    write_pages(spark.read.parquet(table_path(data_dir, "pages")), folder)
+    return read_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its bytes, in how many runs, repeat 100 earlier bytes, and the SHA-256 of the rest."""
+    return remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the smallest id with the same text apart from white space, and how many have that text."""
+    return exact_copies(_texts(spark, data_dir))
+
+
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    doc_id IS NOT DISTINCT FROM min(doc_id) OVER same AS kept, sha256(content) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
+WINDOW same AS (PARTITION BY content)
+"""
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of 5-word shingles and the smallest id that similarities of 0.8 or more lead to."""
+    return similar_components(_texts(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    return with_checksums(pack_documents(_texts(spark, data_dir), vocabulary_path(WORD_TOKENIZER))).drop("ids")
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and SHA-256 of its SentencePiece ids, and the SHA-256 of the text they decode to."""
+    return round_trip(_texts(spark, data_dir), vocabulary_path(PIECE_MODEL)).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its counts of words, symbols and repeats, whether it is kept, and its two distances."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

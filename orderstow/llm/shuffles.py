@@ -26,6 +26,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Marks the side of a join that grows with the corpus. It is never broadcast, however well its files compress."""
+    return rows.hint("merge")
+
+
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """An inner or left join in which one key may hold any share of ``many``.
 

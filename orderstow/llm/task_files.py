@@ -1,0 +1,14 @@
+"""Within a task: reaching a path that Spark names, through Arrow's file systems (mounted, HDFS, S3, GCS, Azure)."""
+
+import re
+
+from pyarrow import fs
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path, and the path within it. As in Hadoop, nothing in the path is percent-encoded."""
+    scheme, authority, within = re.fullmatch(r"(?:([\w+.-]+):(?://([^/]*))?(?=/))?(.*)", path, re.DOTALL).groups()
+    if scheme in (None, "file"):
+        return fs.LocalFileSystem(), within
+    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
+    return file_system, root.rstrip("/") + within
