@@ -16,6 +16,7 @@ from orderstow.operators.versions import distinct_messages, first_missing_column
 from orderstow.schema import BYTES_PER_MB, ORDER_COLUMNS
 from orderstow.session import concurrently, local_table
 from orderstow.sources import files
+from orderstow.sources.foreign import order_columns_first
 from orderstow.sources.formats import AVRO, FORMAT_NAMES, FORMATS, PARQUET, StorageFormat, find_format, write_and_read
 from orderstow.sources.layouts import IN_DATE_ORDER, file_ranges
 
@@ -35,13 +36,15 @@ def export_orders(
 
     Names match in any case, and an unknown one is skipped with a warning. Started again with the same
     ``export_id``, the job keeps the formats that it had finished and writes only the others. Returns a receipt
-    per name, whose figures come from reading the files back.
+    per name, whose figures come from reading the files back. Columns beyond the order schema are saved too. An
+    output folder that would replace the input is refused before anything is written.
     """
     requested = {name: find_format(name) for name in names or FORMAT_NAMES}
     for name in (name for name, storage in requested.items() if storage is None):
         log.warning("skipping unknown format %r; known are %s", name, ", ".join(FORMAT_NAMES))
     formats = list(dict.fromkeys(filter(None, requested.values())))
-    export_id = export_id or uuid.uuid4().hex
+    files.refuse_to_replace_input(orders, (f"{output_dir}/{storage.folder}" for storage in formats))
+    orders, export_id = order_columns_first(orders), export_id or uuid.uuid4().hex
 
     def deliver(storage: StorageFormat) -> dict:
         return _receipt(orders, storage, save_once(orders, storage, output_dir, export_id))
@@ -61,13 +64,14 @@ def save_once(orders: DataFrame, storage: StorageFormat, output_dir: str, export
     if files.exists(orders.sparkSession, mark):
         log.info("%s was finished before the restart", storage.name)
     else:
-        storage.write(orders.select(*ORDER_COLUMNS), path)
+        storage.write(order_columns_first(orders), path)
         files.write_text(orders.sparkSession, mark, "")
     return path
 
 
 def _receipt(orders: DataFrame, storage: StorageFormat, path: str) -> dict:
-    per_order = storage.read(orders.sparkSession, path).groupBy("order_id").agg(order_count(), quantity_sum())
+    stored = storage.read(orders.sparkSession, path, orders.schema)
+    per_order = stored.groupBy("order_id").agg(order_count(), quantity_sum())
     figures = per_order.agg(
         total("order_count").alias("rows_saved"),
         F.count("*").alias("distinct_orders"),

@@ -1,17 +1,19 @@
 """Folders and small files on any file system that Spark can reach (local, HDFS, object stores)."""
 
+import os
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderstow.session import is_single_machine
 
 # What a write leaves in its folder, finished or not: data files, folders of a key, marks, checksums and staging.
-_LEFT_BY_A_WRITE = "{part-*,[^_.]*=*,_SUCCESS,_EXPORT_*,.*.crc,_temporary,.spark-staging-*}"
+_LEFT_BY_A_WRITE = "{part-*,[^_.]*=*,_SUCCESS,_EXPORT_*,_long_values,.*.crc,_temporary,.spark-staging-*}"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -48,6 +50,24 @@ def is_replaceable(spark: SparkSession, path: str) -> bool:
     return len(_entries(spark, path, "*")) == len(_entries(spark, path, _LEFT_BY_A_WRITE))
 
 
+def refuse_to_replace_input(rows: DataFrame, targets: Iterable[str]) -> None:
+    """Raises if one of the paths that are about to be replaced holds a file that ``rows`` are read from."""
+    spark = rows.sparkSession
+    existing = [target for target in targets if exists(spark, target)]
+    inputs = [_canonical(uri) for uri in rows.inputFiles()] if existing else []
+    for target in existing:
+        file_system, location = _locate(spark, target)
+        folder = _canonical(file_system.makeQualified(location).toUri().toString())
+        if any(path.startswith(folder) for path in inputs):
+            raise ValueError(f"{target} holds the input, which writing there would destroy; choose another output")
+
+
+def _canonical(uri: str) -> str:
+    parts = urlsplit(uri)
+    path = os.path.realpath(unquote(parts.path)) if parts.scheme == "file" else unquote(parts.path)
+    return f"{parts.scheme}://{parts.hostname or ''}{path.rstrip('/')}/"
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a dataset's files without its markers, from the listing alone; 0 if there is no such path."""
     file_system, location = _locate(spark, path)
@@ -68,6 +88,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_texts(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The small files of a folder by their names; none if there is no such folder."""
+    names = [entry.getPath().getName() for entry in _entries(spark, folder, "[^.]*")] if exists(spark, folder) else []
+    return {name: read_text(spark, f"{folder}/{name}") for name in names}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them: ``spark.checkpoint.dir``.
 

@@ -37,13 +37,14 @@ class StorageFormat:
     def write(self, rows: DataFrame, path: str, codec: str | None = None, folders: Sequence[str] = ()) -> None:
         """Write ``rows`` in place of an earlier output, with one folder per value of the ``folders`` columns.
 
-        A path that holds anything but an earlier output is refused, so a mistyped path destroys nothing.
+        A path that holds anything but an earlier output is refused, and so is one that ``rows`` are read from.
         """
         codec = codec or self.codecs[0]
         if codec not in self.codecs:
             raise ValueError(f"{self.name} has no codec {codec!r}; choose from {', '.join(self.codecs)}")
         if not files.is_replaceable(rows.sparkSession, path):
             raise FileExistsError(f"{path} holds files that are no earlier output")
+        files.refuse_to_replace_input(rows, [path])
         options = self._options([name for name in rows.columns if name not in folders], codec)
         rows.write.save(path, self.source, "overwrite", list(folders) or None, **options, **_WHOLE_AND_MARKED)
 

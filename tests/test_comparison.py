@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from orderstow.plans.comparison import benchmark_presets, benchmark_synthetic, compare_codecs, compare_formats
-from orderstow.plans.measuring import ready_to_write
+from orderstow.plans.export import export_in_date_order, export_orders
 from orderstow.plans.reports import publish_latest_reports
 from orderstow.queries import benchmarks
 from orderstow.schema import METRICS
-from orderstow.sources.formats import FORMAT_NAMES, write_and_read
+from orderstow.sources.foreign import read_orders
+from orderstow.sources.formats import FORMAT_NAMES, FORMATS, write_and_read
 from orderstow.sources.synthetic import generate_orders
 from orderstow.sources.tables import read_table
 from tests.support import NAN, data_files, frame, order, read_rows, result, run
@@ -66,12 +67,36 @@ def test_a_refusing_format_fails_alone_and_leaves_no_earlier_output(spark, out):
     assert "Avro" not in report(out, "general")
 
 
-def test_a_small_dataset_is_written_by_all_cores_and_not_left_in_the_cache(spark, tmp_path):
+def test_the_reported_size_is_that_of_a_plain_write(spark, tmp_path, out):
     orders = write_and_read(generate_orders(spark, 30_000, partitions=1), str(tmp_path / "orders"))
-    with ready_to_write(orders) as source:
-        assert source.is_cached and source.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-        assert source.count() == 30_000 and source.exceptAll(orders).isEmpty()
-    assert not source.is_cached
+    orders.write.parquet(str(tmp_path / "plain"))
+    plain_bytes = sum(path.stat().st_size for path in data_files(tmp_path / "plain"))
+    assert compare_formats(orders, out).first().storage_mb * 2**20 == plain_bytes
+
+
+@pytest.mark.parametrize(
+    "job, folder",
+    [(compare_formats, "json"), (compare_codecs, "csv-gzip"), (export_orders, "csv"), (export_in_date_order, "orders")],
+)
+def test_an_output_that_would_replace_the_input_is_refused_before_any_write(spark, tmp_path, job, folder):
+    made = tmp_path / "made 100%"
+    orders = write_and_read(frame(spark, "shop_orders", [order(1), order(2)]), f"{made}/{folder}")
+    (tmp_path / "link").symlink_to(made)
+    source_files = data_files(made)
+    for output_dir in (made, f"file:{made}/../made 100%/", tmp_path / "link"):
+        with pytest.raises(ValueError, match="holds the input"):
+            job(orders.where("quantity > 0"), str(output_dir))
+    assert data_files(made) == source_files
+
+
+def test_columns_beyond_the_order_schema_are_kept(spark, tmp_path):
+    orders = frame(spark, "shop_orders", [order(1)]).selectExpr("'web' AS channel", "*")
+    for job in (compare_formats, export_orders):
+        output_dir = str(tmp_path / job.__name__)
+        assert {row.status for row in job(orders, output_dir).collect()} <= {"ok", "saved"}
+        for storage in FORMATS:
+            stored = read_orders(spark, f"{output_dir}/{storage.folder}", storage)
+            assert stored.first().asDict() == order(1, channel="web")
 
 
 def test_the_unchecked_feed_fails_only_avro(spark, data_dir):
