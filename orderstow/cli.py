@@ -26,10 +26,9 @@ from orderstow.schema import PRESET_ROWS
 from orderstow.session import build_session, local_table
 from orderstow.sources.foreign import read_orders
 from orderstow.sources.formats import FORMATS, find_format, write_and_read
-from orderstow.sources.landed_avro import decode_avro
 from orderstow.sources.landed_csv import decode_csv
 from orderstow.sources.landed_json import decode_json
-from orderstow.sources.landing_folder import read_landing_folder
+from orderstow.sources.landing_folder import DELIVERED_FORMATS, decode_folder
 from orderstow.sources.layouts import BY_CATEGORY_AND_YEAR, with_order_year
 from orderstow.sources.run_history import RunHistory
 from orderstow.sources.synthetic import DEFAULT_SEED, generate_orders
@@ -46,7 +45,6 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 Option = tuple[str, dict]
 
-_DECODERS = {"csv": decode_csv, "json": decode_json, "avro": decode_avro}
 _STREAMS = {
     "latest-orders": (LatestOrders, "order_feed"),
     "category-totals": (LiveCategoryTotals, "order_feed"),
@@ -225,12 +223,14 @@ def _export_feed(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 @_command(
-    "ingest", _option("format", type=str.lower, choices=_DECODERS), _option("folder", help="delivered files"), _OUTPUT
+    "ingest",
+    _option("format", type=str.lower, choices=[storage.folder for storage in DELIVERED_FORMATS]),
+    _option("folder", help="delivered files"),
+    _OUTPUT,
 )
 def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load a folder of delivered files into Parquet, setting aside what is faulty."""
-    landed = read_landing_folder(spark, arguments.folder, find_format(arguments.format))
-    return load_records(_DECODERS[arguments.format](landed), arguments.output).orders
+    return load_records(decode_folder(spark, arguments.folder, find_format(arguments.format)), arguments.output).orders
 
 
 @_command("consolidate", _TABLES, _OUTPUT)

@@ -29,30 +29,28 @@ def compact_avro(avro_files: DataFrame, output_dir: str, target_bytes: int = TAR
     Unusable files are listed in the table ``rejected``. A rerun replaces both outputs, and the sources are only
     read. Returns a row per day that has records, with the figures of the new files as read back.
 
-    A compressed file does not tell how large its records are, so a first pass measures them. A day then gets as
-    many files as its bytes need, each written by a task of its own, however large that day is.
+    A compressed file does not tell how large its records are, so they are decoded once, into the shared folder, and
+    measured there. A day then gets as many files as its bytes need, each written by a task of its own.
     """
     spark, path = avro_files.sparkSession, f"{output_dir}/{AVRO.folder}"
     sources = avro_files.select("file_id", "file_path", F.col("landed_at").cast("date").alias("landed_day"), "body")
     with scratch_folder(spark) as scratch:
-        measured = write_and_read(_file_sizes(decode_avro(sources)), f"{scratch}/files")
-        PARQUET.write(faulty(measured).select("file_id", "file_path", "reason"), f"{output_dir}/rejected")
-        days = _plan_files(collect_at_most(_day_sizes(measured), MAX_DAYS, "days to compact"), target_bytes)
-    plan = F.broadcast(local_table(spark, days, _PLAN_SCHEMA))
-    file_no = F.col("first_file") + F.pmod(F.hash("file_id", "record_no"), F.col("files"))
-    placed = (
-        sound(decode_avro(sources.drop("file_path")))
-        .join(plan, "landed_day")
-        .repartitionById(max(1, sum(day["files"] for day in days)), file_no)
-    )
-    AVRO.write(placed.select(*ORDER_COLUMNS, "landed_day"), path, folders=["landed_day"])
+        records = write_and_read(decode_avro(sources), f"{scratch}/records")
+        PARQUET.write(faulty(records).select("file_id", "file_path", "reason"), f"{output_dir}/rejected")
+        sizes = collect_at_most(_day_sizes(_file_sizes(records)), MAX_DAYS, "days to compact")
+        days = _plan_files(sizes, target_bytes)
+        plan = F.broadcast(local_table(spark, days, _PLAN_SCHEMA))
+        file_no = F.col("first_file") + F.pmod(F.hash("file_id", "record_no"), F.col("files"))
+        file_count = max(1, sum(day["files"] for day in days))
+        placed = sound(records).join(plan, "landed_day").repartitionById(file_count, file_no)
+        AVRO.write(placed.select(*ORDER_COLUMNS, "landed_day"), path, folders=["landed_day"])
     written = _written_figures(AVRO.reader(spark, f"{ORDER_SCHEMA}, landed_day date").load(path))
     return plan.select("landed_day", "source_files").join(written, "landed_day")
 
 
 def _file_sizes(records: DataFrame) -> DataFrame:
     record_bytes = F.when(has_outcome(SOUND), row_bytes(ORDER_TYPES.items()) + _FRAMING_BYTES_PER_RECORD)
-    per_file = records.groupBy("file_id", "file_path", "landed_day", "outcome", "reason")
+    per_file = records.groupBy("file_id", "landed_day", "outcome")
     return per_file.agg(F.sum(record_bytes).alias("record_bytes"))
 
 

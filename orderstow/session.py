@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderstow.schema import BYTES_PER_MB
-
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # A batch of 23 columns fits the processor's cache at this length, but not at the usual 4,096.
@@ -32,10 +30,6 @@ _SINGLE_MACHINE_SETTINGS = {
     "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
 }
 
-# Below the first size, a shuffle costs more than more cores save. Spark cuts no file finer than the second.
-_FEWEST_MEGABYTES_TO_SHARE = 2
-_FEWEST_MEGABYTES_PER_TASK = 4
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs of this library. Without ``master`` the choice is left to ``spark-submit``."""
@@ -88,22 +82,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def is_small(source: DataFrame, megabytes_per_core: int) -> bool:
-    """Whether a scan stays below a size on disk, and yet is large enough to be worth sharing among the cores."""
-    megabytes = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // BYTES_PER_MB
-    return _FEWEST_MEGABYTES_TO_SHARE <= megabytes < megabytes_per_core * core_count(source.sparkSession)
-
-
 def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(source: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if Spark would start fewer tasks for it. A large one is never shuffled."""
-    is_worthwhile = is_small(source, _FEWEST_MEGABYTES_PER_TASK)
-    return source.repartition(core_count(source.sparkSession)) if is_worthwhile else source
-
-
 def concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

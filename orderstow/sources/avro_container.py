@@ -1,17 +1,22 @@
-"""The frame of an Avro container file that is held in memory: its header and its blocks."""
+"""The frame of an Avro container file, read from a stream: its header and its blocks."""
 
 import json
+import struct
 import zlib
 from collections.abc import Iterator
-from contextlib import suppress
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
+
+from orderstow.sources.avro_values import read_long
 
 # What reading damaged bytes or a malformed schema can raise.
-DECODING_ERRORS = (ValueError, LookupError, TypeError, RecursionError)
+DECODING_ERRORS = (ValueError, LookupError, TypeError, RecursionError, EOFError, struct.error, zlib.error)
 
 _MAGIC = b"Obj\x01"
 _SYNC_BYTES = 16
 
+# No Avro library writes a larger block, stored or inflated.
+_LARGEST_BLOCK = 2**31 - 1
+
 
 class AvroError(ValueError):
     """Why a file cannot be used, in words fit for a quarantine table."""
@@ -21,16 +26,18 @@ class Header(NamedTuple):
     schema: bytes
     codec: str
     sync: bytes
-    size: int
 
 
-def read_header(body: bytes) -> Header:
-    if not body.startswith(_MAGIC):
+def read_header(source: BinaryIO) -> Header:
+    if source.read(len(_MAGIC)) != _MAGIC:
         raise AvroError("not an Avro container file")
     try:
-        metadata, position = _metadata(body, len(_MAGIC))
-        sync, size = _take(body, position, _SYNC_BYTES)
-        return Header(metadata["avro.schema"], metadata.get("avro.codec", b"null").decode(), sync, size)
+        metadata = {}
+        while count := _long(source):
+            if count < 0:
+                _long(source)
+            metadata.update((_sized(source).decode(), _sized(source)) for _ in range(abs(count)))
+        return Header(metadata["avro.schema"], metadata.get("avro.codec", b"null").decode(), _take(source, _SYNC_BYTES))
     except DECODING_ERRORS as error:
         raise AvroError("unreadable header") from error
 
@@ -49,87 +56,46 @@ def record_schema(schema: bytes) -> dict:
     return record
 
 
-def blocks(body: bytes, header: Header) -> Iterator[tuple[int, bytes]]:
-    """The record count and the uncompressed data of each block, up to the file's last byte."""
+def stored_blocks(source: BinaryIO, header: Header, file_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """The record count and the stored data of each block behind the header, up to the file's last byte."""
     if header.codec not in ("null", "deflate"):
         raise AvroError(f"unsupported codec {header.codec}")
-    for _, count, data in _stored_blocks(body, header):
-        if header.codec == "deflate":
-            try:
-                data = zlib.decompress(data, -zlib.MAX_WBITS)
-            except zlib.error as error:
-                raise AvroError("undecodable block") from error
-        if count > len(data):
+    while source.tell() < file_bytes:
+        try:
+            count, data, sync = _long(source), _sized(source), _take(source, _SYNC_BYTES)
+        except EOFError as error:
+            raise AvroError("file ends inside a block") from error
+        except ValueError as error:
+            raise AvroError("undecodable block") from error
+        if sync != header.sync or count < 0:
+            raise AvroError("damaged block marker")
+        if count > _LARGEST_BLOCK:
             raise AvroError("undecodable block")
         yield count, data
 
 
-def pieces(body: bytes, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """The file cut between blocks into whole container files, each with the number of records before it.
+def inflated(data: bytes, codec: str) -> bytes:
+    if codec == "null":
+        return data
+    inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+    data = inflater.decompress(data, _LARGEST_BLOCK)
+    if not inflater.eof:
+        raise EOFError
+    return data
 
-    Every piece of a cut file has records, and whatever is wrong with the file stays wrong with one of its pieces.
-    """
-    own_header, piece_start, records_before, records = b"", 0, 0, 0
-    with suppress(AvroError):
-        header = read_header(body)
-        for start, count, _ in _stored_blocks(body, header):
-            if start - piece_start >= piece_bytes and records > records_before and count:
-                yield records_before, own_header + body[piece_start:start]
-                own_header, piece_start, records_before = body[: header.size], start, records
-            # A count that is too large to be true must not overflow the numbering.
-            records += min(count, 2**31)
-    yield records_before, own_header + body[piece_start:]
 
+def _long(source: BinaryIO) -> int:
+    encoded = _take(source, 1)
+    while encoded[-1] > 0x7F and len(encoded) < 10:
+        encoded += _take(source, 1)
+    return read_long(encoded, 0)[0]
 
-def _stored_blocks(body: bytes, header: Header) -> Iterator[tuple[int, int, bytes]]:
-    """Where each block starts, its record count and its data as stored."""
-    start = header.size
-    while start < len(body):
-        try:
-            count, position = _long(body, start)
-            data, position = _bytes(body, position)
-            sync, position = _take(body, position, _SYNC_BYTES)
-        except IndexError as error:
-            raise AvroError("file ends inside a block") from error
-        except ValueError as error:
-            raise AvroError("undecodable block") from error
-        if sync != header.sync or count < 0:
-            raise AvroError("damaged block marker")
-        yield start, count, data
-        start = position
-
-
-def _metadata(body: bytes, position: int) -> tuple[dict[str, bytes], int]:
-    entries = {}
-    count, position = _long(body, position)
-    while count:
-        if count < 0:
-            _, position = _long(body, position)
-        for _ in range(abs(count)):
-            key, position = _bytes(body, position)
-            entries[key.decode()], position = _bytes(body, position)
-        count, position = _long(body, position)
-    return entries, position
-
-
-def _long(body: bytes, position: int) -> tuple[int, int]:
-    zigzag = 0
-    for shift in range(0, 70, 7):
-        byte = body[position]
-        position += 1
-        zigzag |= (byte & 0x7F) << shift
-        if byte < 0x80:
-            return (zigzag >> 1) ^ -(zigzag & 1), position
-    raise ValueError("number longer than 64 bits")
-
-
-def _bytes(body: bytes, position: int) -> tuple[bytes, int]:
-    size, position = _long(body, position)
-    return _take(body, position, size)
-
-
-def _take(body: bytes, position: int, size: int) -> tuple[bytes, int]:
-    end = position + size
-    if size < 0 or end > len(body):
-        raise IndexError("value runs past the end of the file")
-    return body[position:end], end
+
+def _sized(source: BinaryIO) -> bytes:
+    return _take(source, _long(source))
+
+
+def _take(source: BinaryIO, size: int) -> bytes:
+    if not 0 <= size <= _LARGEST_BLOCK or len(data := source.read(size)) < size:
+        raise EOFError
+    return data

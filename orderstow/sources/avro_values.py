@@ -1,198 +1,140 @@
-"""Avro's binary values, read with numpy at many positions of one buffer at a time.
-
-Every function takes the ``data`` and an array ``at`` of positions. A position whose value is damaged moves to
-``FAILED``, far beyond the data, where it reads zeros from then on and so disturbs no other.
-"""
+"""Avro's binary values. Each function takes the data and a position, and also returns the position after the value."""
 
+import struct
 from collections.abc import Callable, Sequence
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
-
-FAILED = 2**60
-
-# Zeros to put after the data, since positions beyond the end read its last byte.
-PADDING = bytes(8)
-
-# Returns the positions after the values at ``at``, and adds the (starts, ends) of their texts to the list.
-Step = Callable[[np.ndarray, np.ndarray, list], np.ndarray]
-
-# A type may contain itself, but a value that is nested deeper than this counts as damaged.
-_MAX_NESTING = 100
-
-_TRIES_AT_A_TIME = 2**16
-
-
-def read_longs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The variable-length numbers at the positions, and the positions after them."""
-    byte, at = data.take(at, mode="clip"), at + 1
-    zigzag, shift = (byte & 0x7F).astype(np.uint64), 7
-    (unfinished,) = (byte >= 0x80).nonzero()
-    while unfinished.size and shift < 70:
-        byte = data.take(at[unfinished], mode="clip")
-        at[unfinished] += 1
-        zigzag[unfinished] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
-        unfinished, shift = unfinished[byte >= 0x80], shift + 7
-    at[unfinished] = FAILED
-    return (zigzag >> np.uint64(1)).view(np.int64) ^ -(zigzag.view(np.int64) & 1), at
-
-
-def read_column(data: np.ndarray, at: np.ndarray, ends: np.ndarray, branches: Sequence[str]) -> pa.Array:
-    """Values that were stepped over before. ``branches`` is string, int or double, alone or beside null."""
-    is_null = None
-    if "null" in branches:
-        branch, at = read_longs(data, at)
-        is_null = branch == branches.index("null")
-    if "double" in branches:
-        return pa.array(data.take(at[:, None] + np.arange(8), mode="clip").view("<f8").ravel(), mask=is_null)
-    numbers, after = read_longs(data, at)
-    if "int" in branches:
-        return pa.array(numbers.astype(np.int32), mask=is_null)
-    return _pieces(data, np.minimum(after, ends), ends, is_null).cast(pa.string())
-
-
-def broken_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The starts of the texts that are not UTF-8."""
-    pieces = _pieces(data, starts, ends)
-    try:
-        pieces.cast(pa.large_string())
-    except pa.ArrowInvalid:
-        return starts[[piece.decode(errors="ignore").encode() != piece for piece in pieces.to_pylist()]]
-    return starts[:0]
-
-
-def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_null: np.ndarray | None = None) -> pa.Array:
-    """Cut at every start and end, the data is an Arrow array in which every second value is a wanted piece."""
-    cuts = np.append(np.column_stack([starts, ends]), len(data))
-    everything = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return everything.take(pa.array(np.arange(0, len(everything), 2), mask=is_null))
-
-
-def field_steps(record: dict, named: dict[str, Step] | None = None) -> list[Step]:
-    """A step for each field of a record, of any Avro type: unknown fields have to be stepped over too."""
-    named, steps = {} if named is None else named, []
-    named[_short_name(record)] = in_turn(steps)
-    steps.extend(_step(field["type"], named) for field in record["fields"])
-    return steps
-
-
-def in_turn(steps: Sequence[Step]) -> Step:
-    """One step over a record whose fields take the given ``steps``."""
-    depth = 0
-
-    def step(data, at, texts):
-        nonlocal depth
-        if depth == _MAX_NESTING or not (at < FAILED).any():
-            return np.full_like(at, FAILED)
-        depth += 1
-        for part in steps:
-            at = part(data, at, texts)
-        depth -= 1
-        return at
-
-    return step
-
-
-def tabulated(steps: Sequence[Step], data: np.ndarray) -> Step:
-    """``in_turn`` as a lookup, from trying a record at every byte. Nearly all tries fail within a few fields."""
-    ends = np.full(len(data), len(data), np.min_scalar_type(len(data)))
-    for first in range(0, len(data), _TRIES_AT_A_TIME):
-        starts = at = np.arange(first, min(first + _TRIES_AT_A_TIME, len(data)))
-        for step in steps:
-            at = step(data, at, [])
-            (possible,) = (at < len(data)).nonzero()
-            starts, at = starts[possible], at[possible]
-        ends[starts] = at
-    return lambda data, at, texts: ends[at]
-
-
-def _step(schema: Any, named: dict[str, Step]) -> Step:
-    match schema:
-        case str():
-            return PRIMITIVES.get(schema) or named[_short_name({"name": schema})]
-        case list():
-            return _union([_step(branch, named) for branch in schema])
-        case {"type": "array"}:
-            return _repeated(_step(schema["items"], named))
-        case {"type": "map"}:
-            return _repeated(in_turn([_text, _step(schema["values"], named)]))
-        case {"type": "enum"}:
-            named[_short_name(schema)] = _number_within(0, len(schema["symbols"]))
-        case {"type": "fixed", "size": int(size)} if 0 <= size < 2**31:
-            named[_short_name(schema)] = _fixed(size)
-        case {"type": "record"}:
-            field_steps(schema, named)
-        case _:
-            return _step(schema["type"], named)
-    return named[_short_name(schema)]
+Reader = Callable[[bytes, int], tuple[Any, int]]
+
+# A type as ``skip`` needs it: its kind, and its size, its number of symbols or the types within it.
+Shape = tuple[str, Any]
+
+_PRIMITIVES: dict[str, Shape] = {
+    **{name: ("fixed", size) for name, size in {"null": 0, "boolean": 1, "float": 4, "double": 8}.items()},
+    **{name: (name, None) for name in ("int", "long", "bytes", "string")},
+}
 
 
-def _short_name(schema: dict) -> str:
-    return str(schema.get("name")).rpartition(".")[2]
+def read_long(data: bytes, at: int) -> tuple[int, int]:
+    zigzag = shift = 0
+    while (byte := data[at]) > 0x7F and shift < 63:
+        zigzag, shift, at = zigzag | (byte & 0x7F) << shift, shift + 7, at + 1
+    zigzag |= byte << shift
+    if zigzag >> 64:
+        raise ValueError("number longer than 64 bits")
+    return (zigzag >> 1) ^ -(zigzag & 1), at + 1
 
 
-def _fixed(size: int) -> Step:
-    return lambda data, at, texts: at + size
+def read_int(data: bytes, at: int) -> tuple[int, int]:
+    number, at = read_long(data, at)
+    if not -(2**31) <= number < 2**31:
+        raise ValueError("number longer than 32 bits")
+    return number, at
 
 
-def _number_within(least: int, limit: int) -> Step:
-    def step(data, at, texts):
-        numbers, at = read_longs(data, at)
-        return np.where((numbers >= least) & (numbers < limit), at, FAILED)
+def read_double(data: bytes, at: int) -> tuple[float, int]:
+    return struct.unpack_from("<d", data, at)[0], at + 8
 
-    return step
 
+def read_bytes(data: bytes, at: int) -> tuple[bytes, int]:
+    size, at = _read_index(data, at, len(data))
+    return data[at : at + size], at + size
 
-def _text(data: np.ndarray, at: np.ndarray, texts: list) -> np.ndarray:
-    sizes, starts = read_longs(data, at)
-    ends = np.where(sizes.view(np.uint64) < len(data), starts + sizes, FAILED)
-    texts.append((starts, ends))
-    return ends
 
+def read_string(data: bytes, at: int) -> tuple[str, int]:
+    # Nearly every text is shorter than 64 bytes, so that its size is one even byte.
+    if data[at] & 0x81:
+        content, end = read_bytes(data, at)
+        return content.decode(), end
+    end = at + 1 + (data[at] >> 1)
+    return data[at + 1 : end].decode(), end
 
-def _union(branches: Sequence[Step]) -> Step:
-    def step(data, at, texts):
-        chosen, at = read_longs(data, at)
-        ends = np.full_like(at, FAILED)
-        for number, branch in enumerate(branches):
-            (own,) = (chosen == number).nonzero()
-            if own.size:
-                ends[own] = branch(data, at[own], texts)
-        return ends
 
-    return step
+_READERS: dict[str, Reader] = {
+    "null": lambda data, at: (None, at),
+    "int": read_int,
+    "long": read_long,
+    "double": read_double,
+    "bytes": read_bytes,
+    "string": read_string,
+}
 
 
-def _repeated(item: Step) -> Step:
-    """Runs of items, each after its count, up to a count of 0. A negative count is followed by the run's size."""
+def reader_of(branches: Sequence[str]) -> Reader:
+    """The reader of one plain type, or of a union of them."""
+    readers = [_READERS[name] for name in branches]
 
-    def step(data, at, texts):
-        at, unfinished = at.copy(), np.arange(len(at))
-        while unfinished.size:
-            counts, after = read_longs(data, at[unfinished])
-            at[unfinished] = np.where(counts < 0, read_longs(data, after)[1], after)
-            unfinished = inside = unfinished[counts != 0]
-            left = np.abs(counts[counts != 0])
-            while inside.size:
-                before, left = at[inside], left - 1
-                at[inside] = after = item(data, before, texts)
-                # Items without bytes need no stepping over; of others, there can be no more than bytes.
-                has_more, has_room = (left > 0) & (after > before), left < len(data) - after
-                at[inside[has_more & ~has_room]] = FAILED
-                inside, left = inside[has_more & has_room], left[has_more & has_room]
-        return at
+    def read_union(data: bytes, at: int) -> tuple[Any, int]:
+        branch, at = _read_index(data, at, len(readers))
+        return readers[branch](data, at)
 
-    return step
+    return read_union if len(readers) > 1 else readers[0]
 
 
-PRIMITIVES: dict[str, Step] = {
-    "null": _fixed(0),
-    "boolean": _fixed(1),
-    "int": _number_within(-(2**31), 2**31),
-    "long": lambda data, at, texts: read_longs(data, at)[1],
-    "float": _fixed(4),
-    "double": _fixed(8),
-    "bytes": lambda data, at, texts: _text(data, at, []),
-    "string": _text,
-}
+def shape_of(schema: Any, named: dict[str, Shape], namespace: str = "") -> Shape:
+    """Resolves a schema. ``named`` gathers its types by full name; a short name belongs to the enclosing namespace."""
+    match schema:
+        case str():
+            return _PRIMITIVES.get(schema) or named.get(_full_name(schema, namespace)) or named[schema]
+        case list():
+            return "union", [shape_of(branch, named, namespace) for branch in schema]
+        case {"type": "array"}:
+            return "array", shape_of(schema["items"], named, namespace)
+        case {"type": "map"}:
+            return "array", ("record", [_PRIMITIVES["string"], shape_of(schema["values"], named, namespace)])
+        case {"type": "enum"}:
+            shape = "enum", len(schema["symbols"])
+        case {"type": "fixed", "size": int(size)} if size >= 0:
+            shape = "fixed", size
+        case {"type": "record"}:
+            shape = "record", []
+        case _:
+            return shape_of(schema["type"], named, namespace)
+    name = _full_name(str(schema.get("name")), schema.get("namespace", namespace) or "")
+    named[name] = shape
+    if shape[0] == "record":
+        shape[1].extend(shape_of(field["type"], named, name.rpartition(".")[0]) for field in schema["fields"])
+    return shape
+
+
+def skip(shape: Shape, data: bytes, at: int) -> tuple[None, int]:
+    """Steps over a value of any type. What is still to come lies on a stack, so only the data limits the nesting."""
+    pending, entered = [shape], set()
+    while pending and at <= len(data):
+        match shape := pending.pop():
+            case "fixed", size:
+                at += size
+            case "enum", symbols:
+                _, at = _read_index(data, at, symbols)
+            case "union", branches:
+                branch, at = _read_index(data, at, len(branches))
+                pending.append(branches[branch])
+            case "record", fields:
+                if (id(fields), at) in entered:
+                    raise ValueError("a record begins with itself and so never ends")
+                entered.add((id(fields), at))
+                pending += [("record end", (id(fields), at)), *reversed(fields)]
+            case "record end", entry:
+                entered.remove(entry)
+            case "array", item:
+                count, at = read_long(data, at)
+                # A negative count is followed by the size of its run of items, and a count of 0 ends the array.
+                at = read_long(data, at)[1] if count < 0 else at
+                pending += [shape, ("items", (item, abs(count), -1))] if count else []
+            case "items", (item, count, previous_at):
+                # If one item took no bytes, none does.
+                pending += [("items", (item, count - 1, at)), item] if count and at > previous_at else []
+            case kind, _:
+                _, at = _READERS[kind](data, at)
+    return None, at
+
+
+def _read_index(data: bytes, at: int, limit: int) -> tuple[int, int]:
+    number, at = read_long(data, at)
+    if not 0 <= number < limit:
+        raise ValueError("number out of range")
+    return number, at
+
+
+def _full_name(name: str, namespace: str) -> str:
+    return f"{namespace}.{name}" if namespace and "." not in name else name.removeprefix(".")

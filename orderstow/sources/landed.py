@@ -18,17 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstow.functions.columns import computed_once, first_fault
-from orderstow.schema import BYTES_PER_MB, ORDER_TYPES
-from orderstow.session import core_count, is_small
+from orderstow.schema import ORDER_TYPES
 
 SOUND, BAD, REJECTED, BLANK = "sound", "bad", "rejected", "blank"
 
-# A file up to this size is always left to one task.
-SMALL_FILE_BYTES = 2 * BYTES_PER_MB
-
-# Spark holds no value beyond 2 GB, which takes about this much of a compressed table.
-_LARGEST_FILE_MEGABYTES = 512
-
 # From text to each type. An int goes by way of a double, because 4.0 and 4e0 are whole numbers too.
 _TYPED_VALUES = {"string": "{}", "double": "try_cast({} AS DOUBLE)", "int": "try_cast(try_cast({} AS DOUBLE) AS INT)"}
 
@@ -49,23 +42,12 @@ def carried_columns(landed: DataFrame) -> list[str]:
     return [name for name in landed.columns if name != "body"]
 
 
-def has_dominant_file(landed_files: DataFrame) -> bool:
-    """Whether one file outweighs a core's share of the table, so that its task would hold up all others.
-
-    This takes a scan of the sizes, except in a table so large that no file can.
-    """
-    if not is_small(landed_files, megabytes_per_core=_LARGEST_FILE_MEGABYTES):
-        return False
-    size = F.octet_length("body")
-    share = F.greatest(F.sum(size) / core_count(landed_files.sparkSession), F.lit(SMALL_FILE_BYTES))
-    return bool(landed_files.agg(F.max(size) > share).first()[0])
-
-
 def typed_records(split: DataFrame, carried: Sequence[str], fault: Column) -> DataFrame:
     """Check and type text records.
 
     ``split`` has the ``carried`` columns, ``record_no``, ``raw_text``, ``is_blank`` and the order columns as text.
     A record is bad if it has the format's own ``fault``, or a number that is not whole where it must be.
+    Numbers are judged by their nearest double, so ``1e-400`` is the whole number 0.
     """
     values = {name: _TYPED_VALUES[kind].format(name) for name, kind in ORDER_TYPES.items()}
     not_whole = {

@@ -1,179 +1,159 @@
-"""Landed Avro files as typed records. Each file is decoded by its own schema, as a rule in the task that scans it.
+"""Landed Avro files as typed records, each file decoded by its own schema.
 
 Avro files on disk go through Spark's Avro source. That source cannot read a file held in a table cell, and it
-accepts a file that ends inside a block, so landed files are decoded in Arrow batches here.
-
-Only the record before it tells where a record starts, but blocks are independent. So the blocks of all files with
-the same schema advance together, one record per numpy step, and then each column is read for all records at once.
+accepts a file that ends inside a block. So landed files are cut into pieces of whole blocks, which Spark deals out to
+tasks that read their values. A join then takes back the other pieces of a file with a damaged one.
 """
 
+import io
 import sys
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
-from itertools import pairwise
-from typing import Any, NamedTuple
+from functools import partial
+from typing import Any, BinaryIO
+from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from orderstow.schema import OPTIONAL_COLUMNS, ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
-from orderstow.session import core_count, spread
+from orderstow.functions import row_mapping
+from orderstow.functions.row_mapping import flat_map
+from orderstow.schema import BYTES_PER_MB, OPTIONAL_COLUMNS, ORDER_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
 from orderstow.sources import avro_container, avro_values
-from orderstow.sources.avro_container import DECODING_ERRORS, AvroError, Header
-from orderstow.sources.landed import BLANK, REJECTED, SMALL_FILE_BYTES, SOUND, has_dominant_file
+from orderstow.sources.avro_container import DECODING_ERRORS, AvroError
+from orderstow.sources.landed import BLANK, REJECTED, SOUND, carried_columns
+from orderstow.sources.task_files import locate
 
 # Tasks get this code with the job, so the library need not be installed on the executors.
-for _module in (avro_container, avro_values, sys.modules[__name__]):
+for _module in (avro_container, avro_values, row_mapping, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
-_HEADER_SCHEMA = pa.schema({"size_bytes": pa.int64(), "fields": pa.list_(pa.string()), "codec": pa.string()})
-_PIECE_SCHEMA = pa.schema({"piece_no": pa.int32(), "records_before": pa.int64(), "body": pa.binary()})
-
-# Blocks are uncompressed and decoded about this many bytes at a time.
-_CHUNK_BYTES = 8 * 1024 * 1024
-
-# One step over a record takes as long as tabulating this many bytes.
-_BYTES_PER_STEP = 6_000
-
-
-class _Layout(NamedTuple):
-    """A file schema that fits the order schema: the type branches of each field, and the steps over the fields."""
+# A piece has the blocks that end within one stretch of a file of this length.
+PIECE_BYTES = BYTES_PER_MB
 
-    branches: dict[str, list[str]]
-    steps: list[avro_values.Step]
-
-
-class _Block(NamedTuple):
-    file_no: int
-    first_record_no: int
-    record_count: int
-    data: bytes
+_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
+_HEADER = pa.schema({"size_bytes": pa.int64(), "fields": pa.list_(pa.string()), "codec": pa.string()})
+_BLOCK = pa.struct({"first_record_no": pa.int64(), "count": pa.int64(), "data": pa.binary()})
+_CONTENT = {"schema": pa.binary(), "codec": pa.string(), "blocks": pa.list_(_BLOCK), "fault": pa.string()}
+_PIECE = pa.schema({"piece_no": pa.int64(), "last_piece_no": pa.int64(), **_CONTENT})
 
 
 def decode_avro(landed_files: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """The records of every file, as ``sources.landed`` describes them, with only the given order ``columns``.
 
     Fields match by name; unknown ones are dropped and absent optional ones are null. A file that lacks a
-    required field, types an order field otherwise or does not decode to its last byte is rejected whole.
+    required field, types an order field otherwise or does not decode to its last byte is rejected whole. A file
+    without ``body``, being too large for one value, is read from its ``file_path``.
     """
-    if has_dominant_file(landed_files):
-        is_large = F.octet_length("body") > SMALL_FILE_BYTES
-        records = _decode(landed_files.where(~is_large), columns)
-        records = records.unionByName(_decode_in_pieces(landed_files.where(is_large), columns))
-    else:
-        records = _decode(spread(landed_files), columns)
+    carried = carried_columns(landed_files)
+    whereabouts = [name for name in ("body", "file_path") if name in landed_files.columns]
+    pieces = _without_damaged_files(flat_map(landed_files, _pieces, whereabouts, _PIECE, carried))
+    values = {name: _ARROW_TYPES[ORDER_TYPES[name]] for name in columns}
+    decoded = pa.schema({"record_no": pa.int64(), **values, "reason": pa.string()})
+    records = flat_map(pieces, partial(_records, {}), list(_CONTENT), decoded, carried, rows_per_batch=4096)
     outcome = F.when(F.isnotnull("reason"), REJECTED).when(F.isnull("record_no"), BLANK).otherwise(SOUND)
     return records.withColumns({"outcome": outcome, "raw_text": F.lit(None).cast("string")})
 
 
 def container_headers(landed_files: DataFrame) -> DataFrame:
     """Each file's ``size_bytes``, and the ``fields`` and ``codec`` of its header; both null if it is unreadable."""
-    return landed_files.select("body").mapInArrow(_describe_files, from_arrow_schema(_HEADER_SCHEMA))
-
-
-def _decode(landed_files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = {name: _ARROW_TYPES[ORDER_TYPES[name]] for name in columns}
-    decoded = pa.schema({"record_no": pa.int64(), **values, "reason": pa.string()})
-    return landed_files.mapInArrow(partial(_decode_files, decoded=decoded), _in_place_of_body(landed_files, decoded))
-
-
-def _decode_in_pieces(large_files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The files are cut into pieces for all cores, and a first pass over those finds the files to reject.
-
-    Of such a file only its first damaged piece is kept, which then stands for it. Their list is short enough to
-    broadcast, since each file is large and a table with a dominant file is not.
-    """
-    cores = core_count(large_files.sparkSession)
-    task_no = F.pmod(F.hash("file_id"), F.lit(cores)) + F.col("piece_no")
-    pieces = large_files.mapInArrow(_cut_files, _in_place_of_body(large_files, _PIECE_SCHEMA))
-    pieces = pieces.repartitionById(cores, task_no)
-    faults = _decode(pieces, []).where(F.isnotnull("reason"))
-    damaged = faults.groupBy("file_id").agg(F.min("piece_no").alias("damaged_piece_no"))
-    is_kept = F.isnull("damaged_piece_no") | (F.col("piece_no") == F.col("damaged_piece_no"))
-    kept = pieces.join(F.broadcast(damaged), "file_id", "left").where(is_kept)
-    records = _decode(kept.select(*large_files.columns, "records_before"), columns)
-    return records.withColumn("record_no", F.col("records_before") + F.col("record_no")).drop("records_before")
-
-
-def _in_place_of_body(landed_files: DataFrame, added: pa.Schema) -> StructType:
-    return StructType([*(field for field in landed_files.schema if field.name != "body"), *from_arrow_schema(added)])
-
-
-def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_no, body in enumerate(batch["body"]):
-            carried = batch.drop_columns("body").slice(file_no, 1)
-            for piece_no, piece in enumerate(avro_container.pieces(body.as_py(), SMALL_FILE_BYTES)):
-                row = pa.record_batch([[value] for value in (piece_no, *piece)], schema=_PIECE_SCHEMA)
-                yield _with_values(carried, dict(zip(row.column_names, row.columns)), _PIECE_SCHEMA)
-
-
-def _describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    record_schema = lru_cache(avro_container.record_schema)
-
-    def describe(body: bytes) -> dict:
+    return flat_map(landed_files, _description, ["body"], _HEADER)
+
+
+def _without_damaged_files(pieces: DataFrame) -> DataFrame:
+    """Deals the pieces out. Of a damaged file only the first damaged piece stays, which then stands for it."""
+    file = ["file_id", "last_piece_no"]
+    pieces = pieces.repartition(*file, "piece_no")
+    withdrawn = (
+        flat_map(pieces, _faults, ["last_piece_no", *_CONTENT], pa.schema({"reason": pa.string()}), [*file, "piece_no"])
+        .groupBy(*file)
+        .agg(F.min("piece_no").alias("damaged_no"))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), "last_piece_no")))
+        .where("number <> damaged_no")
+    )
+    # Right below a join, Spark would swap the shuffle for one of its own, and the two sides would no longer share it.
+    numbered = pieces.withColumnRenamed("piece_no", "number")
+    return numbered.join(withdrawn.hint("shuffle_hash"), [*file, "number"], "left").where(F.isnull("damaged_no"))
+
+
+def _description(body: bytes) -> list[dict]:
+    try:
+        header = avro_container.read_header(io.BytesIO(body))
+        names = [field["name"] for field in avro_container.record_schema(header.schema)["fields"]]
+    except AvroError:
+        return [{"size_bytes": len(body)}]
+    return [{"size_bytes": len(body), "fields": names, "codec": header.codec}]
+
+
+def _opened(body: bytes | None, file_path: str | None) -> tuple[BinaryIO, int]:
+    if body is not None:
+        return io.BytesIO(body), len(body)
+    file_system, path = locate(unquote(file_path))
+    source = file_system.open_input_file(path)
+    return io.BufferedReader(source, PIECE_BYTES), source.size()
+
+
+def _pieces(body: bytes | None, file_path: str | None = None) -> Iterator[dict]:
+    """At least one piece. If there are several, each has records, and a fault of the file's frame is on the last."""
+    source, size = _opened(body, file_path)
+    piece, record_no = {"piece_no": 0, "last_piece_no": size // PIECE_BYTES, "blocks": []}, 1
+    with source:
         try:
-            header = avro_container.read_header(body)
-            names = [field["name"] for field in record_schema(header.schema)["fields"]]
-        except AvroError:
-            return {"size_bytes": len(body)}
-        return {"size_bytes": len(body), "fields": names, "codec": header.codec}
-
-    for batch in batches:
-        yield pa.RecordBatch.from_pylist([describe(body.as_py()) for body in batch["body"]], _HEADER_SCHEMA)
-
-
-def _decode_files(batches: Iterator[pa.RecordBatch], decoded: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """A batch's records leave only after all of its files have been read to the end and the damaged ones are known."""
-    for batch in batches:
-        reasons, by_schema = {}, defaultdict(list)
-        for file_no, body in enumerate(batch["body"].to_pylist()):
-            try:
-                header = avro_container.read_header(body)
-                by_schema[header.schema].append((file_no, body, header))
-            except AvroError as error:
-                reasons[file_no] = str(error)
-        chunks = []
-        for schema, files in by_schema.items():
-            try:
-                layout = _order_layout(schema)
-            except AvroError as error:
-                reasons.update((file_no, str(error)) for file_no, _, _ in files)
-            else:
-                chunks += [_decode_blocks(own, layout, decoded.names, reasons) for own in _in_chunks(files, reasons)]
-
-        carried, has_records = batch.drop_columns("body"), np.zeros(len(batch), bool)
-        for file_numbers, values in chunks:
-            is_sound = ~np.isin(file_numbers, list(reasons))
-            has_records[file_numbers[is_sound]] = True
-            records = _with_values(carried.take(file_numbers), values, decoded)
-            yield records if is_sound.all() else records.filter(is_sound)
-        (others,) = (~has_records).nonzero()
-        own_reasons = pa.array([reasons.get(file_no) for file_no in others], pa.string())
-        yield _with_values(carried.take(others), {"reason": own_reasons}, decoded)
+            header = avro_container.read_header(source)
+            piece |= {"schema": header.schema, "codec": header.codec}
+            for count, data in avro_container.stored_blocks(source, header, size):
+                if count and record_no > 1 and source.tell() // PIECE_BYTES > piece["piece_no"]:
+                    yield piece
+                    piece = piece | {"piece_no": source.tell() // PIECE_BYTES, "blocks": []}
+                piece["blocks"].append({"first_record_no": record_no, "count": count, "data": data})
+                record_no += count
+        except AvroError as error:
+            piece |= {"blocks": [], "fault": str(error)}
+    yield piece
 
 
-def _with_values(carried: pa.RecordBatch, values: dict[str, pa.Array], decoded: pa.Schema) -> pa.RecordBatch:
-    row_count = len(next(iter(values.values())))
-    added = [values[field.name] if field.name in values else pa.nulls(row_count, field.type) for field in decoded]
-    return pa.record_batch([*carried.columns, *added], names=[*carried.schema.names, *decoded.names])
+def _faults(last_piece_no: int, **content) -> list[dict]:
+    """A file of one piece needs no trial: decoding it gives all of its records or none."""
+    return [row for row in _records({}, **content) if "reason" in row] if last_piece_no else []
 
 
-def _order_layout(schema: bytes) -> _Layout:
+def _records(readers: dict, schema: bytes | None, codec: str, blocks: list[dict], fault: str | None) -> list[dict]:
+    """The records of a piece; else a single row, with a reason if the piece is unusable. Fills ``readers``."""
+    try:
+        if schema is not None and schema not in readers:
+            readers[schema] = _field_readers(schema)
+        if fault:
+            raise AvroError(fault)
+        return [row for block in blocks for row in _block_records(readers[schema], codec, **block)] or [{}]
+    except AvroError as error:
+        return [{"reason": str(error)}]
+    except DECODING_ERRORS:
+        return [{"reason": "undecodable block"}]
+
+
+def _block_records(
+    readers: Sequence[tuple[str | None, avro_values.Reader]], codec: str, first_record_no: int, count: int, data: bytes
+) -> Iterator[dict]:
+    data, at = avro_container.inflated(data, codec), 0
+    for record_no in range(first_record_no, first_record_no + count):
+        record = {"record_no": record_no}
+        for name, read in readers:
+            record[name], at = read(data, at)
+        yield record
+    if at != len(data):
+        raise AvroError("block size differs from that of its records" if at < len(data) else "undecodable block")
+
+
+def _field_readers(schema: bytes) -> list[tuple[str | None, avro_values.Reader]]:
+    """For a schema that fits the order schema, each field's order column (None if it is unknown) and its reader."""
     record = avro_container.record_schema(schema)
     try:
-        steps = avro_values.field_steps(record)
+        _, shapes = avro_values.shape_of(record, {})
     except DECODING_ERRORS as error:
         raise AvroError("invalid schema") from error
     branches = {field["name"]: _branches(field["type"]) for field in record["fields"]}
-    if len(branches) < len(steps):
+    if len(branches) < len(shapes):
         raise AvroError("schema repeats a field")
     for name, kind in ORDER_TYPES.items():
         if name in REQUIRED_COLUMNS and name not in branches:
@@ -181,7 +161,10 @@ def _order_layout(schema: bytes) -> _Layout:
         expected = ["null", kind] if name in OPTIONAL_COLUMNS else [kind]
         if name in branches and sorted(branches[name]) != sorted(expected):
             raise AvroError(f"schema gives {name} another type")
-    return _Layout(branches, steps)
+    return [
+        (name, avro_values.reader_of(kinds)) if name in ORDER_TYPES else (None, partial(avro_values.skip, shape))
+        for (name, kinds), shape in zip(branches.items(), shapes)
+    ]
 
 
 def _branches(schema: Any) -> list[str]:
@@ -192,73 +175,3 @@ def _branches(schema: Any) -> list[str]:
         # A union of one type is not encoded like that type alone.
         return ["|".join(_branches(branch)) for branch in schema] if len(schema) > 1 else ["union"]
     return [schema]
-
-
-def _in_chunks(files: Sequence[tuple[int, bytes, Header]], reasons: dict[int, str]) -> Iterator[list[_Block]]:
-    """The blocks of the files. A file with a damaged frame gets an entry in ``reasons``."""
-    chunk, chunk_bytes = [], 0
-    for file_no, body, header in files:
-        record_no = 1
-        try:
-            for record_count, data in avro_container.blocks(body, header):
-                chunk.append(_Block(file_no, record_no, record_count, data))
-                record_no, chunk_bytes = record_no + record_count, chunk_bytes + len(data)
-                if chunk_bytes >= _CHUNK_BYTES:
-                    yield chunk
-                    chunk, chunk_bytes = [], 0
-        except AvroError as error:
-            reasons[file_no] = str(error)
-    if chunk:
-        yield chunk
-
-
-def _decode_blocks(
-    blocks: Sequence[_Block], layout: _Layout, wanted: Sequence[str], reasons: dict[int, str]
-) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """Each record's file, and the ``wanted`` columns. A file with a damaged block gets an entry in ``reasons``."""
-    file_numbers, first_record_numbers, counts = np.array([block[:3] for block in blocks]).T
-    data = np.frombuffer(b"".join([*(block.data for block in blocks), avro_values.PADDING]), np.uint8)
-    ends = np.cumsum([len(block.data) for block in blocks])
-
-    starts, block_of, stops = _find_records(data, ends, counts, _over_record(layout, data, counts.max()))
-    reasons.update(dict.fromkeys(file_numbers[stops < ends], "block size differs from that of its records"))
-    reasons.update(dict.fromkeys(file_numbers[stops > ends], "undecodable block"))
-    borders, texts = [starts], []
-    for step in layout.steps:
-        borders.append(step(data, borders[-1], texts))
-    for text_starts, text_ends in texts:
-        broken_blocks = np.searchsorted(ends, avro_values.broken_texts(data, text_starts, text_ends), "right")
-        reasons.update(dict.fromkeys(file_numbers[broken_blocks], "undecodable block"))
-
-    place_in_block = np.arange(len(starts)) - np.searchsorted(block_of, block_of)
-    kept = ~np.isin(file_numbers, list(reasons))[block_of]
-    values = {"record_no": pa.array((first_record_numbers[block_of] + place_in_block)[kept])}
-    for (name, branches), (at, after) in zip(layout.branches.items(), pairwise(borders)):
-        if name in wanted and name in ORDER_TYPES:
-            values[name] = avro_values.read_column(data, at[kept], after[kept], branches)
-    return file_numbers[block_of[kept]], values
-
-
-def _over_record(layout: _Layout, data: np.ndarray, longest_block: int) -> avro_values.Step:
-    """With few and long blocks, a table is cheaper than many steps. A false start in an array could run for ages."""
-    is_flat = all(kind in avro_values.PRIMITIVES for branches in layout.branches.values() for kind in branches)
-    if is_flat and longest_block * _BYTES_PER_STEP > len(data):
-        return avro_values.tabulated(layout.steps, data)
-    return avro_values.in_turn(layout.steps)
-
-
-def _find_records(
-    data: np.ndarray, ends: np.ndarray, counts: np.ndarray, over_record: avro_values.Step
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start and the block of each record of the intact blocks, in order, and where each block's records stop."""
-    at, slots = np.append(0, ends[:-1]), np.cumsum(counts) - counts
-    starts, unfinished = np.zeros(counts.sum(), np.int64), np.arange(len(counts))
-    for place in range(counts.max()):
-        unfinished = unfinished[(counts[unfinished] > place) & (at[unfinished] <= ends[unfinished])]
-        if not unfinished.size:
-            break
-        starts[slots[unfinished] + place] = at[unfinished]
-        at[unfinished] = over_record(data, at[unfinished], [])
-    block_of = np.repeat(np.arange(len(counts)), counts)
-    is_intact = (at == ends)[block_of]
-    return starts[is_intact], block_of[is_intact], at

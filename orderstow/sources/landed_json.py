@@ -7,6 +7,9 @@ follows the object. So each line is prepared in two ways:
   start of one it is a tag, by which the parsed text still shows that the value was a string.
 * The line is followed by a closing element with an untagged key, which the parser reaches only if the line is
   exactly one value.
+
+Spark's parser has limits that no option raises: 1,000 levels of nesting, 1,000 digits in a number and 50,000
+characters in a key. A line beyond them is bad, and so goes to the quarantine with its text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +17,6 @@ from pyspark.sql import functions as F
 
 from orderstow.functions.columns import first_fault, first_label, matches, quoted
 from orderstow.schema import NUMERIC_COLUMNS, ORDER_COLUMNS, REQUIRED_COLUMNS, TEXT_COLUMNS
-from orderstow.session import spread
 from orderstow.sources.landed import carried_columns, typed_records
 
 _TAG = " "
@@ -44,7 +46,7 @@ def decode_json(landed_lines: DataFrame, mentioning: str = "") -> DataFrame:
     ``mentioning``; lines that cannot hold it, not even behind an escape, are then not decoded.
     """
     lines = landed_lines.where(_may_hold(mentioning)) if mentioning else landed_lines
-    split = _with_object(spread(lines), _ORDER_OBJECT).selectExpr(
+    split = _with_object(lines, _ORDER_OBJECT).selectExpr(
         "*",
         "line_id AS record_no",
         "body AS raw_text",
@@ -72,7 +74,7 @@ def top_level_fields(landed_lines: DataFrame) -> DataFrame:
     }
     carried, json_type = carried_columns(landed_lines), first_label(json_types, otherwise="double")
     return (
-        _with_object(spread(landed_lines), "map<string, string>")
+        _with_object(landed_lines, "map<string, string>")
         .select(*carried, F.inline(counted))
         .select(*carried, F.substr("key", F.lit(2)).alias("field_name"), json_type.alias("json_type"))
     )

@@ -1,31 +1,56 @@
-"""A folder of delivered files as a landing table, for deliveries that have not been packed into one."""
+"""A folder of delivered files of any size, for deliveries that have not been packed into a landing table.
 
-from pyspark.sql import DataFrame, SparkSession
+``file_id`` is a hash of a file's path, and ``landed_at`` the time of its last change.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from orderstow.sources.formats import AVRO, CSV, JSON, StorageFormat
+from orderstow.sources.landed_avro import decode_avro
+from orderstow.sources.landed_csv import decode_csv_lines
+from orderstow.sources.landed_json import decode_json
 
 _FILE_PATTERNS = {CSV: "*.csv", JSON: "*.{json,jsonl}", AVRO: "*.avro"}
 
+DELIVERED_FORMATS = tuple(_FILE_PATTERNS)
+
 # Spark numbers the rows of one task in this many of an id's lowest bits.
 _ROW_BITS = 33
 
 
-def read_landing_folder(spark: SparkSession, folder: str, storage: StorageFormat) -> DataFrame:
-    """The format's files at any depth of ``folder``, shaped like ``csv_files``, ``json_lines`` or ``avro_files``.
+def decode_folder(spark: SparkSession, folder: str, storage: StorageFormat) -> DataFrame:
+    """The records, as ``sources.landed`` describes them, of the format's files at any depth of ``folder``."""
+    if storage is AVRO:
+        return decode_avro(_avro_files(spark, folder))
+    lines = read_lines(spark, folder, storage)
+    return decode_csv_lines(lines) if storage is CSV else decode_json(lines.drop("split_start"))
+
+
+def read_lines(spark: SparkSession, folder: str, storage: StorageFormat) -> DataFrame:
+    """Rows like those of ``json_lines``, read in parallel splits, each with the ``split_start`` that it came from."""
+    split_start = F.col("_metadata.file_block_start")
+    # A split has no more lines than bytes, so numbers that count on from its offset rise through the whole file.
+    line_id = split_start + F.monotonically_increasing_id() % 2**_ROW_BITS
+    lines = _listing(spark, storage).text(folder, lineSep="\n")
+    return lines.select(line_id.alias("line_id"), split_start.alias("split_start"), *_about(), lines.value.alias("body"))
+
+
+def _avro_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows like those of ``avro_files``. A file that Spark cannot hold as one value, 2 GB, has no ``body``."""
+    delivered = _listing(spark, AVRO).load(folder, "binaryFile")
+    fits = F.col("length") <= int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    whole = delivered.where(fits).select(*_about(), F.col("content").alias("body"))
+    return whole.unionByName(delivered.where(~fits).select(*_about()), allowMissingColumns=True)
+
+
+def _listing(spark: SparkSession, storage: StorageFormat) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup="true", pathGlobFilter=_FILE_PATTERNS[storage])
+
 
-    ``file_id`` is a hash of the path and ``landed_at`` the time of the last change. JSON files of any size are
-    read in parallel pieces. A CSV or Avro file becomes one value, so Spark refuses it beyond 2 GB.
-    """
-    listing = spark.read.options(recursiveFileLookup="true", pathGlobFilter=_FILE_PATTERNS[storage])
-    described = [
+def _about() -> list[Column]:
+    return [
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
     ]
-    if storage is not JSON:
-        body = F.col("content").cast("binary" if storage is AVRO else "string")
-        return listing.load(folder, "binaryFile").select(*described, body.alias("body"))
-    # A piece has no more lines than bytes, so numbers that count on from its offset rise through the whole file.
-    line_id = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**_ROW_BITS
-    return listing.text(folder, lineSep="\n").select(line_id.alias("line_id"), *described, F.col("value").alias("body"))

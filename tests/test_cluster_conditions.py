@@ -56,21 +56,22 @@ def test_order_statistics_survive_dying_tasks(orders, shaky, many_partitions):
 
 
 def test_code_for_tasks_runs_where_the_library_is_not_installed(tmp_path):
-    decoded = pa.schema({"record_no": pa.int64(), "city": pa.string(), "reason": pa.string()})
-    bodies = pa.record_batch({"file_id": [1], "body": [avro_file([order(1), order(2)])]})
+    body = avro_file([order(1), order(2)])
+    (piece,) = landed_avro._pieces(body)
     scores = pa.record_batch({"machine": ["rig"], "metric": ["any"], "games": [[2] * 6], "wins": [[1.0] * 6]})
     jobs = [
-        (partial(landed_avro._decode_files, decoded=decoded), bodies),
-        (landed_avro._describe_files, bodies),
-        (strength._rate, scores),
+        partial(landed_avro._records, {}, piece["schema"], piece["codec"], piece["blocks"], None),
+        partial(landed_avro._pieces, body),
+        partial(landed_avro._description, body),
+        partial(strength._rate, [scores]),
     ]
     executor = """
 import pickle, sys
 sys.modules["orderstow"] = None
-print(*(sum(map(len, job([batch]))) for job, batch in pickle.load(sys.stdin.buffer)))
+print(*(sum(getattr(result, "num_rows", 1) for result in job()) for job in pickle.load(sys.stdin.buffer)))
 """
     done = subprocess.run([sys.executable, "-c", executor], input=cloudpickle.dumps(jobs), capture_output=True)
-    assert done.stdout.split() == [b"2", b"1", b"4"], done.stderr
+    assert done.stdout.split() == [b"2", b"1", b"1", b"4"], done.stderr
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):

@@ -2,8 +2,10 @@
 
 import json
 from collections import Counter, defaultdict
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from orderstow.operators.deliveries import landed_records, reconcile
 from orderstow.plans.compaction import compact_avro
@@ -16,7 +18,7 @@ from orderstow.sources.formats import AVRO, CSV, JSON
 from orderstow.sources.landed_avro import decode_avro
 from orderstow.sources.landed_csv import decode_csv
 from orderstow.sources.landed_json import decode_json
-from orderstow.sources.landing_folder import read_landing_folder
+from orderstow.sources.landing_folder import decode_folder, read_lines
 from orderstow.sources.tables import read_landing_tables, read_table
 from tests.file_models import avro_file, csv_file, csv_records, json_records
 from tests.support import NAN, assert_same_rows, data_files, frame, landed, order, read_rows
@@ -187,21 +189,43 @@ def test_a_rerun_of_the_ingest_replaces_orders_and_quarantine(spark, out):
     assert (second.orders.count(), second.quarantine.count()) == (1, 0)
 
 
-@pytest.mark.parametrize("storage, decode", [(CSV, decode_csv), (JSON, decode_json), (AVRO, decode_avro)])
-def test_a_folder_of_exported_files_is_ingested_without_loss(spark, tmp_path, out, storage, decode):
+@pytest.mark.parametrize("storage", [CSV, JSON, AVRO])
+def test_a_folder_of_exported_files_is_ingested_without_loss(spark, tmp_path, out, storage):
     orders = [order(number, customer_review='two\r\n"lines"') for number in range(30)]
     storage.write(frame(spark, "shop_orders", orders), f"{tmp_path}/in/store-1")
-    loaded = load_records(decode(read_landing_folder(spark, f"{tmp_path}/in", storage)), out)
+    loaded = load_records(decode_folder(spark, f"{tmp_path}/in", storage), out)
     assert_same_rows(loaded.orders.select(*ORDER_COLUMNS), orders)
     assert loaded.quarantine.count() == 0
 
 
+def test_avro_files_too_large_for_one_value_are_streamed(spark, tmp_path, out):
+    orders = [order(number) for number in range(300)]
+    bodies = {"large 100%": avro_file(orders[1:]), "cut": avro_file(orders)[:-1], "small": avro_file(orders[:1])}
+    for name, body in bodies.items():
+        (tmp_path / f"{name}.avro").write_bytes(body)
+    with changed_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "5000"}):
+        loaded = load_records(decode_folder(spark, str(tmp_path), AVRO), out)
+    assert_same_rows(loaded.orders.select(*ORDER_COLUMNS), orders)
+    assert [row.reason for row in loaded.quarantine.collect()] == ["file ends inside a block"]
+
+
+def test_building_a_decoder_starts_no_job(spark, data_dir):
+    tables, tracker = read_landing_tables(spark, data_dir), spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "building")
+    try:
+        for decode, table in zip((decode_csv, decode_json, decode_avro), tables):
+            decode(reduce(DataFrame.union, [table] * 30))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tracker.getJobIdsForGroup("building") == []
+
+
 def test_a_large_json_file_is_read_in_pieces_whose_line_ids_keep_its_order(spark, tmp_path):
     lines = [json.dumps(order(number)) if number % 3 else "" for number in range(200)]
     for name in ("first.jsonl", "second.jsonl"):
         (tmp_path / name).write_text("\n".join(lines))
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}):
-        landed_lines = read_landing_folder(spark, str(tmp_path), JSON)
+        landed_lines = read_lines(spark, str(tmp_path), JSON)
         assert landed_lines.rdd.getNumPartitions() > 20
         rows = landed_lines.orderBy("file_path", "line_id").collect()
     assert [row.body for row in rows] == lines * 2 and len({(row.file_id, row.line_id) for row in rows}) == len(rows)

@@ -14,19 +14,24 @@ from orderstow.sources.landed_avro import decode_avro
 from orderstow.sources.tables import read_table
 from tests.awkward import TEXTS
 from tests.file_models import SYNC, avro_block, avro_file, avro_header, avro_value, changed_schema
-from tests.support import NAN, assert_same_rows, data_files, dicts, frame, landed, order, read_rows, write_tables
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    data_files,
+    dicts,
+    frame,
+    landed,
+    order,
+    plan_of,
+    read_rows,
+    write_tables,
+)
 
 ORDERS = [order(n, customer_review=text, quantity=-n * 70_000) for n, text in enumerate([*TEXTS, None, "é" * 40_000])]
 SCHEMA = avro_order_schema()
 ONE_RECORD = avro_value(SCHEMA, order())
 
 
-@pytest.fixture(params=[0, 10**9], ids=["blocks in step", "by table"])
-def either_way(request, monkeypatch):
-    """The two ways of finding where records start."""
-    monkeypatch.setattr(landed_avro, "_BYTES_PER_STEP", request.param)
-
-
 def avro_table(spark, bodies):
     return frame(spark, "avro_files", [landed(number, body) for number, body in enumerate(bodies)])
 
@@ -52,7 +57,7 @@ def test_agrees_with_the_java_library_on_the_landed_files(spark, data_dir, tmp_p
     assert_same_rows(sound(records).select(*ORDER_COLUMNS), dicts(AVRO.read(spark, str(tmp_path))))
 
 
-def test_fields_match_by_name_across_schema_versions(spark, either_way):
+def test_fields_match_by_name_across_schema_versions(spark):
     backwards = SCHEMA | {"fields": SCHEMA["fields"][::-1]}
     annotated = changed_schema(city={"type": "string", "avro.java.string": "String"}, customer_rating=["int", "null"])
     older = changed_schema(drop=OPTIONAL_COLUMNS)
@@ -82,9 +87,30 @@ def test_unknown_fields_of_every_type_are_stepped_over(spark):
     assert_same_rows(decoded_orders(spark, avro_file([row | values for row in ORDERS], schema)), ORDERS)
 
 
-def test_unusable_files_are_rejected_whole_with_a_reason(spark, either_way):
+def test_full_names_and_deep_nesting_are_read_as_by_the_java_library(spark, tmp_path):
+    inner = [{"name": "own", "type": {"type": "fixed", "name": "H", "size": 4}}, {"name": "again", "type": "H"}]
+    chain = {"type": "record", "name": "Link", "fields": [{"name": "next", "type": ["null", "Link"]}]}
+    extras = {
+        "short": ({"type": "fixed", "name": "a.H", "size": 2}, bytearray(2)),
+        "long": ({"type": "record", "name": "R", "namespace": "b", "fields": inner}, bytearray(8)),
+        "short_again": ("a.H", bytearray(2)),
+        "long_again": ("b.H", bytearray(4)),
+        "chain": (chain, bytearray(b"\x02" * 120 + b"\x00")),
+    }
+    schema = changed_schema(extra=[(name, kind) for name, (kind, _) in extras.items()])
+    values = {name: value for name, (_, value) in extras.items()}
+    body = avro_file([row | values for row in ORDERS], schema)
+    (tmp_path / "orders.avro").write_bytes(body)
+    assert_same_rows(decoded_orders(spark, body), dicts(AVRO.read(spark, str(tmp_path))))
+    deeper = order(**values) | {"chain": bytearray(b"\x02" * 50_000 + b"\x00")}
+    assert_same_rows(decoded_orders(spark, avro_file([deeper], schema)), [order()])
+
+
+def test_unusable_files_are_rejected_whole_with_a_reason(spark):
     good, header = avro_file(ORDERS[:7]), avro_header(SCHEMA)
+    endless = {"type": "record", "name": "Loop", "fields": [{"name": "again", "type": "Loop"}]}
     cases = [
+        (avro_file([order(x=bytearray())], changed_schema(extra=[("x", endless)])), "undecodable block"),
         (b"", "not an Avro container file"),
         (b"upload interrupted", "not an Avro container file"),
         (header[:-1], "unreadable header"),
@@ -118,7 +144,7 @@ def test_a_large_file_damaged_at_its_end_gives_no_records_and_spares_its_neighbo
     assert [row[1:] for row in counts] == expected * 8
 
 
-def test_files_that_dominate_the_table_are_decoded_in_pieces_with_the_same_result(spark, tmp_path, monkeypatch):
+def test_large_files_are_decoded_in_pieces_with_the_same_result(spark, tmp_path, monkeypatch, many_partitions):
     rng = random.Random(9)
     orders = [order(number, customer_review=rng.randbytes(400).hex()) for number in range(9_000)]
     large, no_records = avro_file(orders, per_block=50), avro_block(0, b"")
@@ -127,18 +153,19 @@ def test_files_that_dominate_the_table_are_decoded_in_pieces_with_the_same_resul
     bodies += [avro_header(SCHEMA) + no_records]
     data_dir = write_tables(tmp_path, {"avro_files": [landed(number, body) for number, body in enumerate(bodies)]})
 
-    def decoded(is_skewed):
-        monkeypatch.setattr(landed_avro, "has_dominant_file", lambda files: is_skewed)
+    def decoded(piece_bytes):
+        monkeypatch.setattr(landed_avro, "PIECE_BYTES", piece_bytes)
         return decode_avro(read_table(spark, data_dir, "avro_files"))
 
-    in_pieces = decoded(True)
-    assert_same_rows(in_pieces, dicts(decoded(False)))
+    in_pieces = decoded(100_000)
+    assert_same_rows(in_pieces, dicts(decoded(10**9)))
+    assert "ReusedExchange" in plan_of(in_pieces)
     outcomes = in_pieces.groupBy("file_id", "outcome").count().orderBy("file_id").collect()
     rejected = ("rejected", 1)
     expected = [("sound", 9_000), rejected, rejected, ("sound", len(ORDERS)), rejected, ("blank", 1)]
     assert [row[1:] for row in outcomes] == expected
     tasks = in_pieces.where("file_id = 0").select(F.spark_partition_id()).distinct().count()
-    assert tasks == min(5, spark.sparkContext.defaultParallelism)
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_no_damage_stops_the_job(spark):

@@ -9,8 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderstow.schema import ORDER_COLUMNS
+from orderstow.session import changed_settings
+from orderstow.sources.formats import CSV
 from orderstow.sources.landed_csv import decode_csv
 from orderstow.sources.landed_json import decode_json, top_level_fields
+from orderstow.sources.landing_folder import decode_folder
 from orderstow.sources.tables import read_table
 from tests.awkward import TEXTS
 from tests.file_models import csv_file, csv_records, json_object, json_records
@@ -46,7 +49,7 @@ def json_table(spark, lines):
     return frame(spark, "json_lines", [landed(number, line, line_id=number) for number, line in enumerate(lines)])
 
 
-def test_csv_agrees_with_a_reader_by_hand(spark):
+def csv_samples():
     rng = random.Random(2)
     bodies = ["", "\ufeff", "\n\r\n", "header only", '"cut header']
     bodies += ["\ufeff" + csv_file([order()], quoting=csv.QUOTE_ALL)]
@@ -57,11 +60,27 @@ def test_csv_agrees_with_a_reader_by_hand(spark):
         orders = [order(n, customer_name=rng.choice(TEXTS), customer_review=rng.choice(TEXTS)) for n in range(3)]
         body = csv_file(orders, rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         bodies.append(damaged(rng, body, ['"', '""', ",", "\n", "\r", "\r\n", "\\"]))
+    return bodies
+
+
+def test_csv_agrees_with_a_reader_by_hand(spark):
+    bodies = csv_samples()
     found = by_file(decode_csv(csv_table(spark, bodies)))
     for number, body in enumerate(bodies):
         assert found[number] == csv_records(body), body
 
 
+def test_csv_files_on_disk_give_the_same_records_when_read_in_tiny_splits(spark, tmp_path):
+    bodies = [*csv_samples()[:150], csv_file([order(customer_review='a "quote",\r\n\n' * 300), order(2)])]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_bytes(body.encode())
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"}):
+        number = F.regexp_extract("file_path", r"(\d+)\.csv", 1).cast("int")
+        found = by_file(decode_folder(spark, str(tmp_path), CSV).withColumn("file_id", number))
+    for number, body in enumerate(bodies):
+        assert found.get(number, []) == csv_records(body), body
+
+
 def json_samples():
     rng, line = random.Random(3), json.dumps(order())
     lines = ["", " \t\r", " ", "null", "4", '"text"', "{}", f"[{line}]", f" {line}\r", "\ufeff" + line]
@@ -107,14 +126,14 @@ def test_a_mentioned_text_spares_other_records_and_loses_none_however_it_is_spel
     assert by_file(decode_csv(csv_table(spark, [csv_file([other, wanted])]), mentioning=text)) == {0: [wanted]}
 
 
-def test_the_records_of_one_large_file_are_shared_among_all_cores(spark, tmp_path):
+def test_the_records_of_one_large_file_are_shared_among_all_tasks(spark, tmp_path, many_partitions):
     rng = random.Random(8)
     orders = [order(number, customer_review=rng.randbytes(200).hex()) for number in range(8_000)]
     data_dir = write_tables(tmp_path, {"csv_files": [landed(1, csv_file(orders))]})
     records = decode_csv(read_table(spark, data_dir, "csv_files"))
     assert by_file(records) == {1: orders}
     shares = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(shares) < 1.5 * len(orders) / spark.sparkContext.defaultParallelism
+    assert max(shares) < 1.5 * len(orders) / int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_very_long_fields_are_decoded_whole(spark):
