@@ -23,7 +23,8 @@ _SNAPSHOT_SCHEMA = (
 _VERSION = (
     "changed_at timestamp_ntz, message_id bigint, product_category string, quantity int, total_price decimal(18,2)"
 )
-_CHANGE_SCHEMA = f"order_id string, batch_day date, {_VERSION}, replaced struct<{_VERSION}>"
+_PENDING_SCHEMA = f"order_id string, batch_day date, {_VERSION}"
+_CHANGE_SCHEMA = f"{_PENDING_SCHEMA}, replaced struct<{_VERSION}>"
 
 
 def apply_daily_batches(stored: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def apply_daily_batches(stored: DataFrame, feed: DataFrame, output_dir: str) ->
 
     ``feed`` may be the whole history or just what is new. Written snapshots never change: a message that turns
     up for a day already closed counts from the next new day on, and one that was applied before changes nothing.
-    A feed without a new day is not applied, so its late messages have to be given again with the next day's.
+    If the feed brings no new day, such messages wait for it in the table ``pending``.
 
     Only the first run adds up ``stored``. Later ones start from the last snapshot and look up the orders that the
     feed touches in ``stored`` and in the narrow table ``changes``. A run counts once its snapshots are written.
@@ -42,15 +43,18 @@ def apply_daily_batches(stored: DataFrame, feed: DataFrame, output_dir: str) ->
     closed = snapshots.read_last().agg(F.max("batch_day")).first()[0] if run_no else None
     dated = feed.withColumn("batch_day", F.col("received_at").cast("date"))
     days = _days_after(dated, closed)
+    initial = _in_cents(stored).select("order_id", *_FIGURES)
+    applied = changes.read(range(run_no)).drop("batch_day", "replaced").unionByName(initial, allowMissingColumns=True)
+    arrived = _in_cents(usable_messages(dated)).select("order_id", "batch_day", *VERSION_ORDER, *_FIGURES)
+    pending = BatchTable(stored.sparkSession, f"{output_dir}/pending/run={run_no}", _PENDING_SCHEMA)
     if not days:
+        news = replacements(applied.unionByName(pending.read().drop("batch_day")), arrived, "batch_day")
+        if not news.isEmpty():
+            pending.write(pending.next_batch(), news.drop("replaced"))
         return snapshots.read()
 
-    initial = _in_cents(stored).select("order_id", *_FIGURES)
-    applied = changes.read(range(run_no)).drop("batch_day", "replaced")
-    arrived = _in_cents(usable_messages(dated)).select(
-        "order_id", F.greatest("batch_day", F.lit(days[0])).alias("batch_day"), *VERSION_ORDER, *_FIGURES
-    )
-    changes.write(run_no, replacements(applied.unionByName(initial, allowMissingColumns=True), arrived, "batch_day"))
+    arrived = arrived.unionByName(pending.read()).withColumn("batch_day", F.greatest("batch_day", F.lit(days[0])))
+    changes.write(run_no, replacements(applied, arrived, "batch_day"))
 
     if closed:
         opening = snapshots.read_last().where(F.col("batch_day") == closed)

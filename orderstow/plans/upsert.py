@@ -1,11 +1,12 @@
 """Merging a feed of new and changed orders into the stored dataset."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstow.operators.versions import VERSION_ORDER, latest_per_key, unusable_messages, usable_messages
 from orderstow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderstow.sources.batches import BatchTable
+from orderstow.sources.order_table import ORDERS_PER_FILE, OrderTable
 from orderstow.sources.tables import TABLE_SCHEMAS
 
 VERSIONED_ORDER_SCHEMA = f"{ORDER_SCHEMA}, message_id bigint, changed_at timestamp_ntz"
@@ -15,26 +16,33 @@ QUARANTINE_SCHEMA = f"{TABLE_SCHEMAS['order_feed']}, offending_column string"
 _MERGED_SCHEMA = f"{VERSIONED_ORDER_SCHEMA}, origin string"
 
 
-def merge_feed(stored: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
+def merge_feed(stored: DataFrame, feed: DataFrame, output_dir: str, rows_per_file: int = ORDERS_PER_FILE) -> DataFrame:
     """Write the next version of the table ``orders``, which starts as ``stored``, and scan it.
 
     An order's best usable message replaces it whole or is inserted; ``origin`` tells which happened since the
     start. The table remembers each order's message, so a feed that is repeated or comes late never brings an
-    older version back. Unusable messages go to the table ``quarantine``. Every merge writes a new folder, so a
-    stop leaves the previous version whole and a restart simply completes the next.
+    older version back. Unusable messages go to the table ``quarantine``, and what a merge changes to ``changes``.
 
-    What the merge changes is first written to the table ``changes``. Spark then knows its size, and while the
-    changed ids are few enough to broadcast, the untouched orders are copied without a shuffle.
+    Only the first merge copies ``stored``. A later one reads just the files around the feed's orders, and rewrites
+    just those with a change. A stop leaves the previous version whole, and a restart completes the next.
     """
     spark = stored.sparkSession
-    target, changes = (BatchTable(spark, f"{output_dir}/{name}", _MERGED_SCHEMA) for name in ("orders", "changes"))
-    merge_no = target.next_batch()
-    current = target.read([merge_no - 1]) if merge_no else _as_first_version(stored)
+    target = OrderTable(spark, f"{output_dir}/orders", _MERGED_SCHEMA, rows_per_file)
+    changes = BatchTable(spark, f"{output_dir}/changes", _MERGED_SCHEMA)
+    merge_no = target.versions.next_batch()
+    current = target.read_around(usable_messages(feed), before=merge_no) if merge_no else _as_first_version(stored)
     BatchTable(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA).write(merge_no, unusable_messages(feed))
     changes.write(merge_no, _newer_than(current, best_messages(feed)))
     changed = changes.read([merge_no])
-    target.write(merge_no, current.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed))
-    return target.read([merge_no])
+    if not merge_no:
+        changed = current.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed)
+    target.write(merge_no, changed)
+    return target.read()
+
+
+def merged_orders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest version that ``merge_feed`` has written to a folder."""
+    return OrderTable(spark, f"{output_dir}/orders", _MERGED_SCHEMA).read()
 
 
 def best_messages(feed: DataFrame) -> DataFrame:

@@ -8,12 +8,15 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstow.session import local_table
 from orderstow.sources import files
 from orderstow.sources.formats import PARQUET, StorageFormat
 
+_NOTE = "_last_batch"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -35,10 +38,32 @@ class BatchTable:
         return files.exists(self.spark, f"{self.folder(batch_no)}/_SUCCESS")
 
     def next_batch(self) -> int:
-        return max(self.finished(), default=-1) + 1
+        return max(self.last(), default=-1) + 1
+
+    def last(self, before: int | None = None) -> list[int]:
+        """The number of the last finished batch, optionally below ``before``, as a list of one or none.
+
+        Every write leaves its number in a note, so the folders are listed only where the note cannot tell.
+        """
+        if before is not None and (before == 0 or self.has(before - 1)):
+            return [before - 1] if before else []
+        number = self._noted_number()
+        if number is None or not self.has(number) or (before is not None and number >= before):
+            return self.finished(before)[-1:]
+        while self.has(number + 1):
+            number += 1
+        return [number]
+
+    def _noted_number(self) -> int | None:
+        try:
+            return int(files.read_text(self.spark, f"{self.path}/{_NOTE}"))
+        except (Py4JJavaError, ValueError):
+            # There is no note yet, or a stop has left half of one.
+            return None
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         self.storage.write(rows, self.folder(batch_no))
+        files.write_text(self.spark, f"{self.path}/{_NOTE}", str(batch_no))
 
     def read(self, batch_numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
@@ -49,4 +74,4 @@ class BatchTable:
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the last finished batch, for a table whose every batch is a whole new version."""
-        return self.read(self.finished(before)[-1:])
+        return self.read(self.last(before))

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from orderstow.functions.exact_sums import scale_of, units_of, value_of
 from orderstow.functions.values import total
 from orderstow.operators.versions import VERSION_ORDER, replacements, signed_versions
+from orderstow.sources.order_table import OrderTable
 from orderstow.streaming.job import StreamJob
-from orderstow.streaming.order_log import OrderLog
 
 _FIGURES = ("product_category", "quantity", "total_price")
 _COUNTED = ("order_id", *VERSION_ORDER, *_FIGURES)
 
 _VERSION = "changed_at timestamp_ntz, message_id bigint, product_category string, quantity int, total_price double"
-_COUNTED_SCHEMA = f"order_id string, {_VERSION}, replaced struct<{_VERSION}>"
+_COUNTED_SCHEMA = f"order_id string, {_VERSION}"
 _TOTALS_SCHEMA = (
     "product_category string, order_count bigint, quantity bigint, total_price double, "
     "parts array<struct<scale: double, order_count: bigint, quantity: bigint, units: decimal(38,0)>>"
@@ -23,25 +23,28 @@ _TOTALS_SCHEMA = (
 class LiveCategoryTotals(StreamJob):
     """Keeps the table ``totals`` current; each of its batches is the whole table after that micro-batch.
 
-    A streaming aggregation can only add, but a changed order must also leave its old category. So a narrow log
-    remembers what each order counts as, and a micro-batch books only the differences. Revenue is carried in
-    exact ``parts``, so that no number of changes makes it drift.
+    A streaming aggregation can only add, but a changed order must also leave its old category. So a narrow table
+    remembers what each order counts as. A micro-batch looks its orders up in only their files of that table, and
+    books the differences. Revenue is carried in exact ``parts``, so that no number of changes makes it drift.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, orders_per_file: int = 500_000):
         super().__init__(spark, output_dir)
-        self.counted = OrderLog(spark, f"{output_dir}/counted", _COUNTED_SCHEMA)
+        self.counted = OrderTable(spark, f"{output_dir}/counted", _COUNTED_SCHEMA, orders_per_file)
+        self.changes = self.table("changes", f"{_COUNTED_SCHEMA}, replaced struct<{_VERSION}>")
         self.totals = self.table("totals", _TOTALS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_COUNTED)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        earlier = self.counted.versions(before=batch_no).drop("replaced")
         arrived = batch.where(F.isnotnull("order_id")).select(*_COUNTED).withColumn("batch_no", F.lit(batch_no))
-        self.counted.add(batch_no, replacements(earlier, arrived, "batch_no").drop("batch_no"))
+        earlier = self.counted.read_around(arrived, before=batch_no)
+        self.changes.write(batch_no, replacements(earlier, arrived, "batch_no").drop("batch_no"))
+        changed = self.changes.read([batch_no])
+        self.counted.write(batch_no, changed.drop("replaced"))
         opening = self.totals.read_last(before=batch_no).select("product_category", F.inline("parts"))
-        self.totals.write(batch_no, _totals(opening.unionByName(_movements(self.counted.changes.read([batch_no])))))
+        self.totals.write(batch_no, _totals(opening.unionByName(_movements(changed))))
 
     def result(self) -> DataFrame:
         """Number of orders, units and revenue of each category that holds an order."""

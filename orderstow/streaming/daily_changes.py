@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderstow.functions.values import known, total
-from orderstow.session import changed_settings, core_count
+from orderstow.session import changed_settings
 from orderstow.streaming.job import StreamJob
 
 _FIGURES = {"message_count": "bigint", "late_messages": "bigint", "quantity": "bigint", "total_price": "double"}
@@ -23,7 +23,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class DailyChanges(StreamJob):
@@ -40,8 +39,6 @@ class DailyChanges(StreamJob):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """A stream copies the session's settings when it starts. The session's own choice of state store stands."""
         settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-        # Spark never merges partitions of state, and each one costs a task and a file in every micro-batch.
-        settings[_PARTITIONS] = str(min(int(self.spark.conf.get(_PARTITIONS)), core_count(self.spark)))
         with changed_settings(self.spark, settings):
             return super().start(stream, interval)
 
@@ -67,12 +64,13 @@ class DailyChanges(StreamJob):
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that brings it first. Needs the output mode update.
+    """Each ``message_id`` once, in the micro-batch that brings it first. Needs the output mode update.
 
     On a stream, ``dropDuplicates`` shuffles every copy, so a storm of redeliveries lands on one task. An
     aggregation merges copies before the shuffle. ``current_timestamp`` is the time of the micro-batch, which
     Spark records, so a batch that is repeated after a stop gives the same rows.
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp())
-    sightings = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return sightings.where("is_new").drop("is_new")
+    content = F.max(F.struct(*stream.drop("message_id").columns)).alias("content")
+    sightings = stamped.groupBy("message_id").agg(content, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return sightings.where("is_new").select("message_id", "content.*")

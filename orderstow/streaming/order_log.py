@@ -27,24 +27,25 @@ class OrderLog:
         snapshot, pending = self._parts(before=batch_no)
         pending.append(batch_no)
         if self._is_time_to_fold(snapshot, pending):
-            self.snapshots.write(batch_no, latest_per_key(self._union(snapshot, pending), ["order_id"], VERSION_ORDER))
+            self.snapshots.write(batch_no, self._applied(snapshot, pending))
 
     def latest(self) -> DataFrame:
         """One row per order."""
-        snapshot, pending = self._parts()
-        versions = self._union(snapshot, pending)
-        return versions if len(snapshot + pending) <= 1 else latest_per_key(versions, ["order_id"], VERSION_ORDER)
-
-    def versions(self, before: int) -> DataFrame:
-        """Without a shuffle, every order's latest version before a batch, and possibly older ones too."""
-        return self._union(*self._parts(before))
+        return self._applied(*self._parts())
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.finished(before)[-1:]
-        return snapshot, [number for number in self.changes.finished(before) if number > max(snapshot, default=-1)]
-
-    def _union(self, snapshot: list[int], pending: list[int]) -> DataFrame:
-        return self.snapshots.read(snapshot).unionByName(self.changes.read(pending))
+        snapshot = self.snapshots.last(before)
+        return snapshot, list(range(max(snapshot, default=-1) + 1, max(self.changes.last(before), default=-1) + 1))
+
+    def _applied(self, snapshot: list[int], pending: list[int]) -> DataFrame:
+        """Only orders with a pending change are compared. While those are few, the snapshot is not shuffled."""
+        folded, changed = self.snapshots.read(snapshot), self.changes.read(pending)
+        if len(snapshot + pending) <= 1:
+            return folded.unionByName(changed)
+        ids = changed.select("order_id")
+        rivals = folded.join(ids, "order_id", "left_semi").unionByName(changed)
+        winners = latest_per_key(rivals, ["order_id"], VERSION_ORDER)
+        return folded.join(ids, "order_id", "left_anti").unionByName(winners)
 
     def _is_time_to_fold(self, snapshot: list[int], pending: list[int]) -> bool:
         fewest, most = FOLD_AFTER_BATCHES

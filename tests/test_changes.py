@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from orderstow.functions.exact_sums import scale_of, units_of, value_of
 from orderstow.plans.daily_totals import apply_daily_batches
-from orderstow.plans.upsert import merge_feed
+from orderstow.plans.upsert import merge_feed, merged_orders
 from orderstow.queries import changes
 from orderstow.schema import ORDER_COLUMNS, REQUIRED_COLUMNS
-from orderstow.session import local_table
+from orderstow.session import changed_settings, local_table
+from orderstow.sources import files
 from orderstow.sources.batches import BatchTable
 from orderstow.sources.landed import faulty
 from orderstow.sources.landed_json import decode_json
@@ -37,6 +38,7 @@ from tests.support import (
     dicts,
     frame,
     message,
+    order,
     read_rows,
     run_sql,
     write_rows,
@@ -74,11 +76,11 @@ def unusable_ids(feed):
 def test_merging_in_pieces_with_a_stop_and_a_repeat_equals_one_merge(spark, awkward_dir, out):
     stored, feed = read_table(spark, awkward_dir, "shop_orders"), read_rows(awkward_dir, "order_feed")
     merge_feed(stored, frame(spark, "order_feed", feed[:300]), out)
-    first_version = data_files(f"{out}/orders/batch=0")
-    with stop_in("orders", 1):
+    first_version = data_files(f"{out}/orders/files/version=0")
+    with stop_in("versions", 1):
         merge_feed(stored, frame(spark, "order_feed", feed[300:]), out)
-    assert BatchTable(spark, f"{out}/orders", "").finished() == [0]
-    assert data_files(f"{out}/orders/batch=0") == first_version
+    assert BatchTable(spark, f"{out}/orders/versions", "").finished() == [0]
+    assert data_files(f"{out}/orders/files/version=0") == first_version
     for piece in (feed[300:], feed):
         merged = merge_feed(stored, frame(spark, "order_feed", piece), out)
         assert_same_rows(merged.select(*ORDER_COLUMNS, "origin"), run_sql(awkward_dir, changes.ORDERS_UPSERT_SQL))
@@ -86,6 +88,51 @@ def test_merging_in_pieces_with_a_stop_and_a_repeat_equals_one_merge(spark, awkw
     assert sorted(row.message_id for row in quarantined) == sorted(unusable_ids(feed))
 
 
+def test_a_merge_rewrites_only_the_files_that_it_changes(spark, out):
+    expected = {number: order(number) for number in range(10, 210, 2)}
+    stored = frame(spark, "shop_orders", list(expected.values()))
+
+    def merge(*numbers):
+        expected.update({number: order(number, quantity=9) for number in numbers})
+        feed = frame(spark, "order_feed", [message(number, number, quantity=9) for number in numbers])
+        in_use = set(merge_feed(stored, feed, out, rows_per_file=10).inputFiles())
+        assert_same_rows(merged_orders(spark, out).select(*ORDER_COLUMNS), list(expected.values()))
+        return in_use
+
+    first = merge(20)
+    written = data_files(f"{out}/orders/files")
+    assert len(first) == 10 and merge(20) == first and data_files(f"{out}/orders/files") == written
+    second = merge(101)
+    assert len(second - first) == len(first - second) == 1
+    third = merge(1, 150, *range(300, 340))
+    assert len(second - third) == 3 and len(third) > 12
+    assert len(merge(0, 149, 320, 400) - third) == 3
+
+
+def test_a_micro_batch_of_one_order_reads_only_its_own_file(spark, out):
+    job = LiveCategoryTotals(spark, out, orders_per_file=10)
+    job.apply(frame(spark, "order_feed", [message(number, number) for number in range(100)]), 0)
+    moved = frame(spark, "order_feed", [message(200, 42, product_category="Toys")])
+    (own_file,) = job.counted.read_around(moved, before=1).inputFiles()
+    others = [path for path in data_files(f"{out}/counted/files") if not own_file.endswith(path.name)]
+    for path in others:
+        path.write_bytes(b"made unreadable for the test")
+    job.apply(moved, 1)
+    assert len(others) == 9
+    assert {row.product_category: row.order_count for row in job.result().collect()} == {"Electronics": 99, "Toys": 1}
+
+
+def test_the_last_batch_is_found_without_a_listing_and_despite_a_bad_note(spark, out, monkeypatch):
+    table = BatchTable(spark, out, "id bigint")
+    for batch_no in range(3):
+        table.write(batch_no, spark.range(1))
+    files.write_text(spark, f"{out}/_last_batch", "")
+    assert table.last() == [2]
+    monkeypatch.delattr(files, "glob")
+    files.write_text(spark, f"{out}/_last_batch", "1")
+    assert (table.last(), table.last(before=2), table.last(before=0), table.next_batch()) == ([2], [1], [], 3)
+
+
 @pytest.mark.parametrize("whole_history", [True, False])
 def test_daily_batches_add_days_and_never_touch_earlier_snapshots(spark, awkward_dir, out, whole_history):
     stored, feed = read_table(spark, awkward_dir, "shop_orders"), read_rows(awkward_dir, "order_feed")
@@ -114,6 +161,18 @@ def test_a_message_for_a_closed_day_counts_from_the_next_day(spark, out):
     assert [row.order_count for row in snapshots.orderBy("batch_day").collect()] == [1, 3]
 
 
+def test_a_late_message_waits_for_the_next_new_day(spark, out):
+    nothing, counts = frame(spark, "shop_orders", []), []
+    for number, hour in enumerate([9, 18, 30]):
+        feed = frame(spark, "order_feed", [message(number, number, changed=hour)])
+        earlier = data_files(out)
+        apply_daily_batches(nothing, feed, out)
+        written = data_files(out)
+        counts.append([row.order_count for row in sorted(apply_daily_batches(nothing, feed, out).collect())])
+        assert data_files(out) == written and earlier.items() <= written.items()
+    assert counts == [[1], [1], [1, 3]]
+
+
 def deliver(folder, table, rows, numbers, pieces=5):
     for number in numbers:
         write_rows(f"{folder}/{table}.parquet/{number}.parquet", table, rows[number::pieces])
@@ -150,9 +209,9 @@ def test_latest_orders_stream(spark, awkward_dir, tmp_path, early_folds):
     assert job.orders.snapshots.finished() == [2]
 
 
-def test_category_totals_stream(spark, awkward_dir, tmp_path, early_folds):
-    feed = read_rows(awkward_dir, "order_feed")
-    job = run_with_stops(spark, LiveCategoryTotals, tmp_path, "order_feed", feed, "totals")
+def test_category_totals_stream(spark, awkward_dir, tmp_path):
+    feed, in_small_files = read_rows(awkward_dir, "order_feed"), partial(LiveCategoryTotals, orders_per_file=5)
+    job = run_with_stops(spark, in_small_files, tmp_path, "order_feed", feed, "totals")
     assert_same_rows(job.result(), run_sql(awkward_dir, changes.STREAM_CATEGORY_ROLLUP_SQL), tolerance=1e-9)
 
 
@@ -163,6 +222,14 @@ def test_daily_changes_stream(spark, awkward_dir, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_stream_state_has_as_many_partitions_as_the_session_asks_for(spark, tmp_path):
+    wanted = spark.sparkContext.defaultParallelism + 3
+    deliver(tmp_path, "order_feed", [message(1)], [0])
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": str(wanted)}):
+        work_off(spark, DailyChanges, tmp_path, "order_feed")
+    assert len(list(Path(tmp_path, "out/checkpoint/state/0").glob("[0-9]*"))) == wanted
+
+
 def test_fanout_stream_with_stops_between_formats(spark, awkward_dir, tmp_path):
     job = run_with_stops(spark, FormatFanout, tmp_path, "shop_orders", read_rows(awkward_dir, "shop_orders"), "csv")
     assert_same_rows(job.result(), run_sql(awkward_dir, changes.STREAM_FORMAT_FANOUT_SQL), tolerance=1e-9)
