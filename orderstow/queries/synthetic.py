@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstow.functions.columns import computed_once
+from orderstow.operators.list_checks import list_failures
 from orderstow.operators.rules import rule_failures
+from orderstow.plans.comparison import FILTERED_CATEGORY
 from orderstow.plans.export import export_orders
 from orderstow.plans.lookalike import draw_orders, learn_profile
 from orderstow.plans.sizing import generate_to_size
@@ -12,7 +13,7 @@ from orderstow.schema import BYTES_PER_MB
 from orderstow.sources.files import work_folder
 from orderstow.sources.synthetic import generate_orders
 from orderstow.sources.tables import read_table
-from orderstow.sources.vocabulary import Vocabulary
+from orderstow.sources.vocabulary import LISTED_COLUMNS, Vocabulary
 
 # An order takes about this much in a row format. Below the least target, file headers would outweigh the rows.
 _TYPICAL_BYTES_PER_ORDER = 256
@@ -32,10 +33,16 @@ def synthetic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthetic_orders_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's rules applied to generated orders, to vet new value lists before a long benchmark."""
-    row_count, vocabulary = scale_and_vocabulary(spark, data_dir)
-    drawn = generate_orders(spark, row_count, vocabulary=vocabulary).select(computed_once(F.struct("*")).alias("order"))
-    return rule_failures(drawn.select("order.*"), vocabulary).toDF("rule_name", "order_count", "failed_orders")
+    """Vets new value lists before a long benchmark on generated orders.
+
+    The rows of the ``subject`` value_lists count faults of the lists themselves. Those of shop_orders count the stored
+    orders whose value of a listed column could never be generated.
+    """
+    value_lists = read_table(spark, data_dir, "value_lists")
+    in_orders = rule_failures(read_table(spark, data_dir, "shop_orders"), Vocabulary.from_table(value_lists))
+    unlisted = in_orders.where(F.col("rule_name").isin(*LISTED_COLUMNS)).select(F.lit("shop_orders"), "*")
+    faults = list_failures(value_lists, needed_categories=[FILTERED_CATEGORY])
+    return faults.select(F.lit("value_lists").alias("subject"), "*").union(unlisted)
 
 
 def synthetic_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 
 from orderstow.functions.draws import Draws
+from orderstow.operators.rules import rule_failures
 from orderstow.plans.lookalike import draw_orders, learn_profile
 from orderstow.queries import synthetic
 from orderstow.schema import DATE_COLUMNS, OPTIONAL_COLUMNS, ORDER_TYPES, REQUIRED_COLUMNS
+from orderstow.sources.formats import write_and_read
 from orderstow.sources.synthetic import generate_orders, identity_values
 from orderstow.sources.tables import read_table
 from orderstow.sources.vocabulary import STANDARD_VOCABULARY, Vocabulary
-from tests.support import assert_same_rows, dicts, frame, order, plan_of, read_rows
+from tests.support import assert_same_rows, dicts, frame, order, plan_of, read_rows, write_tables
 
 ROWS = 40_000
 
@@ -120,9 +122,41 @@ def test_odd_value_lists(spark, awkward_dir):
         generate_orders(spark, 1, vocabulary=Vocabulary.from_table(value_lists.where("list_name != 'city'")))
 
 
-def test_generated_orders_keep_all_sixteen_rules(spark, data_dir):
+def test_generated_orders_keep_all_sixteen_rules(spark, data_dir, out):
+    row_count, vocabulary = synthetic.scale_and_vocabulary(spark, data_dir)
+    checks = rule_failures(write_and_read(synthetic.synthetic_orders(spark, data_dir), out), vocabulary).collect()
+    assert [row[1:] for row in checks] == [(row_count, 0)] * 16
+
+
+def test_the_configured_value_lists_have_no_faults(spark, data_dir):
+    checks = synthetic.synthetic_orders_checks(spark, data_dir).where("subject = 'value_lists'").collect()
+    assert len(checks) == 6 and all(row.checked > 0 == row.failed for row in checks)
+
+
+def test_every_fault_of_broken_value_lists_is_reported(spark, tmp_path):
+    entries = [
+        ("product_category", None, "Books"),
+        ("product_name", "Books", "Novel"),
+        ("country", None, "France"),
+        ("country", None, "Childless"),
+        ("city", "France", "Lyon"),
+        ("city", "Nowhere", "Orphan"),
+        ("city", None, "Foundling"),
+        ("order_status", None, ""),
+        ("colour", None, "Red"),
+    ]
+    value_lists = [dict(zip(("list_name", "parent_value", "list_value"), entry)) for entry in entries]
+    data_dir = write_tables(tmp_path, {"value_lists": value_lists, "shop_orders": [order()]})
     checks = synthetic.synthetic_orders_checks(spark, data_dir).collect()
-    assert [row[1:] for row in checks] == [(len(read_rows(data_dir, "shop_orders")), 0)] * 16
+    assert {row.rule_name: row.failed for row in checks if row.failed} == {
+        "list is known": 1,
+        "list has values": 1,
+        "value is not blank": 1,
+        "parent is listed": 2,
+        "parent has children": 1,
+        "needed category is listed": 1,
+        **dict.fromkeys(("product_category", "product_name", "payment_method", "order_status"), 1),
+    }
 
 
 def assert_resembles(drawn, source):
