@@ -11,28 +11,30 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderstow.functions.columns import as_rows
-from orderstow.sources.files import work_folder
+from orderstow.sources.files import scratch_folder, work_folder
 from orderstow.sources.formats import write_and_read
 
 
-def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def slice_in_order(rows: DataFrame, order: Sequence[str], folder: str | None = None) -> DataFrame:
     """The rows with a ``slice_no`` that never falls along ``order``, and a ``row_no`` that rises by 1 in a slice.
 
     ``order`` should tell all rows apart, or else equal rows end up in one slice. Spark picks the borders from a
     sample, so two evaluations could disagree. The result is therefore written to the shared folder, where it also
-    outlives any executor.
+    outlives any executor. A caller that can remove it afterwards names a ``folder`` of its own.
     """
     numbered = (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"slice_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()})
     )
-    return write_and_read(numbered, work_folder(rows.sparkSession, "slices"))
+    return write_and_read(numbered, f"{folder}/slices" if folder else work_folder(rows.sparkSession, "slices"))
 
 
-def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
+def with_positions(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str, folder: str | None = None
+) -> DataFrame:
     """Adds ``position``, the ``weight`` of the group's rows before this one, and ``group_size``, that of them all."""
-    sliced = slice_in_order(rows, [*keys, *order])
+    sliced = slice_in_order(rows, [*keys, *order], folder)
     slices = _with_offsets(sliced.groupBy(*keys, "slice_no").agg(F.sum(weight).alias("slice_size")), keys)
     so_far = Window.partitionBy(*keys, "slice_no").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
     position = F.col("slice_start") + F.sum(weight).over(so_far) - F.col(weight)
@@ -47,7 +49,15 @@ def exact_summary(
     Spark's own exact percentile gathers every value of a group in one task. Here the sizes of the slices tell
     which two rows lie around a quantile, and only those are looked up. ``row_id`` tells equal values apart.
     """
-    sliced = slice_in_order(rows.select(*keys, value, row_id), [*keys, value, row_id])
+    with scratch_folder(rows.sparkSession) as scratch:
+        sliced = slice_in_order(rows.select(*keys, value, row_id), [*keys, value, row_id], scratch)
+        summary = _summary_of_slices(sliced, keys, value, quantiles, scratch)
+        return write_and_read(summary, work_folder(rows.sparkSession, "summary"))
+
+
+def _summary_of_slices(
+    sliced: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], scratch: str
+) -> DataFrame:
     slices = sliced.groupBy(*keys, "slice_no").agg(F.count("*").alias("slice_size"), F.min("row_no").alias("first_row"))
     targets = {name: share * (F.col("group_size") - 1) for name, share in quantiles.items()}
     in_slice = F.col("position") - F.col("slice_start")
@@ -59,7 +69,7 @@ def exact_summary(
         .distinct()
     )
     # Once they are written, Spark knows that these rows are few, and does not shuffle all others to meet them.
-    neighbours = write_and_read(neighbours, work_folder(rows.sparkSession, "quantile-rows"))
+    neighbours = write_and_read(neighbours, f"{scratch}/quantile-rows")
 
     def quantile(target: Column) -> Column:
         low, high = (F.max(F.when(F.col("position") == side(target), F.col(value))) for side in (F.floor, F.ceil))

@@ -19,6 +19,7 @@ from orderstow.functions.draws import Draws
 from orderstow.functions.values import parse_time, time_text
 from orderstow.operators.ordered import with_positions
 from orderstow.schema import DATE_COLUMNS, DATE_RANGE, ORDER_TYPES
+from orderstow.sources.files import scratch_folder
 from orderstow.sources.formats import PARQUET
 from orderstow.sources.synthetic import DEFAULT_SEED, as_orders, identity_values, row_numbers
 
@@ -60,13 +61,14 @@ def learn_profile(orders: DataFrame, profile_path: str) -> None:
         scaled = F.ceil(position * _QUANTILES / F.col("group_size"))
         return F.when(F.col("trait").isin(*_SCALE_TRAITS), scaled).otherwise(position)
 
-    profile = with_positions(counts, ["trait"], _TRAIT_COLUMNS, "holders").select(
-        "trait",
-        ticket(F.col("position")).alias("first_ticket"),
-        ticket(F.col("position") + F.col("holders")).alias("end_ticket"),
-        *_TRAIT_COLUMNS,
-    )
-    PARQUET.write(profile.where(F.col("first_ticket") < F.col("end_ticket")), profile_path, folders=["trait"])
+    with scratch_folder(orders.sparkSession) as scratch:
+        profile = with_positions(counts, ["trait"], _TRAIT_COLUMNS, "holders", scratch).select(
+            "trait",
+            ticket(F.col("position")).alias("first_ticket"),
+            ticket(F.col("position") + F.col("holders")).alias("end_ticket"),
+            *_TRAIT_COLUMNS,
+        )
+        PARQUET.write(profile.where(F.col("first_ticket") < F.col("end_ticket")), profile_path, folders=["trait"])
 
 
 def draw_orders(spark: SparkSession, profile_path: str, row_count: int, seed: int = DEFAULT_SEED) -> DataFrame:
