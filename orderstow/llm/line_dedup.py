@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderstow.llm.documents import identified, with_others
 from orderstow.llm.expressions import WHITE_SPACE, bind, indexes, lower_ascii
-from orderstow.llm.shuffles import salted_join, saved
+from orderstow.llm.shuffles import growing, salted_join, saved
 from orderstow.sources.files import scratch_folder, work_folder
 
 
@@ -26,7 +26,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_documents: int =
     positions = F.coalesce("positions", F.array().cast("array<int>"))
     lines = F.split("text", "\n")
     return with_others(
-        documents.join(dropped, "doc_id", "left").select(
+        documents.join(growing(dropped), "doc_id", "left").select(
             "doc_id",
             bind(lines, lambda bound: _joined_without(bound, positions)).alias("text"),
             F.size(lines).cast("bigint").alias("n_lines"),

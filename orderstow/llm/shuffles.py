@@ -38,5 +38,5 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by:
     key really has, so rare keys cost nothing extra. ``many`` is read twice and should be cheap, like a saved table.
     """
     salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(many.sparkSession))))
-    copies = salted.select(*keys, "_salt").distinct().join(few, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(growing(few), list(keys))
+    return salted.join(growing(copies), [*keys, "_salt"], how).drop("_salt")
