@@ -97,7 +97,7 @@ def _split(node: _Node, rest: memoryview) -> _Node:
 
 
 class SpillingTrie:
-    """A trie of bounded size: beyond ``most_bytes``, its largest subtree goes to a file in ``folder`` as a sorted run."""
+    """A trie of bounded size: beyond ``most_bytes``, its largest subtree goes to ``folder`` as a sorted run."""
 
     def __init__(self, folder: str, most_bytes: int):
         self._trie, self._folder, self._most_bytes = PatriciaTrie(), folder, most_bytes

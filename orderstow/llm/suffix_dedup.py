@@ -74,9 +74,9 @@ def _repeat_edges(documents: DataFrame, window: int, passes: int, scratch: str)
         edges = [saved(_netted(later_copies), scratch)]
         contested = saved(_contested(segments), scratch)
     n_blocks = math.ceil((contested.agg(F.sum(F.length("content"))).first()[0] or 0) / passes / _BLOCK_BYTES)
+    blocks = contested.withColumn("block", F.pmod(F.xxhash64("anchor", "group_no"), F.lit(n_blocks)))
     for pass_no in range(passes if n_blocks else 0):
-        block = F.pmod(F.xxhash64("anchor", "group_no"), F.lit(n_blocks)).alias("block")
-        strings = contested.where(F.pmod("anchor", F.lit(passes)) == pass_no).select(block, "doc_id", "start", "content")
+        strings = blocks.where(F.pmod("anchor", F.lit(passes)) == pass_no).drop("anchor", "group_no")
         edges.append(_edges(repeated_windows(strings, window, n_blocks, scratch), F.col("n_windows")))
     return reduce(DataFrame.union, edges)
 

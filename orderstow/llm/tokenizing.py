@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from orderstow.llm.ragged import split_words
 from orderstow.llm.word_cache import WordCache
 
-_EVERY_KIND_OF_SPACE = " One two\tthree\nfour\x0bfive\x0csix\rseven  's \n\n8 9. ́ten "
+_EVERY_KIND_OF_SPACE = " One two\tthree\nfour\x0bfive\x0csix\rseven  's \n\n8 9. \u0301ten "
 
 
 class TextEncoder:

@@ -9,6 +9,7 @@ from urllib.parse import quote
 import pyarrow as pa
 
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + _BLANK_LINE
 _PLAIN_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 _GZIP = zlib.MAX_WBITS | 16
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -24,7 +25,7 @@ def record_id(page_id: int | None, digest: str) -> str:
 def page_record(page_id: int | None, url: str | None, digest: str, date: str, content: bytes | str) -> bytes:
     """A response with ``content`` as its payload, or a revisit if ``content`` is the id of such a response."""
     is_revisit = isinstance(content, str)
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + _BLANK_LINE + (b"" if is_revisit else content)
+    block = _HTTP_HEAD if is_revisit else _HTTP_HEAD + content
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": record_id(page_id, digest),

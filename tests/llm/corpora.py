@@ -16,9 +16,9 @@ ODD_TEXTS = [
     "\n\n",
     "word",
     " \t lead and trail \r\n",
-    "a\x0bb\x0cc\x1cd\x85e f g　h",
-    "nul\x00byte and � and ﻿",
-    "İSTANBUL ÀÉÎ ΟΔΟΣ Straße é ́x",
+    "a\x0bb\x0cc\x1cd\x85e\u00a0f\u2028g\u3000h",
+    "nul\x00byte and \ufffd and \ufeff",
+    "İSTANBUL ÀÉÎ ΟΔΟΣ Straße e\u0301 \u0301x",
     "日本語のテキスト😀🎉𝒳 ▁marked▁▁text",
     "<s> </s> <unk> <0x41> <|endoftext|> it's <|startoftext|>x",
 ]
@@ -27,11 +27,13 @@ ODD_TEXTS = [
 def prose(seed, n_words):
     """Sentences with the small words and the punctuation of a language; no two seeds share a passage."""
     draw, words = random.Random(seed), []
+
+    def word():
+        is_small = draw.random() < 0.3
+        return draw.choice(_SMALL_WORDS) if is_small else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
+
     while len(words) < n_words:
-        sentence = [
-            draw.choice(_SMALL_WORDS) if draw.random() < 0.3 else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
-            for _ in range(draw.randint(6, 16))
-        ]
+        sentence = [word() for _ in range(draw.randint(6, 16))]
         words += f"{' '.join(sentence).capitalize()}.".split()
     return " ".join(words[:n_words])
 

@@ -33,7 +33,7 @@ def test_a_trie_may_be_deeper_than_the_call_stack(tmp_path):
 @pytest.mark.parametrize("trie_bytes", [2000, exact_dedup.TRIE_BYTES])
 def test_texts_are_equal_apart_from_white_space(spark, many_partitions, trie_bytes):
     long_text = prose(1, 200_000)
-    spaced = ["a b", "a \t\n b", "a\rb", " a b", "a b ", "A b", "a b"]
+    spaced = ["a b", "a \t\n b", "a\rb", " a b", "a b ", "A b", "a\u00a0b"]
     texts = [*ODD_TEXTS, *spaced, long_text, *["hot"] * 200, long_text + "!", *ODD_TEXTS, long_text]
     normal = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for text in texts]
     assert by_id(exact_copies(documents(spark, texts), trie_bytes)) == {

@@ -87,7 +87,8 @@ def test_odd_ids_and_other_columns(spark):
     docs = documents(spark, [(None, text), (4, text), (4, text), (4, None), (9, text)])
     rows = by_id(remove_repeats(with_clashing_columns(docs, "spans", "n_bytes", "block")))
     assert {doc_id: row["text"] for doc_id, row in rows.items()} == {4: text, 9: ""}
-    assert (rows[4]["spans"], rows[4]["odd.name"], rows[4]["n_bytes"]) == ("own spans", "own odd.name", len(text.encode()))
+    assert (rows[4]["spans"], rows[4]["odd.name"]) == ("own spans", "own odd.name")
+    assert rows[4]["n_bytes"] == len(text.encode())
 
 
 def test_empty_table(spark):

@@ -35,7 +35,8 @@ def test_pages_come_back_whole_and_equal_payloads_are_revisits(spark, tmp_path,
     quoting = (resource(b"one") + resource(b"two")).decode()
     htmls = [*ODD_TEXTS, quoting, quoting[:-4], prose(1, 20_000), "<p>hot</p>", quoting, *["<p>hot</p>"] * 9]
     folder = str(tmp_path / "100% new")
-    write_pages(pages(spark, [(no, f"http://a.example/{no}", html) for no, html in enumerate(htmls)]), folder, 0, compress)
+    rows = [(no, f"http://a.example/{no}", html) for no, html in enumerate(htmls)]
+    write_pages(pages(spark, rows), folder, compress=compress)
     payloads = [(html or "").encode() for html in htmls]
     assert by_id(read_pages(spark, folder, split_bytes=997), "page_id") == {
         no: {
