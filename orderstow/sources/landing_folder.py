@@ -33,7 +33,8 @@ def read_lines(spark: SparkSession, folder: str, storage: StorageFormat) -> Data
     # A split has no more lines than bytes, so numbers that count on from its offset rise through the whole file.
     line_id = split_start + F.monotonically_increasing_id() % 2**_ROW_BITS
     lines = _listing(spark, storage).text(folder, lineSep="\n")
-    return lines.select(line_id.alias("line_id"), split_start.alias("split_start"), *_about(), lines.value.alias("body"))
+    place = line_id.alias("line_id"), split_start.alias("split_start")
+    return lines.select(*place, *_about(), F.col("value").alias("body"))
 
 
 def _avro_files(spark: SparkSession, folder: str) -> DataFrame:
