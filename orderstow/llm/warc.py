@@ -11,7 +11,8 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,8 +28,18 @@ from orderstow.sources import files
 from orderstow.sources.task_files import locate
 
 SPLIT_BYTES = 8 << 20
+_READ_BYTES = 1 << 20
 
-_CANDIDATES = pa.schema({"path": pa.string(), "offset": pa.int64(), "successor": pa.int64()})
+_CONTENT = ("payload", "payload_bytes", "payload_digest")
+_CANDIDATES = pa.schema(
+    {
+        "path": pa.string(),
+        "offset": pa.int64(),
+        "successor": pa.int64(),
+        "record_type": pa.string(),
+        "response_id": pa.string(),
+    }
+)
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -64,11 +75,12 @@ def write_pages(
     files.write_text(spark, f"{folder}/_SUCCESS", "")
 
 
-def read_records(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, strict: bool = True) -> DataFrame:
-    """Every record ``(path, offset, fields, payload, payload_digest)`` of a ``.warc`` or ``.warc.gz`` file or folder.
+def index_records(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, strict: bool = True) -> DataFrame:
+    """Where the records of a ``.warc`` or ``.warc.gz`` file, or of a folder of them, lie.
 
-    ``fields`` maps lower-case header names to values. The digest, SHA-1 in base32, is computed from the bytes read.
-    A file whose chain breaks off before its end is an error; if not ``strict``, it gives the records before the break.
+    The columns are ``path``, ``offset``, ``successor``, ``record_type`` and ``response_id``: the id of the record
+    that a revisit refers to, else the record's own. A file whose chain breaks off before its end is an error; if not
+    ``strict``, it gives the records before the break.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     archives = listing.load(path).select("path", "length").where("length > 0")
@@ -76,15 +88,24 @@ def read_records(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES,
     splits = archives.select("path", starts).repartition(shuffle_partitions(spark), "path", "start")
     with files.scratch_folder(spark) as scratch:
         candidates = saved(splits.mapInArrow(partial(_scan, split_bytes), from_arrow_schema(_CANDIDATES)), scratch)
-        records = saved(reachable(candidates, scratch), files.work_folder(spark, "warc-index"))
+        records = candidates.join(growing(_reachable(candidates, scratch)), ["path", "offset"])
+        records = saved(records, files.work_folder(spark, "warc-index"))
     if strict:
-        ends = records.select("path", F.col("successor").alias("length"))
+        ends = records.groupBy("path").agg(F.max("successor").alias("length"))
         if damaged := archives.join(ends, ["path", "length"], "left_anti").first():
             raise ValueError(f"the chain of records does not reach the end of {damaged.path}")
+    return records
+
+
+def read_records(index: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """``(path, offset, fields, payload, payload_digest)`` for any rows of ``index_records``.
+
+    ``fields`` maps lower-case header names to values. The digest, SHA-1 in base32, is computed from the bytes read.
+    """
+    places = index.select("path", "offset", "successor", F.expr(f"offset div {split_bytes}").alias("split"))
     # Offsets are tiny beside the records they stand for, so Spark must not merge these partitions by their size.
-    by_split = records.withColumn("split", F.expr(f"offset div {split_bytes}"))
-    by_split = by_split.repartition(shuffle_partitions(spark), "path", "split").groupBy("path", "split")
-    return by_split.applyInArrow(_read_split, from_arrow_schema(_RECORDS))
+    places = places.repartition(shuffle_partitions(index.sparkSession), "path", "split")
+    return places.sortWithinPartitions("path", "offset").mapInArrow(_read, from_arrow_schema(_RECORDS))
 
 
 def read_pages(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -94,34 +115,39 @@ def read_pages(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -
     ``payload``, ``payload_bytes`` and ``payload_digest``. Other writers' archives have null page ids, and a revisit
     whose response is not among the archives has a null payload.
     """
+    index = index_records(spark, path, split_bytes)
+    responses, revisits = index.where("record_type = 'response'"), index.where("record_type = 'revisit'")
+    revisited = responses.join(growing(revisits.select("response_id").distinct()), "response_id", "left_semi")
+    revisited = _as_pages(read_records(revisited.dropDuplicates(["response_id"]), split_bytes))
+    revisited = revisited.select("response_id", F.col("page_id").alias("refers_to"), *_CONTENT)
+    revisits = _as_pages(read_records(revisits, split_bytes)).drop(*_CONTENT)
+    revisits = saved(revisits, files.work_folder(spark, "warc-revisits"))
+    return (
+        salted_join(revisits, revisited, ["response_id"], "offset", "left")
+        .unionByName(_as_pages(read_records(responses, split_bytes)), allowMissingColumns=True)
+        .select("page_id", "url", "record_type", "refers_to", *_CONTENT)
+    )
+
+
+def _as_pages(records: DataFrame) -> DataFrame:
     fields = F.col("fields")
-    records = read_records(spark, path, split_bytes).select(
+    return records.withColumn("payload_bytes", F.length("payload").cast("bigint")).select(
         fields["page-id"].try_cast("bigint").alias("page_id"),
         fields["warc-target-uri"].alias("url"),
         fields["warc-type"].alias("record_type"),
         F.coalesce(fields["warc-refers-to"], fields["warc-record-id"]).alias("response_id"),
-        "payload",
-        F.length("payload").cast("bigint").alias("payload_bytes"),
-        "payload_digest",
         "offset",
+        *_CONTENT,
     )
-    about, content = ("page_id", "url", "record_type"), ("payload", "payload_bytes", "payload_digest")
-    responses = records.where("record_type = 'response'")
-    revisits = records.where("record_type = 'revisit'").drop(*content)
-    revisits = saved(revisits, files.work_folder(spark, "warc-revisits"))
-    revisited = responses.join(revisits.select("response_id").distinct(), "response_id", "left_semi")
-    revisited = revisited.select("response_id", F.col("page_id").alias("refers_to"), *content)
-    resolved = salted_join(revisits, revisited.dropDuplicates(["response_id"]), ["response_id"], "offset", "left")
-    return resolved.unionByName(responses, allowMissingColumns=True).select(*about, "refers_to", *content)
 
 
-def reachable(candidates: DataFrame, scratch: str) -> DataFrame:
-    """The rows ``(path, offset, successor)`` that successors lead to from offset 0 of their file.
+def _reachable(candidates: DataFrame, scratch: str) -> DataFrame:
+    """The places ``(path, offset)`` that successors lead to from offset 0 of their file.
 
     After k steps, ``jump`` leads 2^k records ahead, or is null beyond the chain's end, and the first 2^k are reached.
     """
     longest = candidates.groupBy("path").count().agg(F.max("count")).first()[0] or 1
-    nodes = candidates.withColumns({"jump": F.col("successor"), "is_reached": F.col("offset") == 0})
+    nodes = candidates.selectExpr("path", "offset", "successor AS jump", "offset = 0 AS is_reached")
     for _ in range((longest - 1).bit_length()):
         landings = nodes.where("is_reached AND jump IS NOT NULL").selectExpr("path", "jump AS offset", "true AS landed")
         onward = nodes.selectExpr("path", "offset AS via", "jump AS further")
@@ -129,10 +155,10 @@ def reachable(candidates: DataFrame, scratch: str) -> DataFrame:
         # A node without a jump looks itself up, so that the nulls of a large file do not meet in one task.
         stepped = stepped.withColumn("via", F.coalesce("jump", "offset"))
         stepped = stepped.join(growing(onward), ["path", "via"], "left").selectExpr(
-            *candidates.columns, "further AS jump", "is_reached OR landed IS NOT NULL AS is_reached"
+            "path", "offset", "further AS jump", "is_reached OR landed IS NOT NULL AS is_reached"
         )
         nodes = saved(stepped, scratch)
-    return nodes.where("is_reached").select(*candidates.columns)
+    return nodes.where("is_reached").select("path", "offset")
 
 
 def _digest(payload: bytes) -> str:
@@ -173,17 +199,32 @@ def _scan(split_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         file_system, within = locate(split["path"])
         with file_system.open_input_file(within) as source:
             found = warc_records.RangeScanner(source, split["start"], split_bytes).candidates()
-            rows = [{"path": split["path"], "offset": offset, "successor": successor} for offset, successor in found]
+            rows = [
+                {
+                    "path": split["path"],
+                    "offset": offset,
+                    "successor": successor,
+                    "record_type": fields.get("warc-type"),
+                    "response_id": fields.get("warc-refers-to", fields.get("warc-record-id")),
+                }
+                for offset, successor, fields in found
+            ]
         yield pa.RecordBatch.from_pylist(rows, _CANDIDATES)
 
 
-def _read_split(records: pa.Table) -> pa.Table:
-    """Reads the verified records that start in one split; they lie back to back."""
-    places = records.sort_by("offset").to_pylist()
-    start, (file_system, within) = places[0]["offset"], locate(places[0]["path"])
-    with file_system.open_input_file(within) as source:
-        stored = source.read_at(places[-1]["successor"] - start, start)
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reads records, which come in file order. Those that start close together are fetched and passed on at once."""
+    places = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for path, in_file in groupby(places, itemgetter("path")):
+        file_system, within = locate(path)
+        with file_system.open_input_file(within) as source:
+            for _, nearby in groupby(in_file, lambda place: place["offset"] // _READ_BYTES):
+                yield pa.RecordBatch.from_pylist(list(_records_at(source, list(nearby))), _RECORDS)
+
+
+def _records_at(source: pa.NativeFile, places: list[dict]) -> Iterator[dict]:
+    start = places[0]["offset"]
+    stored = source.read_at(places[-1]["successor"] - start, start)
     for place in places:
         fields, payload = warc_records.parse_record(stored[place["offset"] - start : place["successor"] - start])
-        place |= {"fields": fields, "payload": payload, "payload_digest": _digest(payload)}
-    return pa.Table.from_pylist(places, _RECORDS)
+        yield place | {"fields": fields, "payload": payload, "payload_digest": _digest(payload)}

@@ -66,13 +66,13 @@ class RangeScanner:
         self._is_compressed = source.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
         self._buffer = source.read_at(min(length + _READ_AHEAD, self._size - start), start)
 
-    def candidates(self) -> Iterator[tuple[int, int]]:
-        """The offset of each well-formed record that starts in the range, and the offset just behind it."""
-        magic, end_of = (_GZIP_MAGIC, self._member_end) if self._is_compressed else (_PLAIN_MAGIC, self._record_end)
+    def candidates(self) -> Iterator[tuple[int, int, dict[str, str]]]:
+        """For each well-formed record that starts in the range: its offset, the offset behind it, and its fields."""
+        magic, examine = (_GZIP_MAGIC, self._member_at) if self._is_compressed else (_PLAIN_MAGIC, self._record_at)
         for found in re.finditer(re.escape(magic), self._buffer):
             offset = self._start + found.start()
-            if found.start() < self._length and (successor := end_of(offset)):
-                yield offset, successor
+            if found.start() < self._length and (record := examine(offset)):
+                yield offset, *record
 
     def _read(self, offset: int, length: int) -> bytes:
         length, within = max(0, min(length, self._size - offset)), offset - self._start
@@ -92,21 +92,27 @@ class RangeScanner:
             wanted *= 4
         return None
 
-    def _record_end(self, offset: int) -> int | None:
-        if not (header := self._header(offset)) or (length := _block_length(_fields(header))) is None:
+    def _record_at(self, offset: int) -> tuple[int, dict[str, str]] | None:
+        if not (header := self._header(offset)) or (length := _block_length(fields := _fields(header))) is None:
             return None
-        block_end = offset + len(header) + length
-        return block_end + len(_BLANK_LINE) if self._read(block_end, len(_BLANK_LINE)) == _BLANK_LINE else None
+        end = offset + len(header) + length + len(_BLANK_LINE)
+        return (end, fields) if self._read(end - len(_BLANK_LINE), len(_BLANK_LINE)) == _BLANK_LINE else None
 
-    def _member_end(self, offset: int) -> int | None:
+    def _member_at(self, offset: int) -> tuple[int, dict[str, str]] | None:
+        """Only inflating a member tells where it ends. Nothing but its header is kept."""
         inflater, opening = zlib.decompressobj(_GZIP), b""
-        while not inflater.eof and _PLAIN_MAGIC.startswith(opening) and (data := self._read(offset, _READ_AHEAD)):
+        while not inflater.eof:
+            data = self._read(offset, _READ_AHEAD)
             try:
-                opening += inflater.decompress(data)[: len(_PLAIN_MAGIC) - len(opening)]
+                inflated = inflater.decompress(data)
             except zlib.error:
                 return None
+            opening += b"" if _BLANK_LINE in opening else inflated
+            if not data or not _PLAIN_MAGIC.startswith(opening[: len(_PLAIN_MAGIC)]):
+                return None
             offset += len(data) - len(inflater.unused_data)
-        return offset if inflater.eof and opening == _PLAIN_MAGIC else None
+        header, blank_line, _ = opening.partition(_BLANK_LINE)
+        return (offset, _fields(header)) if blank_line else None
 
 
 def _fields(header: bytes) -> dict[str, str]:

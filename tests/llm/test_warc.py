@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from orderstow.llm import queries
-from orderstow.llm.warc import read_pages, read_records, write_pages
+from orderstow.llm.warc import index_records, read_pages, read_records, write_pages
 from orderstow.session import local_table
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, with_clashing_columns
 from tests.support import read_rows
@@ -63,7 +63,7 @@ def test_archives_within_payloads_are_no_records(spark, tmp_path, name):
     # Without its last four bytes, the plain inner chain runs on into the true one.
     blocks = [b"first", inner, inner[:-4], b"WARC/1.0\r\nContent-Length: 99999\r\n\r\n", b"\x1f\x8b\x08", b""]
     (tmp_path / name).write_bytes(b"".join(map(stored, blocks)))
-    records = read_records(spark, str(tmp_path), split_bytes=61).orderBy("offset").collect()
+    records = read_records(index_records(spark, str(tmp_path), split_bytes=61), 61).orderBy("offset").collect()
     assert [record.payload for record in records] == blocks
     assert records[0].fields == {"warc-type": "resource", "x-note": "on two lines", "content-length": "5"}
 
@@ -71,8 +71,9 @@ def test_archives_within_payloads_are_no_records(spark, tmp_path, name):
 def test_a_broken_chain_is_an_error_unless_its_beginning_will_do(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(resource(b"one") + resource(b"two")[:-6] + resource(b"three"))
     with pytest.raises(ValueError, match="cut.warc"):
-        read_records(spark, str(tmp_path))
-    assert [record.payload for record in read_records(spark, str(tmp_path), strict=False).collect()] == [b"one"]
+        index_records(spark, str(tmp_path))
+    beginning = read_records(index_records(spark, str(tmp_path), strict=False))
+    assert [record.payload for record in beginning.collect()] == [b"one"]
 
 
 def test_odd_rows_small_payloads_and_other_columns(spark, out):
