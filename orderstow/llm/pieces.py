@@ -18,7 +18,7 @@ from orderstow.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN
 from orderstow.llm.prefix_table import PrefixTableEncoder
 from orderstow.llm.ragged import chunks, packed, run_starts, unpacked
 from orderstow.llm.vocabularies import read_vocabulary
-from orderstow.llm.word_cache import WordCache
+from orderstow.llm.word_cache import WordCache, ids_of_texts
 
 # A control id has no text, but it ends a run of byte ids. A byte that UTF-8 never uses holds its place until then.
 _CONTROL_MARK = b"\xff"
@@ -62,7 +62,7 @@ def _encoded(model_file: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     model = PieceModel.parse(model_file)
     cache = WordCache(partial(map, PrefixTableEncoder(model).encode))
     for chunk in chunks(batches, "text"):
-        ids, bounds = cache.encode(*_words(chunk["text"], model.adds_blank))
+        ids, bounds = ids_of_texts(cache.encode, *_words(chunk["text"], model.adds_blank))
         yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": pa.ListArray.from_arrays(bounds, ids)})
 
 

@@ -1,23 +1,40 @@
-"""Within a task: token ids by the ``tokenizers`` library, for many texts at once."""
+"""Within a task: the ids that the ``tokenizers`` library gives, for many texts at once.
 
+Asking the library text by text does about a megabyte a second. Two shortcuts are taken where a probe shows that they
+give the tokenizer's own ids. If it cuts at white space and drops it, each distinct word is encoded once. If it also
+lower-cases, and parts letters from punctuation, the letters of plain words go straight to its merges.
+"""
+
+import json
 import os
+import string
 from collections.abc import Sequence
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from orderstow.llm.ragged import split_words
-from orderstow.llm.word_cache import WordCache
+from orderstow.llm.merge_table import MergeTable
+from orderstow.llm.ragged import packed, split_words, unpacked
+from orderstow.llm.word_cache import WordCache, ids_of_texts
 
-_EVERY_KIND_OF_SPACE = " One two\tthree\nfour\x0bfive\x0csix\rseven  's \n\n8 9. \u0301ten "
+# ASCII letters, and the small Latin-1 and Russian ones: normalising changes nothing about them but their case.
+_PLAIN_LETTERS = string.ascii_letters + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ" + "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
+_PLAIN_STEM = f"^[{_PLAIN_LETTERS}]{{1,40}}$"
 
+_PROBE = " ".join(
+    [
+        " One two\tthree\nfour\x0bfive\x0csix\rseven  's \n\n8 9. \u0301ten Uncharacteristically",
+        *(f"{letter} a{letter}{letter}n" for letter in _PLAIN_LETTERS),
+        *(f"end{mark} end{mark}." for mark in string.punctuation),
+    ]
+)
 
-class TextEncoder:
-    """Encodes whole texts without special tokens, truncation or padding.
 
-    A tokenizer that cuts at white space and drops it is asked only once for each distinct word.
-    """
+class TextEncoder:
+    """Encodes whole texts without special tokens, truncation or padding."""
 
     def __init__(self, tokenizer_file: bytes):
         # A task has one core.
@@ -25,7 +42,15 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._ids_of) if self._drops_white_space() else None
+        self._cache = WordCache(self._ids_of)
+        shortcuts = [self._cache.encode]
+        with suppress(LookupError):
+            self._merges = MergeTable(json.loads(tokenizer_file)["model"])
+            shortcuts.insert(0, self._with_plain_stems)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *(f"{token} a{token}a" for token in added)])
+        words, (expected,) = split_words(pa.array([probe])), self._ids_of([probe])
+        self._shortcut = next((way for way in shortcuts if ids_of_texts(way, *words)[0].tolist() == expected), None)
 
     @property
     def largest_id(self) -> int:
@@ -33,16 +58,21 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds among them."""
-        if self._cache:
-            return self._cache.encode(*split_words(texts))
+        if self._shortcut:
+            return ids_of_texts(self._shortcut, *split_words(texts))
         ids = pa.array((self._ids_of([text.as_py()])[0] for text in texts), pa.large_list(pa.int32()))
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _ids_of(self, texts: Sequence[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _drops_white_space(self) -> bool:
-        whole, *words = self._ids_of([_EVERY_KIND_OF_SPACE, *_EVERY_KIND_OF_SPACE.split()])
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        are_single_words = all(token.content.split() == [token.content] for token in added)
-        return are_single_words and whole == [token_id for ids in words for token_id in ids]
+    def _with_plain_stems(self, words: pa.Array) -> pa.Array:
+        """Cuts each word into plain letters and closing punctuation, or else into nothing and the whole word."""
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        stem_bytes = pc.if_else(pc.match_substring_regex(stems, _PLAIN_STEM), pc.binary_length(stems), 0).to_numpy()
+        data, bounds = unpacked(words)
+        halves = packed(data, np.sort(np.append(bounds, bounds[:-1] + stem_bytes))).view(pa.string())
+        stems, rests = (halves.take(np.arange(first, len(halves), 2)) for first in (0, 1))
+        stems, rests = pc.ascii_lower(stems).dictionary_encode(), rests.dictionary_encode()
+        stem_ids = self._merges.encode(stems.dictionary).take(stems.indices)
+        return pc.binary_join_element_wise(stem_ids, self._cache.encode(rests.dictionary).take(rests.indices), b"")

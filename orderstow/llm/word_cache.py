@@ -9,8 +9,8 @@ import pyarrow as pa
 
 from orderstow.llm.ragged import unpacked
 
-# About 130 MB.
-_MOST_WORDS = 750_000
+_MOST_BYTES = 128 << 20
+_BYTES_PER_WORD, _BYTES_PER_CHARACTER = 150, 4
 _WORDS_PER_CALL = 2_000
 
 
@@ -18,14 +18,22 @@ class WordCache:
     def __init__(self, encode_words: Callable[[Sequence[str]], Iterable[Sequence[int]]]):
         self._encode_words = encode_words
         self._ids: dict[str, bytes] = {}
+        self._held_bytes = 0
 
-    def encode(self, words: pa.DictionaryArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Turns the words of some texts, and the texts' bounds among them, into token ids and bounds among those."""
-        if len(self._ids) > _MOST_WORDS:
-            self._ids.clear()
-        known, distinct = self._ids, words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        for new in batched([word for word in distinct if word not in known], _WORDS_PER_CALL):
+    def encode(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as 32-bit numbers in a binary value."""
+        if self._held_bytes > _MOST_BYTES:
+            self._ids, self._held_bytes = {}, 0
+        known, words = self._ids, words.to_numpy(zero_copy_only=False).tolist()
+        for new in batched([word for word in words if word not in known], _WORDS_PER_CALL):
             known.update(zip(new, [array("i", ids).tobytes() for ids in self._encode_words(new)]))
-        encoded = pa.array([known[word] for word in distinct], pa.large_binary())
-        ids, word_bounds = unpacked(encoded.take(words.indices), np.int32)
-        return ids, word_bounds[bounds]
+            self._held_bytes += _BYTES_PER_WORD * len(new) + _BYTES_PER_CHARACTER * sum(map(len, new))
+        return pa.array([known[word] for word in words], pa.binary())
+
+
+def ids_of_texts(
+    encode: Callable[[pa.Array], pa.Array], words: pa.DictionaryArray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Turns the words of some texts, and the texts' bounds among them, into token ids and bounds among those."""
+    ids, word_bounds = unpacked(encode(words.dictionary).cast(pa.large_binary()).take(words.indices), np.int32)
+    return ids, word_bounds[bounds]

@@ -1,8 +1,10 @@
 import math
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -10,6 +12,7 @@ from orderstow.llm import queries
 from orderstow.llm.bm25 import Bm25Index
 from orderstow.llm.packing import Packing, pack_documents, padded_sequences, with_checksums
 from orderstow.llm.ragged import bounds_of
+from orderstow.llm.tokenizing import TextEncoder
 from orderstow.llm.vocabularies import WORD_TOKENIZER, vocabulary_path
 from tests.llm.brute_force import grouped
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -44,6 +47,19 @@ def test_every_token_is_packed_once_and_only_a_shards_last_sequence_has_room(spa
     assert n_shards > 5 and sum(length < 128 for length in lengths) <= n_shards
 
 
+def test_the_shortcuts_give_the_ids_of_the_library(word_tokenizer):
+    tokenizer, draw = Tokenizer.from_file(word_tokenizer), random.Random(1)
+    words = [token.removesuffix("</w>") for token in sorted(tokenizer.get_vocab())]
+    bits = [*"aeinrstAJÉéßяЯΣİ'.,!<|>1 \n\u0301\u030c\u00a0\x1c", "'s", "'ll", "<|endoftext|>", "aa", "the"]
+    texts = [" ".join(words), *("".join(draw.choices(words, k=3)).title() + "." for _ in range(5000))]
+    texts += ["".join(draw.choices(bits, k=draw.randrange(12))) for _ in range(20_000)]
+    encoder = TextEncoder(Path(word_tokenizer).read_bytes())
+    for batch in (texts, ["a" * length for length in range(50)], ["", " "], ["..."]):
+        ids, bounds = encoder.encode(pa.array(batch))
+        expected = [encoding.ids for encoding in tokenizer.encode_batch(batch, add_special_tokens=False)]
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_documents_on_one_subject_share_their_sequences(spark, word_tokenizer):
     subjects = ["cat dog horse sheep goat cow", "red green blue pink black white", "sun moon star sky cloud rain"]
     draw = random.Random(1)
