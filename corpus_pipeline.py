@@ -6,18 +6,21 @@ A null text is empty, and an empty table gives an empty one. The first stage jud
 rows without ``doc_id`` are left out, and of rows that share one, that with the greatest text counts.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstow.llm.documents import identified, with_others
 from orderstow.llm.jaccard import similar_components
 from orderstow.llm.line_dedup import drop_common_lines
-from orderstow.llm.packing import pack_documents, with_checksums
+from orderstow.llm.packing import pack_documents, padded_sequences, with_checksums
 from orderstow.llm.quality import judge_quality
 from orderstow.llm.queries import read_documents
 from orderstow.llm.shuffles import growing, saved
 from orderstow.llm.suffix_dedup import remove_repeats
 from orderstow.llm.vocabularies import WORD_TOKENIZER, vocabulary_path
+from orderstow.session import build_session
 from orderstow.sources.files import scratch_folder, work_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -68,9 +71,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return saved(last_stage(spark, docs, sf_dir), work_folder(spark, "packed-corpus"))
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    parser.add_argument("--master", help="Spark master (default: that of spark-submit, else this machine)")
+    arguments = parser.parse_args()
+    padded_sequences(run(build_session(arguments.master), arguments.tables)).write.parquet(arguments.output)
+
+
 def _like(docs: DataFrame, result: DataFrame) -> DataFrame:
     return result.select(*(name for name in DOCUMENT_COLUMNS if name in docs.columns))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    main()
