@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderstow.functions.columns import computed_once, constant_array, matches
@@ -59,23 +59,21 @@ class LanguageReference:
 
 
 def fit_references(
-    docs: DataFrame, common_words: int = 16, min_documents: int = 10, min_words: int = 30
+    docs: DataFrame, common_words: int = 16, min_documents: int = 10, min_chars: int = 200
 ) -> list[LanguageReference]:
-    """The references of all values of ``lang`` that have ``min_documents`` documents of ``min_words`` words.
+    """The references of all values of ``lang`` that have ``min_documents`` documents of ``min_chars`` characters.
 
     Every such document counts, and counts the same whatever its length. Class shares are medians, so the junk that is
     still in the corpus does not shape them.
     """
-    texts = _split(docs).where(F.size("words") >= min_words)
-    class_shares = _median_class_shares(texts, min_documents)
-    languages = [lang for lang in class_shares if lang is not None]
-    word_shares = _common_word_shares(texts.where(F.col("lang").isin(languages)), common_words)
-    return [
-        LanguageReference(
-            lang, shares, list(word_shares[lang]), [*word_shares[lang].values(), 1 - sum(word_shares[lang].values())]
-        )
-        for lang, shares in class_shares.items()
-    ]
+    texts = _texts(docs).where(F.length("text") >= min_chars)
+    languages = _median_class_shares(texts, min_documents)
+    votes = _common_word_votes(texts.where(F.col("lang").isin([row.lang for row in languages])), common_words)
+    references = []
+    for lang, medians, n_documents in languages:
+        word_votes = [*votes[lang].values(), n_documents * _VOTES_PER_DOCUMENT - sum(votes[lang].values())]
+        references.append(LanguageReference(lang, _shares(medians), list(votes[lang]), _shares(word_votes)))
+    return references
 
 
 def judge_quality(
@@ -93,7 +91,12 @@ def judge_quality(
     result column has their name, and an empty table gives an empty one.
     """
     references = fit_references(docs) if references is None else references
-    texts = _split(docs).withColumn("reference", _reference_of(F.col("lang"), references))
+    texts = (
+        _texts(docs)
+        .withColumn("rare", computed_once(statistics.rare_characters(F.col("text"))))
+        .withColumn("words", computed_once(words_of(F.col("text"))))
+        .withColumn("reference", _reference_of(F.col("lang"), references))
+    )
     measured = texts.select("text", "others", F.inline(F.array(_measures(rules))))
     n_words, n_chars = F.col("n_words"), F.length("text")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
@@ -104,16 +107,20 @@ def judge_quality(
     return with_others(measured.withColumns(verdicts))
 
 
-def _split(docs: DataFrame) -> DataFrame:
+def _texts(docs: DataFrame) -> DataFrame:
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    texts = docs.select(lang.cast("string").alias("lang"), or_empty("text").alias("text"), others(docs))
-    return texts.withColumn("words", computed_once(words_of(F.col("text"))))
+    return docs.select(lang.cast("string").alias("lang"), or_empty("text").alias("text"), others(docs))
+
+
+def _shares(weights: Sequence[float]) -> list[float]:
+    return [weight / sum(weights) for weight in weights]
 
 
-def _median_class_shares(texts: DataFrame, min_documents: int) -> dict[str | None, list[float]]:
+def _median_class_shares(texts: DataFrame, min_documents: int) -> list[Row]:
     """By language, and under None for all together. Rounded shares keep the state of an exact median small."""
-    histogram = statistics.character_histogram(F.col("text"), F.col("words"))
-    counted = texts.select("lang", F.length("text").alias("n_chars"), computed_once(histogram).alias("counts"))
+    text = F.col("text")
+    histogram = bind(statistics.rare_characters(text), lambda rare: statistics.character_histogram(text, rare))
+    counted = texts.select("lang", F.length(text).alias("n_chars"), computed_once(histogram).alias("counts"))
     shares = (F.round(F.col("counts")[no] / F.col("n_chars"), 3) for no in range(len(statistics.CHARACTER_CLASSES)))
     medians = (
         counted.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
@@ -121,24 +128,23 @@ def _median_class_shares(texts: DataFrame, min_documents: int) -> dict[str | Non
         .agg(F.array(*map(F.median, shares)).alias("shares"), F.count("*").alias("n_documents"))
         .where((F.col("n_documents") >= min_documents) & (F.array_max("shares") > 0))
     )
-    rows = collect_at_most(medians, MOST_LANGUAGES, "languages")
-    return {row.lang: [share / sum(row.shares) for share in row.shares] for row in rows}
+    return collect_at_most(medians, MOST_LANGUAGES, "languages")
 
 
-def _common_word_shares(texts: DataFrame, common_words: int) -> dict[str | None, dict[str, float]]:
-    """For each language its most frequent words of letters only, with their mean share of a document."""
-    votes = F.floor(_VOTES_PER_DOCUMENT / F.greatest(F.size("words"), F.lit(1))).alias("votes")
-    counts = texts.select("lang", "words", votes).select("lang", "votes", F.explode("words").alias("word"))
-    counts = counts.groupBy("lang", "word").agg(F.sum("votes").alias("votes"))
-    totals = counts.groupBy("lang").agg(F.sum("votes").alias("total"))
+def _common_word_votes(texts: DataFrame, common_words: int) -> dict[str | None, dict[str, int]]:
+    """For each language its most frequent words of letters only, with their votes."""
+    split = texts.select("lang", computed_once(words_of(F.col("text"))).alias("words"))
+    split = split.withColumn("votes", F.floor(_VOTES_PER_DOCUMENT / F.greatest(F.size("words"), F.lit(1))))
+    counts = split.select("lang", "votes", F.explode("words").alias("word")).groupBy("lang", "word")
+    # As part of the sum, the pattern is tried once per distinct word rather than on every word.
+    counts = counts.agg(F.when(matches("word", r"[\p{L}\p{M}]+"), F.sum("votes")).alias("votes")).dropna()
     # Spark cuts each task's rows down to the leading ones before this window's shuffle.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("votes"), "word"))
-    ranked = counts.where(matches("word", r"[\p{L}\p{M}]+")).withColumn("place", place)
-    leading = ranked.where(F.col("place") <= common_words).join(totals, "lang")
-    shares = defaultdict(dict)
+    leading = counts.withColumn("place", place).where(F.col("place") <= common_words)
+    votes = defaultdict(dict)
     for row in sorted(collect_at_most(leading, MOST_LANGUAGES * common_words, "words"), key=lambda row: row.place):
-        shares[row.lang][row.word] = row.votes / (row.total + 1)
-    return shares
+        votes[row.lang][row.word] = row.votes
+    return votes
 
 
 def _reference_of(lang: Column, references: Sequence[LanguageReference]) -> Column:
@@ -147,20 +153,20 @@ def _reference_of(lang: Column, references: Sequence[LanguageReference]) -> Colu
 
 
 def _measures(rules: QualityRules) -> Column:
-    text, words, reference = F.col("text"), F.col("words"), F.col("reference")
+    text, rare, words, reference = map(F.col, ("text", "rare", "words", "reference"))
 
     def distance(histogram: Column, shares: str) -> Column:
         return bind(histogram, lambda counts: statistics.jensen_shannon_distance(counts, reference[shares]))
 
-    by_characters = distance(statistics.character_histogram(text, words), "class_shares")
+    by_characters = distance(statistics.character_histogram(text, rare), "class_shares")
     by_words = bind(
         reference["common_words"], lambda common: distance(statistics.word_histogram(words, common), "word_shares")
     )
     has_words = (F.size(words) >= rules.min_words_to_compare) & (F.size(reference["common_words"]) > 0)
     return F.struct(
         F.size(words).cast("bigint").alias("n_words"),
-        statistics.word_chars(words).alias("word_chars"),
-        statistics.count_of(text, _SYMBOLS).alias("n_symbols"),
+        (F.length(text) - statistics.white_space_chars(text, rare)).alias("word_chars"),
+        statistics.count_of(rare, _SYMBOLS).alias("n_symbols"),
         statistics.duplicate_lines(text).alias("n_dup_lines"),
         statistics.repeated_words(words, rules.repeat_window).alias("n_repeat_words"),
         F.when(F.length(text) >= rules.min_chars_to_compare, by_characters).alias("character_distance"),

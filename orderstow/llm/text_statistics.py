@@ -14,33 +14,41 @@ _RARE_CLASSES = {
     "punctuation": r".,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，",
     "exclamations": "!?¡¿！？",
 }
-_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}"
+_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}"
 
 CHARACTER_CLASSES = ("letters", "white space", *_RARE_CLASSES, "symbols")
 
+# Searching this many hashes for a run takes as long as sorting the run by its words.
+_QUICK_LOOKUP = 200
+
 
 def count_of(text: Column, character_class: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{character_class}]+", "")).cast("bigint")
 
 
-def word_chars(words: Column) -> Column:
-    return F.length(F.concat_ws("", words)).cast("bigint")
+def rare_characters(text: Column) -> Column:
+    """The text without a to z and blanks. Little is left of most texts, so further patterns are cheap on this."""
+    return F.regexp_replace(text, "[a-z ]++", "")
+
 
+def white_space_chars(text: Column, rare: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + count_of(rare, WHITE_SPACE_CLASS)
 
-def character_histogram(text: Column, words: Column) -> Column:
-    """The number of code points in each of the ``CHARACTER_CLASSES``. Only one pattern runs over the whole text."""
 
-    def counts(rare: Column) -> Column:
-        in_words = word_chars(words)
-        symbols = F.regexp_replace(rare, f"[{''.join(_RARE_CLASSES.values())}]+", "")
+def character_histogram(text: Column, rare: Column) -> Column:
+    """The number of code points in each of the ``CHARACTER_CLASSES``, from a text and its ``rare_characters``."""
+
+    def counts(marks: Column, n_white: Column) -> Column:
+        symbols = F.regexp_replace(marks, f"[{''.join(_RARE_CLASSES.values())}]+", "")
         return F.array(
-            in_words - F.length(rare),
-            F.length(text) - in_words,
-            *(count_of(rare, characters) for characters in _RARE_CLASSES.values()),
+            F.length(text) - n_white - F.length(marks),
+            n_white,
+            *(count_of(marks, characters) for characters in _RARE_CLASSES.values()),
             F.length(symbols),
         )
 
-    return bind(F.regexp_replace(text, f"[{_LETTERS}{WHITE_SPACE_CLASS}]+", ""), counts)
+    non_letters = F.regexp_replace(rare, f"[{_LETTERS}{WHITE_SPACE_CLASS}]+", "")
+    return bind(white_space_chars(text, rare), lambda n_white: bind(non_letters, lambda marks: counts(marks, n_white)))
 
 
 def word_histogram(words: Column, vocabulary: Column) -> Column:
@@ -78,22 +86,40 @@ def duplicate_lines(text: Column) -> Column:
 def repeated_words(words: Column, window: int) -> Column:
     """The number of words within runs of ``window`` words that the text has twice or more, the first time included."""
 
-    def runs_of(bound: Column) -> Column:
-        starts = indexes(F.size(bound) - window + 1)
-        return F.transform(starts, lambda start: F.concat_ws(" ", *(bound[start + no] for no in range(window))))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(place: Column, no: Column) -> Column:
-            return (place["run"] == F.get(ordered, no - 1)["run"]) | (place["run"] == F.get(ordered, no + 1)["run"])
+    def count(bound: Column) -> Column:
+        def place(start: Column) -> Column:
+            return F.struct(F.concat_ws(" ", F.slice(bound, start + 1, window)).alias("run"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        suspects = bind(_run_hashes(bound, window), _suspect_starts)
+        return bind(bind(F.sort_array(F.transform(suspects, place)), _repeated_starts), covered)
 
     def covered(starts: Column) -> Column:
         return array_sum(F.transform(starts, lambda start, no: F.least(F.get(starts, no + 1) - start, F.lit(window))))
 
-    def count(runs: Column) -> Column:
-        ordered = F.sort_array(F.transform(runs, lambda run, start: F.struct(run.alias("run"), start.alias("start"))))
-        all_differ = F.size(F.array_distinct(runs)) == F.size(runs)
-        return F.when(all_differ, 0).otherwise(bind(bind(ordered, repeated_starts), covered))
+    return bind(words, count)
+
+
+def _run_hashes(words: Column, window: int) -> Column:
+    n_runs = F.greatest(F.size(words) - window + 1, F.lit(0))
+    runs = F.arrays_zip(*(F.slice(words, no + 1, n_runs) for no in range(window)))
+    return F.transform(runs, lambda run: F.xxhash64(run))
+
+
+def _suspect_starts(hashes: Column) -> Column:
+    """The runs whose words are worth comparing: those with a repeated hash, or all if picking them would cost more."""
+
+    def repeated(ordered: Column) -> Column:
+        return F.array_distinct(F.filter(ordered, lambda value, no: value == F.get(ordered, no + 1)))
+
+    def picked(twins: Column) -> Column:
+        starts = indexes(F.when(F.size(twins) > 0, F.size(hashes)))
+        return F.filter(starts, lambda start: (F.size(twins) > _QUICK_LOOKUP) | F.array_contains(twins, hashes[start]))
+
+    return bind(bind(F.sort_array(hashes), repeated), picked)
+
+
+def _repeated_starts(ordered: Column) -> Column:
+    def has_twin(place: Column, no: Column) -> Column:
+        return (place["run"] == F.get(ordered, no - 1)["run"]) | (place["run"] == F.get(ordered, no + 1)["run"])
 
-    return bind(bind(words, runs_of), count)
+    return F.sort_array(F.filter(ordered, has_twin)["start"])
