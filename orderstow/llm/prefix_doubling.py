@@ -2,8 +2,8 @@
 
 A suffix starts out with its first eight bytes as its rank. Each step pairs the rank at a position with the rank some
 offset further on, sorts the pairs and numbers them anew, so the ranks tell prefixes of 16, 32, 64, ... bytes apart.
-A suffix whose rank has become unique is discarded. Those still tied at the wanted length are the repeats. Ranks come
-from comparing whole pairs; hashes only choose where a pair is sorted.
+A suffix whose rank has become unique is discarded, and so is one that only discarded ones would have needed. Those
+still tied at the wanted length are the repeats. Ranks come from comparing whole pairs; hashes only choose the bucket.
 
 The strings lie in blocks, and a step is two shuffles. Each block sends its distinct pairs to their buckets, so that a
 frequent pair travels once per block. Each bucket sorts its pairs and returns their new ranks. Pairs and ranks move in
@@ -33,10 +33,10 @@ def repeated_windows(strings: DataFrame, window: int, n_buckets: int, scratch: s
     ``strings`` has rows ``(block, doc_id, start, content)``: parts of documents, no two of which hold the same window.
     A block, and the share of one of ``n_buckets`` in all strings, should be about a megabyte.
     """
-    first, *later = doubling_offsets(WORD_BYTES, window)
-    parcels = _step(strings, partial(_first_pairs, first, n_buckets))
-    for offset in later:
-        parcels = _step(parcels, partial(_next_pairs, offset, n_buckets))
+    offsets = list(doubling_offsets(WORD_BYTES, window))
+    parcels = _step(strings, partial(_first_pairs, offsets, n_buckets))
+    for step_no in range(1, len(offsets)):
+        parcels = _step(parcels, partial(_next_pairs, offsets[step_no:], n_buckets))
     ties = saved(strings.groupBy("block").cogroup(parcels.groupBy("block")).applyInArrow(_ties, _TIES), scratch)
 
     # A rank has one row per block here: the block's earliest position with it.
@@ -56,25 +56,25 @@ def _laid_out(strings: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return strings, unpacked(strings["content"])[1][:-1] + np.arange(len(strings))
 
 
-def _first_pairs(offset: int, n_buckets: int, strings: pa.Table) -> pa.Table:
+def _first_pairs(offsets: list[int], n_buckets: int, strings: pa.Table) -> pa.Table:
     strings, string_positions = _laid_out(strings)
     data, bounds = unpacked(strings["content"])
     n_suffixes = np.maximum(np.diff(bounds) - WORD_BYTES + 1, 0)
     positions, ranks = ranges(string_positions, n_suffixes), words_at(data)[ranges(bounds[:-1], n_suffixes)]
-    return _paired(strings["block"][0].as_py(), positions, ranks, offset, n_buckets)
+    return _paired(strings["block"][0].as_py(), positions, ranks, offsets, n_buckets)
 
 
-def _next_pairs(offset: int, n_buckets: int, parcels: pa.Table) -> pa.Table:
-    return _paired(parcels["block"][0].as_py(), *_tied_suffixes(parcels), offset, n_buckets)
+def _next_pairs(offsets: list[int], n_buckets: int, parcels: pa.Table) -> pa.Table:
+    return _paired(parcels["block"][0].as_py(), *_tied_suffixes(parcels), offsets, n_buckets)
 
 
-def _paired(block: int, positions: np.ndarray, ranks: np.ndarray, offset: int, n_buckets: int) -> pa.Table:
+def _paired(block: int, positions: np.ndarray, ranks: np.ndarray, offsets: list[int], n_buckets: int) -> pa.Table:
     """Parcels of the distinct pairs, flagged where the block has a pair twice, and the block's own parcel."""
-    index_at = np.full(int(positions.max(initial=0)) + offset + 1, -1, np.int32)
-    index_at[positions] = np.arange(len(positions), dtype=np.int32)
-    partners = index_at[positions + offset]
-    has_partner = partners >= 0
-    positions, left, right = positions[has_partner], ranks[has_partner], ranks[partners[has_partner]]
+    size = int(positions.max(initial=0)) + max(offsets) + 1
+    rank_at, is_tied = np.zeros(size, np.uint64), np.zeros(size, bool)
+    rank_at[positions], is_tied[positions] = ranks, True
+    positions = _needed(is_tied, offsets)
+    left, right = rank_at[positions], rank_at[positions + offsets[0]]
 
     hashes = mixed(mixed(left) + right)
     order = np.argsort(hashes)
@@ -92,6 +92,16 @@ def _paired(block: int, positions: np.ndarray, ranks: np.ndarray, offset: int, n
     )
 
 
+def _needed(is_tied: np.ndarray, offsets: list[int]) -> np.ndarray:
+    """The positions to pair at the first of the remaining offsets: those in a window whose parts are all still tied."""
+    needed = is_tied.copy()
+    for offset in offsets:
+        needed[:-offset] &= needed[offset:]
+    for offset in offsets[1:]:
+        needed[offset:] |= needed[:-offset]
+    return np.flatnonzero(needed)
+
+
 def _parcels(block: int, buckets: np.ndarray, values: np.ndarray, flags: np.ndarray, bounds: np.ndarray) -> pa.Table:
     contents = {"values": packed(values, bounds), "flags": packed(flags, bounds)}
     return pa.table({"block": np.full(len(buckets), block), "bucket": buckets, **contents})
