@@ -119,7 +119,8 @@ def test_parquet_is_snappy(spark, out):
 
 def test_avro_files_embed_the_order_schema(spark, out):
     AVRO.write(frame(spark, "shop_orders", [order(1)]), out)
-    header = avro_container.read_header(next(iter(data_files(out))).read_bytes())
+    with next(iter(data_files(out))).open("rb") as source:
+        header = avro_container.read_header(source)
     record = json.loads(header.schema)
     assert (header.codec, record["name"]) == ("null", "Order")
     assert tuple(field["name"] for field in record["fields"]) == ORDER_COLUMNS
