@@ -7,7 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WHITE_SPACE_CLASS = r"\x20\x09-\x0D"
+
+# Java tests a class of listed characters with one lookup, but ranges one after another.
+WHITE_SPACE_CLASS = r"\x20\t\n\x0B\f\r"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -27,7 +29,7 @@ def lower_ascii(text: Column) -> Column:
 
 def words_of(text: Column, separators: str = WHITE_SPACE_CLASS) -> Column:
     """The runs of characters outside a character class."""
-    return F.array_remove(F.split(text, f"[{separators}]+"), "")
+    return F.array_remove(F.split(text, f"[{separators}]"), "")
 
 
 def indexes(count: Column) -> Column:

@@ -8,6 +8,7 @@ which lack the small words of prose, move the second. The verdict needs no shuff
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -59,14 +60,14 @@ class LanguageReference:
 
 
 def fit_references(
-    docs: DataFrame, common_words: int = 16, min_documents: int = 10, min_chars: int = 200
+    docs: DataFrame, common_words: int = 16, min_documents: int = 10, min_bytes: int = 200
 ) -> list[LanguageReference]:
-    """The references of all values of ``lang`` that have ``min_documents`` documents of ``min_chars`` characters.
+    """The references of all values of ``lang`` that have ``min_documents`` documents of ``min_bytes`` or more.
 
     Every such document counts, and counts the same whatever its length. Class shares are medians, so the junk that is
     still in the corpus does not shape them.
     """
-    texts = _texts(docs).where(F.length("text") >= min_chars)
+    texts = _texts(docs).where(F.octet_length("text") >= min_bytes)
     languages = _median_class_shares(texts, min_documents)
     votes = _common_word_votes(texts.where(F.col("lang").isin([row.lang for row in languages])), common_words)
     references = []
@@ -91,20 +92,16 @@ def judge_quality(
     result column has their name, and an empty table gives an empty one.
     """
     references = fit_references(docs) if references is None else references
-    texts = (
-        _texts(docs)
-        .withColumn("rare", computed_once(statistics.rare_characters(F.col("text"))))
-        .withColumn("words", computed_once(words_of(F.col("text"))))
-        .withColumn("reference", _reference_of(F.col("lang"), references))
-    )
-    measured = texts.select("text", "others", F.inline(F.array(_measures(rules))))
-    n_words, n_chars = F.col("n_words"), F.length("text")
+    texts = _summarised(_texts(docs)).withColumn("reference", _reference_of(F.col("lang"), references))
+    measures = bind(words_of(F.col("text")), partial(_measures, rules))
+    measured = texts.select("text", "others", "summary.n_chars", F.inline(F.array(measures)))
+    n_words, n_chars = F.col("n_words"), F.col("n_chars")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | is_repetitive
     odd_characters = _is_over("character_distance", rules.max_character_distance, rules.character_noise, n_chars)
     odd_words = _is_over("word_distance", rules.max_word_distance, rules.word_noise, n_words)
     verdicts = {"base_failed": base_failed, "kept": ~(base_failed | odd_characters | odd_words)}
-    return with_others(measured.withColumns(verdicts))
+    return with_others(measured.withColumns(verdicts).drop("n_chars"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -112,15 +109,18 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(lang.cast("string").alias("lang"), or_empty("text").alias("text"), others(docs))
 
 
+def _summarised(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("summary", computed_once(statistics.character_summary(F.col("text"))))
+
+
 def _shares(weights: Sequence[float]) -> list[float]:
     return [weight / sum(weights) for weight in weights]
 
 
 def _median_class_shares(texts: DataFrame, min_documents: int) -> list[Row]:
     """By language, and under None for all together. Rounded shares keep the state of an exact median small."""
-    text = F.col("text")
-    histogram = bind(statistics.rare_characters(text), lambda rare: statistics.character_histogram(text, rare))
-    counted = texts.select("lang", F.length(text).alias("n_chars"), computed_once(histogram).alias("counts"))
+    histogram = computed_once(statistics.character_histogram(F.col("summary")))
+    counted = _summarised(texts).select("lang", "summary.n_chars", histogram.alias("counts"))
     shares = (F.round(F.col("counts")[no] / F.col("n_chars"), 3) for no in range(len(statistics.CHARACTER_CLASSES)))
     medians = (
         counted.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
@@ -152,24 +152,24 @@ def _reference_of(lang: Column, references: Sequence[LanguageReference]) -> Colu
     return F.get(F.filter(own_first, lambda known: (known["lang"] == lang) | known["lang"].isNull()), 0)
 
 
-def _measures(rules: QualityRules) -> Column:
-    text, rare, words, reference = map(F.col, ("text", "rare", "words", "reference"))
+def _measures(rules: QualityRules, words: Column) -> Column:
+    summary, reference = F.col("summary"), F.col("reference")
 
     def distance(histogram: Column, shares: str) -> Column:
         return bind(histogram, lambda counts: statistics.jensen_shannon_distance(counts, reference[shares]))
 
-    by_characters = distance(statistics.character_histogram(text, rare), "class_shares")
+    by_characters = distance(statistics.character_histogram(summary), "class_shares")
     by_words = bind(
         reference["common_words"], lambda common: distance(statistics.word_histogram(words, common), "word_shares")
     )
     has_words = (F.size(words) >= rules.min_words_to_compare) & (F.size(reference["common_words"]) > 0)
     return F.struct(
         F.size(words).cast("bigint").alias("n_words"),
-        (F.length(text) - statistics.white_space_chars(text, rare)).alias("word_chars"),
-        statistics.count_of(rare, _SYMBOLS).alias("n_symbols"),
-        statistics.duplicate_lines(text).alias("n_dup_lines"),
+        (summary["n_chars"] - summary["n_white"]).alias("word_chars"),
+        statistics.count_of(summary["rare"], _SYMBOLS).alias("n_symbols"),
+        statistics.duplicate_lines(F.col("text")).alias("n_dup_lines"),
         statistics.repeated_words(words, rules.repeat_window).alias("n_repeat_words"),
-        F.when(F.length(text) >= rules.min_chars_to_compare, by_characters).alias("character_distance"),
+        F.when(summary["n_chars"] >= rules.min_chars_to_compare, by_characters).alias("character_distance"),
         F.when(has_words, by_words).alias("word_distance"),
     )
 

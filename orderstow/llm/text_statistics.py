@@ -1,6 +1,7 @@
 """Counts and histograms of a single text, as Spark expressions."""
 
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,29 +27,33 @@ def count_of(text: Column, character_class: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{character_class}]+", "")).cast("bigint")
 
 
-def rare_characters(text: Column) -> Column:
-    """The text without a to z and blanks. Little is left of most texts, so further patterns are cheap on this."""
-    return F.regexp_replace(text, "[a-z ]++", "")
+def character_summary(text: Column) -> Column:
+    """All passes over a whole text, as a struct: ``n_chars``, ``n_white`` and ``rare``.
 
+    ``rare`` is the text without a to z and blanks. Little is left of most texts, so further patterns are cheap on it.
+    """
 
-def white_space_chars(text: Column, rare: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + count_of(rare, WHITE_SPACE_CLASS)
+    def summary(rare: Column) -> Column:
+        n_blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        n_white = n_blanks + count_of(rare, WHITE_SPACE_CLASS)
+        return F.struct(F.length(text).alias("n_chars"), n_white.alias("n_white"), rare.alias("rare"))
 
+    return bind(F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", ""), summary)
 
-def character_histogram(text: Column, rare: Column) -> Column:
-    """The number of code points in each of the ``CHARACTER_CLASSES``, from a text and its ``rare_characters``."""
 
-    def counts(marks: Column, n_white: Column) -> Column:
+def character_histogram(summary: Column) -> Column:
+    """The number of code points in each of the ``CHARACTER_CLASSES``, from a ``character_summary``."""
+
+    def counts(marks: Column) -> Column:
         symbols = F.regexp_replace(marks, f"[{''.join(_RARE_CLASSES.values())}]+", "")
         return F.array(
-            F.length(text) - n_white - F.length(marks),
-            n_white,
+            summary["n_chars"] - summary["n_white"] - F.length(marks),
+            summary["n_white"],
             *(count_of(marks, characters) for characters in _RARE_CLASSES.values()),
             F.length(symbols),
         )
 
-    non_letters = F.regexp_replace(rare, f"[{_LETTERS}{WHITE_SPACE_CLASS}]+", "")
-    return bind(white_space_chars(text, rare), lambda n_white: bind(non_letters, lambda marks: counts(marks, n_white)))
+    return bind(F.regexp_replace(summary["rare"], f"[{_LETTERS}{WHITE_SPACE_CLASS}]+", ""), counts)
 
 
 def word_histogram(words: Column, vocabulary: Column) -> Column:
@@ -58,7 +63,9 @@ def word_histogram(words: Column, vocabulary: Column) -> Column:
         each = F.transform(vocabulary, lambda _, index: F.size(known) - F.size(F.array_remove(known, index + 1)))
         return F.array_append(each, F.size(words) - F.size(known))
 
-    numbers = F.transform(words, lambda word: F.array_position(vocabulary, word).cast("int"))
+    longest = F.array_max(F.transform(vocabulary, lambda word: F.octet_length(word)))
+    short_words = bind(longest, lambda limit: F.filter(words, lambda word: F.octet_length(word) <= limit))
+    numbers = F.transform(short_words, lambda word: F.array_position(vocabulary, word))
     return bind(F.array_remove(numbers, 0), counts)
 
 
@@ -112,10 +119,11 @@ def _suspect_starts(hashes: Column) -> Column:
         return F.array_distinct(F.filter(ordered, lambda value, no: value == F.get(ordered, no + 1)))
 
     def picked(twins: Column) -> Column:
-        starts = indexes(F.when(F.size(twins) > 0, F.size(hashes)))
+        starts = indexes(F.size(hashes))
         return F.filter(starts, lambda start: (F.size(twins) > _QUICK_LOOKUP) | F.array_contains(twins, hashes[start]))
 
-    return bind(bind(F.sort_array(hashes), repeated), picked)
+    all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+    return F.when(all_differ, F.array()).otherwise(bind(bind(F.sort_array(hashes), repeated), picked))
 
 
 def _repeated_starts(ordered: Column) -> Column:
