@@ -28,9 +28,9 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", turn
     conversation is one row as long as its turn numbers stay below ``turns_per_part``; later turns go on in further
     parts, so that no conversation has to fit one task.
 
-    Turns are ordered by ``turn`` (null first), then role, then text. Repeated rows stay repeated turns. A null role
-    or text is empty, and the rows without ``conv_id`` are one conversation. Other columns are ignored, and an empty
-    table gives an empty one.
+    Turns are ordered by ``turn`` (null first), then role, then text. Repeated rows stay repeated turns. A null role or
+    text is empty, a long text is kept whole, and the rows without ``conv_id`` are one conversation. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     part = F.floor(F.greatest(F.col("turn"), F.lit(0)) / turns_per_part).alias("part")
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))

@@ -41,9 +41,10 @@ def text_owners(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
 def exact_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """For every row ``(doc_id, keep_id, group_size, kept, text_sha256)``; of equal texts, the smallest id stays.
 
-    Texts are equal if they are identical once each run of ASCII white space is one blank. A null text is empty.
-    Every row counts and is returned, repeated ones too, and ``kept`` holds for all rows with their group's smallest
-    id. A null id stays only where its group has no other. Other columns are ignored; an empty table gives an empty one.
+    Texts are equal if they are identical once each run of ASCII white space is one blank. A null text is empty, and a
+    long one is compared whole. Every row counts and is returned, repeated ones too, and ``kept`` holds for all rows
+    with their group's smallest id. A null id stays only where its group has no other. Other columns are ignored; an
+    empty table gives an empty one.
     """
     fingerprint = {"n_bytes": F.length("content"), "text_sha256": F.sha2("content", 256)}
     members = docs.select("doc_id", _content()).withColumns(fingerprint).drop("content")

@@ -41,8 +41,8 @@ def license_spans(
     ``score`` is the share of the template's words that the span has. A phrase needs all of them on one diagonal, and
     its places may overlap. A notice needs ``min_score``, on diagonals at most ``max_drift`` words apart.
 
-    A null text is empty. Null and repeated ids follow ``documents.identified``. Other columns are ignored, and an
-    empty table gives an empty one.
+    A null text is empty, and a long one is searched whole. Null and repeated ids follow ``documents.identified``. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     grams = _template_grams(templates, gram_words)
     lengths = sorted({len(gram["expected"]) for gram in grams})

@@ -16,8 +16,9 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_documents: int =
     A key of at least ``min_chars`` code points that at least ``min_documents`` documents hold loses all its lines,
     except those in the holder with the largest ``doc_id``. Repeats within a document count as one holder.
 
-    A null or empty text is one empty line. Null and repeated ids follow ``documents.identified``. Other columns are
-    kept unless a result column has their name, and an empty table gives an empty one.
+    A null or empty text is one empty line, and a long one is taken whole. Null and repeated ids follow
+    ``documents.identified``. Other columns are kept unless a result column has their name, and an empty table gives an
+    empty one.
     """
     spark, documents = docs.sparkSession, identified(docs)
     with scratch_folder(spark) as scratch:

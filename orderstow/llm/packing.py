@@ -54,9 +54,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     A piece has ``length`` of its document's ``doc_tokens`` ids, from ``start`` on, and stands at ``offset`` in the
     sequence ``sequence_id``, which has no gaps. ``ids`` holds them as little-endian unsigned 32-bit numbers.
 
-    A null or empty text is just the end id. Equal scores go to the smaller ``doc_id``, so the result does not depend
-    on partitions or row order. Null and repeated ids follow ``documents.identified``. Other columns are ignored, and
-    an empty table gives an empty one.
+    A null or empty text is just the end id, and a long one takes as many sequences as it needs. Equal scores go to the
+    smaller ``doc_id``, so the result does not depend on partitions or row order. Null and repeated ids follow
+    ``documents.identified``. Other columns are ignored, and an empty table gives an empty one.
     """
     tokenizer_file = read_vocabulary(tokenizer_path)
     id_type = np.min_scalar_type(max(TextEncoder(tokenizer_file).largest_id, packing.end_id))

@@ -1,7 +1,8 @@
 """Encodes texts to SentencePiece ids and back, with the same results as the ``sentencepiece`` library.
 
 Every row is handled alone and nothing is shuffled, so null and repeated ids stay as they are. A null text is empty and
-has no ids, and null ids decode to the empty text. Other columns are ignored, and an empty table gives an empty one.
+has no ids, a long one is encoded whole, and null ids decode to the empty text. Other columns are ignored, and an empty
+table gives an empty one.
 """
 
 from collections.abc import Callable, Iterable, Iterator

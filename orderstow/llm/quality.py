@@ -87,9 +87,9 @@ def judge_quality(
     one is kept unless ``character_distance`` or ``word_distance`` is over its limit; a distance is null where the text
     is too short for it or has no reference. Without ``references``, they are fitted on ``docs``.
 
-    Each row is judged alone, so null and repeated ids stay as they are. A null text is empty and fails. A null or
-    absent ``lang`` is compared with all languages together, by its characters only. Other columns are kept unless a
-    result column has their name, and an empty table gives an empty one.
+    Each row is judged alone, so null and repeated ids stay as they are. A null or empty text fails, and a long one is
+    measured whole. A null or absent ``lang`` is compared with all languages together, by its characters only. Other
+    columns are kept unless a result column has their name, and an empty table gives an empty one.
     """
     references = fit_references(docs) if references is None else references
     texts = _summarised(_texts(docs)).withColumn("reference", _reference_of(F.col("lang"), references))

@@ -39,9 +39,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, passes: int = 4) -> Da
     ``(start, end)``, and ``n_bytes`` and ``n_removed`` count. ``kept_bytes`` is exactly what remains; ``text`` is
     the same without the remains of characters that a span cut through.
 
-    A null text is empty, and a document that loses everything stays as an empty one. Null and repeated ids follow
-    ``documents.identified``. Other columns are kept unless a result column has their name, and an empty table gives
-    an empty one. More ``passes`` need less disk and change no result.
+    A null text is empty, a long one is taken whole, and a document that loses everything stays as an empty one. Null
+    and repeated ids follow ``documents.identified``. Other columns are kept unless a result column has their name, and
+    an empty table gives an empty one. More ``passes`` need less disk and change no result.
     """
     if min_bytes <= anchors.WORD_BYTES or passes < 1:
         raise ValueError(f"min_bytes must be over {anchors.WORD_BYTES}, and passes at least 1")

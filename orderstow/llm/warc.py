@@ -56,10 +56,10 @@ def write_pages(
 ) -> None:
     """Writes a record for every row ``(page_id, url, html)`` into a new shared folder, one archive per task.
 
-    The payload is the html in UTF-8; a null one is empty. Of equal payloads of at least ``min_revisit_bytes``, the
-    smallest ``page_id`` gets a response, and the others revisit it. Repeated rows give repeated records, and rows that
-    tie for the smallest id are all responses. A null id comes last, and a null url is written as ``about:blank``.
-    Other columns are ignored, and an empty table gives a folder without archives.
+    The payload is the whole html in UTF-8, however long; a null one is empty. Of equal payloads of at least
+    ``min_revisit_bytes``, the smallest ``page_id`` gets a response, and the others revisit it. Repeated rows give
+    repeated records, and rows that tie for the smallest id are all responses. A null id comes last, and a null url is
+    written as ``about:blank``. Other columns are ignored, and an empty table gives a folder without archives.
     """
     spark = pages.sparkSession
     if files.holds_data(spark, folder):
