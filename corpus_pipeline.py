@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences: filter by quality, remove three kinds of repeats, pack.
 
 Every stage takes a session, all documents that the stage before it kept, and the tables' folder. All but the last
-return the ``DOCUMENT_COLUMNS`` that their input has, with ``n_chars`` following the text; other columns are dropped.
-A null text is empty, and an empty table gives an empty one. The first stage judges each row alone. From the second on,
-rows without ``doc_id`` are left out, and of rows that share one, that with the greatest text counts.
+return the ``DOCUMENT_COLUMNS`` that their input has, with ``n_chars`` following the text; other columns are dropped. A
+null text is empty, a long one is taken whole, ties are settled as each operator says, and an empty table gives an empty
+one. The first stage judges each row alone. From the second on, rows without ``doc_id`` are left out, and of rows that
+share one, that with the greatest text counts.
 """
 
 import argparse
