@@ -1,8 +1,9 @@
 """Joins documents whose sets of word shingles are similar, by prefix filtering under several global orders.
 
 Under any one order of all shingles, two sets of similarity t or more share a shingle among their first
-``size - ceil(t * size) + 1``. Candidates come from the prefixes of a first order and must also meet in those of every
-further order, before their sets are intersected. No filter loses a link. Shingles are compared as 64-bit hashes.
+``size - ceil(t * size) + 1``. Candidates come from the prefixes of a first order, pass bounds by position and by
+signature, and must also meet in the prefixes of every further order before their sets are intersected. No filter loses
+a link. Shingles are compared as 64-bit hashes.
 
 Equal sets are joined through one representative. For components, a large family of near copies is not expanded into
 its pairs: each member is first tried against a pivot, and then only pairs that are still apart are looked at.
@@ -19,10 +20,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from orderstow.llm.components import connected_components
 from orderstow.llm.corpus_counts import with_corpus_counts
 from orderstow.llm.documents import identified
-from orderstow.llm.shingles import SET_SCHEMA, described_sets, shingle_sets
+from orderstow.llm.shingles import SET_SCHEMA, SIGNATURE_WORDS, described_sets, shingle_sets
 from orderstow.llm.shuffles import growing, salted_join, saved
 from orderstow.sources.files import scratch_folder, work_folder
 
+# A posting list is cut into tiles of about this length, which different tasks compare with the list's probes.
+_TILE_POSTINGS = 500
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -97,31 +101,32 @@ class _PrefixJoin:
         return named.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
 
     def all_pairs(self) -> DataFrame:
-        return self._pairs(self._postings(), self._postings(), F.col("probe.doc_id") < F.col("doc_id"))
+        postings = self._postings(self._classes)
+        listed = self._with_list_figures(postings, postings.groupBy("shingle").agg(F.count("*").alias("list_length")))
+        return self._candidates(_tiled_join(listed, listed).where("probe.doc_id < doc_id"))
 
     def pivot_pairs(self) -> DataFrame:
         """Pairs the documents of each posting list with the one whose shingles are most common: the likely original."""
-        postings = self._postings()
+        postings = self._postings(self._classes, "commonness")
         pivot = F.max_by(F.struct(*postings.columns), F.struct("commonness", "doc_id"))
-        pivots = postings.where("is_early").groupBy("shingle").agg(pivot.alias("pivot")).select("pivot.*")
-        return self._pairs(postings, pivots, F.col("probe.doc_id") != F.col("doc_id"))
+        pivots = postings.where("is_early").groupBy("shingle").agg(pivot.alias("probe"))
+        return self._candidates(salted_join(postings, pivots, ["shingle"], "doc_id").where("probe.doc_id <> doc_id"))
 
     def pairs_across(self, components: DataFrame) -> DataFrame:
         """All candidates from different components. Members of a list's largest component only serve as partners."""
-        labelled = self._classes.join(components, "doc_id", "left")
-        component = F.coalesce("component_id", "doc_id").alias("component_id")
-        postings = saved(self._postings(labelled, component).drop("commonness"), self._scratch)
+        labelled = self._classes.drop("shared").join(growing(components), "doc_id", "left")
+        labelled = saved(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")), self._scratch)
+        postings = self._postings(labelled, "component_id")
         mixed_lists = (
             postings.groupBy("shingle", "component_id")
             .count()
             .groupBy("shingle")
-            .agg(F.max(F.struct("count", "component_id")).alias("largest"), F.count("*").alias("n_components"))
-            .where("n_components > 1")
-            .select("shingle", F.col("largest.component_id").alias("largest_id"))
+            .agg(F.max(F.struct("count", "component_id")).alias("largest"), F.sum("count").alias("list_length"))
+            .where("largest.count < list_length")
         )
-        outsiders = salted_join(postings, mixed_lists, ["shingle"], "doc_id").where("component_id <> largest_id")
-        once_each = F.expr("component_id = probe.largest_id OR component_id > probe.component_id")
-        return self._pairs(postings, outsiders, once_each)
+        listed = self._with_list_figures(postings, mixed_lists)
+        pairs = _tiled_join(listed, listed.where("component_id <> largest.component_id"))
+        return self._candidates(pairs.where("component_id = largest.component_id OR component_id > probe.component_id"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The candidates whose prefixes meet under all further orders, and whose sets then prove similar."""
@@ -132,26 +137,31 @@ class _PrefixJoin:
         is_link = self._similarity.is_enough(overlap, F.col("own.n_shingles"), F.col("probe.n_shingles"))
         return self._where_both(pairs, F.struct("n_shingles", "shared"), is_link)
 
-    def _postings(self, classes: DataFrame | None = None, *more: Column) -> DataFrame:
+    def _postings(self, classes: DataFrame, *more: str) -> DataFrame:
         """A row per set and shingle of its first prefix. ``remaining`` counts the set's shingles from that one on.
 
         The first shingle that a linked pair shares ``is_early`` in the smaller set: early enough for a link with a
         set of the same size.
         """
         listed = F.posexplode(F.col("prefixes")[0]).alias("position", "shingle")
-        size, remaining = F.col("n_shingles"), F.expr("n_shingles - n_unique - position").alias("remaining")
+        size, remaining = F.col("n_shingles"), F.expr("n_shared - position").alias("remaining")
         is_early = self._similarity.is_enough(remaining, size, size).alias("is_early")
-        rows = (self._classes if classes is None else classes).select("*", listed)
-        return rows.select("shingle", "doc_id", "n_shingles", "commonness", remaining, is_early, *more)
-
-    def _pairs(self, postings: DataFrame, probes: DataFrame, is_wanted: Column) -> DataFrame:
-        """Pairs probes with the postings of their shingle, if enough of both sets remains for a link."""
-        partners = F.when(F.col("is_early"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
-        probes = probes.select("shingle", F.struct("*").alias("probe"), F.explode(partners).alias("is_early"))
-        best_overlap = F.least("remaining", "probe.remaining")
+        about_set = ("doc_id", "n_shingles", "n_shared", "signature", *more)
+        return classes.select(*about_set, listed).select("shingle", remaining, is_early, *about_set)
+
+    def _with_list_figures(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
+        return saved(salted_join(postings, lists, ["shingle"], "doc_id"), self._scratch)
+
+    def _candidates(self, pairs: DataFrame) -> DataFrame:
+        """Of postings joined to a ``probe``, the pairs that could link by their positions and by their signatures.
+
+        Spark tests this within the join, so the other pairs never become rows.
+        """
+        differing = (F.expr(f"bit_count(signature[{no}] ^ probe.signature[{no}])") for no in range(SIGNATURE_WORDS))
+        by_signatures = (F.col("n_shared") + F.col("probe.n_shared") - sum(differing)) / 2
+        best_overlap = F.least("remaining", "probe.remaining", by_signatures)
         may_link = self._similarity.is_enough(best_overlap, F.col("n_shingles"), F.col("probe.n_shingles"))
-        pairs = salted_join(postings, probes, ["shingle", "is_early"], "doc_id").where(is_wanted & may_link)
-        return pairs.select(F.col("probe.doc_id").alias("probe_id"), "doc_id").distinct()
+        return pairs.where(may_link).select(F.col("probe.doc_id").alias("probe_id"), "doc_id").distinct()
 
     def _where_both(self, pairs: DataFrame, detail: Column, condition: Column) -> DataFrame:
         """Filters pairs by a condition on some detail of both sets, which it knows as ``own`` and ``probe``."""
@@ -159,3 +169,13 @@ class _PrefixJoin:
         with_probe = salted_join(pairs, details.toDF("probe_id", "probe"), ["probe_id"], "doc_id")
         with_both = with_probe.join(growing(details.toDF("doc_id", "own")), "doc_id")
         return with_both.where(condition).select("probe_id", "doc_id")
+
+
+def _tiled_join(postings: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each posting with every ``probe`` of its list, unless the shingle is early in neither set."""
+    n_tiles = F.ceil(F.col("list_length") / _TILE_POSTINGS)
+    partners = F.when(F.col("probe.is_early"), F.lit([True, False])).otherwise(F.lit([True]))
+    tiles = F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile")
+    probes = probes.select("shingle", F.struct("*").alias("probe"), tiles).withColumn("is_early", F.explode(partners))
+    tiled = postings.withColumn("tile", F.pmod(F.xxhash64("doc_id"), n_tiles))
+    return tiled.join(growing(probes), ["shingle", "tile", "is_early"])

@@ -12,13 +12,18 @@ import xxhash
 
 from orderstow.llm.ragged import bounds_of, mixed, ranges, run_starts, split_words
 
+# A signature has a bit per hash value of this many 64-bit words, set if an odd number of shingles have that value. So
+# two signatures differ in no more bits than their sets do in shingles (the bitmap filter of Sandes et al., 2020).
+SIGNATURE_WORDS = 8
+
 SET_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
         "set_digest": pa.binary(),
-        "n_unique": pa.int64(),
+        "n_shared": pa.int64(),
         "commonness": pa.float64(),
+        "signature": pa.list_(pa.int64()),
         "shared": pa.list_(pa.int64()),
         "prefixes": pa.list_(pa.list_(pa.int64())),
     }
@@ -75,10 +80,12 @@ def _prefixes(shingles: np.ndarray, frequencies: np.ndarray, threshold: Fraction
         return {}
     rarity = np.frexp(frequencies[is_shared])[1]
     rankings = (np.lexsort((mixed(shared + np.uint64(order)), rarity)) for order in range(orders))
+    n_bits = 64 * SIGNATURE_WORDS
     return {
         "set_digest": xxhash.xxh3_128_digest(shingles),
-        "n_unique": len(shingles) - len(shared),
+        "n_shared": len(shared),
         "commonness": float(np.log2(frequencies).mean()),
+        "signature": np.packbits(np.bincount(shared.view(np.int64) % n_bits, minlength=n_bits) % 2).view(np.int64),
         "shared": shared.view(np.int64),
         "prefixes": [shared[ranking[:n_listed]].view(np.int64) for ranking in rankings],
     }

@@ -32,7 +32,7 @@ def growing(rows: DataFrame) -> DataFrame:
 
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """An inner or left join in which one key may hold any share of ``many``.
+    """An inner or left join in which one key may hold any share of ``many``, and ``few`` has one row per key.
 
     The rows of a key are dealt out by a hash of ``spread_by``. A row of ``few`` is copied only to the salts that its
     key really has, so rare keys cost nothing extra. ``many`` is read twice and should be cheap, like a saved table.
