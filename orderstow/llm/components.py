@@ -14,7 +14,7 @@ def connected_components(links: DataFrame, scratch: str) -> DataFrame:
     one, other = links.columns
     edges = _stored(links.select(F.greatest(one, other), F.least(one, other)), scratch)
     while not _are_stars(edges):
-        edges = _stored(_small_star(_stored(_large_star(edges), scratch)), scratch)
+        edges = _stored(_small_star(saved(_large_star(edges), scratch)), scratch)
     return edges.toDF("doc_id", "component_id")
 
 
@@ -25,7 +25,8 @@ def _stored(edges: DataFrame, scratch: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours over to its smallest neighbour, if that is smaller than itself."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return salted_join(edges, smallest, ["low"], "high", "left").select("high", F.coalesce("smallest", "low"))
+    joined = salted_join(edges, smallest, ["low"], "high", "left")
+    return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

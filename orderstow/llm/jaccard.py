@@ -45,7 +45,8 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def is_enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return self.ratio.denominator * overlap.cast("bigint") >= self.ratio.numerator * (size + other_size - overlap)
+        part, whole = self.ratio.as_integer_ratio()
+        return (part + whole) * overlap.cast("bigint") >= part * (size + other_size)
 
 
 def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -130,12 +131,14 @@ class _PrefixJoin:
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The candidates whose prefixes meet under all further orders, and whose sets then prove similar."""
-        further_orders = F.slice("prefixes", 2, self._similarity.orders - 1)
-        meet = F.forall(F.zip_with("own", "probe", F.arrays_overlap), lambda overlaps: overlaps)
-        pairs = self._where_both(pairs, further_orders, meet)
+        further_prefixes = F.slice("prefixes", 2, self._similarity.orders - 1).alias("prefixes")
+        sets = self._classes.select("doc_id", F.struct("n_shingles", "shared", further_prefixes))
+        pairs = salted_join(saved(pairs, self._scratch), sets.toDF("probe_id", "probe"), ["probe_id"], "doc_id")
+        pairs = pairs.join(growing(sets.toDF("doc_id", "own")), "doc_id")
+        all_meet = F.forall(F.zip_with("own.prefixes", "probe.prefixes", F.arrays_overlap), lambda meet: meet)
         overlap = F.size(F.array_intersect("own.shared", "probe.shared"))
         is_link = self._similarity.is_enough(overlap, F.col("own.n_shingles"), F.col("probe.n_shingles"))
-        return self._where_both(pairs, F.struct("n_shingles", "shared"), is_link)
+        return pairs.where(F.when(all_meet, is_link)).select("probe_id", "doc_id")
 
     def _postings(self, classes: DataFrame, *more: str) -> DataFrame:
         """A row per set and shingle of its first prefix. ``remaining`` counts the set's shingles from that one on.
@@ -163,13 +166,6 @@ class _PrefixJoin:
         may_link = self._similarity.is_enough(best_overlap, F.col("n_shingles"), F.col("probe.n_shingles"))
         return pairs.where(may_link).select(F.col("probe.doc_id").alias("probe_id"), "doc_id").distinct()
 
-    def _where_both(self, pairs: DataFrame, detail: Column, condition: Column) -> DataFrame:
-        """Filters pairs by a condition on some detail of both sets, which it knows as ``own`` and ``probe``."""
-        details, pairs = self._classes.select("doc_id", detail), saved(pairs, self._scratch)
-        with_probe = salted_join(pairs, details.toDF("probe_id", "probe"), ["probe_id"], "doc_id")
-        with_both = with_probe.join(growing(details.toDF("doc_id", "own")), "doc_id")
-        return with_both.where(condition).select("probe_id", "doc_id")
-
 
 def _tiled_join(postings: DataFrame, probes: DataFrame) -> DataFrame:
     """Each posting with every ``probe`` of its list, unless the shingle is early in neither set."""
