@@ -65,10 +65,15 @@ def width_of(kind: str) -> int | None:
 def row_bytes(columns: Iterable[tuple[str, str]]) -> Column:
     """The size of a row with the given ``(name, type)`` columns, before any encoding.
 
-    Text takes its UTF-8 length, any other value its type's width, and a null nothing.
+    A value takes its type's width and a null nothing. Text takes its UTF-8 length, and so does the text of a value
+    without a fixed width, such as a decimal or a list.
     """
-    sizes = (f"nvl2({quoted(name)}, {width_of(kind) or f'octet_length({quoted(name)})'}, 0)" for name, kind in columns)
-    return F.expr(" + ".join(["0L", *sizes]))
+    return F.expr(" + ".join(["0L", *(_value_bytes_sql(quoted(name), kind) for name, kind in columns)]))
+
+
+def _value_bytes_sql(column: str, kind: str) -> str:
+    measured = column if kind in _WIDTHS else f"CAST({column} AS STRING)"
+    return f"nvl2({column}, {_WIDTHS.get(kind) or f'octet_length({measured})'}, 0)"
 
 
 def parse_time(text: ColumnOrName) -> Column:

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstow.functions.columns import quoted
 from orderstow.functions.values import known, total
 from orderstow.operators.profiles import column_checksums
 from orderstow.operators.rollups import order_count, quantity_sum
@@ -16,17 +17,28 @@ from orderstow.operators.versions import distinct_messages, first_missing_column
 from orderstow.schema import BYTES_PER_MB, ORDER_COLUMNS
 from orderstow.session import concurrently, local_table
 from orderstow.sources import files
-from orderstow.sources.foreign import order_columns_first
-from orderstow.sources.formats import AVRO, FORMAT_NAMES, FORMATS, PARQUET, StorageFormat, find_format, write_and_read
+from orderstow.sources.formats import (
+    AVRO,
+    FORMAT_NAMES,
+    PARQUET,
+    StorageFormat,
+    UnfitColumnError,
+    check_columns,
+    find_format,
+    stored_copies,
+    write_and_read,
+)
 from orderstow.sources.layouts import IN_DATE_ORDER, file_ranges
 
 log = logging.getLogger(__name__)
 
 _RECEIPT_SCHEMA = (
     "requested_name string, format_name string, status string, path string, rows_saved bigint, "
-    "distinct_orders bigint, last_order_id string, quantity bigint, storage_mb double"
+    "distinct_orders bigint, last_order_id string, quantity bigint, storage_mb double, "
+    "dropped_columns string, error_message string"
 )
-_SKIPPED = {"status": "skipped", "rows_saved": 0, "distinct_orders": 0, "quantity": 0, "storage_mb": 0.0}
+_NOTHING_SAVED = {"rows_saved": 0, "distinct_orders": 0, "quantity": 0, "storage_mb": 0.0}
+_SKIPPED = {"status": "skipped", **_NOTHING_SAVED}
 
 
 def export_orders(
@@ -36,18 +48,26 @@ def export_orders(
 
     Names match in any case, and an unknown one is skipped with a warning. Started again with the same
     ``export_id``, the job keeps the formats that it had finished and writes only the others. Returns a receipt
-    per name, whose figures come from reading the files back. Columns beyond the order schema are saved too. An
-    output folder that would replace the input is refused before anything is written.
+    per name, whose figures come from reading the files back. An output folder that would replace the input is
+    refused before anything is written.
+
+    Columns beyond the order schema are saved in their places. Only Avro leaves them out, with a warning, and names
+    them as ``dropped_columns``. A format that cannot hold a column's type gets the status error and stops no other.
     """
     requested = {name: find_format(name) for name in names or FORMAT_NAMES}
     for name in (name for name, storage in requested.items() if storage is None):
         log.warning("skipping unknown format %r; known are %s", name, ", ".join(FORMAT_NAMES))
     formats = list(dict.fromkeys(filter(None, requested.values())))
     files.refuse_to_replace_input(orders, (f"{output_dir}/{storage.folder}" for storage in formats))
-    orders, export_id = order_columns_first(orders), export_id or uuid.uuid4().hex
+    check_columns(orders, formats)
+    export_id = export_id or uuid.uuid4().hex
 
     def deliver(storage: StorageFormat) -> dict:
-        return _receipt(orders, storage, save_once(orders, storage, output_dir, export_id))
+        try:
+            return _receipt(orders, storage, save_once(orders, storage, output_dir, export_id))
+        except UnfitColumnError as error:
+            log.error("%s was not saved: %s", storage.name, error)
+            return {"format_name": storage.name, "status": "error", "error_message": str(error), **_NOTHING_SAVED}
 
     receipts = dict(zip(formats, concurrently(orders.sparkSession, deliver, formats)))
     rows = ({"requested_name": name, **receipts.get(storage, _SKIPPED)} for name, storage in requested.items())
@@ -64,14 +84,17 @@ def save_once(orders: DataFrame, storage: StorageFormat, output_dir: str, export
     if files.exists(orders.sparkSession, mark):
         log.info("%s was finished before the restart", storage.name)
     else:
-        storage.write(order_columns_first(orders), path)
+        storage.write(storage.held(orders), path)
         files.write_text(orders.sparkSession, mark, "")
     return path
 
 
+def _read_copy(orders: DataFrame, storage: StorageFormat, path: str) -> DataFrame:
+    return storage.read(orders.sparkSession, path, storage.held(orders).schema)
+
+
 def _receipt(orders: DataFrame, storage: StorageFormat, path: str) -> dict:
-    stored = storage.read(orders.sparkSession, path, orders.schema)
-    per_order = stored.groupBy("order_id").agg(order_count(), quantity_sum())
+    per_order = _read_copy(orders, storage, path).groupBy("order_id").agg(order_count(), quantity_sum())
     figures = per_order.agg(
         total("order_count").alias("rows_saved"),
         F.count("*").alias("distinct_orders"),
@@ -85,24 +108,45 @@ def _receipt(orders: DataFrame, storage: StorageFormat, path: str) -> dict:
         "status": "saved",
         "path": path,
         "storage_mb": storage_mb,
+        "dropped_columns": ",".join(storage.left_out(orders)),
         **figures.first().asDict(),
     }
 
 
+def read_export(orders: DataFrame, output_dir: str) -> DataFrame:
+    """What the files of an export of ``orders`` hold: a row per ``format_name`` and order.
+
+    ``dropped_columns`` names the columns that the format lacks, joined by commas. They are null in its rows.
+    """
+    copies = (
+        _read_copy(orders, storage, path).select(
+            F.lit(storage.name).alias("format_name"),
+            F.lit(",".join(storage.left_out(orders))).alias("dropped_columns"),
+            *_columns_or_nulls(orders, storage.left_out(orders)),
+        )
+        for storage, path in stored_copies(orders.sparkSession, output_dir).items()
+    )
+    return reduce(DataFrame.union, copies)
+
+
+def _columns_or_nulls(orders: DataFrame, absent: Sequence[str]) -> list[Column]:
+    return [
+        F.lit(None).cast(field.dataType).alias(field.name) if field.name in absent else F.col(quoted(field.name))
+        for field in orders.schema
+    ]
+
+
 def verify_export(orders: DataFrame, output_dir: str) -> DataFrame:
-    """For each format of an export and each column, whether the files hold exactly the values of ``orders``.
+    """For each format of an export and each order column, whether the files hold exactly the values of ``orders``.
 
     Comparing rows would shuffle every copy. Checksums need one scan of each and no shuffle of any order.
     """
-    formats = [storage for storage in FORMATS if files.exists(orders.sparkSession, f"{output_dir}/{storage.folder}")]
-    if not formats:
-        raise FileNotFoundError(f"no export in {output_dir}")
     source = column_checksums(orders.select(*ORDER_COLUMNS), "order_id")
     copies = (
-        column_checksums(storage.read(orders.sparkSession, f"{output_dir}/{storage.folder}"), "order_id").select(
+        column_checksums(_read_copy(orders, storage, path).select(*ORDER_COLUMNS), "order_id").select(
             F.lit(storage.name).alias("format_name"), "*"
         )
-        for storage in formats
+        for storage, path in stored_copies(orders.sparkSession, output_dir).items()
     )
     compared = reduce(DataFrame.unionByName, copies).alias("copy").join(source.alias("source"), "column_name")
     is_identical = F.struct("copy.value_count", "copy.checksum") == F.struct("source.value_count", "source.checksum")

@@ -48,7 +48,7 @@ def synthetic_orders_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthetic_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate orders and save the same ones in all four formats, without benchmarking."""
     receipts = export_orders(synthetic_orders(spark, data_dir), work_folder(spark, "synthetic-export"))
-    return receipts.drop("requested_name", "status", "path")
+    return receipts.drop("requested_name", "status", "path", "dropped_columns", "error_message")
 
 
 def target_size_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderstow.functions.columns import quoted
 from orderstow.functions.values import known
 from orderstow.schema import ORDER_TYPES
 from orderstow.sources import files
@@ -20,8 +19,8 @@ def read_orders(spark: SparkSession, path: str, storage: StorageFormat, one_line
     """The orders in a file or folder, with numbers of any type that loses nothing as the order schema's.
 
     A CSV file must name the order columns in its header, and may end its lines with LF or CRLF. One task has to
-    read the whole file, unless its records are known to take ``one_line_each``. Further columns are kept behind the
-    order columns: those of CSV as text, and those of JSON with the types that a pass over the files finds.
+    read the whole file, unless its records are known to take ``one_line_each``. Further columns are kept in their
+    places, those of CSV as text. Those of JSON follow the order columns, typed by a pass over the files.
     """
     if not files.holds_data(spark, path):
         raise FileNotFoundError(f"no {storage.name} files in {path}")
@@ -30,14 +29,11 @@ def read_orders(spark: SparkSession, path: str, storage: StorageFormat, one_line
         reader = reader.options(multiLine=not one_line_each, enforceSchema=False)
     stored = reader.load(path, storage.source)
     if storage in (CSV, JSON):
-        further = (field for field in stored.schema if field.name not in ORDER_TYPES)
-        stored = reader.load(path, storage.source, StructType([*StructType.fromDDL(_TEXT_SCHEMA), *further]))
-    return order_columns_first(stored.withColumns({name: _as_type(name, kind) for name, kind in ORDER_TYPES.items()}))
-
-
-def order_columns_first(orders: DataFrame) -> DataFrame:
-    """The order columns in their stored order, and behind them any others."""
-    return orders.select(*ORDER_TYPES, *(quoted(name) for name in orders.columns if name not in ORDER_TYPES))
+        declared = {field.name: field for field in StructType.fromDDL(_TEXT_SCHEMA)}
+        found = {field.name: declared.get(field.name, field) for field in stored.schema}
+        fields = found if storage is CSV else declared | found
+        stored = reader.load(path, storage.source, StructType(list(fields.values())))
+    return stored.withColumns({name: _as_type(name, kind) for name, kind in ORDER_TYPES.items()})
 
 
 def _as_type(name: str, kind: str) -> Column:

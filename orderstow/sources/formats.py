@@ -1,15 +1,19 @@
 """The four storage formats, each with the options that make a write and a read lose nothing."""
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from orderstow.schema import BYTES_PER_MB, ORDER_SCHEMA, ORDER_TYPES, avro_order_schema
+from orderstow.schema import BYTES_PER_MB, ORDER_COLUMNS, ORDER_SCHEMA, ORDER_TYPES, avro_order_schema
 from orderstow.sources import files
 
+log = logging.getLogger(__name__)
+
 # A file of this size is large enough to be worth opening and small enough for one task.
 TARGET_FILE_BYTES = 128 * BYTES_PER_MB
 
@@ -19,6 +23,16 @@ _ROWS_PER_TEXT_FILE = "500000"
 # Whatever the cluster's defaults are, a write replaces all folders of its dataset and marks it with _SUCCESS.
 _WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# By default the text formats cut times to milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+class UnfitColumnError(ValueError):
+    """A format has no way to store the type of a column, as CSV has none for a list."""
+
 
 @dataclass(frozen=True, eq=False)
 class StorageFormat:
@@ -29,11 +43,20 @@ class StorageFormat:
     codecs: tuple[str, ...] = field(repr=False)
     write_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     read_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    lossy_types: tuple[str, ...] = field(default=(), repr=False)
 
     @property
     def folder(self) -> str:
         return self.name.lower()
 
+    def held(self, orders: DataFrame) -> DataFrame:
+        """The columns that this format stores of orders that may have further ones: all, in the dataset's order."""
+        return orders
+
+    def left_out(self, orders: DataFrame) -> list[str]:
+        held = self.held(orders).columns
+        return [name for name in orders.columns if name not in held]
+
     def write(self, rows: DataFrame, path: str, codec: str | None = None, folders: Sequence[str] = ()) -> None:
         """Write ``rows`` in place of an earlier output, with one folder per value of the ``folders`` columns.
 
@@ -42,11 +65,19 @@ class StorageFormat:
         codec = codec or self.codecs[0]
         if codec not in self.codecs:
             raise ValueError(f"{self.name} has no codec {codec!r}; choose from {', '.join(self.codecs)}")
+        for name, kind in rows.dtypes:
+            if kind in self.lossy_types:
+                raise UnfitColumnError(f"{self.name} cannot hold the column {name} of type {kind}")
         if not files.is_replaceable(rows.sparkSession, path):
             raise FileExistsError(f"{path} holds files that are no earlier output")
         files.refuse_to_replace_input(rows, [path])
         options = self._options([name for name in rows.columns if name not in folders], codec)
-        rows.write.save(path, self.source, "overwrite", list(folders) or None, **options, **_WHOLE_AND_MARKED)
+        try:
+            rows.write.save(path, self.source, "overwrite", list(folders) or None, **options, **_WHOLE_AND_MARKED)
+        except AnalysisException as error:
+            if error.getCondition() == "UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE":
+                raise UnfitColumnError(str(error).splitlines()[0]) from error
+            raise
 
     def read(self, spark: SparkSession, path: str, schema: str | StructType = ORDER_SCHEMA) -> DataFrame:
         """Scan a dataset under a declared schema. A folder without data files is an error."""
@@ -64,6 +95,9 @@ class StorageFormat:
 class _AvroFormat(StorageFormat):
     """Orders are written under the strict order schema, so a null in a required column fails the write."""
 
+    def held(self, orders: DataFrame) -> DataFrame:
+        return orders.select(*ORDER_COLUMNS)
+
     def _options(self, columns: Sequence[str], codec: str) -> dict[str, str]:
         options = super()._options(columns, codec)
         if all(name in ORDER_TYPES for name in columns):
@@ -84,6 +118,7 @@ CSV = StorageFormat(
     ("none", "gzip"),
     write_options={
         **_CSV_DIALECT,
+        **_EXACT_TIMES,
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -91,13 +126,15 @@ CSV = StorageFormat(
     },
     # Without charToEscapeQuoteEscaping the reader drops NUL characters from quoted text.
     read_options={**_CSV_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"},
+    # Spark would write a display form of the bytes, which does not read back as them.
+    lossy_types=("binary",),
 )
 
 JSON = StorageFormat(
     "JSON",
     "json",
     ("none", "gzip"),
-    write_options={"ignoreNullFields": "false", "maxRecordsPerFile": _ROWS_PER_TEXT_FILE},
+    write_options={**_EXACT_TIMES, "ignoreNullFields": "false", "maxRecordsPerFile": _ROWS_PER_TEXT_FILE},
     read_options={"mode": "FAILFAST"},
 )
 
@@ -111,6 +148,24 @@ def find_format(name: str) -> StorageFormat | None:
     return next((storage for storage in FORMATS if storage.folder == name.lower()), None)
 
 
+def stored_copies(spark: SparkSession, export_dir: str) -> dict[StorageFormat, str]:
+    """The formats that have files in the output folder of an export, each with its folder. None at all is an error."""
+    folders = {storage: f"{export_dir}/{storage.folder}" for storage in FORMATS}
+    copies = {storage: path for storage, path in folders.items() if files.holds_data(spark, path)}
+    if not copies:
+        raise FileNotFoundError(f"no export in {export_dir}")
+    return copies
+
+
+def check_columns(orders: DataFrame, formats: Sequence[StorageFormat] = FORMATS) -> None:
+    """Refuses a dataset that lacks an order column, and warns of each further column that a format leaves out."""
+    if missing := [name for name in ORDER_COLUMNS if name not in orders.columns]:
+        raise ValueError(f"the orders lack the columns {', '.join(missing)}")
+    for storage in formats:
+        for name in storage.left_out(orders):
+            log.warning("%s holds the order schema only and leaves out the column %s", storage.name, name)
+
+
 def write_and_read(rows: DataFrame, path: str, storage: StorageFormat = PARQUET) -> DataFrame:
     """Store ``rows`` and scan the stored copy, which also cuts the lineage and gives the planner its size."""
     storage.write(rows, path)
