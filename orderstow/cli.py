@@ -17,7 +17,7 @@ from orderstow.plans.compaction import compact_avro
 from orderstow.plans.comparison import benchmark_presets, benchmark_synthetic, compare_codecs, compare_formats, warm_up
 from orderstow.plans.daily_totals import apply_daily_batches
 from orderstow.plans.export import export_checked_avro, export_in_date_order, export_orders, verify_export
-from orderstow.plans.ingest import consolidate, load_records
+from orderstow.plans.ingest import consolidate, load_files, load_records, record_statuses
 from orderstow.plans.reports import publish_latest_reports
 from orderstow.plans.sizing import DEFAULT_TARGET_BYTES, estimate_export_sizes, generate_to_size
 from orderstow.plans.upsert import merge_feed
@@ -233,6 +233,13 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return load_records(decode_folder(spark, arguments.folder, find_format(arguments.format)), arguments.output).orders
 
 
+@_command("load", _option("files", nargs="+", help="CSV, JSON Lines or Avro files of any size"), _OUTPUT)
+def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Load single delivered files into Parquet, and count their sound and faulty records."""
+    statuses = record_statuses(load_files(spark, arguments.files, arguments.output))
+    return statuses.groupBy("file_name", "status").count().orderBy("file_name", "status")
+
+
 @_command("consolidate", _TABLES, _OUTPUT)
 def _consolidate(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Migrate the three landing tables into one Parquet table with one row per order."""

@@ -4,14 +4,20 @@ Both tables come from one write, as the folders ``table=orders`` and ``table=qua
 files are decoded once, and a rerun replaces the two together.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstow.operators.deliveries import landed_records, winning_copies
+from orderstow.schema import ORDER_COLUMNS
+from orderstow.sources import files
 from orderstow.sources.formats import PARQUET
 from orderstow.sources.landed import BLANK, SOUND, has_outcome
+from orderstow.sources.landing_folder import decode_files
+
+_LOADED = "loaded"
 
 
 class Loaded(NamedTuple):
@@ -24,7 +30,7 @@ class Loaded(NamedTuple):
 def load_records(records: DataFrame, output_dir: str) -> Loaded:
     """Store the records of any decoder of landed files. Repeated orders are kept."""
     table = F.when(has_outcome(SOUND), "orders").otherwise("quarantine")
-    routed, path = records.where(~has_outcome(BLANK)).withColumn("table", table), f"{output_dir}/loaded"
+    routed, path = records.where(~has_outcome(BLANK)).withColumn("table", table), f"{output_dir}/{_LOADED}"
     PARQUET.write(routed, path, folders=["table"])
     stored = PARQUET.reader(records.sparkSession, routed.schema).load(path)
     return Loaded(
@@ -33,6 +39,26 @@ def load_records(records: DataFrame, output_dir: str) -> Loaded:
     )
 
 
+def load_files(spark: SparkSession, paths: Sequence[str], output_dir: str) -> Loaded:
+    """Store the records of CSV, JSON Lines and Avro files of any size, each of which many tasks read side by side.
+
+    The files are only read; an output that would replace one of them is refused.
+    """
+    records = decode_files(spark, paths)
+    uris = (files.file_status(spark, path)["uri"] for path in paths)
+    files.refuse_to_replace_files(spark, uris, [f"{output_dir}/{_LOADED}"])
+    return load_records(records, output_dir)
+
+
+def record_statuses(loaded: Loaded) -> DataFrame:
+    """A row per sound record, bad record and rejected file: ``file_name``, ``status`` and, if sound, the order."""
+    # In the path of a URI, unlike in a form, a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    orders = loaded.orders.select(name, F.lit(SOUND).alias("status"), *ORDER_COLUMNS)
+    faults = loaded.quarantine.select(name, F.col("outcome").alias("status"))
+    return orders.unionByName(faults, allowMissingColumns=True)
+
+
 def consolidate(csv_files: DataFrame, json_lines: DataFrame, avro_files: DataFrame, output_dir: str) -> Loaded:
     """Store one row per order from the files of all three formats: the copy that landed last."""
     return load_records(winning_copies(landed_records(csv_files, json_lines, avro_files)), output_dir)

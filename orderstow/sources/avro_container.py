@@ -56,11 +56,15 @@ def record_schema(schema: bytes) -> dict:
     return record
 
 
-def stored_blocks(source: BinaryIO, header: Header, file_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """The record count and the stored data of each block behind the header, up to the file's last byte."""
+def check_codec(header: Header) -> None:
     if header.codec not in ("null", "deflate"):
         raise AvroError(f"unsupported codec {header.codec}")
-    while source.tell() < file_bytes:
+
+
+def stored_blocks(source: BinaryIO, header: Header, end: int) -> Iterator[tuple[int, bytes]]:
+    """The record count and the stored data of each block from here on that starts before the offset ``end``."""
+    check_codec(header)
+    while source.tell() < end:
         try:
             count, data, sync = _long(source), _sized(source), _take(source, _SYNC_BYTES)
         except EOFError as error:

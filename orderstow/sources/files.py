@@ -1,6 +1,7 @@
 """Folders and small files on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -32,6 +33,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def literally(path: str) -> str:
+    """The path for a Spark reader, which would take some of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def file_status(spark: SparkSession, path: str) -> dict:
+    """A file's ``uri``, its ``length`` and the time of its last change, ``changed_ms``. Anything else is an error."""
+    file_system, location = _locate(spark, path)
+    if not file_system.isFile(location):
+        raise FileNotFoundError(f"{path} is no file")
+    status = file_system.getFileStatus(location)
+    uri = urlsplit(status.getPath().toUri().toString()).geturl()
+    return {"uri": uri, "length": status.getLen(), "changed_ms": status.getModificationTime()}
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
@@ -52,10 +68,13 @@ def is_replaceable(spark: SparkSession, path: str) -> bool:
 
 def refuse_to_replace_input(rows: DataFrame, targets: Iterable[str]) -> None:
     """Raises if one of the paths that are about to be replaced holds a file that ``rows`` are read from."""
-    spark = rows.sparkSession
-    existing = [target for target in targets if exists(spark, target)]
-    inputs = [_canonical(uri) for uri in rows.inputFiles()] if existing else []
-    for target in existing:
+    if existing := [target for target in targets if exists(rows.sparkSession, target)]:
+        refuse_to_replace_files(rows.sparkSession, rows.inputFiles(), existing)
+
+
+def refuse_to_replace_files(spark: SparkSession, uris: Iterable[str], targets: Iterable[str]) -> None:
+    inputs = [_canonical(uri) for uri in uris]
+    for target in targets:
         file_system, location = _locate(spark, target)
         folder = _canonical(file_system.makeQualified(location).toUri().toString())
         if any(path.startswith(folder) for path in inputs):

@@ -3,7 +3,8 @@
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -49,6 +50,10 @@ class StorageFormat:
     def folder(self) -> str:
         return self.name.lower()
 
+    def uncut(self) -> Self:
+        """The same format with one file per task and folder, however many rows that makes."""
+        return replace(self, write_options={**self.write_options, "maxRecordsPerFile": "0"})
+
     def held(self, orders: DataFrame) -> DataFrame:
         """The columns that this format stores of orders that may have further ones: all, in the dataset's order."""
         return orders

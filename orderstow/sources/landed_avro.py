@@ -9,8 +9,7 @@ import io
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
-from typing import Any, BinaryIO
-from urllib.parse import unquote
+from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,7 +22,6 @@ from orderstow.schema import BYTES_PER_MB, OPTIONAL_COLUMNS, ORDER_COLUMNS, ORDE
 from orderstow.sources import avro_container, avro_values
 from orderstow.sources.avro_container import DECODING_ERRORS, AvroError
 from orderstow.sources.landed import BLANK, REJECTED, SOUND, carried_columns
-from orderstow.sources.task_files import locate
 
 # Tasks get this code with the job, so the library need not be installed on the executors.
 for _module in (avro_container, avro_values, row_mapping, sys.modules[__name__]):
@@ -43,15 +41,21 @@ def decode_avro(landed_files: DataFrame, columns: Sequence[str] = ORDER_COLUMNS)
     """The records of every file, as ``sources.landed`` describes them, with only the given order ``columns``.
 
     Fields match by name; unknown ones are dropped and absent optional ones are null. A file that lacks a
-    required field, types an order field otherwise or does not decode to its last byte is rejected whole. A file
-    without ``body``, being too large for one value, is read from its ``file_path``.
+    required field, types an order field otherwise or does not decode to its last byte is rejected whole.
     """
     carried = carried_columns(landed_files)
-    whereabouts = [name for name in ("body", "file_path") if name in landed_files.columns]
-    pieces = _without_damaged_files(flat_map(landed_files, _pieces, whereabouts, _PIECE, carried))
+    pieces = _without_damaged_files(flat_map(landed_files, _pieces, ["body"], _PIECE, carried))
+    decoded = record_fields(columns)
+    return with_outcome(flat_map(pieces, partial(_records, {}), list(_CONTENT), decoded, carried, rows_per_batch=4096))
+
+
+def record_fields(columns: Sequence[str] = ORDER_COLUMNS) -> pa.Schema:
+    """What a task gives for a record. A row without ``record_no`` stands for an empty or a rejected file."""
     values = {name: _ARROW_TYPES[ORDER_TYPES[name]] for name in columns}
-    decoded = pa.schema({"record_no": pa.int64(), **values, "reason": pa.string()})
-    records = flat_map(pieces, partial(_records, {}), list(_CONTENT), decoded, carried, rows_per_batch=4096)
+    return pa.schema({"record_no": pa.int64(), **values, "reason": pa.string()})
+
+
+def with_outcome(records: DataFrame) -> DataFrame:
     outcome = F.when(F.isnotnull("reason"), REJECTED).when(F.isnull("record_no"), BLANK).otherwise(SOUND)
     return records.withColumns({"outcome": outcome, "raw_text": F.lit(None).cast("string")})
 
@@ -86,17 +90,9 @@ def _description(body: bytes) -> list[dict]:
     return [{"size_bytes": len(body), "fields": names, "codec": header.codec}]
 
 
-def _opened(body: bytes | None, file_path: str | None) -> tuple[BinaryIO, int]:
-    if body is not None:
-        return io.BytesIO(body), len(body)
-    file_system, path = locate(unquote(file_path))
-    source = file_system.open_input_file(path)
-    return io.BufferedReader(source, PIECE_BYTES), source.size()
-
-
-def _pieces(body: bytes | None, file_path: str | None = None) -> Iterator[dict]:
+def _pieces(body: bytes) -> Iterator[dict]:
     """At least one piece. If there are several, each has records, and a fault of the file's frame is on the last."""
-    source, size = _opened(body, file_path)
+    source, size = io.BytesIO(body), len(body)
     piece, record_no = {"piece_no": 0, "last_piece_no": size // PIECE_BYTES, "blocks": []}, 1
     with source:
         try:
@@ -122,17 +118,17 @@ def _records(readers: dict, schema: bytes | None, codec: str, blocks: list[dict]
     """The records of a piece; else a single row, with a reason if the piece is unusable. Fills ``readers``."""
     try:
         if schema is not None and schema not in readers:
-            readers[schema] = _field_readers(schema)
+            readers[schema] = field_readers(schema)
         if fault:
             raise AvroError(fault)
-        return [row for block in blocks for row in _block_records(readers[schema], codec, **block)] or [{}]
+        return [row for block in blocks for row in block_records(readers[schema], codec, **block)] or [{}]
     except AvroError as error:
         return [{"reason": str(error)}]
     except DECODING_ERRORS:
         return [{"reason": "undecodable block"}]
 
 
-def _block_records(
+def block_records(
     readers: Sequence[tuple[str | None, avro_values.Reader]], codec: str, first_record_no: int, count: int, data: bytes
 ) -> Iterator[dict]:
     data, at = avro_container.inflated(data, codec), 0
@@ -145,7 +141,7 @@ def _block_records(
         raise AvroError("block size differs from that of its records" if at < len(data) else "undecodable block")
 
 
-def _field_readers(schema: bytes) -> list[tuple[str | None, avro_values.Reader]]:
+def field_readers(schema: bytes) -> list[tuple[str | None, avro_values.Reader]]:
     """For a schema that fits the order schema, each field's order column (None if it is unknown) and its reader."""
     record = avro_container.record_schema(schema)
     try:

@@ -1,19 +1,26 @@
-"""A folder of delivered files of any size, for deliveries that have not been packed into a landing table.
+"""Delivered files of any size, by folder or by path, for deliveries that have not been packed into a landing table.
 
 ``file_id`` is a hash of a file's path, and ``landed_at`` the time of its last change.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from pathlib import PurePosixPath
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from orderstow.session import local_table
+from orderstow.sources import files
 from orderstow.sources.formats import AVRO, CSV, JSON, StorageFormat
-from orderstow.sources.landed_avro import decode_avro
 from orderstow.sources.landed_csv import decode_csv_lines
 from orderstow.sources.landed_json import decode_json
+from orderstow.sources.split_avro import decode_avro_files
 
-_FILE_PATTERNS = {CSV: "*.csv", JSON: "*.{json,jsonl}", AVRO: "*.avro"}
+_ENDINGS = {CSV: (".csv",), JSON: (".json", ".jsonl"), AVRO: (".avro",)}
 
-DELIVERED_FORMATS = tuple(_FILE_PATTERNS)
+DELIVERED_FORMATS = tuple(_ENDINGS)
 
 # Spark numbers the rows of one task in this many of an id's lowest bits.
 _ROW_BITS = 33
@@ -22,36 +29,64 @@ _ROW_BITS = 33
 def decode_folder(spark: SparkSession, folder: str, storage: StorageFormat) -> DataFrame:
     """The records, as ``sources.landed`` describes them, of the format's files at any depth of ``folder``."""
     if storage is AVRO:
-        return decode_avro(_avro_files(spark, folder))
-    lines = read_lines(spark, folder, storage)
-    return decode_csv_lines(lines) if storage is CSV else decode_json(lines.drop("split_start"))
+        return decode_avro_files(_listing(spark, AVRO).load(folder, "binaryFile").select(*_about_source(), "length"))
+    return _decode_lines(read_lines(spark, folder, storage), storage)
+
+
+def decode_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of the named files, each in the format that its ending tells. A file named twice counts once."""
+    if not paths:
+        raise ValueError("name at least one file")
+    by_format: dict[StorageFormat, dict[str, dict]] = {}
+    for path in paths:
+        status = files.file_status(spark, path)
+        by_format.setdefault(_format_of(path), {})[status["uri"]] = status
+    decoded = (_decode_listed(spark, list(listed.values()), storage) for storage, listed in by_format.items())
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), decoded)
 
 
 def read_lines(spark: SparkSession, folder: str, storage: StorageFormat) -> DataFrame:
     """Rows like those of ``json_lines``, read in parallel splits, each with the ``split_start`` that it came from."""
+    return _numbered(_listing(spark, storage).text(folder, lineSep="\n"))
+
+
+def _format_of(path: str) -> StorageFormat:
+    name = PurePosixPath(path).name
+    if name.startswith(("_", ".")):
+        raise ValueError(f"{path} is a hidden file, which Spark does not read")
+    for storage, endings in _ENDINGS.items():
+        if name.lower().endswith(endings):
+            return storage
+    raise ValueError(f"the ending of {path} is not that of a CSV, JSON Lines or Avro file")
+
+
+def _decode_listed(spark: SparkSession, statuses: Sequence[dict], storage: StorageFormat) -> DataFrame:
+    if storage is AVRO:
+        listed = local_table(spark, statuses, "uri string, length bigint, changed_ms bigint")
+        return decode_avro_files(listed.select(*_about(F.col("uri"), F.timestamp_millis("changed_ms")), "length"))
+    lines = spark.read.text([files.literally(unquote(status["uri"])) for status in statuses], lineSep="\n")
+    return _decode_lines(_numbered(lines), storage)
+
+
+def _decode_lines(lines: DataFrame, storage: StorageFormat) -> DataFrame:
+    return decode_csv_lines(lines) if storage is CSV else decode_json(lines.drop("split_start"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
     split_start = F.col("_metadata.file_block_start")
     # A split has no more lines than bytes, so numbers that count on from its offset rise through the whole file.
     line_id = split_start + F.monotonically_increasing_id() % 2**_ROW_BITS
-    lines = _listing(spark, storage).text(folder, lineSep="\n")
     place = line_id.alias("line_id"), split_start.alias("split_start")
-    return lines.select(*place, *_about(), F.col("value").alias("body"))
+    return lines.select(*place, *_about_source(), F.col("value").alias("body"))
 
 
-def _avro_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows like those of ``avro_files``. A file that Spark cannot hold as one value, 2 GB, has no ``body``."""
-    delivered = _listing(spark, AVRO).load(folder, "binaryFile")
-    fits = F.col("length") <= int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
-    whole = delivered.where(fits).select(*_about(), F.col("content").alias("body"))
-    return whole.unionByName(delivered.where(~fits).select(*_about()), allowMissingColumns=True)
+def _listing(spark: SparkSession, storage: StorageFormat) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup="true", pathGlobFilter="*{" + ",".join(_ENDINGS[storage]) + "}")
 
 
-def _listing(spark: SparkSession, storage: StorageFormat) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup="true", pathGlobFilter=_FILE_PATTERNS[storage])
+def _about_source() -> list[Column]:
+    return _about(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
 
 
-def _about() -> list[Column]:
-    return [
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    ]
+def _about(uri: Column, changed: Column) -> list[Column]:
+    return [F.xxhash64(uri).alias("file_id"), uri.alias("file_path"), changed.cast("timestamp_ntz").alias("landed_at")]

@@ -12,7 +12,7 @@ from orderstow.operators import strength
 from orderstow.operators.ordered import exact_summary
 from orderstow.plans.export import export_orders, verify_export
 from orderstow.plans.measuring import scan
-from orderstow.sources import files, landed_avro
+from orderstow.sources import files, landed_avro, split_avro
 from orderstow.sources.synthetic import generate_orders
 from tests.file_models import avro_file
 from tests.support import order
@@ -57,6 +57,7 @@ def test_order_statistics_survive_dying_tasks(orders, shaky, many_partitions):
 
 def test_code_for_tasks_runs_where_the_library_is_not_installed(tmp_path):
     body = avro_file([order(1), order(2)])
+    (tmp_path / "orders.avro").write_bytes(body)
     (piece,) = landed_avro._pieces(body)
     scores = pa.record_batch({"machine": ["rig"], "metric": ["any"], "games": [[2] * 6], "wins": [[1.0] * 6]})
     jobs = [
@@ -64,6 +65,7 @@ def test_code_for_tasks_runs_where_the_library_is_not_installed(tmp_path):
         partial(landed_avro._pieces, body),
         partial(landed_avro._description, body),
         partial(strength._rate, [scores]),
+        partial(split_avro._chain, 100, f"{tmp_path}/orders.avro", []),
     ]
     executor = """
 import pickle, sys
@@ -71,7 +73,7 @@ sys.modules["orderstow"] = None
 print(*(sum(getattr(result, "num_rows", 1) for result in job()) for job in pickle.load(sys.stdin.buffer)))
 """
     done = subprocess.run([sys.executable, "-c", executor], input=cloudpickle.dumps(jobs), capture_output=True)
-    assert done.stdout.split() == [b"2", b"1", b"1", b"4"], done.stderr
+    assert done.stdout.split() == [b"2", b"1", b"1", b"4", b"1"], done.stderr
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
