@@ -16,6 +16,7 @@ from orderstow.plans import forecast, lookalike
 from orderstow.plans.compaction import compact_avro
 from orderstow.plans.comparison import benchmark_presets, benchmark_synthetic, compare_codecs, compare_formats, warm_up
 from orderstow.plans.daily_totals import apply_daily_batches
+from orderstow.plans.erasure import erase_customers
 from orderstow.plans.export import export_checked_avro, export_in_date_order, export_orders, verify_export
 from orderstow.plans.ingest import consolidate, load_files, load_records, record_statuses
 from orderstow.plans.reports import publish_latest_reports
@@ -193,6 +194,16 @@ def _verify(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return verify_export(_dataset(spark, arguments), arguments.export).orderBy("is_identical", "format_name")
 
 
+@_command(
+    "erase",
+    _option("export", help="output folder of an export, whose files are changed for good"),
+    _option("customers", help="Parquet table with the column customer_id"),
+)
+def _erase(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Delete the orders of some customers from every format of an export."""
+    return erase_customers(spark.read.parquet(arguments.customers), arguments.export)
+
+
 @_command("estimate", *_DATASET)
 def _estimate(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Estimate the disk space that your orders would take in each format."""

@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def literally(path: str) -> str:
     """The path for a Spark reader, which would take some of its characters for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -58,6 +64,10 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return exists(spark, path) and len(_entries(spark, path, "[^_.]*")) > 0
 
 
+def has_unfinished_write(spark: SparkSession, folder: str) -> bool:
+    return len(_entries(spark, folder, "{_temporary,.spark-staging-*}")) > 0
+
+
 def is_replaceable(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is free or holds nothing but what an earlier Spark write left there."""
     file_system, location = _locate(spark, path)
