@@ -46,12 +46,11 @@ def literally(path: str) -> str:
 
 def file_status(spark: SparkSession, path: str) -> dict:
     """A file's ``uri``, its ``length`` and the time of its last change, ``changed_ms``. Anything else is an error."""
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate(spark, qualified(spark, path))
     if not file_system.isFile(location):
         raise FileNotFoundError(f"{path} is no file")
     status = file_system.getFileStatus(location)
-    uri = urlsplit(status.getPath().toUri().toString()).geturl()
-    return {"uri": uri, "length": status.getLen(), "changed_ms": status.getModificationTime()}
+    return {"uri": location.toUri().toString(), "length": status.getLen(), "changed_ms": status.getModificationTime()}
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
