@@ -4,7 +4,7 @@ Spark's CSV reader repairs broken quoting in silence and so can invent orders. H
 LF or CRLF, and fields optionally in double quotes, inside which doubled quotes, commas and line breaks are data.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstow.functions.columns import computed_once, constant_array, first_fault, matches
@@ -43,34 +43,12 @@ def decode_csv(landed_files: DataFrame, mentioning: str = "") -> DataFrame:
     return _typed(split_csv(landed_files, mentioning), carried_columns(landed_files))
 
 
-def decode_csv_lines(lines: DataFrame) -> DataFrame:
-    """``decode_csv`` for files of any size, from their lines as ``landing_folder.read_lines`` gives them.
-
-    A line continues a record if an odd number of quotes comes before it. ``raw_text`` of the broken rest of a file is
-    only its first line, and a file without any record leaves no row.
-    """
-    carried = [name for name in carried_columns(lines) if name not in ("split_start", "line_id")]
-    record_no, opens_record = F.col("record_no"), F.col("record_no") == F.col("line_id")
-    # Numbered within their split, the lines are in order however the splits were packed into tasks.
-    lines = lines.withColumn("line_id", 2 * F.col("split_start") + F.row_number().over(_in_split()))
-    body = F.when(F.col("line_id") == 1, _unmarked()).otherwise(F.col("body"))
-    lines = _with_record_no(lines.withColumn("body", body))
-    line = F.when(F.col("ends_inside"), F.col("body")).otherwise(F.regexp_replace("body", r"\r\z", ""))
-    lines = lines.withColumn("line", line).where((F.col("line") != "") | ~opens_record)
-    closed = F.concat_ws("", F.when(~opens_record, '"'), "line", F.when(F.col("ends_inside"), '"'))
-    unclosed_no = F.when(F.max_by("ends_inside", "line_id"), F.max(record_no))
-    landmarks = lines.groupBy("file_id").agg(
-        F.min(record_no).alias("header_no"),
-        F.least(F.min(F.when(~matches(closed, _INTACT_RECORD), record_no)), unclosed_no).alias("broken_no"),
-    )
-    raw_text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n")
-    records = (
-        lines.join(landmarks, "file_id")
-        .where(F.isnull("broken_no") | (F.col("line_id") <= F.col("broken_no")))
-        .groupBy(*carried, "record_no", "header_no")
-        .agg(raw_text.alias("raw_text"))
-    )
-    return _typed(_with_fields(records, record_no == F.col("header_no")), carried)
+def decode_csv_stretches(stretches: DataFrame, carried: list[str]) -> DataFrame:
+    """``decode_csv`` for parts of files: a ``body`` of whole records, its ``start`` and if it ``has_header``."""
+    records = stretches.select(*carried, "start", "has_header", _records_of(F.col("body")))
+    split = _with_fields(records, F.col("has_header") & (F.col("record_no") == 0))
+    # A stretch has no more records than bytes, so numbers that count on from its offset rise through the whole file.
+    return _typed(split.withColumn("record_no", F.col("start") + F.col("record_no")), carried)
 
 
 def split_csv(landed_files: DataFrame, mentioning: str = "") -> DataFrame:
@@ -82,8 +60,7 @@ def split_csv(landed_files: DataFrame, mentioning: str = "") -> DataFrame:
     Only finding the records is bound to a file's own task. They are dealt out evenly for the rest of the work, so
     that a large file holds up no other.
     """
-    found = F.posexplode_outer(F.regexp_extract_all(_unmarked(), F.lit(_RECORD), 0)).alias("record_no", "raw_text")
-    records = landed_files.select(*carried_columns(landed_files), found)
+    records = landed_files.select(*carried_columns(landed_files), _records_of(_unmarked()))
     if mentioning:
         records = records.where(F.col("raw_text").contains(mentioning.replace('"', '""')))
     records = records.withColumn("record_no", F.col("record_no").cast("bigint")).repartition("file_id", "record_no")
@@ -95,32 +72,8 @@ def _unmarked() -> Column:
     return F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
 
 
-def _in_split() -> WindowSpec:
-    return Window.partitionBy("file_id", "split_start").orderBy("line_id")
-
-
-def _with_record_no(lines: DataFrame) -> DataFrame:
-    """Adds ``record_no``, the ``line_id`` at which a line's record starts, and whether the line ``ends_inside`` quotes.
-
-    Windows run within a split of a file. Only a summary of each split, one row, meets those of the others.
-    """
-    in_split = _in_split()
-    earlier_splits = Window.partitionBy("file_id").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    quotes = F.octet_length("body") - F.octet_length(F.replace("body", F.lit('"')))
-    lines = lines.withColumn("quotes", quotes).withColumn("before", F.sum("quotes").over(in_split) - F.col("quotes"))
-    last_lines = F.array(*(F.max(F.when(F.col("before") % 2 == parity, F.col("line_id"))) for parity in (0, 1)))
-    splits = (
-        lines.groupBy("file_id", "split_start")
-        .agg(F.sum("quotes").alias("quotes"), last_lines.alias("last_lines"))
-        .withColumn("parity", (F.coalesce(F.sum("quotes").over(earlier_splits), F.lit(0)) % 2).cast("int"))
-        .withColumn("open_record_no", F.max(F.get("last_lines", "parity")).over(earlier_splits))
-        .drop("quotes", "last_lines")
-    )
-    opens_record = (F.col("parity") + F.col("before")) % 2 == 0
-    record_no = F.coalesce(F.max(F.when(opens_record, F.col("line_id"))).over(in_split), "open_record_no")
-    ends_inside = (F.col("parity") + F.col("before") + F.col("quotes")) % 2 == 1
-    placed = lines.join(splits, ["file_id", "split_start"])
-    return placed.withColumns({"record_no": record_no, "ends_inside": ends_inside})
+def _records_of(body: Column) -> Column:
+    return F.posexplode_outer(F.regexp_extract_all(body, F.lit(_RECORD), 0)).alias("record_no", "raw_text")
 
 
 def _with_fields(records: DataFrame, is_first: Column) -> DataFrame:

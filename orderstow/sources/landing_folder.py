@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from orderstow.session import local_table
 from orderstow.sources import files
 from orderstow.sources.formats import AVRO, CSV, JSON, StorageFormat
-from orderstow.sources.landed_csv import decode_csv_lines
 from orderstow.sources.landed_json import decode_json
 from orderstow.sources.split_avro import decode_avro_files
+from orderstow.sources.split_csv import decode_csv_files
 
 _ENDINGS = {CSV: (".csv",), JSON: (".json", ".jsonl"), AVRO: (".avro",)}
+_BY_RANGES = {CSV: decode_csv_files, AVRO: decode_avro_files}
 
 DELIVERED_FORMATS = tuple(_ENDINGS)
 
@@ -28,9 +29,9 @@ _ROW_BITS = 33
 
 def decode_folder(spark: SparkSession, folder: str, storage: StorageFormat) -> DataFrame:
     """The records, as ``sources.landed`` describes them, of the format's files at any depth of ``folder``."""
-    if storage is AVRO:
-        return decode_avro_files(_listing(spark, AVRO).load(folder, "binaryFile").select(*_about_source(), "length"))
-    return _decode_lines(read_lines(spark, folder, storage), storage)
+    if storage is JSON:
+        return decode_json(read_lines(spark, folder, storage))
+    return _BY_RANGES[storage](_listing(spark, storage).load(folder, "binaryFile").select(*_about_source(), "length"))
 
 
 def decode_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -46,7 +47,7 @@ def decode_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str, storage: StorageFormat) -> DataFrame:
-    """Rows like those of ``json_lines``, read in parallel splits, each with the ``split_start`` that it came from."""
+    """Rows like those of ``json_lines``, read in parallel splits."""
     return _numbered(_listing(spark, storage).text(folder, lineSep="\n"))
 
 
@@ -61,23 +62,17 @@ def _format_of(path: str) -> StorageFormat:
 
 
 def _decode_listed(spark: SparkSession, statuses: Sequence[dict], storage: StorageFormat) -> DataFrame:
-    if storage is AVRO:
-        listed = local_table(spark, statuses, "uri string, length bigint, changed_ms bigint")
-        return decode_avro_files(listed.select(*_about(F.col("uri"), F.timestamp_millis("changed_ms")), "length"))
-    lines = spark.read.text([files.literally(unquote(status["uri"])) for status in statuses], lineSep="\n")
-    return _decode_lines(_numbered(lines), storage)
-
-
-def _decode_lines(lines: DataFrame, storage: StorageFormat) -> DataFrame:
-    return decode_csv_lines(lines) if storage is CSV else decode_json(lines.drop("split_start"))
+    if storage is JSON:
+        paths = [files.literally(unquote(status["uri"])) for status in statuses]
+        return decode_json(_numbered(spark.read.text(paths, lineSep="\n")))
+    listed = local_table(spark, statuses, "uri string, length bigint, changed_ms bigint")
+    return _BY_RANGES[storage](listed.select(*_about(F.col("uri"), F.timestamp_millis("changed_ms")), "length"))
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    split_start = F.col("_metadata.file_block_start")
     # A split has no more lines than bytes, so numbers that count on from its offset rise through the whole file.
-    line_id = split_start + F.monotonically_increasing_id() % 2**_ROW_BITS
-    place = line_id.alias("line_id"), split_start.alias("split_start")
-    return lines.select(*place, *_about_source(), F.col("value").alias("body"))
+    line_id = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**_ROW_BITS
+    return lines.select(line_id.alias("line_id"), *_about_source(), F.col("value").alias("body"))
 
 
 def _listing(spark: SparkSession, storage: StorageFormat) -> DataFrameReader:

@@ -5,47 +5,35 @@ trials of a file, one small row each, are then chained from its header to its la
 is sound is read for its records. No record is shuffled, and the result does not depend on the size of the ranges.
 """
 
-import io
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import BinaryIO
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderstow.functions.row_mapping import flat_map
-from orderstow.schema import BYTES_PER_MB
 from orderstow.sources import avro_container
 from orderstow.sources.avro_container import DECODING_ERRORS, AvroError
+from orderstow.sources.byte_ranges import RANGE_BYTES, Step, file_columns, find_stretches, opened
 from orderstow.sources.landed_avro import block_records, field_readers, record_fields, with_outcome
-from orderstow.sources.task_files import locate
 
 # Tasks get this code with the job, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RANGE_BYTES = 4 * BYTES_PER_MB
-
 _TRIAL = pa.schema({"start": pa.int64(), "end": pa.int64(), "count": pa.int64(), "reason": pa.string()})
 _STRETCH = pa.schema({"start": pa.int64(), "end": pa.int64(), "first_record_no": pa.int64(), "reason": pa.string()})
 
 
 def decode_avro_files(listed: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """What ``landed_avro.decode_avro`` gives, for rows with the ``file_id``, ``file_path`` and ``length`` of a file."""
-    carried = [name for name in listed.columns if name != "length"]
-    # The rows are tiny and the work behind each is not, so Spark must not merge these partitions.
-    tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    offsets = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes))
-    ranges = listed.withColumn("offset", F.explode(offsets)).repartition(tasks)
-    trials = flat_map(ranges, partial(_trials, range_bytes), ["file_path", "offset"], _TRIAL, carried)
-    per_file = trials.groupBy(*carried).agg(F.collect_list(F.struct(*_TRIAL.names)).alias("trials"))
-    stretches = flat_map(per_file, partial(_chain, range_bytes), ["file_path", "trials"], _STRETCH, carried)
-    arguments = ["file_path", *_STRETCH.names]
-    return with_outcome(flat_map(stretches.repartition(tasks), _records, arguments, record_fields(), carried, 4096))
+    survey, chain = Step(partial(_survey, range_bytes), _TRIAL), Step(partial(_chain, range_bytes), _STRETCH)
+    stretches, arguments = find_stretches(listed, range_bytes, survey, chain), ["file_path", *_STRETCH.names]
+    records = flat_map(stretches, _records, arguments, record_fields(), file_columns(listed), rows_per_batch=4096)
+    return with_outcome(records)
 
 
 class _Container:
@@ -83,13 +71,12 @@ class _Container:
 
 @contextmanager
 def _opened(file_path: str) -> Iterator[_Container]:
-    file_system, path = locate(unquote(file_path))
-    with file_system.open_input_file(path) as source:
-        yield _Container(io.BufferedReader(source, BYTES_PER_MB), source.size())
+    with opened(file_path) as (source, size):
+        yield _Container(source, size)
 
 
-def _trials(range_bytes: int, file_path: str, offset: int) -> list[dict]:
-    """One row per range, so that every file has some. It is empty if there is nothing to try."""
+def _survey(range_bytes: int, file_path: str, offset: int) -> list[dict]:
+    """The trial of a range; an empty row if there is nothing to try."""
     try:
         with _opened(file_path) as container:
             start = container.behind_marker(offset, offset + range_bytes)
@@ -98,9 +85,9 @@ def _trials(range_bytes: int, file_path: str, offset: int) -> list[dict]:
         return [{}]
 
 
-def _chain(range_bytes: int, file_path: str, trials: list[dict]) -> list[dict]:
+def _chain(range_bytes: int, file_path: str, surveys: list[dict]) -> list[dict]:
     """The stretches with records of a sound file; else a single row, with a reason if the file is unusable."""
-    tried, stretches, record_no = {trial["start"]: trial for trial in trials}, [], 1
+    tried, stretches, record_no = {trial["start"]: trial for trial in surveys}, [], 1
     try:
         with _opened(file_path) as container:
             at = container.first_block

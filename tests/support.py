@@ -96,6 +96,14 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def listed_files(spark, folder, bodies):
+    """Writes a file for each body and lists them, numbered from 0."""
+    rows = [{"file_id": no, "file_path": f"{folder}/{no}", "length": len(body)} for no, body in enumerate(bodies)]
+    for row, body in zip(rows, bodies):
+        Path(row["file_path"]).write_bytes(body)
+    return local_table(spark, rows, "file_id bigint, file_path string, length bigint")
+
+
 def read_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

@@ -12,7 +12,7 @@ from orderstow.operators import strength
 from orderstow.operators.ordered import exact_summary
 from orderstow.plans.export import export_orders, verify_export
 from orderstow.plans.measuring import scan
-from orderstow.sources import files, landed_avro, split_avro
+from orderstow.sources import files, landed_avro, split_avro, split_csv
 from orderstow.sources.synthetic import generate_orders
 from tests.file_models import avro_file
 from tests.support import order
@@ -66,6 +66,7 @@ def test_code_for_tasks_runs_where_the_library_is_not_installed(tmp_path):
         partial(landed_avro._description, body),
         partial(strength._rate, [scores]),
         partial(split_avro._chain, 100, f"{tmp_path}/orders.avro", []),
+        partial(split_csv._survey, 100, f"{tmp_path}/orders.avro", 0),
     ]
     executor = """
 import pickle, sys
@@ -73,7 +74,7 @@ sys.modules["orderstow"] = None
 print(*(sum(getattr(result, "num_rows", 1) for result in job()) for job in pickle.load(sys.stdin.buffer)))
 """
     done = subprocess.run([sys.executable, "-c", executor], input=cloudpickle.dumps(jobs), capture_output=True)
-    assert done.stdout.split() == [b"2", b"1", b"1", b"4", b"1"], done.stderr
+    assert done.stdout.split() == [b"2", b"1", b"1", b"4", b"1", b"1"], done.stderr
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):

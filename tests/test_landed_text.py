@@ -4,20 +4,19 @@ import csv
 import json
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderstow.schema import ORDER_COLUMNS
-from orderstow.session import changed_settings
-from orderstow.sources.formats import CSV
 from orderstow.sources.landed_csv import decode_csv
 from orderstow.sources.landed_json import decode_json, top_level_fields
-from orderstow.sources.landing_folder import decode_folder
+from orderstow.sources.split_csv import decode_csv_files
 from orderstow.sources.tables import read_table
 from tests.awkward import TEXTS
 from tests.file_models import csv_file, csv_records, json_object, json_records
-from tests.support import frame, landed, order, plan_of, write_tables
+from tests.support import frame, landed, listed_files, order, plan_of, write_tables
 
 NUMBER_TEXTS = ["4.0", "4.5", "4e0", "40E-1", "-0", "04", "+4", "4.", ".4", " 4", "4\n", "4d", "0x4", "NaN", "1e400"]
 NUMBER_TEXTS += ["4,5", "٤", "2147483647", "2147483648", "-2147483648", "-2147483649"]
@@ -70,15 +69,14 @@ def test_csv_agrees_with_a_reader_by_hand(spark):
         assert found[number] == csv_records(body), body
 
 
-def test_csv_files_on_disk_give_the_same_records_when_read_in_tiny_splits(spark, tmp_path):
-    bodies = [*csv_samples()[:150], csv_file([order(customer_review='a "quote",\r\n\n' * 300), order(2)])]
+@pytest.mark.parametrize("range_bytes, samples", [(1, 12), (7, 60), (150, 900), (10**6, 900)])
+def test_csv_files_on_disk_give_the_same_records_in_ranges_of_any_size(spark, tmp_path, range_bytes, samples):
+    bodies = [*csv_samples()[:samples], csv_file([order(customer_review='a "quote",\r\n\n' * 300), order(2)])]
+    bodies += [csv_file([order(order_id="\ufeffmark")] * 2), '\ufeff\n\ufeff"h"\na', "\r\r\nh\n", 'h\n"a"\r']
+    bodies += ["h\n" + "".join(mix) for mix in product('a",\r\n', repeat=4)]
+    found = by_file(decode_csv_files(listed_files(spark, tmp_path, [body.encode() for body in bodies]), range_bytes))
     for number, body in enumerate(bodies):
-        (tmp_path / f"{number}.csv").write_bytes(body.encode())
-    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"}):
-        number = F.regexp_extract("file_path", r"(\d+)\.csv", 1).cast("int")
-        found = by_file(decode_folder(spark, str(tmp_path), CSV).withColumn("file_id", number))
-    for number, body in enumerate(bodies):
-        assert found.get(number, []) == csv_records(body), body
+        assert found[number] == csv_records(body), body
 
 
 def json_samples():

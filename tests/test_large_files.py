@@ -9,23 +9,15 @@ from pyspark.sql import functions as F
 from orderstow.cli import main
 from orderstow.plans.ingest import load_files, record_statuses
 from orderstow.schema import ORDER_COLUMNS, avro_order_schema
-from orderstow.session import local_table
 from orderstow.sources.formats import AVRO
 from orderstow.sources.landed_avro import decode_avro
 from orderstow.sources.split_avro import decode_avro_files
 from tests.file_models import SYNC, avro_block, avro_file, avro_header, changed_schema, csv_file
-from tests.support import assert_same_rows, data_files, frame, landed, order
+from tests.support import assert_same_rows, data_files, frame, landed, listed_files, order
 
 ORDERS = [order(number) for number in range(40)]
 
 
-def listed(spark, folder, bodies):
-    rows = [{"file_id": no, "file_path": f"{folder}/{no}", "length": len(body)} for no, body in enumerate(bodies)]
-    for number, body in enumerate(bodies):
-        (folder / str(number)).write_bytes(body)
-    return local_table(spark, rows, "file_id bigint, file_path string, length bigint")
-
-
 def by_file(records):
     found = defaultdict(list)
     for row in records.select("file_id", "record_no", "outcome", *ORDER_COLUMNS).collect():
@@ -47,18 +39,18 @@ def avro_samples():
 def test_ranges_of_any_size_give_what_decoding_the_whole_file_gives(spark, tmp_path, range_bytes):
     bodies = avro_samples()
     whole = decode_avro(frame(spark, "avro_files", [landed(number, body) for number, body in enumerate(bodies)]))
-    assert by_file(decode_avro_files(listed(spark, tmp_path, bodies), range_bytes)) == by_file(whole)
+    assert by_file(decode_avro_files(listed_files(spark, tmp_path, bodies), range_bytes)) == by_file(whole)
 
 
 @pytest.mark.parametrize("range_bytes", [1, 300])
 def test_a_sync_marker_within_a_value_starts_no_block(spark, tmp_path, range_bytes):
     orders = [order(number, customer_review=(SYNC + avro_block(0, b"")).decode() * 2) for number in range(12)]
-    records = decode_avro_files(listed(spark, tmp_path, [avro_file(orders)]), range_bytes)
+    records = decode_avro_files(listed_files(spark, tmp_path, [avro_file(orders)]), range_bytes)
     assert_same_rows(records.select(*ORDER_COLUMNS), orders)
 
 
 def test_all_tasks_share_one_avro_file(spark, tmp_path):
-    records = decode_avro_files(listed(spark, tmp_path, [avro_file(ORDERS * 20)]), range_bytes=2000)
+    records = decode_avro_files(listed_files(spark, tmp_path, [avro_file(ORDERS * 20)]), range_bytes=2000)
     shares = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 800 and max(shares) < 150
 
