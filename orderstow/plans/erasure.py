@@ -24,8 +24,8 @@ from orderstow.operators.rollups import quantity_sum
 from orderstow.plans.measuring import timed
 from orderstow.session import local_table
 from orderstow.sources import files
-from orderstow.sources.file_updates import finish_updates, update_from_folder
-from orderstow.sources.formats import CSV, JSON, StorageFormat, stored_copies, write_and_read
+from orderstow.sources.file_updates import finish_updates, first_unseen_file, update_from_folder
+from orderstow.sources.formats import CSV, FORMATS, JSON, StorageFormat, stored_copies, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -54,13 +54,14 @@ def erase_customers(customers: DataFrame, export_dir: str) -> DataFrame:
     """Delete all orders of the ``customer_id`` values in ``customers`` from each format of an export, for good.
 
     Ids compare exactly and may repeat. A null id names nobody, and an empty CSV field is the empty id. Columns beyond
-    the order schema stay. A copy with the leftovers of an unfinished write, which might hide such orders, is refused
-    before anything changes. Nothing else may write to the copies meanwhile.
+    the order schema stay. A copy with hidden data, such as the leftovers of a stopped write, might keep such orders and
+    is refused before anything changes. Nothing else may write to the copies meanwhile.
 
     Returns a row per format: the customers and orders that this run erased, the bytes and seconds that took, and
     the rows, units and review bytes that the files hold afterwards. Formats take turns, so that their times compare.
     """
     spark, costs = customers.sparkSession, []
+    _refuse_hidden_data(spark, export_dir)
     copies = [_Copy(spark, storage, path) for storage, path in stored_copies(spark, export_dir).items()]
     with files.scratch_folder(spark) as scratch:
         # Stored first, the ids stay the same for all formats even if they are read from one of the copies.
@@ -72,13 +73,17 @@ def erase_customers(customers: DataFrame, export_dir: str) -> DataFrame:
     return local_table(spark, costs, _COST_SCHEMA)
 
 
+def _refuse_hidden_data(spark: SparkSession, export_dir: str) -> None:
+    for folder in (f"{export_dir}/{storage.folder}" for storage in FORMATS):
+        if files.exists(spark, folder) and (path := first_unseen_file(files.qualified(spark, folder))):
+            raise FileExistsError(f"{path} is hidden and may hold orders; finish the write that left it, or remove it")
+
+
 class _Copy:
     """The files of one format, which all have the same columns. CSV fields and JSON lines are passed on as text."""
 
     def __init__(self, spark: SparkSession, storage: StorageFormat, path: str):
         self.spark, self.storage, self.path = spark, storage, files.qualified(spark, path)
-        if files.has_unfinished_write(spark, path):
-            raise FileExistsError(f"{path} holds the leftovers of an unfinished write; complete that write first")
         verbatim = replace(JSON, source="text", read_options={"lineSep": "\n"}) if storage is JSON else storage
         self._verbatim = verbatim.uncut()
 

@@ -63,10 +63,6 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return exists(spark, path) and len(_entries(spark, path, "[^_.]*")) > 0
 
 
-def has_unfinished_write(spark: SparkSession, folder: str) -> bool:
-    return len(_entries(spark, folder, "{_temporary,.spark-staging-*}")) > 0
-
-
 def is_replaceable(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is free or holds nothing but what an earlier Spark write left there."""
     file_system, location = _locate(spark, path)

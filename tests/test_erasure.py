@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderstow.cli import main
 from orderstow.plans import erasure
 from orderstow.plans.erasure import erase_customers, inactive_customers
+from orderstow.plans.export import export_orders
 from orderstow.session import changed_settings, local_table
 from orderstow.sources import file_updates
 from orderstow.sources.formats import CSV, FORMAT_NAMES, FORMATS, JSON, PARQUET
@@ -60,7 +61,8 @@ def test_other_orders_keep_their_values_their_sequence_and_further_columns(spark
         for number, text in enumerate(TEXTS * 3)
     ]
     further = ["TIMESTAMP_NTZ '2024-03-10 02:30:00.000001' AS place", "*", "'x' AS `a.b`", "7 AS uri"]
-    rows, erased = storage.held(frame(spark, "shop_orders", orders).coalesce(1).selectExpr(*further)), ["", "café", '"']
+    rows = storage.held(frame(spark, "shop_orders", orders).coalesce(1).selectExpr(*further))
+    erased = ["", "café", '"']
     storage.write(rows, f"{out}/{storage.folder}")
     storage.write(rows.where(~F.col("customer_id").isin(erased)), f"{tmp_path}/expected")
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
@@ -104,12 +106,14 @@ def test_a_restart_finishes_an_update_that_stopped_between_checksums_and_data(sp
     assert set(contents(out)) == paths
 
 
-def test_leftovers_of_a_write_are_refused_before_any_copy_changes(spark, out):
+@pytest.mark.parametrize("hidden", ["json/_temporary/0/part-0", "csv/_temporary/0/part-0", "json/file_no=0/.old"])
+def test_hidden_data_is_refused_before_any_copy_changes(spark, out, hidden):
     for storage in (PARQUET, JSON):
         store(spark, out, storage, "ab")
-    Path(out, "json", "_temporary").mkdir()
+    Path(out, hidden).parent.mkdir(parents=True, exist_ok=True)
+    Path(out, hidden).write_text("some orders")
     before = contents(out)
-    with pytest.raises(FileExistsError, match="unfinished write"):
+    with pytest.raises(FileExistsError, match=f"{hidden} is hidden"):
         erase_customers(customers(spark, "a"), out)
     assert contents(out) == before
 
@@ -128,7 +132,8 @@ def test_a_customer_is_inactive_if_even_the_last_order_is_early(spark):
 
 
 def test_the_command_takes_an_export_and_a_table_of_ids(spark, tmp_path, out):
-    orders = store(spark, out, PARQUET, "ab")
+    orders = [order(1, customer_id="a"), order(2, customer_id="b")]
+    export_orders(frame(spark, "shop_orders", orders), out, ["parquet"])
     customers(spark, "b").write.parquet(f"{tmp_path}/ids")
     assert main(["erase", out, f"{tmp_path}/ids"]) == 0
     assert_same_rows(left(spark, out, PARQUET), orders[:1])
