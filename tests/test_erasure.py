@@ -11,7 +11,7 @@ from orderstow.plans.erasure import erase_customers, inactive_customers
 from orderstow.plans.export import export_orders
 from orderstow.session import changed_settings, local_table
 from orderstow.sources import file_updates
-from orderstow.sources.formats import CSV, FORMAT_NAMES, FORMATS, JSON, PARQUET
+from orderstow.sources.formats import CSV, FORMAT_NAMES, FORMATS, JSON, PARQUET, StorageFormat
 from tests.awkward import TEXTS
 from tests.support import INF, NAN, assert_same_rows, data_files, frame, order
 
@@ -73,6 +73,30 @@ def test_other_orders_keep_their_values_their_sequence_and_further_columns(spark
         assert len({path.read_bytes() for folder in (found, expected) for path in data_files(folder)}) == 1
 
 
+@pytest.mark.parametrize("storage", FORMATS, ids=FORMAT_NAMES)
+def test_the_kept_orders_are_neither_shuffled_nor_sorted(spark, out, many_partitions, monkeypatch, capsys, storage):
+    orders, write = store(spark, out, storage, "abab", "cad"), StorageFormat.write
+
+    def explaining(own, rows, path, *arguments):
+        if path.endswith("/kept"):
+            rows.explain()
+        write(own, rows, path, *arguments)
+
+    monkeypatch.setattr(StorageFormat, "write", explaining)
+    erase_customers(customers(spark, "a"), out)
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "hashpartitioning" not in plan and "Sort" not in plan
+    assert_same_rows(left(spark, out, storage), [row for row in orders if row["customer_id"] != "a"])
+
+
+def test_more_customers_than_fit_a_batch_are_all_erased(spark, out, many_partitions, monkeypatch):
+    orders = store(spark, out, JSON, "zabycx", "ax", "by", "abz")
+    monkeypatch.setattr(erasure, "HITS_PER_BATCH", 2)
+    assert erase_customers(customers(spark, *"abc"), out).first()[1:4] == (3, 7, 6)
+    assert_same_rows(left(spark, out, JSON), [row for row in orders if row["customer_id"] in "xyz"])
+    assert [row.customer_id for row in JSON.read(spark, f"{out}/json/file_no=0").collect()] == ["z", "y", "x"]
+
+
 def test_a_restart_completes_the_erasure_and_takes_over_half_written_files(spark, out, monkeypatch):
     orders, rewrite, calls = store(spark, out, CSV, "ab", "ac", "ad"), erasure._Copy._rewrite, []
     paths = set(contents(out))
