@@ -5,6 +5,7 @@ then *chained* from its first byte, which settles where its stretches lie. Only
 """
 
 import io
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstow.functions.row_mapping import flat_map
+from orderstow.functions.values import total
 from orderstow.schema import BYTES_PER_MB
 from orderstow.sources.task_files import locate
 
@@ -25,6 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RANGE_BYTES = 4 * BYTES_PER_MB
 
+# A task gets at most about 128 MB of the files, as in Spark's own scans.
+_RANGES_PER_TASK = 32
+
 
 class Step(NamedTuple):
     run: Callable[..., Iterable[dict]]
@@ -39,11 +44,13 @@ def find_stretches(listed: DataFrame, range_bytes: int, survey: Step, chain: Ste
     """The rows of ``chain``, evenly dealt out, for rows with the ``file_id``, ``file_path`` and ``length`` of a file.
 
     ``survey`` gets a ``file_path`` and the ``offset`` of a range, and must give one row. ``chain`` gets the
-    ``file_path`` and all its ``surveys`` in the order of the file.
+    ``file_path`` and all its ``surveys`` in the order of the file. The lengths are added up at once, since more bytes
+    get more tasks.
     """
     carried = file_columns(listed)
+    needed = math.ceil(listed.agg(total("length")).first()[0] / (_RANGES_PER_TASK * range_bytes))
     # The rows are tiny and the work behind each is not, so Spark must not merge these partitions.
-    tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(needed, int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     offsets = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes))
     ranges = listed.withColumn("offset", F.explode(offsets)).repartition(tasks)
     surveys = flat_map(ranges, survey.run, ["file_path", "offset"], survey.result, [*carried, "offset"])

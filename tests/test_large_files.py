@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from orderstow.cli import main
 from orderstow.plans.ingest import load_files, record_statuses
 from orderstow.schema import ORDER_COLUMNS, avro_order_schema
+from orderstow.session import changed_settings
 from orderstow.sources.formats import AVRO
 from orderstow.sources.landed_avro import decode_avro
 from orderstow.sources.split_avro import decode_avro_files
+from orderstow.sources.split_csv import decode_csv_files
 from tests.file_models import SYNC, avro_block, avro_file, avro_header, changed_schema, csv_file
 from tests.support import assert_same_rows, data_files, frame, landed, listed_files, order
 
@@ -55,6 +57,20 @@ def test_all_tasks_share_one_avro_file(spark, tmp_path):
     assert sum(shares) == 800 and max(shares) < 150
 
 
+@pytest.mark.parametrize(
+    "decode, encode",
+    [(decode_avro_files, avro_file), (decode_csv_files, lambda orders: csv_file(orders).encode())],
+    ids=["Avro", "CSV"],
+)
+def test_a_larger_file_gets_more_tasks_and_not_larger_ones(spark, tmp_path, decode, encode):
+    for orders in (ORDERS * 10, ORDERS * 40):
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            records = decode(listed_files(spark, tmp_path, [encode(orders)]), range_bytes=1000)
+            tasks = records.where("outcome = 'sound'").groupBy(F.spark_partition_id()).count().collect()
+        shares = [share for _, share in tasks]
+        assert sum(shares) == len(orders) and max(shares) < 250
+
+
 def test_files_are_loaded_by_path_and_a_rerun_replaces_both_tables(spark, tmp_path, out):
     bodies = {
         "a+b [1] 100%.csv": csv_file([order(1, customer_review=" two\nlines "), order(2, city="")]).encode(),
